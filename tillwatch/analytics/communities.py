@@ -1,10 +1,13 @@
 """Communities of flagged cards that keep meeting at the same terminals, as leads on organised fraud.
 
-A meeting is an hour in which several flagged cards were used at one terminal. Communities grow by label
-propagation between cards and meetings, so the pairs of cards in a meeting are never listed.
+A *meeting* is an hour in which several flagged cards were used at one terminal. It is a *gathering* of a
+community if at least half of the community is there and makes up at least half of those present. That keeps
+the crowd at a busy shop from counting as a gang.
+
+Communities grow by passing labels between cards and meetings, so the pairs within a meeting are never listed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import bucket_start
@@ -15,61 +18,76 @@ _MEETING = ["terminal", "hour"]
 
 
 def fraud_communities(
-    operations: DataFrame, hits: DataFrame, min_meetings: int = 2, min_affinity: float = 1.0, steps: int = 3
+    operations: DataFrame, hits: DataFrame, min_gatherings: int = 3, min_share: float = 0.01, steps: int = 2
 ) -> DataFrame:
-    """One row per card in a community of two or more, which is named after its least card number.
+    """One row per card in a community of two or more ``cards``, which is named after its least card number.
 
-    ``meetings`` and ``terminals`` count where the card met other members. ``affinity`` adds up, over those
-    meetings, the members' share of the other cards present, so being in the same crowd counts for little.
-    A card joins a community with at least ``min_meetings`` and ``min_affinity``. ``hits`` are its rule hits.
+    A member attended ``min_gatherings`` or more ``gatherings``, at so many ``terminals``. They make up a
+    ``visit_share`` of at least ``min_share`` of all its visits, which leaves out cards that are simply everywhere.
+    ``hits`` are the card's rule hits.
     """
     flagged = materialize(hits.groupBy("card_num").agg(F.count("*").alias("hits")))
-    attendance = materialize(_attendance(operations.join(flagged, "card_num", "left_semi")))
-    close_enough = (F.col("meetings") >= min_meetings) & (F.col("affinity") >= min_affinity)
+    hour = bucket_start(F.col("trans_date"), 60).alias("hour")
+    visits = materialize(
+        operations.join(flagged, "card_num").select("card_num", "hits", "terminal", hour).dropna().distinct()
+    )
+    meetings = visits.groupBy(*_MEETING).agg(
+        F.count("*").alias("present"), F.max_by("card_num", F.xxhash64("card_num")).alias("host")
+    )
+    attendance = materialize(lookup(visits.drop("hits"), meetings.where("present > 1"), _MEETING))
 
-    labelled = attendance.withColumn("label", F.col("card_num"))
+    members = materialize(_first_labels(attendance, min_gatherings))
     for _ in range(steps):
-        best = F.max_by("offer", F.struct("affinity", F.xxhash64("offer")))
-        choices = _offers(labelled).where(close_enough).groupBy("card_num").agg(best.alias("choice"))
-        relabelled = lookup(labelled, choices, "card_num", "left").withColumn("label", F.coalesce("choice", "label"))
-        labelled = materialize(relabelled.drop("choice"))
+        members = materialize(_regulars(attendance, _gatherings(attendance, members), min_gatherings))
 
-    members = materialize(
-        lookup(labelled, _label_counts(labelled).where("bearers > 1"), [*_MEETING, "label"])
-        .groupBy("card_num", "label")
-        .agg(*_ties(F.col("bearers") - 1), F.count_distinct("terminal").alias("terminals"))
-        .where(close_enough)
+    activity = visits.groupBy("card_num", "hits").agg(F.count("*").alias("visits"))
+    devoted = (
+        members.join(activity, "card_num")
+        .withColumn("visit_share", F.col("gatherings") / F.col("visits"))
+        .where(F.col("visit_share") >= min_share)
     )
-    communities = members.groupBy("label").agg(F.min("card_num").alias("community_id"), F.count("*").alias("cards"))
-    return (
-        lookup(members, communities.where("cards > 1"), "label")
-        .join(flagged, "card_num")
-        .select("community_id", "cards", "card_num", "hits", "meetings", "terminals", F.col("affinity").cast("double"))
+    communities = devoted.groupBy("label").agg(F.min("card_num").alias("community_id"), F.count("*").alias("cards"))
+    return lookup(devoted, communities.where("cards > 1"), "label").select(
+        "community_id", "cards", "card_num", "hits", "gatherings", "terminals", "visit_share"
     )
 
 
-def _attendance(operations: DataFrame) -> DataFrame:
-    """Each card's meetings, with the number of ``others`` present."""
-    hour = bucket_start(F.col("trans_date"), 60).alias("hour")
-    visits = operations.select("card_num", "terminal", hour).dropna().distinct()
-    meetings = visits.groupBy(*_MEETING).agg((F.count("*") - 1).alias("others")).where("others > 0")
-    return lookup(visits, meetings, _MEETING)
-
+def _first_labels(attendance: DataFrame, min_meetings: int) -> DataFrame:
+    """Label each card with the host that it met most closely, and hosts that follow nobody with themselves.
 
-def _label_counts(labelled: DataFrame) -> DataFrame:
-    return labelled.groupBy(*_MEETING, "label").agg(F.count("*").alias("bearers"))
+    Every meeting picks its host by the same hash, so a group that meets again has the same host again.
+    """
+    # Decimals add up alike in any order, which keeps the result free of the partitioning.
+    closeness = F.sum((1 / F.col("present")).cast("decimal(10,9)"))
+    followers = (
+        attendance.where("card_num != host")
+        .groupBy("card_num", "host")
+        .agg(F.count("*").alias("meetings"), closeness.alias("closeness"))
+        .where(F.col("meetings") >= min_meetings)
+    )
+    return (
+        followers.selectExpr("host", "stack(2, card_num, closeness, host, NULL) AS (card_num, closeness)")
+        .groupBy("card_num")
+        .agg(F.max_by("host", F.struct("closeness", F.xxhash64("host"))).alias("label"))
+    )
 
 
-def _offers(labelled: DataFrame) -> DataFrame:
-    """Every meeting offers its cards its most common label. Ties go the same way everywhere, so offers add up."""
-    leading = F.max_by("label", F.struct("bearers", F.xxhash64("label")))
-    offers = _label_counts(labelled).groupBy(*_MEETING).agg(leading.alias("offer"), F.max("bearers").alias("bearers"))
-    # Until labels have spread, a lone bearer speaks for everyone present, who all get the same offer.
-    backers = F.when(F.col("bearers") == 1, F.col("others")).otherwise(F.least("bearers", "others"))
-    return lookup(labelled, offers, _MEETING).groupBy("card_num", "offer").agg(*_ties(backers))
+def _gatherings(attendance: DataFrame, members: DataFrame) -> DataFrame:
+    """The meetings that are gatherings, with the community's ``label``. A meeting can be that of at most two."""
+    labels = members.select("card_num", "label")
+    turnout = attendance.join(labels, "card_num").groupBy(*_MEETING, "present", "label").agg(F.count("*").alias("came"))
+    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
+    return lookup(turnout, sizes, "label").where("came > 1 AND 2 * came >= greatest(size, present)").drop("present")
 
 
-def _ties(companions: Column) -> list[Column]:
-    # Decimal shares add up to the same value in any order, which keeps the result free of the partitioning.
-    share = (companions / F.col("others")).cast("decimal(8,6)")
-    return [F.count("*").alias("meetings"), F.sum(share).alias("affinity")]
+def _regulars(attendance: DataFrame, gatherings: DataFrame, min_gatherings: int) -> DataFrame:
+    """Give each card the label of the community whose gatherings it attended most, if it attended enough."""
+    return (
+        lookup(attendance, gatherings, _MEETING)
+        .groupBy("card_num", "label")
+        .agg(F.count("*").alias("gatherings"), F.count_distinct("terminal").alias("terminals"))
+        .where(F.col("gatherings") >= min_gatherings)
+        .groupBy("card_num")
+        .agg(F.max(F.struct("gatherings", "terminals", "label")).alias("best"))
+        .select("card_num", "best.*")
+    )

@@ -21,9 +21,9 @@ WINDOW past_hour AS (PARTITION BY card_num ORDER BY trans_date RANGE INTERVAL 1
 
 CITY_HOP_ROUTES = f"""
 SELECT prev_city AS from_city, terminal_city AS to_city, count(*) AS changes,
-    count(*) FILTER (WHERE gap <= 3600) AS hops, count(DISTINCT card_num) AS card_count,
-    min(gap) AS min_gap_seconds, median(gap) AS median_gap_seconds
-FROM (SELECT *, epoch(trans_date - prev_at) AS gap FROM ({changes_of_city(STAGED)})) GROUP BY 1, 2
+    count(*) FILTER (WHERE micros <= 3600e6) AS hops, count(DISTINCT card_num) AS card_count,
+    min(micros) / 1e6 AS min_gap_seconds, median(micros) / 1e6 AS median_gap_seconds
+FROM (SELECT *, epoch_us(trans_date) - epoch_us(prev_at) AS micros FROM ({changes_of_city(STAGED)})) GROUP BY 1, 2
 """
 
 AMOUNT_OUTLIERS = f"""
