@@ -86,7 +86,7 @@ def test_files_give_the_same_warehouse_as_their_rows(spark, tmp_path, landing, w
     assert_loaded(warehouse, folder)
     assert bag(warehouse.report.read()) == bag(run_sql(folder, common_sql.NIGHTLY_REPORTS))
     assert warehouse.facts.read().count() + warehouse.facts.quarantine.read().count() == len(rows["txn_feed"])
-    assert bag(warehouse.duplicate_cards.read()) == bag([("C2", 2), ("C3", 2)])
+    assert bag(warehouse.duplicate_cards.read()) == bag([("C2", 2), ("C3", 2), ("C6", 2)])
     assert [row.max_update_dt.date() for row in warehouse.marks.read().collect()] == [days[-1]] * 3
 
 
