@@ -1,14 +1,13 @@
 """Reading feed files, from a folder and from a packed table. The damaged files are made up for the tests."""
 
-import csv
 from datetime import date
 from decimal import Decimal
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
+from tests.plain_readers import landed, sheet_rows, text_fields
 from tests.samples import workbook, workbook_of
-from tests.support import at, bag, day, frame, run_sql
+from tests.support import at, bag, day, frame
 from tillwatch.feeds import BLACKLIST, TERMINALS, TRANSACTIONS, Feed
 from tillwatch.queries import files, files_sql
 from tillwatch.sources.catalog import feed_catalog
@@ -16,6 +15,7 @@ from tillwatch.sources.landing import LandingFolder, LandingTable
 from tillwatch.sources.validation import stage_feed, validate_files
 
 BRANCH = "data/Север 1+2%"
+LOADABLE = f"FROM ({files_sql.FEED_CATALOG}) WHERE loadable"
 
 
 @pytest.fixture(params=["folder", "table"])
@@ -35,7 +35,7 @@ def staged(landing, feed):
 def test_transaction_lines(land):
     noon, nothing = "2024-01-01 12:00:00", (None,) * 7
     lines = {
-        f"007;{noon};1046,40; C1 ;PAY;REJECT;T1": ("007", at(1, 12), Decimal("1046.4"), " C1 ", "PAY", "REJECT", "T1", None),
+        f"007;{noon};1046,40; C1 ;PAY;OK;T1": ("007", at(1, 12), Decimal("1046.4"), " C1 ", "PAY", "OK", "T1", None),
         '"1";;"";C"1;"PAY; ""QR""";;"T1"\r': ("1", None, None, 'C"1', 'PAY; "QR"', None, "T1", None),
         ";;;;;;": (*nothing, None),
         "2;2024-02-30 12:00:00;abc;;;;": ("2", *nothing[1:], "bad_time"),
@@ -71,7 +71,8 @@ def test_workbook_cells(land):
         '<row r="1"><c r="A1" s="1"/></row><row r="2"><c r="A2" t="s"><v>0</v></c></row>'
         '<row r="4"><c r="A4" t="s"><v>1</v></c><c r="C4" t="s"><v>3</v></c><c r="AA4"><v>9</v></c></row>'
         '<row r="5"><c r="B5" t="s"><v>2</v></c></row>'
-        f'<row><c><v>12</v></c><c t="str"><f>A1</f><v>POS</v></c><c r="D6" t="inlineStr"><is><t>{"д" * 101}</t></is></c></row>'
+        '<row><c><v>12</v></c><c t="str"><f>A1</f><v>POS</v></c>'
+        f'<c r="D6" t="inlineStr"><is><t>{"д" * 101}</t></is></c></row>'
     )
     rows = staged(land({"terminals_01012024.xlsx": workbook_of(sheet, shared)}), TERMINALS)
     assert bag(rows.select("row_no", *TERMINALS.columns, "problem")) == bag(
@@ -123,26 +124,36 @@ def test_a_feed_in_an_unknown_format_is_refused(land):
 
 
 def test_unpacking_stays_inside_its_folder(spark):
-    with pytest.raises(Py4JJavaError, match="outside the landing folder"):
+    with pytest.raises(ValueError, match="out of the landing folder"):
         LandingTable(frame(spark, "file_path string, file_bytes binary", [("data/../../x", b"")])).unpack()
 
 
-def test_given_transaction_files_agree_with_the_csv_module(spark, medium_tables):
-    loadable = f"FROM ({files_sql.FEED_CATALOG}) JOIN landing_files USING (file_path) WHERE loadable"
-    expected = []
-    for file in run_sql(medium_tables, f"{loadable} AND feed = 'transactions'").to_pylist():
-        lines = filter(None, file["file_bytes"].decode("utf-8-sig", "replace").replace("\r\n", "\n").split("\n"))
-        for fields in list(csv.reader(lines, delimiter=";"))[1:]:
-            texts = [fields[0], *fields[3:]] if len(fields) == 7 else [None] * 5
-            expected.append((file["file_path"], *(text or None for text in texts)))
+def test_given_transaction_files(spark, medium_tables):
+    expected = [
+        (path, *([fields[0], *fields[3:]] if len(fields) == 7 else [None] * 5))
+        for path, _, content in landed(medium_tables, LOADABLE, "transactions")
+        for fields in text_fields(content)
+    ]
     found = files.read_transaction_files(spark, medium_tables).select("file_path", *TRANSACTIONS.text_columns)
     assert expected and bag(found) == bag(expected)
 
 
-def test_given_workbooks_are_all_accounted_for(spark, medium_tables):
-    verdicts = files.feed_file_validation(spark, medium_tables).where("file_path LIKE '%.xlsx'").collect()
-    readers = (files.read_terminal_workbooks, files.read_blacklist_workbooks)
-    counted = [row for read in readers for row in read(spark, medium_tables).groupBy("file_path").count().collect()]
-    assert dict(counted) == {row.file_path: row.data_rows for row in verdicts if row.data_rows}
+@pytest.mark.parametrize(
+    ("read", "feed", "layout"),
+    [(files.read_terminal_workbooks, TERMINALS, ["ABCD"]), (files.read_blacklist_workbooks, BLACKLIST, ["AB", "A"])],
+    ids=["terminals", "blacklist"],
+)
+def test_given_workbooks(spark, data_root, read, feed, layout):
+    tables = str(data_root / "sf0.1")
+    expected = [
+        (path, *row) for path, _, content in landed(tables, LOADABLE, feed.name) for row in sheet_rows(content, *layout)
+    ]
+    assert expected and bag(read(spark, tables).select("file_path", "row_no", *feed.columns)) == bag(expected)
+
+
+def test_given_files_are_all_accounted_for(spark, medium_tables):
+    verdicts = {row.file_path: row for row in files.feed_file_validation(spark, medium_tables).collect()}
+    for path, _, content in landed(medium_tables, LOADABLE, "transactions"):
+        assert verdicts[path].data_rows == len(text_fields(content))
     unreadable = {row.file_path for row in files.unreadable_workbooks(spark, medium_tables).collect()}
-    assert unreadable and unreadable == {row.file_path for row in verdicts if row.verdict == "unreadable"}
+    assert unreadable and unreadable == {path for path, row in verdicts.items() if row.verdict == "unreadable"}

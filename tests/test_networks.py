@@ -42,11 +42,13 @@ def test_nearest_sources(spark):
 
 def test_planted_rings_are_found_and_crowds_are_not(spark):
     pick = random.Random(6)
-    rings = {f"ring{number}-0": [f"ring{number}-{member}" for member in range(size)] for number, size in enumerate((2, 4, 7))}
+    rings = {f"ring{n}-0": [f"ring{n}-{member}" for member in range(size)] for n, size in enumerate((2, 4, 7))}
     public = [f"public-{number}" for number in range(150)]
     everyone = [*public, *(card for cards in rings.values() for card in cards)]
 
-    feed = [operation(at(1, pick.randrange(500)), card, f"T{pick.randrange(40)}") for card in everyone for _ in range(8)]
+    feed = [
+        operation(at(1, pick.randrange(500)), card, f"T{pick.randrange(40)}") for card in everyone for _ in range(8)
+    ]
     feed += [operation(at(2, hour), card, "busy shop") for hour in range(24) for card in pick.sample(everyone, 30)]
     for cards in rings.values():
         for _ in range(6):

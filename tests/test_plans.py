@@ -11,6 +11,7 @@ from tillwatch.cli import named_queries
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.staging import stage_transactions
 from tillwatch.plans.facts import StoredFacts
+from tillwatch.session import enable_skew_handling
 from tillwatch.sources.inputs import Inputs
 
 
@@ -42,6 +43,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_tables, plan_of, name
 
 def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, plan_of):
     session = spark.newSession()
+    enable_skew_handling(session)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")

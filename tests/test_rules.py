@@ -1,6 +1,5 @@
 """The fraud rules at their limits, on hand-written cases."""
 
-from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -97,8 +96,9 @@ def test_amount_guessing(either_spark, min_rejects, also):
         "amount missing": "R400@0 R300@5 R@10 S100@15",
         "never succeeds": "R400@0 R300@5 R200@10 R100@15",
     }
+    results = {"R": "REJECT", "S": "SUCCESS"}
     feed = [
-        operation(at(1, 23, 52 + int(minute)), card, result="REJECT" if attempt[0] == "R" else "SUCCESS", amt=attempt[1:])
+        operation(at(1, 23, 52 + int(minute)), card, result=results[attempt[0]], amt=attempt[1:])
         for card, text in chains.items()
         for attempt, minute in (step.split("@") for step in text.split())
     ]

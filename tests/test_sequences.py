@@ -37,8 +37,8 @@ def series_frame(spark, series):
 
 @pytest.mark.parametrize("backwards", [False, True])
 def test_previous_values(either_spark, series, backwards):
-    sliced = TIMELINE.slice(series_frame(either_spark, series))
-    found = (TIMELINE.reversed() if backwards else TIMELINE).previous(sliced, "seen", F.col("value"), 3)
+    reader = TIMELINE.reversed() if backwards else TIMELINE
+    found = reader.apply(series_frame(either_spark, series), lambda part: reader.previous(part, "seen", part.value, 3))
     expected = []
     for key, values in series.items():
         for place in range(len(values)):
@@ -48,7 +48,8 @@ def test_previous_values(either_spark, series, backwards):
 
 
 def test_running_sums(either_spark, series):
-    found = TIMELINE.running_sums(TIMELINE.slice(series_frame(either_spark, series)), total=F.col("value"), n=F.lit(1))
+    rows = series_frame(either_spark, series)
+    found = TIMELINE.apply(rows, lambda part: TIMELINE.running_sums(part, total=part.value, n=F.lit(1)))
     assert bag(found.select("key", "n", "total")) == bag(
         (key, count, total)
         for key, values in series.items()
@@ -58,7 +59,8 @@ def test_running_sums(either_spark, series):
 
 def test_a_mass_of_identical_rows_is_spread_and_still_numbered(spark):
     copies = spark.range(300_000, numPartitions=16).selectExpr("if(id % 2 = 0, -1, id) AS key", "0 AS place")
-    numbered = TIMELINE.running_sums(TIMELINE.slice(copies), n=F.lit(1)).where("key = -1")
+    hot_rows = copies.where(HotKeys.find(copies, ["key"]).matches)
+    numbered = TIMELINE.running_sums(TIMELINE.slice(hot_rows), n=F.lit(1))
     assert numbered.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 150_000 / 4
     assert tuple(numbered.agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()) == (150_000, 1, 150_000)
 

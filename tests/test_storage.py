@@ -49,6 +49,14 @@ def test_failed_and_uncommitted_writes_change_nothing(spark, table):
     assert bag(table.read()) == before
 
 
+def test_a_write_is_unused_once_all_its_days_are_replaced(spark, table):
+    original = f"{table.path}/{table.last_write().folder}"
+    table.replace(frame(spark, SCHEMA, [("new", day(1)), ("new", day(2))]))
+    assert table.unused_folders() == []
+    table.replace(frame(spark, SCHEMA, [("new", None)]))
+    assert table.unused_folders() == [original]
+
+
 def test_a_version_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("1.json", "first")

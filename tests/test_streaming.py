@@ -97,7 +97,8 @@ def test_deliveries_cut_into_pieces(spark, run_roughly, tmp_path, awkward_tables
 
 def test_a_late_operation_withdraws_an_alert(spark, tmp_path):
     inbox = Inbox.in_scratch(spark, SCHEMAS["txn_feed"])
-    chain = [operation(at(1, 23, 50 + 4 * n), result="REJECT" if n < 3 else "SUCCESS", amt=f"{9 - n}") for n in range(4)]
+    results = ["REJECT", "REJECT", "REJECT", "SUCCESS"]
+    chain = [operation(at(1, 23, 50 + 4 * n), result=result, amt=f"{9 - n}") for n, result in enumerate(results)]
     for rows, expected in ((chain, 1), ([operation(at(1, 23, 55))], 0)):
         inbox.deliver(frame(spark, "txn_feed", rows))
         assert alerts.amount_guessing_alerts(inbox.stream(), str(tmp_path)).count() == expected

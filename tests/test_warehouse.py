@@ -1,11 +1,14 @@
 """Whole loads: from a landing folder, night by night and as a backfill, with stops and reruns."""
 
-from collections import defaultdict
+import os
+import shutil
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.plain_readers import landed, sheet_rows, transaction_rows
 from tests.samples import awkward_rows, one_client_per_card, operation, transaction_file, workbook, write_tables
 from tests.support import at, bag, day, frame, run_sql
 from tillwatch.operators.staging import delivery_days, stage_transactions
@@ -14,10 +17,11 @@ from tillwatch.plans.landing_run import run_landing
 from tillwatch.plans.loads import FeedTables, backfill, run_day
 from tillwatch.plans.upserts import CurrentTransactions
 from tillwatch.plans.warehouse import Warehouse
-from tillwatch.queries import common_sql, history_sql, loads, loads_sql
+from tillwatch.queries import common_sql, files_sql, history_sql, loads, loads_sql, streams
 from tillwatch.queries.common import with_text_end
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.landing import LandingFolder
+from tillwatch.streaming.ingest import ingest_transaction_files
 
 
 @pytest.fixture
@@ -141,17 +145,68 @@ def test_a_straggler_is_added_to_its_day_but_never_replaces_it(landing, warehous
         run_landing(landing, warehouse, bank)
 
 
-def test_recovery_drill_on_the_given_files(spark, small_tables):
-    totals = loads.landing_run_restart(spark, small_tables).collect()
-    report = loads.landing_folder_run(spark, small_tables).groupBy(F.to_date("event_dt")).count().collect()
-    assert report and dict(report) == {row.load_date: row.report_rows for row in totals if row.report_rows}
-    assert all(row.fact_rows and row.files_archived >= 3 for row in totals)
+def test_streamed_files_and_landing_runs_take_turns(landing, warehouse, bank):
+    def reported():
+        return sorted(row.event_dt for row in warehouse.report.read().collect())
+
+    deliver(landing, day(1), transactions=[operation(at(1, 9))])
+    ingest_transaction_files(landing, warehouse, bank)
+    assert reported() == [at(1, 9)]
+
+    deliver(landing, day(1), "other", **plain_day(1) | {"transactions": [operation(at(1, 10))]})
+    run_landing(landing, warehouse, bank)
+    deliver(landing, day(2), transactions=[operation(at(2, 9)), operation(at(2, 10), amt="ten")])
+    os.utime(Path(landing.path, "data/main/transactions_02012024.txt"), (86_400, 86_400))
+    ingest_transaction_files(landing, warehouse, bank)
+    assert reported() == [at(1, 9), at(1, 10), at(2, 9)]
+    assert warehouse.facts.quarantine.read().first().file_path == "data/main/transactions_02012024.txt"
+
+
+def test_landing_run_and_recovery_drill_on_the_given_files(spark, tmp_path, medium_tables):
+    ready = f"FROM ({files_sql.PENDING_FILES}) JOIN ({files_sql.FEED_BATCHES}) USING (load_date) WHERE ready"
+
+    def rows(feed: str, read) -> list[tuple]:
+        return [(*row, on) for _, on, content in landed(medium_tables, ready, feed) for row in read(content)]
+
+    folder = write_tables(
+        tmp_path,
+        txn_feed=rows("transactions", transaction_rows),
+        terminal_feed=[row[1:] for row in rows("terminals", lambda content: sheet_rows(content, "ABCD"))],
+        blacklist_feed=[row[1:] for row in rows("passport_blacklist", lambda content: sheet_rows(content, "AB", "A"))],
+    )
+    for table in Path(medium_tables).glob("bank_*.parquet"):
+        shutil.copyfile(table, tmp_path / table.name)
+    report = run_sql(folder, common_sql.NIGHTLY_REPORTS)
+    assert report.num_rows and bag(loads.landing_folder_run(spark, medium_tables)) == bag(report)
+
+    def per_day(tables: str, statement: str, column: str) -> Counter:
+        return bag(run_sql(tables, f"SELECT {column}::DATE FROM ({statement})"))
+
+    totals = [
+        per_day(folder, common_sql.STORED, "file_date"),
+        per_day(folder, history_sql.TERMINAL_HISTORY_LOAD, "effective_from"),
+        per_day(folder, history_sql.BLACKLIST_HISTORY_LOAD, "effective_from"),
+        per_day(folder, common_sql.NIGHTLY_REPORTS, "event_dt"),
+        per_day(medium_tables, ready, "load_date"),
+    ]
+    expected = [(*on, *(counts[on] for counts in totals)) for on in totals[-1]]
+    assert bag(loads.landing_run_restart(spark, medium_tables)) == bag(expected)
+
+
+def test_streaming_the_given_files(spark, tmp_path, small_tables):
+    waiting = landed(small_tables, files_sql.PENDING_FILES, "transactions")
+    feed = [(*row, on) for _, on, content in waiting for row in transaction_rows(content)]
+    folder = write_tables(tmp_path, txn_feed=feed)
+    for name in ("terminal_feed", "blacklist_feed", "bank_cards", "bank_accounts", "bank_clients"):
+        shutil.copyfile(f"{small_tables}/{name}.parquet", f"{folder}/{name}.parquet")
+    report = run_sql(folder, common_sql.NIGHTLY_REPORTS)
+    assert report.num_rows and bag(streams.stream_transaction_files(spark, small_tables)) == bag(report)
 
 
 def test_nightly_runs_continue_a_backfill_and_can_be_repeated(spark, awkward_tables, warehouse):
     inputs = Inputs(spark, awkward_tables)
     feeds = FeedTables.of(inputs)
-    early = [feed.where(F.col("file_date") < day(35)) for feed in (feeds.transactions, feeds.terminals, feeds.blacklist)]
+    early = [feed.where(feed.file_date < day(35)) for feed in (feeds.transactions, feeds.terminals, feeds.blacklist)]
     backfill(warehouse, FeedTables(*early), inputs.bank())
     for number in (35, 36):
         run_day(warehouse, feeds, inputs.bank(), day(number))

@@ -81,9 +81,13 @@ def threshold_sweep(
         for minutes in guessing_minutes
     }
     loosest = [("city_hop", 0, max(hop_minutes)), ("amount_guessing", min(reject_counts), max(guessing_minutes))]
-    located = locate_transactions(cards.in_card_order(operations), terminal_history, keep_unlocated=True)
+
+    def in_context(part: DataFrame) -> DataFrame:
+        located = locate_transactions(part, terminal_history, keep_unlocated=True)
+        return cards.with_previous_attempts(cards.with_previous_place(located), max(reject_counts))
+
     per_card = (
-        cards.with_previous_attempts(cards.with_previous_place(located), max(reject_counts))
+        cards.per_card(operations, in_context)
         .where(any_of(settings[setting] for setting in loosest))
         .groupBy("card_num")
         .agg(*[F.count_if(hit).alias(f"hits_{number}") for number, hit in enumerate(settings.values())])

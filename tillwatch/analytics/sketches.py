@@ -14,8 +14,11 @@ from tillwatch.storage.tables import Table, gathered
 # 2**13 HyperLogLog registers: at most 8 kB per sketch, with a standard error of about 1.2%.
 _LOG_REGISTERS = 13
 
+# The size of a KLL quantile sketch. Its ranks are off by less than 0.04% in 99 cases out of 100.
+_QUANTILE_SIZE = 8192
+
 # Sketches of one key are merged in this many groups first, so that no task receives one from every other task.
-_MERGE_GROUPS = 64
+_MERGE_GROUPS = 256
 
 
 def city_card_counts(located: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def city_card_counts(located: DataFrame) -> DataFrame:
     return (
         daily.withColumn("business_day", F.explode(F.array("business_day", F.lit(None))))
         .groupBy("terminal_city", "business_day")
-        .agg(F.sum("operations").alias("operations"), _merged_cards().alias("approx_cards"))
+        .agg(*_merged_summary())
     )
 
 
@@ -65,25 +68,35 @@ class TerminalDays:
 
     def rolling(self, days: int = 7) -> DataFrame:
         """For each day on which a terminal was used: its ``operations`` and ``approx_cards`` of the last ``days``."""
-        spread = self.table.read().withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        # A terminal has one row per day, so it fits a task. Shuffling first means that only the stored rows travel.
         return (
-            spread.repartition("terminal")
+            self.table.read()
+            .repartition("terminal")
+            .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
             .groupBy("terminal", F.date_add("business_day", "age").alias("business_day"))
-            .agg(F.sum("operations").alias("operations"), _merged_cards().alias("approx_cards"), F.min("age").alias("age"))
+            .agg(*_merged_summary(), F.min("age").alias("age"))
             .where("age = 0")
             .drop("age")
         )
 
 
-def amount_quantiles(located: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """The median, 95th and 99th percentile amount per city and result, each within 1/``accuracy`` of its rank."""
-    estimates = (
+def amount_quantiles(located: DataFrame) -> DataFrame:
+    """The median, 95th and 99th percentile amount per city and result. Each is an amount that really occurred."""
+    thousandths = (F.col("amt") * 1000).cast("long")
+    quantiles = {
+        name: (F.expr(f"kll_sketch_get_quantile_bigint(sketch, {share})") / 1000).cast("decimal(8,3)")
+        for name, share in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99))
+    }
+    return (
         located.where((succeeded() | rejected()) & F.col("amt").isNotNull())
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("terminal_city", "oper_result", "merge_group")
+        .agg(F.count("*").alias("operations"), F.kll_sketch_agg_bigint(thousandths, _QUANTILE_SIZE).alias("sketch"))
         .groupBy("terminal_city", "oper_result")
-        .agg(F.count("*").alias("operations"), F.percentile_approx("amt", [0.5, 0.95, 0.99], accuracy).alias("amounts"))
+        .agg(F.sum("operations").alias("operations"), F.expr("kll_merge_agg_bigint(sketch)").alias("sketch"))
+        .withColumns(quantiles)
+        .drop("sketch")
     )
-    quantiles = {name: F.col("amounts")[place] for place, name in enumerate(("p50", "p95", "p99"))}
-    return estimates.withColumns(quantiles).drop("amounts")
 
 
 def reject_heavy_hitters(operations: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
@@ -92,7 +105,7 @@ def reject_heavy_hitters(operations: DataFrame, share: float = 0.005, error: flo
     Counts are off by at most ``error`` of the total. Items are reported from ``share - error`` upwards, so
     that none is missed.
     """
-    # The sketch tracks 3/8 to 3/4 of its slots, and errs by at most 3.5 times the total over the slots.
+    # The sketch errs by at most 3.5 times the total, divided by the number of items that it tracks.
     tracked, most = math.ceil(3.5 / error), math.ceil(1 / (share - 2 * error))
     items = F.explode(F.create_map(F.lit("card"), "card_num", F.lit("terminal"), "terminal"))
     return (
@@ -103,8 +116,8 @@ def reject_heavy_hitters(operations: DataFrame, share: float = 0.005, error: flo
         .groupBy("item_type", "merge_group")
         .agg(F.count("*").alias("rejects"), F.expr(f"approx_top_k_accumulate(item_id, {tracked})").alias("sketch"))
         .groupBy("item_type")
-        .agg(F.sum("rejects").alias("total_rejects"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
-        .select("item_type", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "total_rejects")
+        .agg(F.sum("rejects").alias("rejects"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+        .select("item_type", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "rejects")
         .toDF("item_type", "item_id", "approx_rejects", "total_rejects")
         .where(F.col("approx_rejects") >= F.col("total_rejects") * (share - error))
     )
@@ -115,5 +128,6 @@ def _card_summary() -> list[Column]:
     return [F.count("*").alias("operations"), F.hll_sketch_agg(F.xxhash64("card_num"), _LOG_REGISTERS).alias("cards")]
 
 
-def _merged_cards() -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg("cards"))
+def _merged_summary() -> list[Column]:
+    cards = F.hll_sketch_estimate(F.hll_union_agg("cards"))
+    return [F.sum("operations").alias("operations"), cards.alias("approx_cards")]

@@ -79,7 +79,7 @@ def _next_alerts(instants: DataFrame, pause: int) -> DataFrame:
         F.struct((F.col("at") + pause).alias("time"), F.lit(False).alias("is_hit")),
     )
     timeline = Timeline(("client_id",), ("time", "is_hit"))
-    events = timeline.slice_all(instants.select("client_id", F.inline(both)))
+    events = timeline.slice(instants.select("client_id", F.inline(both)))
     return (
         timeline.reversed()
         .previous(events, "hit", F.when(F.col("is_hit"), F.col("time")))

@@ -17,7 +17,6 @@ from tillwatch.operators.locations import locate_transactions
 from tillwatch.operators.reviews import latest_verdicts
 from tillwatch.operators.rules import STANDARD, guessed, hopped
 from tillwatch.operators.sequences import Timeline
-from tillwatch.operators.skew import HotKeys
 from tillwatch.storage.scratch import materialize, materialize_counted
 from tillwatch.storage.tables import Table
 
@@ -41,16 +40,17 @@ def operation_features(operations: DataFrame, terminal_history: DataFrame) -> Da
     Features describe the operation and compare it with its card's past. None of them looks ahead.
     """
     timed = operations.where(F.col("trans_date").isNotNull()).select("card_num", *cards.OPERATION_ORDER)
-    hot = HotKeys.find(timed, ["card_num"])
     log_amt = F.log1p(F.greatest("amt", F.lit(0)))
     at_night = (F.hour("trans_date") < _NIGHT_ENDS).cast("int")
-
-    rows = locate_transactions(cards.BY_CARD.slice(timed, hot), terminal_history, keep_unlocated=True)
-    rows = cards.with_previous_attempts(cards.with_previous_place(rows), STANDARD.min_rejects)
-    rows = cards.BY_CARD.running_sums(rows, uses=F.lit(1), log_amt_sum=log_amt, night_uses=at_night)
     in_city = Timeline(("card_num", "terminal_city"), cards.OPERATION_ORDER)
-    rows = in_city.running_sums(in_city.slice(rows, hot), city_uses=F.lit(1))
 
+    def with_past(part: DataFrame) -> DataFrame:
+        part = cards.with_previous_place(locate_transactions(part, terminal_history, keep_unlocated=True))
+        part = cards.with_previous_attempts(part, STANDARD.min_rejects)
+        part = cards.BY_CARD.running_sums(part, uses=F.lit(1), log_amt_sum=log_amt, night_uses=at_night)
+        return in_city.running_sums(in_city.resliced(part), city_uses=F.lit(1))
+
+    rows = cards.BY_CARD.apply(timed, with_past)
     attempts = [F.col(f"attempt_{step + 1}") for step in range(STANDARD.min_rejects)]
     earlier_uses = F.col("uses") - 1
     features = [

@@ -7,6 +7,7 @@ from tillwatch.functions.amounts import rejected
 from tillwatch.functions.times import day_of
 from tillwatch.operators.locations import locate_transactions
 from tillwatch.operators.sequences import Timeline
+from tillwatch.operators.skew import Step
 
 # Times can tie, so the other columns follow. Rows that still tie are identical.
 OPERATION_ORDER = ("trans_date", "trans_id", "terminal", "oper_result", "amt", "oper_type")
@@ -19,16 +20,16 @@ def on_timeline(operations: DataFrame) -> DataFrame:
     return operations.where(F.col("card_num").isNotNull() & F.col("trans_date").isNotNull())
 
 
-def in_card_order(operations: DataFrame) -> DataFrame:
-    """Prepare typed operations for windows over :data:`BY_CARD`."""
-    return BY_CARD.slice(on_timeline(operations).select("card_num", *OPERATION_ORDER))
+def per_card(operations: DataFrame, step: Step) -> DataFrame:
+    """Run a step that uses windows over :data:`BY_CARD` on typed operations."""
+    return BY_CARD.apply(on_timeline(operations).select("card_num", *OPERATION_ORDER), step)
 
 
 def card_timeline(operations: DataFrame) -> DataFrame:
     """Add ``business_day`` and ``seq_no``, which numbers a card's operations of that day from 1."""
     by_card_and_day = Timeline(("card_num", "business_day"), OPERATION_ORDER)
     dated = on_timeline(operations).select("card_num", day_of("trans_date").alias("business_day"), *OPERATION_ORDER)
-    return by_card_and_day.running_sums(by_card_and_day.slice(dated), seq_no=F.lit(1))
+    return by_card_and_day.apply(dated, lambda part: by_card_and_day.running_sums(part, seq_no=F.lit(1)))
 
 
 def with_previous_place(located: DataFrame, timeline: Timeline = BY_CARD) -> DataFrame:
@@ -54,14 +55,21 @@ def changed_city() -> Column:
     return F.col("terminal_city") != F.col("prev_city")
 
 
-def city_changes(operations: DataFrame, terminal_history: DataFrame) -> DataFrame:
-    """The operations made in another city than the card's previous located one, however long ago that was."""
-    located = locate_transactions(in_card_order(operations), terminal_history)
-    return with_previous_place(located).where(changed_city())
+def city_changes(operations: DataFrame, terminal_history: DataFrame, numbered: bool = False) -> DataFrame:
+    """The operations made in another city than the card's previous located one, however long ago that was.
+
+    If ``numbered``, ``change_no`` is a dense rank of the card's changes by time.
+    """
+
+    def find(part: DataFrame) -> DataFrame:
+        changes = with_previous_place(locate_transactions(part, terminal_history)).where(changed_city())
+        return rank_city_changes(changes) if numbered else changes
+
+    return per_card(operations, find)
 
 
 def rank_city_changes(changes: DataFrame) -> DataFrame:
-    """Add ``change_no``, a dense rank of the card's :func:`city_changes` by time."""
+    """Add ``change_no``. A dense rank is a running count of new instants, and in that form it can be sliced."""
     changes = BY_CARD.previous(changes, "changed_at", F.col("trans_date"))
     new_instant = ~F.col("changed_at_1").eqNullSafe(F.col("trans_date"))
     return BY_CARD.running_sums(changes, change_no=new_instant.cast("int")).drop("changed_at_1")
@@ -72,9 +80,13 @@ def reject_runs(operations: DataFrame) -> DataFrame:
 
     ``next_id``, ``next_at``, ``next_result`` and ``next_amt`` describe the operation that follows the run.
     """
+    return per_card(operations, _summarise_runs)
+
+
+def _summarise_runs(operations: DataFrame) -> DataFrame:
     after_reject = F.coalesce(F.col("attempt_1.rejected"), F.lit(False))
     continues = rejected() & after_reject & F.coalesce(F.col("amt") < F.col("attempt_1.amt"), F.lit(False))
-    steps = with_previous_attempts(in_card_order(operations), 1).where(rejected() | after_reject)
+    steps = with_previous_attempts(operations, 1).where(rejected() | after_reject)
     numbered = BY_CARD.running_sums(steps, runs_begun=(rejected() & ~continues).cast("int"))
 
     # A reject that breaks a run plays two parts: it follows that run and begins the next.

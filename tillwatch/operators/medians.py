@@ -25,7 +25,7 @@ def with_median(
     def across_tasks(part: DataFrame) -> DataFrame:
         # Both broadcasts hold one row per hot key, so at most MAX_HOT_KEYS rows.
         ascending = Timeline(tuple(keys), (value,))
-        histogram = ascending.slice_all(part.groupBy(*keys, value).agg(F.count("*").alias("copies")))
+        histogram = ascending.slice(part.groupBy(*keys, value).agg(F.count("*").alias("copies")))
         sizes = histogram.groupBy(*keys).agg(F.sum("copies").alias(count))
         medians = (
             ascending.running_sums(histogram, reached=F.col("copies"))

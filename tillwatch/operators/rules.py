@@ -21,6 +21,8 @@ from tillwatch.operators import cards
 from tillwatch.operators.holders import enrich_transactions
 from tillwatch.operators.locations import locate_transactions
 from tillwatch.operators.sequences import Timeline
+from tillwatch.operators.skew import HotKeys
+from tillwatch.storage.scratch import materialize
 
 RULES = ("invalid_passport", "expired_contract", "city_hop", "amount_guessing")
 
@@ -121,13 +123,10 @@ def city_hop(
 
 def find_guesses(operations: DataFrame, limits: Thresholds = STANDARD) -> DataFrame:
     """Successful guesses on any card, with ``first_at`` and ``first_amt`` of the chain's first reject."""
+    in_context = cards.per_card(operations, lambda part: cards.with_previous_attempts(part, limits.min_rejects))
     first = F.col(f"attempt_{limits.min_rejects}")
-    return (
-        cards.with_previous_attempts(cards.in_card_order(operations), limits.min_rejects)
-        .where(guessed(limits.min_rejects, limits.guessing_window))
-        .select(
-            "card_num", *cards.OPERATION_ORDER, first["trans_date"].alias("first_at"), first["amt"].alias("first_amt")
-        )
+    return in_context.where(guessed(limits.min_rejects, limits.guessing_window)).select(
+        "card_num", *cards.OPERATION_ORDER, first["trans_date"].alias("first_at"), first["amt"].alias("first_amt")
     )
 
 
@@ -159,21 +158,27 @@ def assess(
 ) -> DataFrame:
     """One row per operation and holder, with the operation's place and one boolean column per rule.
 
-    The operations are sorted once for both time-based rules. Holders join last, so that their wide columns
-    are not sorted and a second holder does not disturb the card's order.
+    One shuffle and one sort by card serve both time-based rules and the join to the holders. That join comes
+    last, so that the holders' wide columns are not sorted and a second holder does not disturb the card's order.
     """
-    with_card = operations.where(F.col("card_num").isNotNull())
-    ordered = timeline.slice(with_card.select(*timeline.keys, *timeline.order))
-    located = locate_transactions(ordered, terminal_history, keep_unlocated=True)
-    in_context = cards.with_previous_attempts(
-        cards.with_previous_place(located, timeline), limits.min_rejects, timeline
-    )
-    patterns = in_context.select(
-        *timeline.keys,
-        *timeline.order,
-        "terminal_type",
-        "terminal_city",
-        hopped(limits.hop_window).alias("city_hop"),
-        guessed(limits.min_rejects, limits.guessing_window).alias("amount_guessing"),
+
+    def judge(part: DataFrame, their_holders: DataFrame) -> DataFrame:
+        placed = cards.with_previous_place(locate_transactions(part, terminal_history, keep_unlocated=True), timeline)
+        patterns = cards.with_previous_attempts(placed, limits.min_rejects, timeline).select(
+            *timeline.keys,
+            *timeline.order,
+            "terminal_type",
+            "terminal_city",
+            hopped(limits.hop_window).alias("city_hop"),
+            guessed(limits.min_rejects, limits.guessing_window).alias("amount_guessing"),
+        )
+        return enrich_transactions(patterns, their_holders).withColumns(document_conditions())
+
+    with_card = operations.where(F.col("card_num").isNotNull()).select(*timeline.keys, *timeline.order)
+    hot = HotKeys.find(with_card, ["card_num"])
+    # Stored on their own, the few holders of hot cards are measured as small, and are sent to the slices.
+    return hot.route(
+        with_card,
+        lambda part: judge(part, holders),
+        lambda part: judge(timeline.slice(part), materialize(holders.where(hot.matches))),
     )
-    return enrich_transactions(patterns, holders).withColumns(document_conditions())

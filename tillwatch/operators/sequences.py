@@ -1,29 +1,27 @@
 """Ordered windows (previous rows, running totals) that stay parallel when one key has most of the rows.
 
-``Window.partitionBy(card)`` sorts all of a card's rows in one task. :meth:`Timeline.slice` cuts the rows of
+``Window.partitionBy(card)`` sorts all of a card's rows in one task. :meth:`Timeline.apply` cuts the rows of
 hot keys into consecutive slices instead. Windows then run per slice, and each slice is told what it needs
 to know about the slices before it: their last few values, or their totals.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.operators.skew import HotKeys
+from tillwatch.operators.skew import HotKeys, Step
 from tillwatch.storage.scratch import materialize
 
 SLICE = "_slice"
-_WHOLE = 0
 
 
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by ``keys`` and ordered by ``order`` (ascending, nulls first) within each group.
 
-    Call :meth:`slice` once, as early as possible. Filters, joins on other columns and further windows may
-    follow, as long as they keep the slice column. Without that column the methods are plain windows.
+    Use :meth:`previous` and :meth:`running_sums` inside a step given to :meth:`apply`. The step may filter and join
+    between them, as long as it keeps the slice column. On rows without that column they are plain windows.
     """
 
     keys: tuple[str, ...]
@@ -34,23 +32,28 @@ class Timeline:
         """The same timeline read from its end, so that "previous" means "next". It shares the slices."""
         return replace(self, backwards=not self.backwards)
 
-    def slice(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        """Cut the rows of hot keys into slices, and leave every other key whole."""
+    def apply(self, rows: DataFrame, step: Step, hot: HotKeys | None = None) -> DataFrame:
+        """Run ``step`` on the rows of ordinary keys as they are, and on those of hot keys in slices."""
         hot = hot or HotKeys.find(rows, self.keys)
-        if hot.matches is None:
-            return rows.drop(SLICE)
-        return hot.route(rows, lambda ordinary: ordinary.withColumn(SLICE, F.lit(_WHOLE)), self.slice_all)
+        return hot.route(rows, step, lambda part: step(self.slice(part)).drop(SLICE))
 
-    def slice_all(self, rows: DataFrame) -> DataFrame:
-        """Cut all rows into about equal, consecutive slices, one per shuffle partition.
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Cut the rows into about equal, consecutive slices, one per shuffle partition.
 
         The source partition breaks ties, which spreads even a mass of identical rows. The result is stored
         because range boundaries differ from one evaluation to the next, and every reader must see the same.
+        It is stored in order, which makes the sorts of all later windows nearly free.
         """
-        ranged = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(
-            int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *self.keys, *self.order, SLICE
+        return materialize(
+            rows.withColumn(SLICE, F.spark_partition_id())
+            .repartitionByRange(_slice_count(rows), *self.keys, *self.order, SLICE)
+            .sortWithinPartitions(*self.keys, *self.order)
+            .withColumn(SLICE, F.spark_partition_id())
         )
-        return materialize(ranged.withColumn(SLICE, F.spark_partition_id() + 1))
+
+    def resliced(self, rows: DataFrame) -> DataFrame:
+        """Cut rows that were sliced for another timeline again for this one. Unsliced rows stay as they are."""
+        return self.slice(rows) if SLICE in rows.columns else rows
 
     def previous(self, rows: DataFrame, name: str, value: Column, depth: int = 1) -> DataFrame:
         """Add ``<name>_1`` to ``<name>_<depth>``: the latest non-null values before each row, nearest first."""
@@ -95,7 +98,7 @@ class Timeline:
         return self._hand_over(rows, totals, offsets).withColumns(sums).drop(*offsets)
 
     def _sorted(self, *columns: str) -> list[Column]:
-        direction: Callable[[str], Column] = F.desc if self.backwards else F.asc
+        direction = F.desc if self.backwards else F.asc
         return [direction(column) for column in columns]
 
     def _window(self, rows: DataFrame) -> WindowSpec:
@@ -112,10 +115,17 @@ class Timeline:
         most one such key: the broadcast holds fewer rows than there are shuffle partitions, whatever the data.
         """
         address = F.struct(*self.keys, SLICE)
+        # Grouping shows the optimiser that addresses are unique, so it drops the join where it is not needed.
         notes = (
-            summaries.where(F.col(SLICE) != _WHOLE)
-            .withColumns({**columns, "_runs_on": F.row_number().over(self._across_slices()) > 1})
+            summaries.withColumns({**columns, "_runs_on": F.row_number().over(self._across_slices()) > 1})
             .where("_runs_on")
-            .select(address.alias("_address"), *columns)
+            .groupBy(address.alias("_address"))
+            .agg(*[F.first(name).alias(name) for name in columns])
         )
-        return rows.withColumn("_address", address).join(F.broadcast(notes), "_address", "left").drop("_address")
+        # Sorted rows compress so well that, given no number, Spark would pack many slices into one task again.
+        by_slice = rows.repartition(_slice_count(rows), *self.keys, SLICE)
+        return by_slice.withColumn("_address", address).join(F.broadcast(notes), "_address", "left").drop("_address")
+
+
+def _slice_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,20 +9,14 @@ from pyspark.sql import functions as F
 from tillwatch.feeds import SnapshotFeed
 from tillwatch.functions.text import any_longer_than, any_of
 from tillwatch.functions.times import date_array
-from tillwatch.operators.skew import lookup
+from tillwatch.storage.scratch import materialize
 
 INSERTED, UPDATED, DELETED = "I", "U", "D"
 
 
 def resolve_conflicts(snapshots: DataFrame, feed: SnapshotFeed) -> DataFrame:
     """One row per key and ``file_date``: null keys are left out and the feed's rule picks among the rest."""
-    values = F.struct(*feed.attributes)
-    if feed.on_conflict == "greatest":
-        winner = F.max(values)
-    else:
-        winner = F.min_by(values, F.struct(*[F.struct(F.isnull(name), name) for name in feed.attributes]))
-    keyed = snapshots.where(F.col(feed.key).isNotNull())
-    return keyed.groupBy(feed.key, "file_date").agg(winner.alias("winner")).select(feed.key, "winner.*", "file_date")
+    return _deliveries_by_key(snapshots, feed).select(feed.key, "winner.*", "file_date")
 
 
 def snapshot_findings(snapshots: DataFrame, feed: SnapshotFeed) -> DataFrame:
@@ -31,15 +25,15 @@ def snapshot_findings(snapshots: DataFrame, feed: SnapshotFeed) -> DataFrame:
     Rows with a ``null_key`` or a ``lost_conflict`` are ``quarantined``: history does not hold them.
     A row that is ``too_long`` is only reported.
     """
-    values = F.struct(*feed.attributes)
-    winners = resolve_conflicts(snapshots, feed).select(feed.key, "file_date", values.alias("winner"))
+    # Conflicts are rare. Once they are stored Spark can see that, and need not shuffle the snapshots to join them.
+    winners = materialize(_deliveries_by_key(snapshots, feed).where("contested"))
     finding = (
         F.when(F.col(feed.key).isNull(), "null_key")
-        .when(values != F.col("winner"), "lost_conflict")
+        .when(F.struct(*feed.attributes) != F.col("winner"), "lost_conflict")
         .when(any_longer_than(feed.text_columns, feed.max_length), "too_long")
     )
     return (
-        lookup(snapshots, winners, [feed.key, "file_date"], "left")
+        snapshots.join(winners, [feed.key, "file_date"], "left")
         .select(*feed.columns, "file_date", finding.alias("finding"))
         .where(F.col("finding").isNotNull())
         .withColumn("quarantined", F.col("finding") != "too_long")
@@ -113,6 +107,20 @@ def diff_deleted(snapshot: DataFrame, current: DataFrame, feed: SnapshotFeed) ->
     return current.join(snapshot, feed.key, "left_anti").select(feed.key)
 
 
+def _deliveries_by_key(snapshots: DataFrame, feed: SnapshotFeed) -> DataFrame:
+    """For each key and date, the attributes of the ``winner``, and whether other rows ``contested`` them."""
+    values = F.struct(*feed.attributes)
+    if feed.on_conflict == "greatest":
+        winner = F.max(values)
+    else:
+        winner = F.min_by(values, F.struct(*[F.struct(F.isnull(name), name) for name in feed.attributes]))
+    return (
+        snapshots.where(F.col(feed.key).isNotNull())
+        .groupBy(feed.key, "file_date")
+        .agg(winner.alias("winner"), (F.min(values) != F.max(values)).alias("contested"))
+    )
+
+
 def _paired(snapshot: DataFrame, current: DataFrame, feed: SnapshotFeed, how: str) -> DataFrame:
     values = F.struct(*feed.attributes)
     return current.select(feed.key, values.alias("before")).join(

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import epoch_micros, within
-from tillwatch.operators.sequences import SLICE, Timeline
-from tillwatch.operators.skew import HotKeys
+from tillwatch.operators.sequences import Timeline
+from tillwatch.operators.skew import HotKeys, lookup
 
 
 @dataclass(frozen=True)
@@ -49,14 +49,17 @@ def mark_visits(rows: DataFrame, key: str, place: str, time: str, span: timedelt
     """
     at_place = Timeline((key, place), (time,))
     now = F.col(time)
-    rows = at_place.previous(at_place.slice(rows, hot), "_earlier", now)
-    rows = at_place.reversed().previous(rows, "_later", now)
-    return rows.withColumns(
-        {
-            "arrives": F.when(within(F.col("_earlier_1"), now, span), 0).otherwise(1),
-            "departs": F.when(within(now, F.col("_later_1"), span), 0).otherwise(1),
-        }
-    ).drop("_earlier_1", "_later_1", SLICE)
+
+    def mark(part: DataFrame) -> DataFrame:
+        between = at_place.reversed().previous(at_place.previous(part, "_earlier", now), "_later", now)
+        return between.select(
+            *rows.columns,
+            F.when(within(F.col("_earlier_1"), now, span), 0).otherwise(1).alias("arrives"),
+            F.when(within(now, F.col("_later_1"), span), 0).otherwise(1).alias("departs"),
+        )
+
+    # Ordinary rows are shuffled by the key alone, so that the trailing sums can reuse that shuffle.
+    return hot.route(rows, lambda part: mark(part.repartition(key)), lambda part: mark(at_place.slice(part)))
 
 
 def _by_frames(rows: DataFrame, key: str, sums: dict[str, Trailing]) -> DataFrame:
@@ -72,26 +75,27 @@ def _by_frames(rows: DataFrame, key: str, sums: dict[str, Trailing]) -> DataFram
 
 
 def _by_sweep(rows: DataFrame, key: str, sums: dict[str, Trailing]) -> DataFrame:
-    """Running totals over entry and exit events, which can be sliced however busy the key is.
+    """Running totals over the instants at which something enters or leaves, for keys of any size.
 
-    The rows travel among the events and read the totals after all events of their instant.
+    Rows are added up per instant first, so the busier a key is, the smaller the sweep is beside it.
     """
+    instants = rows.groupBy(key, "_at").agg(
+        *[F.sum(part.value).alias(f"{name}_in") for name, part in sums.items()],
+        *[F.sum(part.leaving).alias(f"{name}_out") for name, part in sums.items()],
+    )
     changes: dict[int, dict[str, Column]] = defaultdict(dict)
     for name, part in sums.items():
-        changes[0][name] = part.value
-        changes[part.lifetime][name] = -part.leaving
-
-    def event(delay: int, deltas: dict[str, Column], reads: bool = False) -> Column:
-        return F.struct(
-            (F.col("_at") + delay).alias("_at"),
-            F.lit(reads).alias("_reads"),
-            F.when(F.lit(reads), F.struct(*[name for name in rows.columns if name != key])).alias("_row"),
-            *[deltas.get(name, F.lit(None)).alias(name) for name in sums],
-        )
-
-    events = F.array(event(0, {}, reads=True), *[event(delay, deltas) for delay, deltas in changes.items()])
-    sweep = Timeline((key,), ("_at", "_reads"))
-    swept = sweep.running_sums(
-        sweep.slice_all(rows.select(key, F.inline(events))), **{name: F.col(name) for name in sums}
+        changes[0][name] = F.col(f"{name}_in")
+        changes[part.lifetime][name] = -F.col(f"{name}_out")
+    events = [
+        F.struct((F.col("_at") + delay).alias("_at"), *[deltas.get(name, F.lit(None)).alias(name) for name in sums])
+        for delay, deltas in changes.items()
+    ]
+    net_changes = (
+        instants.select(key, F.inline(F.array(*events)))
+        .groupBy(key, "_at")
+        .agg(*[F.sum(name).alias(name) for name in sums])
     )
-    return swept.where("_reads").select(key, "_row.*", *sums)
+    sweep = Timeline((key,), ("_at",))
+    levels = sweep.running_sums(sweep.slice(net_changes), **{name: F.col(name) for name in sums})
+    return lookup(rows, levels.select(key, "_at", *sums), [key, "_at"])

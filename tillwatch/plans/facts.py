@@ -23,7 +23,12 @@ _QUARANTINE_SCHEMA = (
 
 
 def fact_rows(staged: DataFrame) -> DataFrame:
-    """The accepted rows as facts: valid from their load stamp and never closed. Repeats are kept."""
+    """The accepted rows as facts: valid from their load stamp and never closed. Repeats are kept.
+
+    Facts are written by the tasks that read them, unless they come in too few files to keep the cores busy.
+    """
+    if len(staged.inputFiles()) < staged.sparkSession.sparkContext.defaultParallelism:
+        staged = gathered(staged, "file_date")
     return accepted(staged).withColumns(
         {
             "deleted_flg": F.lit("N"),
@@ -53,7 +58,7 @@ class StoredFacts:
         self.quarantine = Table(spark, f"{path}_quarantine", _QUARANTINE_SCHEMA, "file_date")
 
     def load(self, staged: DataFrame, days: Iterable[date] = ()) -> None:
-        """Replace the deliveries that occur in ``staged``, and those of ``days``. The facts are not shuffled."""
+        """Replace the deliveries that occur in ``staged``, and those of ``days``."""
         days = list(days)
         facts, refused = concurrently(
             staged.sparkSession,

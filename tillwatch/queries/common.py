@@ -1,11 +1,15 @@
 """Small steps that several query modules share."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.feeds import FEEDS, Feed
 from tillwatch.plans.warehouse import Warehouse
+from tillwatch.sources.inputs import Inputs
+from tillwatch.sources.landing import Landing, LandingTable
 from tillwatch.storage.scratch import scratch_path
 
 
@@ -14,6 +18,18 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"))
 
 
+def feed_files(inputs: Inputs, feeds: Iterable[Feed]) -> LandingTable:
+    """The files and backups of some feeds in the ``landing_files`` table."""
+    names = "|".join(rf"{feed.name}_[0-9]+\.{feed.extension}" for feed in feeds)
+    return LandingTable(inputs.table("landing_files").where(F.col("file_path").rlike(f"/(?:{names})")))
+
+
+def landing_folder(inputs: Inputs, feeds: Iterable[Feed] = FEEDS) -> Landing:
+    """Those files as a real folder, or still packed if no folder can hold their paths."""
+    files = feed_files(inputs, feeds)
+    return files.unpack() if files.fits_a_folder else files
+
+
 def latest_delivery(feed: DataFrame) -> date | None:
     """The feed's greatest ``file_date``, or None if it has no rows."""
     return feed.agg(F.max("file_date")).first()[0]

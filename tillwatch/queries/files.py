@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import BLACKLIST, TERMINALS, TRANSACTIONS, Feed
+from tillwatch.queries.common import landing_folder
 from tillwatch.sources import catalog, delimited, workbooks
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.landing import LandingTable
@@ -35,8 +36,7 @@ def feed_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
     """The typed lines of a folder of transaction files, each with its problem if it has one."""
-    packed = _landing(spark, folder).packed
-    landing = LandingTable(packed.where(F.col("file_path").endswith(TRANSACTIONS.extension))).unpack()
+    landing = landing_folder(Inputs(spark, folder), [TRANSACTIONS])
     files = materialize(catalog.files_of(catalog.feed_catalog(landing.listing()), TRANSACTIONS))
     lines = delimited.read_transaction_files(landing, files)
     return lines.select("file_path", "load_date", *TRANSACTIONS.columns, "problem")

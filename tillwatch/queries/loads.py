@@ -9,23 +9,22 @@ from tillwatch.plans.compaction import business_day_table, business_day_totals,
 from tillwatch.plans.landing_run import find_intake, run_landing
 from tillwatch.plans.loads import FeedTables, backfill, run_day
 from tillwatch.plans.upserts import CurrentTransactions
-from tillwatch.queries.common import latest_delivery, new_warehouse, with_text_end
+from tillwatch.queries.common import landing_folder, latest_delivery, new_warehouse, with_text_end
 from tillwatch.sources.inputs import Inputs
-from tillwatch.sources.landing import LandingTable
 from tillwatch.storage.scratch import scratch_path
 
 
 def landing_folder_run(spark: SparkSession, folder: str) -> DataFrame:
     """Load every complete day that waits in the landing folder into a new warehouse, and return its fraud report."""
     inputs, warehouse = Inputs(spark, folder), new_warehouse(spark)
-    run_landing(LandingTable(inputs.table("landing_files")).unpack(), warehouse, inputs.bank())
+    run_landing(landing_folder(inputs), warehouse, inputs.bank())
     return warehouse.report.read()
 
 
 def landing_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: leave the last day half loaded, run twice more, and return each day's control totals."""
     inputs, warehouse = Inputs(spark, folder), new_warehouse(spark)
-    landing = LandingTable(inputs.table("landing_files")).unpack()
+    landing = landing_folder(inputs)
     if intake := find_intake(landing, warehouse):
         last = intake.days[-1]
         run_landing(landing, warehouse, inputs.bank(), before=last)

@@ -19,8 +19,7 @@ def fraud_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How often the four rules fire alone, together or not at all."""
-    inputs = Inputs(spark, folder)
-    return monitoring.rule_overlap(assess(inputs.operations(), inputs.terminal_history(), inputs.screened_holders()))
+    return monitoring.rule_overlap(assess(*Inputs(spark, folder).rule_inputs()))
 
 
 def fraud_exposure_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,9 +48,8 @@ def client_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def terminal_fraud_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's ten terminals with the most fraud hits, against their traffic."""
-    inputs = Inputs(spark, folder)
-    operations, history = inputs.operations(), inputs.terminal_history()
-    hits = fraud_hits(operations, history, inputs.screened_holders())
+    operations, history, holders = Inputs(spark, folder).rule_inputs()
+    hits = fraud_hits(operations, history, holders)
     return terminals.fraud_hotspots(hits, locate_transactions(operations, history)).select(
         "terminal_city", "city_rank", "terminal", "hits", "card_count", "operations", "hit_rate"
     )

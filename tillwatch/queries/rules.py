@@ -11,7 +11,6 @@ from tillwatch.operators.staging import accepted, delivery_days
 from tillwatch.queries.common import new_warehouse
 from tillwatch.session import concurrently
 from tillwatch.sources.inputs import Inputs
-from tillwatch.storage.scratch import materialize
 
 _OPERATION = ("trans_id", "trans_date", "card_num")
 
@@ -48,7 +47,7 @@ def card_timeline(spark: SparkSession, folder: str) -> DataFrame:
 def city_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of city between a card's consecutive operations, numbered by time."""
     inputs = Inputs(spark, folder)
-    return cards.rank_city_changes(cards.city_changes(inputs.operations(), inputs.terminal_history())).select(
+    return cards.city_changes(inputs.operations(), inputs.terminal_history(), numbered=True).select(
         "card_num", "trans_id", "trans_date", "terminal_city", "prev_at", "prev_city", "change_no"
     )
 
@@ -75,7 +74,7 @@ def expired_contract(spark: SparkSession, folder: str) -> DataFrame:
 def city_hop(spark: SparkSession, folder: str, window: timedelta | None = rules.STANDARD.hop_window) -> DataFrame:
     """Rule three: operations made within an hour of the card's previous one in another city."""
     inputs = Inputs(spark, folder)
-    hits = rules.city_hop(inputs.operations(), inputs.terminal_history(), inputs.holders(), window)
+    hits = rules.city_hop(inputs.operations(), *concurrently(spark, inputs.terminal_history, inputs.holders), window)
     return hits.select(*_OPERATION, "client_id", "terminal_city", "prev_at", "prev_city")
 
 
@@ -107,14 +106,8 @@ def fraud_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The hits that late operations add to, or withdraw from, the nightly reports already published."""
-    inputs = Inputs(spark, folder)
-    stored = accepted(inputs.operations())
-    days, history, screened = concurrently(
-        spark,
-        lambda: delivery_days(inputs.operations()),
-        lambda: materialize(inputs.terminal_history()),
-        lambda: materialize(inputs.screened_holders()),
-    )
-    published = report.nightly_hits(stored, days, history, screened)
+    operations, history, screened = Inputs(spark, folder).rule_inputs()
+    stored = accepted(operations)
+    published = report.nightly_hits(stored, delivery_days(operations), history, screened)
     restated = report.fraud_hits(stored, history, screened)
     return report.report_restatement(report.report_rows(published), report.report_rows(restated))

@@ -9,15 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.feeds import TRANSACTIONS
 from tillwatch.functions.times import day_of
 from tillwatch.operators.staging import delivery_days
-from tillwatch.queries.common import new_warehouse, with_text_end
+from tillwatch.plans.warehouse import Warehouse
+from tillwatch.queries.common import feed_files, new_warehouse, with_text_end
 from tillwatch.session import concurrently
 from tillwatch.sources.inputs import SCHEMAS, Inputs
-from tillwatch.storage.scratch import materialize, scratch_path
+from tillwatch.storage.scratch import scratch_path
 from tillwatch.streaming import alerts
 from tillwatch.streaming.dedup import distinct_operations
-from tillwatch.streaming.ingest import ingest_snapshots, ingest_transactions
+from tillwatch.streaming.ingest import ingest_snapshots, ingest_transaction_files, ingest_transactions
 from tillwatch.streaming.reviews import review_matches
 from tillwatch.streaming.runner import Inbox, instalments
 from tillwatch.streaming.sessions import card_sessions
@@ -25,17 +27,20 @@ from tillwatch.streaming.sessions import card_sessions
 
 def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the transaction deliveries into a warehouse, and return the report that grows with them."""
-    inputs, warehouse = Inputs(spark, folder), new_warehouse(spark)
-    terminals, blacklist = inputs.table("terminal_feed"), inputs.table("blacklist_feed")
-    concurrently(
-        spark,
-        lambda: warehouse.terminals.load(terminals, delivery_days(terminals)),
-        lambda: warehouse.blacklist.load(blacklist, delivery_days(blacklist)),
-    )
+    inputs = Inputs(spark, folder)
+    warehouse = _warehouse_with_histories(inputs)
     _replay(inputs, "txn_feed", lambda feed, _: ingest_transactions(feed, warehouse, inputs.bank()))
     return warehouse.report.read()
 
 
+def stream_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the waiting transaction files into a warehouse, complete day or not, and return the report."""
+    inputs = Inputs(spark, folder)
+    warehouse = _warehouse_with_histories(inputs)
+    ingest_transaction_files(feed_files(inputs, [TRANSACTIONS]).unpack(), warehouse, inputs.bank())
+    return warehouse.report.read()
+
+
 def stream_terminal_history(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the terminal snapshots into a stored history, and return it."""
     history = new_warehouse(spark).terminals
@@ -46,13 +51,14 @@ def stream_terminal_history(spark: SparkSession, folder: str) -> DataFrame:
 def stream_document_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Passport and contract alerts, raised as operations arrive."""
     inputs = Inputs(spark, folder)
-    return _replay(inputs, "txn_feed", lambda feed, out: alerts.document_alerts(feed, inputs.screened_holders(), out))
+    holders = inputs.screened_holders()
+    return _replay(inputs, "txn_feed", lambda feed, out: alerts.document_alerts(feed, holders, out))
 
 
 def stream_city_hop(spark: SparkSession, folder: str) -> DataFrame:
     """City hops, found also when their two operations arrive in different batches."""
     inputs = Inputs(spark, folder)
-    history = materialize(inputs.terminal_history())
+    history = inputs.terminal_history()
     return _replay(inputs, "txn_feed", lambda feed, out: alerts.city_hop_alerts(feed, history, out))
 
 
@@ -90,6 +96,17 @@ def stream_review_match(spark: SparkSession, folder: str) -> DataFrame:
     return pairs
 
 
+def _warehouse_with_histories(inputs: Inputs) -> Warehouse:
+    warehouse = new_warehouse(inputs.spark)
+    terminals, blacklist = inputs.table("terminal_feed"), inputs.table("blacklist_feed")
+    concurrently(
+        inputs.spark,
+        lambda: warehouse.terminals.load(terminals, delivery_days(terminals)),
+        lambda: warehouse.blacklist.load(blacklist, delivery_days(blacklist)),
+    )
+    return warehouse
+
+
 def _replay(inputs: Inputs, table: str, job: Callable[[DataFrame, str], DataFrame | None]) -> DataFrame | None:
     """Run ``job(stream, its folder)`` after each instalment of a feed, and return its last result."""
     inbox, out = Inbox.in_scratch(inputs.spark, SCHEMAS[table]), scratch_path(inputs.spark, "stream")

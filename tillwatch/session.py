@@ -8,11 +8,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Joins leave hot keys to adaptive execution. Unless forced, it declines to split a skewed join
-# whenever the next step would have reused that join's partitioning.
+# whenever the next step would have reused that join's partitioning. A hot key's rows compress well,
+# so a partition counts as skewed sooner than by default.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
 }
 
 STARTUP_SETTINGS = {
@@ -20,21 +23,37 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load compiles more classes than the default 100, and every streaming batch would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On one machine, listing folders directly beats a Spark job, and throughput matters more than short pauses.
+LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
+
+
+def is_local(master: str) -> bool:
+    """Whether a Spark master runs everything inside one JVM."""
+    return master.partition("[")[0] == "local"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tillwatch")
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**STARTUP_SETTINGS, **SKEW_SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    enable_skew_handling(spark)
+    return spark
 
 
 def enable_skew_handling(spark: SparkSession) -> None:
-    """Turn on the adaptive settings that the joins rely on, in a session started elsewhere."""
+    """Turn on the adaptive settings that the joins rely on, except where the session has its own value."""
     for name, value in SKEW_SETTINGS.items():
-        spark.conf.set(name, value)
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:

@@ -8,7 +8,8 @@ from tillwatch.operators.holders import Bank, card_holders, match_blacklist
 from tillwatch.operators.report import fraud_hits
 from tillwatch.operators.snapshots import resolve_conflicts
 from tillwatch.operators.staging import delivery_days, stage_transactions
-from tillwatch.session import enable_skew_handling
+from tillwatch.session import concurrently, enable_skew_handling
+from tillwatch.storage.scratch import materialize
 
 SCHEMAS = {
     "txn_feed": (
@@ -30,7 +31,11 @@ SCHEMAS = {
 
 
 class Inputs:
-    """The tables in ``folder``, and the views of them that most jobs start from."""
+    """The tables in ``folder``, and the views of them that most jobs start from.
+
+    Holders and terminal history are stored when they are asked for. They are small beside the operations, and
+    once Spark knows their true size it can decide whether to broadcast them before it shuffles the operations.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         enable_skew_handling(spark)
@@ -51,17 +56,21 @@ class Inputs:
 
     def holders(self) -> DataFrame:
         """Each card with its account and client."""
-        return card_holders(self.bank())
+        return materialize(card_holders(self.bank()))
 
     def screened_holders(self) -> DataFrame:
         """The holders, with the day from which their passport is blocked."""
-        return match_blacklist(self.holders(), self.table("blacklist_feed"))
+        return materialize(match_blacklist(card_holders(self.bank()), self.table("blacklist_feed")))
 
     def terminal_history(self) -> DataFrame:
         """The type-2 history of all terminal snapshots."""
         snapshots = self.table("terminal_feed")
-        return build_history(resolve_conflicts(snapshots, TERMINALS), TERMINALS, delivery_days(snapshots))
+        return materialize(build_history(resolve_conflicts(snapshots, TERMINALS), TERMINALS, delivery_days(snapshots)))
+
+    def rule_inputs(self) -> list[DataFrame]:
+        """The operations, terminal history and screened holders that the four rules take."""
+        return concurrently(self.spark, self.operations, self.terminal_history, self.screened_holders)
 
     def fraud_hits(self) -> DataFrame:
         """The hits of all four rules over all days."""
-        return fraud_hits(self.operations(), self.terminal_history(), self.screened_holders())
+        return fraud_hits(*self.rule_inputs())

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import Feed
-from tillwatch.storage.files import Folder
+from tillwatch.storage.files import ANY_FILE_AGE, Folder
 from tillwatch.storage.scratch import materialize, scratch_path
 
 
@@ -58,8 +58,15 @@ class LandingTable:
         numbered = self.contents(files, feed).select("file_path", "load_date", F.posexplode(lines).alias("no", "line"))
         return numbered.where(F.col("no") > 0).drop("no")
 
+    @cached_property
+    def fits_a_folder(self) -> bool:
+        """Whether every path stays inside a folder and would be visible to Spark there."""
+        return self.packed.where(F.col("file_path").rlike(r"(?:\A|/)(?:[/._]|\z)|[=:\x00]")).isEmpty()
+
     def unpack(self) -> "LandingFolder":
         """Write the files out into a new folder of the shared scratch area. Each task writes its own rows."""
+        if not self.fits_a_folder:
+            raise ValueError("some paths lead out of the landing folder, or have names that Spark cannot list")
         spark = self.packed.sparkSession
         folder = Folder(spark, scratch_path(spark, "landing"))
         folder.create()
@@ -68,8 +75,6 @@ class LandingTable:
         def write_files(files: Iterable[Row]) -> None:
             store, root = fs.FileSystem.from_uri(location)
             for path, content in files:
-                if path.startswith("/") or ".." in path.split("/"):
-                    raise ValueError(f"{path!r} points outside the landing folder")
                 store.create_dir(posixpath.dirname(f"{root}/{path}"))
                 with store.open_output_stream(f"{root}/{path}", compression=None) as stream:
                     stream.write(content)
@@ -124,6 +129,18 @@ class LandingFolder:
         wanted = materialize(headers.withColumn("file_path", self._inside(F.col("uri"))).join(files, "file_path"))
         return lines.join(wanted, "uri").where("position != header").select("file_path", "load_date", "line")
 
+    def arrivals(self, feed: Feed) -> DataFrame:
+        """A stream of the feed's files as they appear, each once, as rows for a :class:`LandingTable`."""
+        files = self.spark.readStream.load(
+            self.path,
+            format="binaryFile",
+            schema="path string, modificationTime timestamp, length long, content binary",
+            recursiveFileLookup=True,
+            pathGlobFilter=f"{feed.name}_*.{feed.extension}",
+            maxFileAge=ANY_FILE_AGE,
+        )
+        return files.select(self._inside(F.col("_metadata.file_path")), F.col("content").alias("file_bytes"))
+
     def _scan(self, files: DataFrame, feed: Feed, **options: str) -> DataFrame:
         """Open only the feed's files of the dates that occur in ``files``."""
         days = [row.load_date for row in files.select("load_date").distinct().collect()]

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# By default a file stream silently skips files that were last modified a week before the newest one.
+ANY_FILE_AGE = "36500d"
+
 
 class Folder:
     """A folder, reached through the session's Hadoop file system. It need not exist yet."""

@@ -14,7 +14,6 @@ from tillwatch.operators.cards import OPERATION_ORDER, on_timeline
 from tillwatch.operators.holders import enrich_transactions
 from tillwatch.operators.rules import STANDARD, Thresholds, document_conditions, find_guesses, find_hops
 from tillwatch.operators.staging import stage_transactions
-from tillwatch.storage.scratch import materialize
 from tillwatch.streaming.revisions import LocalResult, maintain
 from tillwatch.streaming.runner import run
 
@@ -25,12 +24,12 @@ def document_alerts(feed: DataFrame, holders: DataFrame, folder: str, every: str
     """Append an alert for each operation and holder that breaks the passport or the contract rule.
 
     These rules need no other operation, so this is a stateless join into Spark's exactly-once file sink.
-    The screened ``holders`` are read once, when the job starts.
+    Every batch reads the screened ``holders``.
     """
     can_lapse = F.coalesce("passport_valid_to", "blocked_from", "valid_to").isNotNull()
     conditions = document_conditions()
     alerts = (
-        enrich_transactions(feed, materialize(holders.where(can_lapse)))
+        enrich_transactions(feed, holders.where(can_lapse))
         .where(any_of(conditions.values()))
         .select(
             "trans_id",

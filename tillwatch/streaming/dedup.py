@@ -1,7 +1,6 @@
 """Passing on each operation once, although the source repeats and resends rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwatch.feeds import TRANSACTIONS
 from tillwatch.functions.times import day_of

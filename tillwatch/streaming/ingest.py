@@ -1,5 +1,7 @@
 """Feeding the warehouse from streams of deliveries."""
 
+import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,32 +13,40 @@ from tillwatch.plans.facts import fact_rows, quarantine_rows
 from tillwatch.plans.histories import StoredHistory
 from tillwatch.plans.warehouse import Warehouse
 from tillwatch.session import concurrently
+from tillwatch.sources.catalog import feed_catalog, pending_files
+from tillwatch.sources.landing import LandingFolder, LandingTable
+from tillwatch.sources.validation import stage_feed
+from tillwatch.storage.scratch import materialize
 from tillwatch.storage.tables import Table
 from tillwatch.streaming.runner import append_once, run
 
+log = logging.getLogger(__name__)
+
 
 def ingest_transactions(feed: DataFrame, warehouse: Warehouse, bank: Bank, every: str | None = None) -> None:
-    """Append arriving transaction deliveries to the fact table, and write the nightly report of their days.
+    """Append arriving rows of the transaction feed to the fact table, and write the nightly report of their days.
 
-    The warehouse's histories must already cover those days. A delivery may be spread over several batches:
-    each part is added, and the day's report is written again.
+    The warehouse's histories should already cover those days. A delivery may be spread over several batches:
+    each part is added, and the day's report is written again. A warehouse takes one stream of transactions.
     """
+    _ingest(feed, stage_transactions, warehouse, bank, every)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        facts, refused = concurrently(
-            warehouse.spark,
-            lambda: append_once(warehouse.facts.table, fact_rows(batch), batch_id),
-            lambda: append_once(warehouse.facts.quarantine, quarantine_rows(batch), batch_id),
-        )
-        if arrived := {*facts.days, *refused.days}:
-            concurrently(
-                warehouse.spark,
-                lambda: warehouse.report_days(bank, _days_to_report(warehouse, arrived)),
-                lambda: warehouse.advance_marks({TRANSACTIONS.target: warehouse.facts.read(facts.days[-1:])}),
-            )
 
-    writer = stage_transactions(feed).writeStream.foreachBatch(on_batch)
-    run(writer, f"{warehouse.facts.table.path}_stream", every)
+def ingest_transaction_files(
+    landing: LandingFolder, warehouse: Warehouse, bank: Bank, every: str | None = None
+) -> None:
+    """As :func:`ingest_transactions`, for the text files of a landing folder, without waiting for complete days.
+
+    A later landing run replaces the streamed rows of the days that it loads, so the two can share a warehouse
+    as long as they take turns.
+    """
+
+    def read_files(arrived: DataFrame) -> DataFrame:
+        pending = pending_files(feed_catalog(landing.listing()))
+        unloaded = materialize(pending.join(warehouse.archive.read(), "file_path", "left_anti"))
+        return materialize(stage_feed(LandingTable(arrived), unloaded, TRANSACTIONS))
+
+    _ingest(landing.arrivals(TRANSACTIONS), read_files, warehouse, bank, every)
 
 
 def ingest_snapshots(feed: DataFrame, history: StoredHistory, every: str | None = None) -> None:
@@ -46,15 +56,39 @@ def ingest_snapshots(feed: DataFrame, history: StoredHistory, every: str | None
     the keys that seemed to have vanished are therefore restored as soon as the rest arrives.
     """
     folder = f"{history.versions.path}_stream"
-    log = Table(feed.sparkSession, f"{folder}/log", f"{history.feed.schema}, file_date date", "file_date")
+    received = Table(feed.sparkSession, f"{folder}/log", f"{history.feed.schema}, file_date date", "file_date")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        days = append_once(log, batch, batch_id).days
-        history.load(log.read(days), days)
+        days = append_once(received, batch, batch_id).days
+        history.load(received.read(days), days)
 
     run(feed.writeStream.foreachBatch(on_batch), folder, every)
 
 
-def _days_to_report(warehouse: Warehouse, arrived: set[date]) -> list[date]:
-    """The arrived days, and any later ones that overtook them and were reported without their rows."""
-    return sorted(arrived | {day for day in warehouse.facts.table.days() if day > min(arrived)})
+def _ingest(
+    source: DataFrame, stage: Callable[[DataFrame], DataFrame], warehouse: Warehouse, bank: Bank, every: str | None
+) -> None:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        staged = stage(batch)
+        facts, refused = concurrently(
+            warehouse.spark,
+            lambda: append_once(warehouse.facts.table, fact_rows(staged), batch_id),
+            lambda: append_once(warehouse.facts.quarantine, quarantine_rows(staged), batch_id),
+        )
+        arrived = {*facts.days, *refused.days}
+        if uncovered := arrived - set(warehouse.terminals.snapshot_days()):
+            log.warning("no terminal snapshot for %s; the one before applies", ", ".join(map(str, sorted(uncovered))))
+        if arrived:
+            concurrently(
+                warehouse.spark,
+                lambda: warehouse.report_days(bank, _days_to_report(warehouse, since=min(arrived))),
+                lambda: warehouse.advance_marks({TRANSACTIONS.target: warehouse.facts.read(facts.days[-1:])}),
+            )
+
+    run(source.writeStream.foreachBatch(on_batch), f"{warehouse.facts.table.path}_stream", every)
+
+
+def _days_to_report(warehouse: Warehouse, since: date) -> list[date]:
+    """The days that have just arrived, and any later ones that overtook them and were reported without their rows."""
+    delivered = {*warehouse.facts.table.days(), *warehouse.facts.quarantine.days()}
+    return sorted(day for day in delivered if day >= since)

@@ -43,13 +43,13 @@ class _Matcher:
         """New pairs are new reviews with any operation, and earlier reviews with new operations."""
         new_operations, new_reviews = concurrently(
             self.spark,
-            lambda: self._log(self.operations, batch, "trans_date", batch_id),
-            lambda: self._log(self.reviews, batch, "reviewed_at", batch_id),
+            lambda: self._log(self.operations, batch.where("trans_date IS NOT NULL"), "trans_date", batch_id),
+            lambda: self._log(self.reviews, batch.where("review_id IS NOT NULL"), "reviewed_at", batch_id),
         )
         if has_batch(self.stored, batch_id):
             return
         review_days = {day + delay for day in new_operations.days for delay in self.delays} & set(self.stored.days())
-        operation_days = {day - delay for day in new_reviews.days for delay in self.delays}
+        operation_days = {day - delay for day in new_reviews.days if day for delay in self.delays}
         arrived = self.reviews.read_draft(new_reviews).drop("batch")
         earlier = self.reviews.read(review_days).where(F.col("batch") < batch_id)
         pairs = materialize(
@@ -72,6 +72,6 @@ class _Matcher:
         return reviews.join(operations.drop("day"), "trans_id").where(in_time).select(*self.stored.schema.names)
 
     @staticmethod
-    def _log(table: Table, batch: DataFrame, time: str, batch_id: int) -> Draft:
-        rows = batch.where(F.col(time).isNotNull()).withColumns({"day": day_of(time), "batch": F.lit(batch_id)})
-        return append_once(table, gathered(rows, "day"), batch_id)
+    def _log(table: Table, rows: DataFrame, time: str, batch_id: int) -> Draft:
+        stamped = rows.withColumns({"day": day_of(time), "batch": F.lit(batch_id)})
+        return append_once(table, gathered(stamped, "day"), batch_id)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.storage.files import Folder
+from tillwatch.storage.files import ANY_FILE_AGE, Folder
 from tillwatch.storage.scratch import scratch_path
 from tillwatch.storage.tables import Draft, Table
 
@@ -38,7 +38,7 @@ class Inbox:
         rows.write.mode("append").parquet(self.path)
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.path)
