@@ -6,6 +6,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 
 from tests.support import run_sql
@@ -26,7 +27,8 @@ def transaction_rows(content: bytes) -> Iterator[tuple]:
     """The lines with seven fields and a readable time, as feed rows without their date."""
     for fields in text_fields(content):
         if len(fields) == 7 and re.fullmatch(r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)?", fields[1] or ""):
-            yield fields[0], fields[1] and datetime.fromisoformat(fields[1]), *fields[2:]
+            with suppress(ValueError):
+                yield fields[0], fields[1] and datetime.fromisoformat(fields[1]), *fields[2:]
 
 
 def sheet_rows(content: bytes, columns: str, date_column: str = "") -> list[tuple]:

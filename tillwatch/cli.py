@@ -24,7 +24,7 @@ from tillwatch.sources.inputs import SCHEMAS, Inputs
 from tillwatch.sources.jdbc import Database, read_bank
 from tillwatch.sources.landing import LandingFolder
 from tillwatch.storage.scratch import materialize
-from tillwatch.streaming.ingest import ingest_transactions
+from tillwatch.streaming.ingest import ingest_transaction_files, ingest_transactions
 from tillwatch.streaming.runner import Inbox
 
 # Database credentials come from the environment, to keep them out of process listings.
@@ -68,9 +68,12 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Take in the transaction deliveries that arrive in an inbox, each once."""
-    inbox = Inbox(spark, options.inbox, SCHEMAS["txn_feed"])
-    ingest_transactions(inbox.stream(), _warehouse(spark, options), _bank(spark, options), options.every)
+    """Take in the transaction deliveries that arrive in an inbox or a landing folder, each once."""
+    target = (_warehouse(spark, options), _bank(spark, options), options.every)
+    if options.inbox:
+        ingest_transactions(Inbox(spark, options.inbox, SCHEMAS["txn_feed"]).stream(), *target)
+    else:
+        ingest_transaction_files(LandingFolder(spark, options.landing), *target)
 
 
 def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -156,7 +159,9 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--day", required=True, type=date.fromisoformat)
     add(_backfill, reporting).add_argument("--feeds", required=True, help="a folder with the *_feed tables")
     ingest = add(_ingest, reporting)
-    ingest.add_argument("--inbox", required=True, help="the folder in which Parquet deliveries arrive")
+    source = ingest.add_mutually_exclusive_group(required=True)
+    source.add_argument("--inbox", help="the folder in which Parquet deliveries arrive")
+    source.add_argument("--landing", help="the folder under whose data/ text files arrive")
     ingest.add_argument("--every", help="keep running at an interval such as '1 minute'")
     add(_restate, reporting)
     add(_compact, stored)
