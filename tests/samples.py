@@ -4,7 +4,7 @@ import io
 import random
 import zipfile
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -120,6 +120,10 @@ def awkward_rows(seed: int = 11) -> dict[str, list[tuple]]:
                 min(map(day, days), key=lambda each: abs(each - delivery)),
             )
             operations += [row] * pick.choice([1] * 15 + [2, 3])
+    # Placeholder times at the ends of the calendar, and one that the Gregorian reform skipped.
+    for made_at in (datetime.min, datetime(1582, 10, 10), datetime(3000, 1, 1)):
+        operations += [operation(made_at, "C1", terminal, delivered=day(n)) for terminal, n in (("T1", 28), ("T3", 35))]
+    operations += [operation(datetime.max, "C9", delivered=day(number)) for number in (28, 35)]
     pick.shuffle(operations)
 
     homes = {"T1": "Alfa", "T2": "Alfa", "T3": "Бета", "T4": "😀", "T5": "Ｇamma", "T6": "alfa", None: "Alfa"}

@@ -23,21 +23,24 @@ def test_components_of_chains_hubs_and_noise(spark, seed):
     assert bag(found) == bag((node, min(group)) for node, group in members.items())
 
 
-def test_nearest_sources(spark):
+def test_nearest_sources_over_hubs_circles_and_a_long_chain(spark):
     pick = random.Random(4)
-    groups = [pick.sample(range(90), pick.choice([2, 2, 2, 5])) for _ in range(45)]
-    groups += [[node, node + 1] for node in range(89, 102)]
-    sources = [0, 1, 2, 89, 500]
-    best = {source: (0, source) for source in sources}
-    for _ in range(len(groups)):
-        for group in groups:
-            for distance, source in [best[node] for node in group if node in best]:
-                best |= {node: min(best.get(node, (999, 0)), (distance + 1, source)) for node in group}
-    memberships = [(node, number) for number, group in enumerate(groups) for node in group]
+    groups_of = {node: pick.sample(range(100), 2) for node in range(100)}
+    groups_of |= {node: [node - 1, node] for node in range(100, 600)}
+    groups_of |= {node: [node, 600 + (node + 1) % 25] for node in range(600, 625)}
+    sources = [0, 1, 2, 100, 600, 610, 9999]
+
+    best = layer = {source: (0, source) for source in sources}
+    while layer:
+        ways = sorted(((d + 1, nearest), group) for n, (d, nearest) in layer.items() for group in groups_of.get(n, []))
+        layer = {n: way for way, group in reversed(ways) for n in groups_of if group in groups_of[n] and n not in best}
+        best = best | layer
+
+    memberships = [(node, group) for node, groups in groups_of.items() for group in groups]
     found = nearest_sources(
         frame(spark, "node bigint", zip(sources)), frame(spark, "node bigint, group bigint", memberships)
     )
-    assert bag(found.select("node", "distance", "nearest")) == bag((node, *way) for node, way in best.items())
+    assert bag(found) == bag((node, *way) for node, way in best.items())
 
 
 def test_planted_rings_are_found_and_crowds_are_not(spark):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import rejected, succeeded
 from tillwatch.functions.times import day_of
+from tillwatch.operators.staging import delivered_on
 from tillwatch.storage.tables import Table, gathered
 
 # 2**13 HyperLogLog registers: at most 8 kB per sketch, with a standard error of about 1.2%.
@@ -53,7 +54,7 @@ class TerminalDays:
         """
         added = self.table.note("deliveries", [])
         new = [day for day in delivery_days if day.isoformat() not in added]
-        rows = operations.where(F.col("file_date").isin(new)).dropna(subset=["terminal", "card_num", "trans_date"])
+        rows = delivered_on(operations, new).dropna(subset=["terminal", "card_num", "trans_date"])
         rows = rows.withColumn("business_day", day_of("trans_date"))
         summaries = rows.groupBy("terminal", "business_day").agg(*_card_summary())
         if added:

@@ -1,5 +1,6 @@
 """Dates and zone-free timestamps. Nothing here depends on the session's time zone."""
 
+import math
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
@@ -25,8 +26,20 @@ def interval(span: timedelta) -> Column:
 
 def date_array(days: Iterable[date]) -> Column:
     """An array literal of dates, built in one call however many there are."""
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"CAST(array({literals}) AS array<date>)")
+    return F.expr(f"CAST(array({_date_literals(days)}) AS array<date>)")
+
+
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of the days, in a form that reaches the scan."""
+    literals = _date_literals(days)
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+
+
+def days_near(days: Iterable[date | None], anchors: Iterable[date | None], before: timedelta, after: timedelta) -> list:
+    """Those of ``days`` that have an instant from ``before`` one of the ``anchors`` days until ``after`` it."""
+    offsets = range(-before // ONE_DAY, math.ceil(after / ONE_DAY) + 1)
+    near = {anchor.toordinal() + offset for anchor in anchors if anchor for offset in offsets}
+    return [day for day in days if day and day.toordinal() in near]
 
 
 def day_of(timestamp: str) -> Column:
@@ -68,3 +81,7 @@ def parse_date(text: Column) -> Column:
 def parse_timestamp(text: Column) -> Column:
     """Read exactly ``yyyy-MM-dd HH:mm:ss``; other forms and times that do not exist give null."""
     return F.when(text.rlike(rf"\A{_DATE_PATTERN} {_TIME_PATTERN}\z"), text.try_cast("timestamp_ntz"))
+
+
+def _date_literals(days: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in days)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import date_array, day_of
+from tillwatch.functions.times import date_array, day_of, on_days
 from tillwatch.storage.scratch import materialize
 
 _WEEKDAYS = range(7)
@@ -28,7 +28,7 @@ def forecast_city_volumes(
         .groupBy("terminal_city", day_of("trans_date").alias("business_day"))
         .agg(F.count("*").alias("operations"))
     )
-    training = daily.where(day.isin(list(training_days)))
+    training = daily.where(on_days("business_day", training_days))
     by_weekday = F.array(*[F.sum(F.when(F.weekday(day) == weekday, operations).otherwise(0)) for weekday in _WEEKDAYS])
     times_seen = Counter(each.weekday() for each in training_days)
     rhythm = _rhythm(training.agg(by_weekday).first()[0], times_seen)

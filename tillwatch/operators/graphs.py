@@ -1,10 +1,13 @@
-"""Graph algorithms as joins and aggregations. Each iteration is stored, so a lost executor costs only that one."""
+"""Graph algorithms as joins and aggregations. Iterations are stored, so a lost executor costs only the latest."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import lookup
-from tillwatch.storage.scratch import materialize, materialize_counted, scratch_path
+from tillwatch.storage.scratch import materialize, materialize_counted
+
+# The steps of a walk within one plan share a single shuffle of the edges.
+_STEPS_PER_PLAN = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,10 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     links, unsettled = materialize_counted(links)
     while unsettled:
-        changes = Observation()
-        regrouped = _small_star(materialize(_large_star(links)))
-        links = materialize(regrouped.observe(changes, F.count_if("moved").alias("moved")).drop("moved"))
-        unsettled = changes.get["moved"]
+        links, unsettled = materialize_counted(_small_star(materialize(_large_star(links))), "moved")
     ends = F.explode(F.array("high", "low")).alias("node")
     return links.select(ends, F.col("low").alias("component")).distinct()
 
@@ -47,21 +47,61 @@ def _small_star(links: DataFrame) -> DataFrame:
 def nearest_sources(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     """``node``, ``distance`` and ``nearest`` source for every node that can be reached from a ``node`` of ``sources``.
 
-    Nodes are neighbours if ``memberships`` (``node``, ``group``) puts them in one group. The search passes
-    through the groups, so the pairs within a group are never listed. Of several nearest sources the least wins.
+    Nodes are neighbours if ``memberships`` (``node``, ``group``) puts them in one group; a node may be in at most
+    two. Distances pass through the groups, so the pairs within a large group are never listed. Of several
+    nearest sources the least wins.
+
+    Along chains of two-member groups they also take shortcuts, which double in length with each iteration.
+    A chain of n nodes therefore takes about 2 log2(n) iterations and not n.
     """
-    folder = scratch_path(sources.sparkSession, "distances")
-    start = sources.select("node", F.col("node").alias("nearest"))
-    frontier, size = materialize_counted(start, f"{folder}/distance=0")
-    behind, distance = frontier.limit(0), 0
-    while size:
-        distance += 1
-        groups = memberships.join(frontier, "node").groupBy("group").agg(F.min("nearest").alias("nearest"))
-        # Links go both ways, so a neighbour that was seen before lies in one of the last two layers.
-        unseen = memberships.join(frontier.unionByName(behind), "node", "left_anti")
-        layer = lookup(unseen, groups, "group").groupBy("node").agg(F.min("nearest").alias("nearest"))
-        behind, (frontier, size) = frontier, materialize_counted(layer, f"{folder}/distance={distance}")
-    return sources.sparkSession.read.schema(f"{start.schema.toDDL()}, distance int").parquet(folder)
+    start = sources.select("node", F.lit(0).alias("distance"), F.col("node").alias("nearest"))
+    best, unsettled = materialize_counted(start.withColumn("improved", F.lit(True)))
+    longest, extensible = materialize_counted(_chain_links(memberships))
+    shortcuts = longest.limit(0)
+    while unsettled:
+        if extensible:
+            longest, extensible = materialize_counted(_doubled(longest))
+            shortcuts = shortcuts.unionByName(longest)
+        best, unsettled = materialize_counted(_relaxed(best, memberships, shortcuts), "improved")
+    return best.drop("improved")
+
+
+def _chain_links(memberships: DataFrame) -> DataFrame:
+    """Each two-member group as a walk of one step in either direction.
+
+    A walk remembers its ``first`` and ``last`` group so as not to turn back, and its ``least`` to notice a circle.
+    """
+    groups = memberships.groupBy("group").agg(
+        F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("members")
+    )
+    return groups.where("members = 2").selectExpr(
+        "stack(2, a, b, b, a) AS (node, target)", "1 AS length", "group AS first", "group AS last", "group AS least"
+    )
+
+
+def _doubled(walks: DataFrame) -> DataFrame:
+    continues = F.expr("a.target = b.node AND a.last != b.first AND a.least != b.least")
+    return (
+        walks.alias("a")
+        .join(walks.alias("b"), continues)
+        .selectExpr("a.node", "b.target", "a.length + b.length", "a.first", "b.last", "least(a.least, b.least)")
+        .toDF(*walks.columns)
+    )
+
+
+def _relaxed(best: DataFrame, memberships: DataFrame, shortcuts: DataFrame) -> DataFrame:
+    """Offer the ways that have just improved to the neighbours, and keep each node's best."""
+    news = best.where("improved").drop("improved")
+    onward = F.min(F.struct((F.col("distance") + 1).alias("distance"), "nearest")).alias("way")
+    by_group = lookup(memberships, memberships.join(news, "node").groupBy("group").agg(onward), "group")
+    by_shortcut = shortcuts.join(news, "node").selectExpr("target AS node", "distance + length AS distance", "nearest")
+    offers = by_group.select("node", "way.*").unionByName(by_shortcut).withColumn("improved", F.lit(True))
+    return (
+        offers.unionByName(best.withColumn("improved", F.lit(False)))
+        .groupBy("node")
+        .agg(F.min(F.struct("distance", "nearest", "improved")).alias("way"))
+        .select("node", "way.*")
+    )
 
 
 def personalized_pagerank(edges: DataFrame, sources: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -77,9 +117,11 @@ def personalized_pagerank(edges: DataFrame, sources: DataFrame, steps: int, damp
 
     restart = start.withColumn("rank", F.col("rank") * (1 - damping))
     ranks = start
-    for _ in range(steps):
+    for step in range(1, steps + 1):
         shares = ranks.where("rank > 0").select("node", (F.col("rank") * damping / F.col("degree")).alias("rank"))
-        received = arcs.join(shares, "node").select(F.col("neighbour").alias("node"), "rank")
+        received = lookup(arcs, shares, "node").select(F.col("neighbour").alias("node"), "rank")
         summed = restart.unionByName(received, allowMissingColumns=True).groupBy("node")
-        ranks = materialize(summed.agg(F.max("degree").alias("degree"), F.sum("rank").alias("rank")))
+        ranks = summed.agg(F.max("degree").alias("degree"), F.sum("rank").alias("rank"))
+        if step % _STEPS_PER_PLAN == 0:
+            ranks = materialize(ranks)
     return ranks

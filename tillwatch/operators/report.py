@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import any_of, labels_where
-from tillwatch.functions.times import day_of, instant, interval, midnight
+from tillwatch.functions.times import day_of, instant, interval, midnight, on_days
 from tillwatch.operators.cards import OPERATION_ORDER, on_timeline
 from tillwatch.operators.rules import RULES, STANDARD, Thresholds, assess
 from tillwatch.operators.sequences import Timeline
@@ -45,7 +45,7 @@ def nightly_hits(
         on_timeline(operations)
         .withColumn("days_later", F.explode(reach))
         .withColumn("report_day", F.date_add(own_day, "days_later"))
-        .where(report_day.isin(list(days)) & (F.col("file_date") <= report_day))
+        .where(on_days("report_day", days) & (F.col("file_date") <= report_day))
     )
     assessed = assess(visible, terminal_history, holders, limits, _BY_CARD_AND_REPORT)
     return _one_row_per_rule(assessed.where(own_day == report_day)).drop("report_day")

@@ -20,6 +20,9 @@ SLICE = "_slice"
 class Timeline:
     """Rows grouped by ``keys`` and ordered by ``order`` (ascending, nulls first) within each group.
 
+    The first key is the one that can be hot. Ordinary rows are shuffled by it alone, so that later joins and
+    windows on that key need no second shuffle.
+
     Use :meth:`previous` and :meth:`running_sums` inside a step given to :meth:`apply`. The step may filter and join
     between them, as long as it keeps the slice column. On rows without that column they are plain windows.
     """
@@ -34,18 +37,21 @@ class Timeline:
 
     def apply(self, rows: DataFrame, step: Step, hot: HotKeys | None = None) -> DataFrame:
         """Run ``step`` on the rows of ordinary keys as they are, and on those of hot keys in slices."""
-        hot = hot or HotKeys.find(rows, self.keys)
+        hot = hot or HotKeys.find(rows, self.keys[:1])
         return hot.route(rows, step, lambda part: step(self.slice(part)).drop(SLICE))
 
     def slice(self, rows: DataFrame) -> DataFrame:
         """Cut the rows into about equal, consecutive slices, one per shuffle partition.
 
-        The source partition breaks ties, which spreads even a mass of identical rows. The result is stored
-        because range boundaries differ from one evaluation to the next, and every reader must see the same.
-        It is stored in order, which makes the sorts of all later windows nearly free.
+        They are first dealt into more piles than there are slices, and the pile breaks ties, which spreads even a
+        mass of identical rows. Unlike a random salt, it stays the same when a lost task is run again.
+
+        The result is stored because range boundaries differ from one evaluation to the next, and every reader
+        must see the same. It is stored in order, which makes the sorts of all later windows nearly free.
         """
         return materialize(
-            rows.withColumn(SLICE, F.spark_partition_id())
+            rows.repartition(2 * _slice_count(rows))
+            .withColumn(SLICE, F.spark_partition_id())
             .repartitionByRange(_slice_count(rows), *self.keys, *self.order, SLICE)
             .sortWithinPartitions(*self.keys, *self.order)
             .withColumn(SLICE, F.spark_partition_id())
@@ -62,7 +68,7 @@ class Timeline:
         steps = range(1, depth + 1)
         nearby = {step: F.expr(f"lag({name}, {step}) IGNORE NULLS").over(window) for step in steps}
         if SLICE not in rows.columns:
-            return rows.withColumns({f"{name}_{step}": nearby[step] for step in steps}).drop(name)
+            return self._whole(rows).withColumns({f"{name}_{step}": nearby[step] for step in steps}).drop(name)
 
         from_end = Window.partitionBy(*self.keys, SLICE).orderBy(F.isnull(name), *self.reversed()._sorted(*self.order))
         tails = (
@@ -89,7 +95,7 @@ class Timeline:
         rows = rows.withColumns({name: F.coalesce(value, F.lit(0)) for name, value in values.items()})
         so_far = self._window(rows).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         if SLICE not in rows.columns:
-            return rows.withColumns({name: F.sum(name).over(so_far) for name in values})
+            return self._whole(rows).withColumns({name: F.sum(name).over(so_far) for name in values})
 
         totals = rows.groupBy(*self.keys, SLICE).agg(*[F.sum(name).alias(name) for name in values])
         earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
@@ -97,6 +103,9 @@ class Timeline:
         sums = {name: F.sum(name).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0)) for name in values}
         return self._hand_over(rows, totals, offsets).withColumns(sums).drop(*offsets)
 
+    def _whole(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.keys[0]) if len(self.keys) > 1 else rows
+
     def _sorted(self, *columns: str) -> list[Column]:
         direction = F.desc if self.backwards else F.asc
         return [direction(column) for column in columns]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.feeds import TRANSACTIONS
 from tillwatch.functions.amounts import parse_decimal_comma
 from tillwatch.functions.text import any_longer_than
-from tillwatch.functions.times import ONE_DAY, instant, midnight
+from tillwatch.functions.times import ONE_DAY, instant, midnight, on_days
 
 
 def stage_transactions(feed: DataFrame) -> DataFrame:
@@ -44,4 +44,4 @@ def delivery_days(feed: DataFrame) -> list[date]:
 
 def delivered_on(feed: DataFrame, days: Iterable[date]) -> DataFrame:
     """The feed's rows from the files of these days."""
-    return feed.where(F.col("file_date").isin(list(days)))
+    return feed.where(on_days("file_date", days))

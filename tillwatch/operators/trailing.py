@@ -58,8 +58,7 @@ def mark_visits(rows: DataFrame, key: str, place: str, time: str, span: timedelt
             F.when(within(now, F.col("_later_1"), span), 0).otherwise(1).alias("departs"),
         )
 
-    # Ordinary rows are shuffled by the key alone, so that the trailing sums can reuse that shuffle.
-    return hot.route(rows, lambda part: mark(part.repartition(key)), lambda part: mark(at_place.slice(part)))
+    return at_place.apply(rows, mark, hot)
 
 
 def _by_frames(rows: DataFrame, key: str, sums: dict[str, Trailing]) -> DataFrame:

@@ -21,13 +21,15 @@ _QUARANTINE_SCHEMA = (
     f"{TRANSACTIONS.schema}, raw_amt string, file_path string, line string, problem string, file_date date"
 )
 
+_ENOUGH_FILES = 8
+
 
 def fact_rows(staged: DataFrame) -> DataFrame:
     """The accepted rows as facts: valid from their load stamp and never closed. Repeats are kept.
 
-    Facts are written by the tasks that read them, unless they come in too few files to keep the cores busy.
+    Facts are written by the tasks that read them, unless so few files would leave that to a few tasks.
     """
-    if len(staged.inputFiles()) < staged.sparkSession.sparkContext.defaultParallelism:
+    if len(staged.inputFiles()) < _ENOUGH_FILES:
         staged = gathered(staged, "file_date")
     return accepted(staged).withColumns(
         {

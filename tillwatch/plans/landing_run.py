@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwatch.feeds import BLACKLIST, TERMINALS, TRANSACTIONS
+from tillwatch.functions.times import on_days
 from tillwatch.operators.holders import Bank
 from tillwatch.plans.warehouse import Deliveries, Delivery, Warehouse
 from tillwatch.session import concurrently
@@ -59,7 +59,7 @@ def find_intake(landing: Landing, warehouse: Warehouse, before: date | None = No
         return None
 
     # Workbooks are slow to decode and are needed several times, so their rows are stored.
-    ready = waiting.where(F.col("load_date") <= days[-1])
+    ready = waiting.where(on_days("load_date", days))
     terminals, blacklist, transactions = concurrently(
         warehouse.spark,
         lambda: materialize(stage_feed(landing, ready, TERMINALS)),
@@ -74,7 +74,7 @@ def find_intake(landing: Landing, warehouse: Warehouse, before: date | None = No
         return None
 
     feeds = (transactions, sheet_rows(terminals), sheet_rows(blacklist))
-    return Intake(days, ready.where(F.col("load_date") <= days[-1]), Deliveries(*[Delivery(f, days) for f in feeds]))
+    return Intake(days, ready.where(on_days("load_date", days)), Deliveries(*[Delivery(f, days) for f in feeds]))
 
 
 def _waiting_files(landing: Landing, warehouse: Warehouse) -> DataFrame:
@@ -93,4 +93,4 @@ def _waiting_files(landing: Landing, warehouse: Warehouse) -> DataFrame:
             f"{lost.load_date} has new files, but loading it again would lose {lost.file_path}, "
             "which no longer waits in the landing area"
         )
-    return pending.where(F.col("load_date").isin(days))
+    return pending.where(on_days("load_date", days))

@@ -7,10 +7,8 @@ catches up and stops, so every replay includes a restart.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.feeds import TRANSACTIONS
-from tillwatch.functions.times import day_of
 from tillwatch.operators.staging import delivery_days
 from tillwatch.plans.warehouse import Warehouse
 from tillwatch.queries.common import feed_files, new_warehouse, with_text_end
@@ -87,8 +85,8 @@ def stream_review_match(spark: SparkSession, folder: str) -> DataFrame:
     inputs, out = Inputs(spark, folder), scratch_path(spark, "stream")
     feed, reviews = (Inbox.in_scratch(spark, SCHEMAS[name]) for name in ("txn_feed", "fraud_reviews"))
     for new_operations, new_reviews in zip(
-        instalments(inputs.table("txn_feed"), F.col("file_date")),
-        instalments(inputs.table("fraud_reviews"), day_of("reviewed_at")),
+        instalments(inputs.table("txn_feed"), "file_date"),
+        instalments(inputs.table("fraud_reviews"), "reviewed_at"),
     ):
         feed.deliver(new_operations)
         reviews.deliver(new_reviews)
@@ -110,7 +108,7 @@ def _warehouse_with_histories(inputs: Inputs) -> Warehouse:
 def _replay(inputs: Inputs, table: str, job: Callable[[DataFrame, str], DataFrame | None]) -> DataFrame | None:
     """Run ``job(stream, its folder)`` after each instalment of a feed, and return its last result."""
     inbox, out = Inbox.in_scratch(inputs.spark, SCHEMAS[table]), scratch_path(inputs.spark, "stream")
-    for delivery in instalments(inputs.table(table), F.col("file_date")):
+    for delivery in instalments(inputs.table(table), "file_date"):
         inbox.deliver(delivery)
         result = job(inbox.stream(), out)
     return result

@@ -40,8 +40,8 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, int]:
-    """As :func:`materialize`, also returning the number of rows without a second job."""
+def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """As :func:`materialize`, also returning how many rows meet a SQL ``condition``, without a second job."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")), path)
+    stored = materialize(rows.observe(written, F.count_if(F.expr(condition)).alias("rows")))
     return stored, written.get["rows"]

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import day_of, interval
+from tillwatch.functions.times import day_of, days_near, interval
 from tillwatch.session import concurrently
 from tillwatch.storage.scratch import materialize
 from tillwatch.storage.tables import Draft, Table, gathered
@@ -37,7 +37,7 @@ class _Matcher:
         self.operations = Table(spark, f"{folder}/operations", f"trans_id string, {_OPERATION}, day date", "day")
         self.reviews = Table(spark, f"{folder}/reviews", f"{_REVIEW}, batch bigint, day date", "day")
         self.stored = Table(spark, f"{folder}/result", f"{_REVIEW}, {_OPERATION}, day date", "day")
-        self.delays = [timedelta(days=delay) for delay in range(max_days + 1)]
+        self.max_delay = timedelta(days=max_days)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """New pairs are new reviews with any operation, and earlier reviews with new operations."""
@@ -48,8 +48,8 @@ class _Matcher:
         )
         if has_batch(self.stored, batch_id):
             return
-        review_days = {day + delay for day in new_operations.days for delay in self.delays} & set(self.stored.days())
-        operation_days = {day - delay for day in new_reviews.days if day for delay in self.delays}
+        review_days = days_near(self.stored.days(), new_operations.days, timedelta(0), self.max_delay)
+        operation_days = days_near(self.operations.days(), new_reviews.days, self.max_delay, timedelta(0))
         arrived = self.reviews.read_draft(new_reviews).drop("batch")
         earlier = self.reviews.read(review_days).where(F.col("batch") < batch_id)
         pairs = materialize(
@@ -68,7 +68,7 @@ class _Matcher:
     def _pair(self, reviews: DataFrame, operations: DataFrame) -> DataFrame:
         """An inner join, because an outer one would not let Spark split the many operations of one id."""
         made_at = F.col("trans_date")
-        in_time = F.col("reviewed_at").between(made_at, made_at + interval(self.delays[-1]))
+        in_time = F.col("reviewed_at").between(made_at, made_at + interval(self.max_delay))
         return reviews.join(operations.drop("day"), "trans_id").where(in_time).select(*self.stored.schema.names)
 
     @staticmethod

@@ -1,13 +1,13 @@
 """Keeping a result right as rows arrive in any order, by recomputing just the part that they can change."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import ONE_DAY, day_of, interval
+from tillwatch.functions.times import day_of, days_near, interval
 from tillwatch.operators.skew import lookup
 from tillwatch.storage.scratch import materialize
 from tillwatch.storage.tables import Draft, Table, gathered
@@ -41,21 +41,23 @@ def maintain(operations: DataFrame, result: LocalResult, folder: str, every: str
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = append_once(log, gathered(batch.withColumn("day", day_of("trans_date")), "day"), batch_id)
-        if arrived.days and not has_batch(stored, batch_id):
-            rows, days = _revise(result, log, arrived, stored)
-            stored.replace(gathered(rows, "day"), days, batch_note(batch_id))
+        if has_batch(stored, batch_id):
+            return
+        days = days_near(stored.days(), arrived.days, result.looks_ahead, result.looks_back)
+        rows = _revised(result, log, arrived, stored.read(days)) if batch_id else _derived(result, log.read())
+        stored.replace(gathered(rows, "day"), days, batch_note(batch_id))
 
     run(operations.writeStream.foreachBatch(on_batch), folder, every)
     return stored.read().drop("day")
 
 
-def _revise(result: LocalResult, log: Table, arrived: Draft, stored: Table) -> tuple[DataFrame, list[date]]:
-    """The new content of every result day that the arrived rows can affect, and those days."""
-    days = _widen(arrived.days, result.looks_ahead, result.looks_back)
-    new_rows = log.read_draft(arrived)
-    if not stored.days():
-        return result.derive(new_rows).withColumn("day", day_of(result.time)), days
+def _derived(result: LocalResult, operations: DataFrame) -> DataFrame:
+    return result.derive(operations).withColumn("day", day_of(result.time))
+
 
+def _revised(result: LocalResult, log: Table, arrived: Draft, before: DataFrame) -> DataFrame:
+    """The result rows ``before``, with everything that the arrived operations can affect derived anew."""
+    new_rows = log.read_draft(arrived)
     spans = materialize(
         new_rows.groupBy(result.key, "day").agg(F.min("trans_date").alias("_from"), F.max("trans_date").alias("_to"))
     )
@@ -67,10 +69,9 @@ def _revise(result: LocalResult, log: Table, arrived: Draft, stored: Table) -> t
         same = (F.col(result.key) == F.col("_key")) & (F.col("day") == F.col("_day"))
         return lookup(rows, stretches, same & F.col(time).between(F.col("_from"), F.col("_to")), how)
 
-    context = split(log.read(_widen(arrived.days, reach, reach)), needed, "trans_date", "left_semi")
-    derived = result.derive(context).withColumn("day", day_of(result.time)).select(*stored.schema.names)
-    fresh = split(derived, affected, result.time, "left_semi")
-    return fresh.unionByName(split(stored.read(days), affected, result.time, "left_anti")), days
+    context = split(log.read(days_near(log.days(), arrived.days, reach, reach)), needed, "trans_date", "left_semi")
+    fresh = split(_derived(result, context), affected, result.time, "left_semi")
+    return split(before, affected, result.time, "left_anti").unionByName(fresh.select(*before.columns))
 
 
 def _stretches(spans: DataFrame, key: str, before: timedelta, after: timedelta) -> DataFrame:
@@ -81,9 +82,3 @@ def _stretches(spans: DataFrame, key: str, before: timedelta, after: timedelta)
         (F.col("_to") + interval(after)).alias("_to"),
     )
     return longer.withColumn("_day", F.explode(F.sequence(day_of("_from"), day_of("_to"))))
-
-
-def _widen(days: Iterable[date], before: timedelta, after: timedelta) -> list[date]:
-    """The days, with every other day that lies within reach of one of them."""
-    offsets = range(-before // ONE_DAY, -(-after // ONE_DAY) + 1)
-    return sorted({day + timedelta(days=offset) for day in days for offset in offsets})

@@ -8,9 +8,10 @@ it touches.
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillwatch.functions.times import day_of, on_days
 from tillwatch.storage.files import ANY_FILE_AGE, Folder
 from tillwatch.storage.scratch import scratch_path
 from tillwatch.storage.tables import Draft, Table
@@ -71,8 +72,10 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> Draft:
     return table.last_write() if has_batch(table, batch_id) else table.append(rows, batch_note(batch_id))
 
 
-def instalments(feed: DataFrame, day: Column, count: int = 2) -> Iterator[DataFrame]:
-    """Cut a stored feed into ``count`` consecutive runs of whole days, to replay it as it arrived."""
-    days = sorted(row[0] for row in feed.select(day).distinct().collect())
+def instalments(feed: DataFrame, arrival: str, count: int = 2) -> Iterator[DataFrame]:
+    """Cut a stored feed into ``count`` runs of whole days by its never-null ``arrival`` column, to replay it."""
+    dated = feed.withColumn("_day", day_of(arrival))
+    days = sorted(row[0] for row in dated.select("_day").distinct().collect())
     for part in range(count):
-        yield feed.where(day.isin(days[len(days) * part // count : len(days) * (part + 1) // count]))
+        due = days[len(days) * part // count : len(days) * (part + 1) // count]
+        yield dated.where(on_days("_day", due)).drop("_day")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import rejected, succeeded, total
-from tillwatch.functions.times import day_of, interval
+from tillwatch.functions.times import ONE_DAY, day_of, interval
 from tillwatch.operators.cards import on_timeline
 from tillwatch.operators.sessions import session_bucket, with_session_start
 from tillwatch.operators.skew import lookup
@@ -35,10 +35,10 @@ def card_sessions(
         if has_batch(stored, batch_id):
             return
         arrived = materialize(_add_up(batch, session_bucket("first_at", gap)))
-        earliest = arrived.agg(F.min("first_at")).first()[0]
+        earliest = arrived.agg(F.min(day_of("first_at"))).first()[0]
         if earliest is None:
             return
-        days = [day for day in stored.days() if day >= (earliest - gap).date()]
+        days = [day for day in stored.days() if earliest - day < gap + ONE_DAY]
         sessions = _merge(stored.read(days).drop("last_day"), arrived, gap).withColumn("last_day", day_of("last_at"))
         stored.replace(gathered(sessions, "last_day"), days, batch_note(batch_id))
 
