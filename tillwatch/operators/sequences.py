@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import HotKeys, Step
+from tillwatch.session import shuffle_partitions
 from tillwatch.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -49,10 +50,11 @@ class Timeline:
         The result is stored because range boundaries differ from one evaluation to the next, and every reader
         must see the same. It is stored in order, which makes the sorts of all later windows nearly free.
         """
+        slices = shuffle_partitions(rows.sparkSession)
         return materialize(
-            rows.repartition(2 * _slice_count(rows))
+            rows.repartition(2 * slices)
             .withColumn(SLICE, F.spark_partition_id())
-            .repartitionByRange(_slice_count(rows), *self.keys, *self.order, SLICE)
+            .repartitionByRange(slices, *self.keys, *self.order, SLICE)
             .sortWithinPartitions(*self.keys, *self.order)
             .withColumn(SLICE, F.spark_partition_id())
         )
@@ -132,9 +134,5 @@ class Timeline:
             .agg(*[F.first(name).alias(name) for name in columns])
         )
         # Sorted rows compress so well that, given no number, Spark would pack many slices into one task again.
-        by_slice = rows.repartition(_slice_count(rows), *self.keys, SLICE)
+        by_slice = rows.repartition(shuffle_partitions(rows.sparkSession), *self.keys, SLICE)
         return by_slice.withColumn("_address", address).join(F.broadcast(notes), "_address", "left").drop("_address")
-
-
-def _slice_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

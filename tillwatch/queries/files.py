@@ -38,7 +38,7 @@ def read_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
     """The typed lines of a folder of transaction files, each with its problem if it has one."""
     landing = landing_folder(Inputs(spark, folder), [TRANSACTIONS])
     files = materialize(catalog.files_of(catalog.feed_catalog(landing.listing()), TRANSACTIONS))
-    lines = delimited.read_transaction_files(landing, files)
+    lines = delimited.stage_transaction_lines(landing.data_lines(files, TRANSACTIONS))
     return lines.select("file_path", "load_date", *TRANSACTIONS.columns, "problem")
 
 

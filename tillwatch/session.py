@@ -56,6 +56,11 @@ def enable_skew_handling(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Submit independent Spark jobs together, so that small ones fill the gaps that large ones leave.
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillwatch.feeds import TRANSACTIONS, Feed
 from tillwatch.functions.times import parse_timestamp
 from tillwatch.operators.staging import stage_transactions
-from tillwatch.sources.landing import Landing
 
 # A field and its semicolon: quoted with inner quotes doubled, or else not beginning with a quote.
 _FIELD_PATTERN = r'("(?:[^"]++|"")*+"|(?!")[^;]*+);'
@@ -30,24 +29,24 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def read_delimited_feed(landing: Landing, files: DataFrame, feed: Feed) -> DataFrame:
-    """One row per data ``line``, its fields bound by position to the feed's columns as text.
+def read_delimited_feed(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Bind the fields of each ``line`` from a landing area by position to the feed's columns, as text.
 
     Empty fields are null. If a line does not have the feed's number of fields, all are null and
     ``well_formed`` is false.
     """
-    lines = landing.data_lines(files, feed).withColumn("fields", split_fields(F.col("line")))
+    split = lines.withColumn("fields", split_fields(F.col("line")))
     well_formed = F.array_size("fields").eqNullSafe(len(feed.columns))
     bound = {
         name: F.when(well_formed, F.nullif(F.get("fields", position), F.lit("")))
         for position, name in enumerate(feed.columns)
     }
-    return lines.withColumns({**bound, "well_formed": well_formed}).drop("fields")
+    return split.withColumns({**bound, "well_formed": well_formed}).drop("fields")
 
 
-def read_transaction_files(landing: Landing, files: DataFrame) -> DataFrame:
-    """Transaction files as staged rows. Their ``problem`` may also be ``bad_shape`` or ``bad_time``."""
-    fields = read_delimited_feed(landing, files, TRANSACTIONS).withColumns(
+def stage_transaction_lines(lines: DataFrame) -> DataFrame:
+    """The lines of transaction files as staged rows. Their ``problem`` may also be ``bad_shape`` or ``bad_time``."""
+    fields = read_delimited_feed(lines, TRANSACTIONS).withColumns(
         {
             "raw_time": F.col("trans_date"),
             "trans_date": parse_timestamp(F.col("trans_date")),

@@ -16,9 +16,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import Feed
+from tillwatch.sources.catalog import feed_catalog
 from tillwatch.storage.files import ANY_FILE_AGE, Folder
 from tillwatch.storage.scratch import materialize, scratch_path
 
+# A path with an empty or hidden part, which includes "..", or with a character that Hadoop paths reserve.
+_UNLISTABLE = r"(?:\A|/)(?:[/._]|\z)|[=:\x00]"
+
 
 class Landing(Protocol):
     """What the readers need from a landing area. ``files`` has ``file_path`` and ``load_date``."""
@@ -33,10 +37,19 @@ class Landing(Protocol):
         """``file_path``, ``load_date`` and ``line`` for every non-empty line but each file's first, its header."""
 
 
-def _clean_line(raw: Column) -> Column:
-    """A line without the carriage return of a CRLF ending, and with invalid UTF-8 replaced."""
-    line = F.make_valid_utf8(raw)
-    return F.when(raw.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _raw_lines(text: DataFrame) -> DataFrame:
+    """The non-empty lines of a text scan with their origin: without the CR of a CRLF, and as valid UTF-8."""
+    line = F.make_valid_utf8("value")
+    return text.where(~F.col("value").isin("", "\r")).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.when(F.col("value").endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+    )
+
+
+def _only(contents: DataFrame, files: DataFrame) -> DataFrame:
+    """The contents of some files. In a semi-join Spark can broadcast only the names, never the contents."""
+    return feed_catalog(contents.join(files, "file_path", "left_semi")).select("file_path", "load_date", "file_bytes")
 
 
 class LandingTable:
@@ -50,7 +63,7 @@ class LandingTable:
 
     def contents(self, files: DataFrame, feed: Feed) -> DataFrame:
         of_feed = self.packed.where(F.col("file_path").contains(f"{feed.name}_"))
-        return of_feed.join(files, "file_path").select("file_path", "load_date", "file_bytes")
+        return _only(of_feed, files)
 
     def data_lines(self, files: DataFrame, feed: Feed) -> DataFrame:
         text = F.regexp_replace(F.make_valid_utf8(F.col("file_bytes").cast("string")), r"\A\x{FEFF}", "")
@@ -61,7 +74,7 @@ class LandingTable:
     @cached_property
     def fits_a_folder(self) -> bool:
         """Whether every path stays inside a folder and would be visible to Spark there."""
-        return self.packed.where(F.col("file_path").rlike(r"(?:\A|/)(?:[/._]|\z)|[=:\x00]")).isEmpty()
+        return self.packed.where(F.col("file_path").rlike(_UNLISTABLE)).isEmpty()
 
     def unpack(self) -> "LandingFolder":
         """Write the files out into a new folder of the shared scratch area. Each task writes its own rows."""
@@ -94,7 +107,7 @@ class LandingFolder:
         # A scan passes over empty files, so the names come from its file index and only the sizes from its rows.
         scan = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
         uris = self.spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-        sizes = scan.select(self._inside(F.col("_metadata.file_path")), "length")
+        sizes = scan.groupBy(self._inside(F.col("_metadata.file_path"))).agg(F.max("length").alias("length"))
         return (
             uris.select(self._inside(F.col("uri")))
             .join(sizes, "file_path", "left")
@@ -103,44 +116,33 @@ class LandingFolder:
 
     def contents(self, files: DataFrame, feed: Feed) -> DataFrame:
         scan = self._scan(files, feed, format="binaryFile").select(
-            self._inside(F.col("_metadata.file_path")), "content"
-        )
-        return files.join(scan, "file_path", "left").select(
-            "file_path", "load_date", F.coalesce("content", F.lit(b"")).alias("file_bytes")
+            self._inside(F.col("_metadata.file_path")), F.col("content").alias("file_bytes")
         )
+        empty = files.join(scan, "file_path", "left_anti").select("file_path", "load_date", F.lit(b""))
+        return _only(scan, files).union(empty)
 
     def data_lines(self, files: DataFrame, feed: Feed) -> DataFrame:
-        """Read the files as splittable text, so that one huge file is shared among many tasks.
+        """Read the files as splittable text, so that one huge file is shared among many tasks."""
+        return self.without_headers(_raw_lines(self._scan(files, feed, format="text", lineSep="\n")), files)
+
+    def arriving_lines(self, feed: Feed) -> DataFrame:
+        """A stream of the raw lines of the feed's files. Each file comes once and whole, within one batch."""
+        names = f"{feed.name}_*.{feed.extension}"
+        reader = self.spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=names, maxFileAge=ANY_FILE_AGE)
+        return _raw_lines(reader.text(self.path, lineSep="\n"))
+
+    def without_headers(self, raw_lines: DataFrame, files: DataFrame) -> DataFrame:
+        """The data lines of ``files`` among the raw lines of whole files.
 
         Spark gives text no line numbers, so the lines are numbered as they are read and then stored, which fixes
         the numbers. Where each header lies is then a small table, and dropping them needs no sort of the lines.
         """
-        scan = self._scan(files, feed, format="text", lineSep="\n")
-        lines = materialize(
-            scan.where(~F.col("value").isin("", "\r")).select(
-                F.col("_metadata.file_path").alias("uri"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("position"),
-                _clean_line(F.col("value")).alias("line"),
-            )
-        )
+        lines = materialize(raw_lines.withColumn("position", F.monotonically_increasing_id()))
         starts = lines.groupBy("uri", "block").agg(F.min("position").alias("position"))
         headers = starts.groupBy("uri").agg(F.min_by("position", "block").alias("header"))
         wanted = materialize(headers.withColumn("file_path", self._inside(F.col("uri"))).join(files, "file_path"))
         return lines.join(wanted, "uri").where("position != header").select("file_path", "load_date", "line")
 
-    def arrivals(self, feed: Feed) -> DataFrame:
-        """A stream of the feed's files as they appear, each once, as rows for a :class:`LandingTable`."""
-        files = self.spark.readStream.load(
-            self.path,
-            format="binaryFile",
-            schema="path string, modificationTime timestamp, length long, content binary",
-            recursiveFileLookup=True,
-            pathGlobFilter=f"{feed.name}_*.{feed.extension}",
-            maxFileAge=ANY_FILE_AGE,
-        )
-        return files.select(self._inside(F.col("_metadata.file_path")), F.col("content").alias("file_bytes"))
-
     def _scan(self, files: DataFrame, feed: Feed, **options: str) -> DataFrame:
         """Open only the feed's files of the dates that occur in ``files``."""
         days = [row.load_date for row in files.select("load_date").distinct().collect()]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.feeds import FEEDS, TRANSACTIONS, Feed
 from tillwatch.functions.times import midnight
 from tillwatch.sources.catalog import DROP_AREA, feed_catalog, files_of
-from tillwatch.sources.delimited import read_transaction_files
+from tillwatch.sources.delimited import stage_transaction_lines
 from tillwatch.sources.landing import Landing
 from tillwatch.sources.workbooks import read_xlsx_feed
 
@@ -21,7 +21,7 @@ def stage_feed(landing: Landing, catalog: DataFrame, feed: Feed) -> DataFrame:
     """
     files = files_of(catalog, feed)
     if feed == TRANSACTIONS:
-        return read_transaction_files(landing, files).withColumn("error", F.lit(None).cast("string"))
+        return stage_transaction_lines(landing.data_lines(files, feed)).withColumn("error", F.lit(None).cast("string"))
     if feed.extension == "xlsx":
         stamps = {"file_date": F.col("load_date"), "update_dt": midnight("load_date")}
         return read_xlsx_feed(landing, files, feed).withColumns(stamps)

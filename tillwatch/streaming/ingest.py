@@ -13,10 +13,9 @@ from tillwatch.plans.facts import fact_rows, quarantine_rows
 from tillwatch.plans.histories import StoredHistory
 from tillwatch.plans.warehouse import Warehouse
 from tillwatch.session import concurrently
-from tillwatch.sources.catalog import feed_catalog, pending_files
-from tillwatch.sources.landing import LandingFolder, LandingTable
-from tillwatch.sources.validation import stage_feed
-from tillwatch.storage.scratch import materialize
+from tillwatch.sources.catalog import feed_catalog, files_of, pending_files
+from tillwatch.sources.delimited import stage_transaction_lines
+from tillwatch.sources.landing import LandingFolder
 from tillwatch.storage.tables import Table
 from tillwatch.streaming.runner import append_once, run
 
@@ -41,12 +40,12 @@ def ingest_transaction_files(
     as long as they take turns.
     """
 
-    def read_files(arrived: DataFrame) -> DataFrame:
-        pending = pending_files(feed_catalog(landing.listing()))
-        unloaded = materialize(pending.join(warehouse.archive.read(), "file_path", "left_anti"))
-        return materialize(stage_feed(LandingTable(arrived), unloaded, TRANSACTIONS))
+    def stage(raw_lines: DataFrame) -> DataFrame:
+        pending = files_of(pending_files(feed_catalog(landing.listing())), TRANSACTIONS)
+        unloaded = pending.join(warehouse.archive.read(), "file_path", "left_anti")
+        return stage_transaction_lines(landing.without_headers(raw_lines, unloaded))
 
-    _ingest(landing.arrivals(TRANSACTIONS), read_files, warehouse, bank, every)
+    _ingest(landing.arriving_lines(TRANSACTIONS), stage, warehouse, bank, every)
 
 
 def ingest_snapshots(feed: DataFrame, history: StoredHistory, every: str | None = None) -> None:
