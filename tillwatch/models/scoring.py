@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 
 _NIGHT_ENDS = 6
 
+_BY_CARD = Timeline(("card_num",), (*cards.OPERATION_ORDER, "oper_type"))
+_BY_CARD_AND_CITY = Timeline(("card_num", "terminal_city"), _BY_CARD.order)
+
 
 @dataclass(frozen=True)
 class Scoring:
@@ -39,18 +42,17 @@ def operation_features(operations: DataFrame, terminal_history: DataFrame) -> Da
 
     Features describe the operation and compare it with its card's past. None of them looks ahead.
     """
-    timed = operations.where(F.col("trans_date").isNotNull()).select("card_num", *cards.OPERATION_ORDER)
+    timed = operations.where(F.col("trans_date").isNotNull()).select("card_num", *_BY_CARD.order)
     log_amt = F.log1p(F.greatest("amt", F.lit(0)))
     at_night = (F.hour("trans_date") < _NIGHT_ENDS).cast("int")
-    in_city = Timeline(("card_num", "terminal_city"), cards.OPERATION_ORDER)
 
     def with_past(part: DataFrame) -> DataFrame:
-        part = cards.with_previous_place(locate_transactions(part, terminal_history, keep_unlocated=True))
-        part = cards.with_previous_attempts(part, STANDARD.min_rejects)
-        part = cards.BY_CARD.running_sums(part, uses=F.lit(1), log_amt_sum=log_amt, night_uses=at_night)
-        return in_city.running_sums(in_city.resliced(part), city_uses=F.lit(1))
+        part = cards.with_previous_place(locate_transactions(part, terminal_history, keep_unlocated=True), _BY_CARD)
+        part = cards.with_previous_attempts(part, STANDARD.min_rejects, _BY_CARD)
+        part = _BY_CARD.running_sums(part, uses=F.lit(1), log_amt_sum=log_amt, night_uses=at_night)
+        return _BY_CARD_AND_CITY.running_sums(_BY_CARD_AND_CITY.resliced(part), city_uses=F.lit(1))
 
-    rows = cards.BY_CARD.apply(timed, with_past)
+    rows = _BY_CARD.apply(timed, with_past)
     attempts = [F.col(f"attempt_{step + 1}") for step in range(STANDARD.min_rejects)]
     earlier_uses = F.col("uses") - 1
     features = [

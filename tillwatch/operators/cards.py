@@ -9,8 +9,9 @@ from tillwatch.operators.locations import locate_transactions
 from tillwatch.operators.sequences import Timeline
 from tillwatch.operators.skew import Step
 
-# Times can tie, so the other columns follow. Rows that still tie are identical.
-OPERATION_ORDER = ("trans_date", "trans_id", "terminal", "oper_result", "amt", "oper_type")
+# Times can tie, so the other columns follow. Rows that still tie differ at most in their type, which no rule
+# reads, so that column need not be scanned or shuffled.
+OPERATION_ORDER = ("trans_date", "trans_id", "terminal", "oper_result", "amt")
 
 BY_CARD = Timeline(("card_num",), OPERATION_ORDER)
 
