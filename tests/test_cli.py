@@ -1,5 +1,7 @@
 """The command line, from a backfill through to the published report."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.samples import one_client_per_card, operation, write_tables
@@ -10,7 +12,7 @@ from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.jdbc import embedded_database, write_bank
 
 
-def test_load_compact_and_publish(spark, tmp_path):
+def test_jobs_on_one_warehouse(spark, tmp_path, capsys):
     tables = write_tables(
         tmp_path,
         txn_feed=[operation(at(1, 9), terminal="A"), operation(at(1, 11), terminal="B")],
@@ -27,6 +29,15 @@ def test_load_compact_and_publish(spark, tmp_path):
         assert bag(database.query("SELECT passport, event_type FROM rep_fraud")) == bag([("PC1", "Too fast")])
     assert business_day_table(spark, warehouse[1]).read().count() == 2
 
+    main(["restate", *warehouse, "--bank", tables])
+    main(["unused", *warehouse])
+    unused = map(Path, capsys.readouterr().out.splitlines())
+    assert [folder.parent.name for folder in unused if any(folder.rglob("*.parquet"))] == ["rep_fraud"]
+
+    counts = "SELECT (SELECT count(*) FROM rep_fraud) AS hits, count(*) AS terminals FROM v_terminals"
+    main(["sql", *warehouse, counts, "--output", str(tmp_path / "out")])
+    assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([(0, 2)])
+
 
 def test_query_writes_its_result(spark, tmp_path, small_tables):
     main(["query", "feed_batches", "--tables", small_tables, "--output", str(tmp_path / "out")])

@@ -38,7 +38,7 @@ def series_frame(spark, series):
 @pytest.mark.parametrize("backwards", [False, True])
 def test_previous_values(either_spark, series, backwards):
     reader = TIMELINE.reversed() if backwards else TIMELINE
-    found = reader.apply(series_frame(either_spark, series), lambda part: reader.previous(part, "seen", part.value, 3))
+    found = reader.apply(series_frame(either_spark, series), lambda part: reader.previous(part, seen=(part.value, 3)))
     expected = []
     for key, values in series.items():
         for place in range(len(values)):

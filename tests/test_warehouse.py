@@ -96,11 +96,12 @@ def test_files_give_the_same_warehouse_as_their_rows(spark, tmp_path, landing, w
 
 @pytest.mark.parametrize("terminals", [None, b"cut off"], ids=["missing", "unreadable"])
 def test_a_bad_day_holds_up_the_later_ones(landing, warehouse, bank, terminals):
-    deliver(landing, day(31), **plain_day(31))
+    deliver(landing, day(31), **plain_day(31) | {"blacklist": [["yesterday", "P1"]]})
     deliver(landing, day(32), **plain_day(32) | {"terminals": terminals})
     deliver(landing, day(33), **plain_day(33))
     assert run_landing(landing, warehouse, bank) == [day(31)]
     assert warehouse.archive.days() == warehouse.facts.table.days() == [day(31)]
+    assert bag(warehouse.blacklist.findings.read()) == bag([(None, "P1", "bad_date", False, day(31))])
 
 
 def test_empty_deliveries_empty_the_snapshot_and_leave_the_marks(landing, warehouse, bank):

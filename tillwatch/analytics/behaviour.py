@@ -125,7 +125,7 @@ def mine_patterns(
     current = F.struct("trans_date", "amt", result.alias("result"))
     steps = [*(F.col(f"step_{back}") for back in range(length - 1, 0, -1)), current]
     occurrences = (
-        cards.per_card(operations, lambda part: cards.BY_CARD.previous(part, "step", current, length - 1))
+        cards.per_card(operations, lambda part: cards.BY_CARD.previous(part, step=(current, length - 1)))
         .where(within(steps[0]["trans_date"], F.col("trans_date"), window))
         .select(
             "trans_id",

@@ -10,7 +10,6 @@ from tillwatch.functions.amounts import rejected, succeeded, total
 from tillwatch.functions.text import any_of
 from tillwatch.functions.times import day_of
 from tillwatch.operators import cards
-from tillwatch.operators.locations import locate_transactions
 from tillwatch.operators.reviews import latest_verdicts
 from tillwatch.operators.rules import RULES, guessed, hopped
 from tillwatch.operators.skew import lookup
@@ -81,13 +80,8 @@ def threshold_sweep(
         for minutes in guessing_minutes
     }
     loosest = [("city_hop", 0, max(hop_minutes)), ("amount_guessing", min(reject_counts), max(guessing_minutes))]
-
-    def in_context(part: DataFrame) -> DataFrame:
-        located = locate_transactions(part, terminal_history, keep_unlocated=True)
-        return cards.with_previous_attempts(cards.with_previous_place(located), max(reject_counts))
-
     per_card = (
-        cards.per_card(operations, in_context)
+        cards.per_card(operations, lambda part: cards.with_journey(part, terminal_history, max(reject_counts)))
         .where(any_of(settings[setting] for setting in loosest))
         .groupBy("card_num")
         .agg(*[F.count_if(hit).alias(f"hits_{number}") for number, hit in enumerate(settings.values())])

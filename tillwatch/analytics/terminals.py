@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.feeds import TERMINALS
 from tillwatch.functions.amounts import rejected
-from tillwatch.functions.times import bucket_start, day_of, interval
+from tillwatch.functions.times import bucket_start, day_of, epoch_micros, interval
 from tillwatch.operators.cards import on_timeline
 from tillwatch.operators.reviews import confirmed_fraud
 from tillwatch.operators.skew import lookup
@@ -104,15 +104,20 @@ def reject_bursts(
 ) -> DataFrame:
     """The sliding windows in which a terminal declined at least ``min_rejects`` and ``min_share`` of its operations.
 
-    Operations are counted per step first, so only those counts are copied into the overlapping windows.
+    Operations are counted per step first, which leaves a busy terminal no more rows than the calendar has steps.
+    Only the steps that have enough rejects nearby are then copied into the overlapping windows.
     """
     if window_minutes % step_minutes or 24 * 60 % step_minutes:
         raise ValueError("the step must divide both the window and the day")
     steps = operations.groupBy("terminal", bucket_start(F.col("trans_date"), step_minutes).alias("step")).agg(
         F.count("*").alias("operations"), F.count_if(rejected()).alias("rejects")
     )
+    reach = (window_minutes - step_minutes) * 60_000_000
+    nearby = Window.partitionBy("terminal").orderBy(epoch_micros(F.col("step"))).rangeBetween(-reach, reach)
     return (
-        steps.groupBy("terminal", F.window("step", f"{window_minutes} minutes", f"{step_minutes} minutes"))
+        steps.withColumn("rejects_nearby", F.sum("rejects").over(nearby))
+        .where(F.col("rejects_nearby") >= min_rejects)
+        .groupBy("terminal", F.window("step", f"{window_minutes} minutes", f"{step_minutes} minutes"))
         .agg(F.sum("operations").alias("operations"), F.sum("rejects").alias("rejects"))
         .where((F.col("rejects") >= min_rejects) & (F.col("rejects") >= F.col("operations") * min_share))
         .select("terminal", F.col("window.start").alias("window_start"), "operations", "rejects")

@@ -82,7 +82,7 @@ def _next_alerts(instants: DataFrame, pause: int) -> DataFrame:
     events = timeline.slice(instants.select("client_id", F.inline(both)))
     return (
         timeline.reversed()
-        .previous(events, "hit", F.when(F.col("is_hit"), F.col("time")))
+        .previous(events, hit=(F.when(F.col("is_hit"), F.col("time")), 1))
         .where(~F.col("is_hit") & F.col("hit_1").isNotNull())
         .select("client_id", (F.col("time") - pause).alias("at"), F.col("hit_1").alias("next"))
     )

@@ -95,9 +95,25 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     published.publish(report.read(days), [datetime.combine(day + timedelta(days=1), time()) for day in days])
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL query over the warehouse's tables."""
+    Warehouse(spark, options.warehouse).register_views()
+    _deliver(spark.sql(options.statement), options)
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the warehouse's replaced and abandoned folders, for retention."""
+    for table in Warehouse(spark, options.warehouse).tables().values():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over a folder of input tables."""
-    result = named_queries()[options.name](spark, options.tables)
+    _deliver(named_queries()[options.name](spark, options.tables), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -140,6 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="the warehouse folder")
 
+    answering = argparse.ArgumentParser(add_help=False)
+    answering.add_argument("--output", help="a new Parquet folder for the result; without it the first rows are shown")
+
     reporting = argparse.ArgumentParser(add_help=False, parents=[stored])
     reporting.add_argument("--bank", required=True, help="a JDBC address, or a folder with the bank_* tables")
     reporting.add_argument("--bank-schema", default="bank", help="the database schema of the master data")
@@ -169,8 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--url", required=True, help="the JDBC address")
     publish.add_argument("--table", default="rep_fraud")
     publish.add_argument("--day", type=date.fromisoformat)
-    query = add(_query)
+    add(_sql, stored, answering).add_argument("statement")
+    add(_unused, stored)
+    query = add(_query, answering)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--tables", required=True, help="the folder of input tables")
-    query.add_argument("--output", help="a new Parquet folder for the result; without it the first rows are shown")
     return parser

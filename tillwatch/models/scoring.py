@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tillwatch.functions.amounts import rejected
 from tillwatch.functions.times import instant, seconds_between
 from tillwatch.operators import cards
-from tillwatch.operators.locations import locate_transactions
 from tillwatch.operators.reviews import latest_verdicts
 from tillwatch.operators.rules import STANDARD, guessed, hopped
 from tillwatch.operators.sequences import Timeline
@@ -25,7 +24,8 @@ log = logging.getLogger(__name__)
 _NIGHT_ENDS = 6
 
 _BY_CARD = Timeline(("card_num",), (*cards.OPERATION_ORDER, "oper_type"))
-_BY_CARD_AND_CITY = Timeline(("card_num", "terminal_city"), _BY_CARD.order)
+# Ordered by the row's number on its card, so that identical rows keep one order on both timelines.
+_BY_CARD_AND_CITY = Timeline(("card_num", "terminal_city"), ("uses",))
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,7 @@ def operation_features(operations: DataFrame, terminal_history: DataFrame) -> Da
     at_night = (F.hour("trans_date") < _NIGHT_ENDS).cast("int")
 
     def with_past(part: DataFrame) -> DataFrame:
-        part = cards.with_previous_place(locate_transactions(part, terminal_history, keep_unlocated=True), _BY_CARD)
-        part = cards.with_previous_attempts(part, STANDARD.min_rejects, _BY_CARD)
+        part = cards.with_journey(part, terminal_history, STANDARD.min_rejects, _BY_CARD)
         part = _BY_CARD.running_sums(part, uses=F.lit(1), log_amt_sum=log_amt, night_uses=at_night)
         return _BY_CARD_AND_CITY.running_sums(_BY_CARD_AND_CITY.resliced(part), city_uses=F.lit(1))
 
@@ -82,21 +81,17 @@ def train_and_score(features: DataFrame, reviews: DataFrame, cut: date, folder:
     measure its quality, which is saved beside it. With no verdict to learn from, every score is 0.
     """
     spark = features.sparkSession
-    per_id = materialize(
-        features.groupBy("trans_id", (F.col("trans_date") >= instant(cut)).alias("held_out"))
-        .agg(F.min(F.struct("trans_date", "features")).alias("first"))
-        .select("trans_id", "held_out", "first.*")
-    ).withColumn("features", array_to_vector("features"))
-
-    known_by_then = latest_verdicts(reviews.where(F.col("reviewed_at") < instant(cut)))
-    examples, count = materialize_counted(_labelled(per_id.where("NOT held_out"), known_by_then))
+    features, before_cut = materialize(features), F.col("trans_date") < instant(cut)
+    known_by_then = materialize(latest_verdicts(reviews.where(F.col("reviewed_at") < instant(cut))))
+    judged = _labelled(features.where(before_cut), known_by_then)
+    examples, count = materialize_counted(_first_of_each_id(judged, "features", "label"))
     if count:
-        forest = RandomForestClassifier(numTrees=60, maxDepth=7, minInstancesPerNode=2, seed=7).fit(examples)
-        forest.save(f"{folder}/model")
-        scores = score(per_id.where("held_out"), f"{folder}/model")
+        forest = RandomForestClassifier(numTrees=60, maxDepth=7, minInstancesPerNode=2, seed=7)
+        forest.fit(_with_vector(examples)).save(f"{folder}/model")
+        scored = score(features.where(~before_cut), f"{folder}/model")
     else:
-        scores = per_id.where("held_out").select("trans_id", "trans_date", F.lit(0.0).alias("score"))
-    scores = materialize(scores, f"{folder}/scores")
+        scored = features.where(~before_cut).withColumn("score", F.lit(0.0))
+    scores = materialize(_first_of_each_id(scored, "score"), f"{folder}/scores")
 
     reviewed, auc = _held_out_quality(_labelled(scores, latest_verdicts(reviews)))
     log.info("fraud model: %d examples, area under the ROC curve %s on %d held-out verdicts", count, auc, reviewed)
@@ -107,14 +102,23 @@ def train_and_score(features: DataFrame, reviews: DataFrame, cut: date, folder:
     return Scoring(scores, reviewed, auc)
 
 
-def score(rows: DataFrame, model_path: str) -> DataFrame:
-    """``trans_id``, ``trans_date`` and the probability of fraud for rows whose ``features`` are a vector."""
-    predicted = RandomForestClassificationModel.load(model_path).transform(rows)
+def score(features: DataFrame, model_path: str) -> DataFrame:
+    """``trans_id``, ``trans_date`` and the probability of fraud for rows of :func:`operation_features`."""
+    predicted = RandomForestClassificationModel.load(model_path).transform(_with_vector(features))
     # A forest that has never seen fraud knows only one class.
     fraud = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
     return predicted.select("trans_id", "trans_date", fraud.alias("score"))
 
 
+def _first_of_each_id(rows: DataFrame, *columns: str) -> DataFrame:
+    first = F.min(F.struct("trans_date", *columns))
+    return rows.groupBy("trans_id").agg(first.alias("first")).select("trans_id", "first.*")
+
+
+def _with_vector(features: DataFrame) -> DataFrame:
+    return features.withColumn("features", array_to_vector("features"))
+
+
 def _number(feature: Column) -> Column:
     return F.coalesce(feature.cast("double"), F.lit(0.0))
 

@@ -33,24 +33,30 @@ def card_timeline(operations: DataFrame) -> DataFrame:
     return by_card_and_day.apply(dated, lambda part: by_card_and_day.running_sums(part, seq_no=F.lit(1)))
 
 
-def with_previous_place(located: DataFrame, timeline: Timeline = BY_CARD) -> DataFrame:
-    """Add ``prev_at`` and ``prev_city`` of the card's previous located operation.
+def with_previous_attempts(operations: DataFrame, depth: int) -> DataFrame:
+    """Add ``attempt_1`` to ``attempt_<depth>``: ``trans_date``, ``amt`` and ``rejected`` of the operations before."""
+    return BY_CARD.previous(operations, attempt=(_attempt(), depth))
+
 
-    Operations that could not be located are passed over. One at a terminal without a city is not.
+def with_journey(
+    operations: DataFrame, terminal_history: DataFrame, attempts: int = 0, timeline: Timeline = BY_CARD
+) -> DataFrame:
+    """Add each operation's place, and ``prev_at`` and ``prev_city`` of the card's previous located operation.
+
+    Operations that cannot be located stay, but are passed over as predecessors. One at a terminal without a city
+    is not. So many previous ``attempts`` are added in the same sort.
     """
-    place = F.when(F.col("removed").isNotNull(), F.struct("trans_date", "terminal_city"))
+    located = locate_transactions(operations, terminal_history, keep_unlocated=True)
+    wanted = {"place": (F.when(F.col("removed").isNotNull(), F.struct("trans_date", "terminal_city")), 1)}
+    if attempts:
+        wanted["attempt"] = (_attempt(), attempts)
     return (
-        timeline.previous(located, "place", place)
+        timeline.previous(located, **wanted)
         .withColumns({"prev_at": F.col("place_1.trans_date"), "prev_city": F.col("place_1.terminal_city")})
         .drop("place_1")
     )
 
 
-def with_previous_attempts(operations: DataFrame, depth: int, timeline: Timeline = BY_CARD) -> DataFrame:
-    """Add ``attempt_1`` to ``attempt_<depth>``: ``trans_date``, ``amt`` and ``rejected`` of the operations before."""
-    return timeline.previous(operations, "attempt", F.struct("trans_date", "amt", rejected().alias("rejected")), depth)
-
-
 def changed_city() -> Column:
     """Whether both this city and the previous one are known, and differ."""
     return F.col("terminal_city") != F.col("prev_city")
@@ -63,7 +69,7 @@ def city_changes(operations: DataFrame, terminal_history: DataFrame, numbered: b
     """
 
     def find(part: DataFrame) -> DataFrame:
-        changes = with_previous_place(locate_transactions(part, terminal_history)).where(changed_city())
+        changes = with_journey(part, terminal_history).where(changed_city())
         return rank_city_changes(changes) if numbered else changes
 
     return per_card(operations, find)
@@ -71,7 +77,7 @@ def city_changes(operations: DataFrame, terminal_history: DataFrame, numbered: b
 
 def rank_city_changes(changes: DataFrame) -> DataFrame:
     """Add ``change_no``. A dense rank is a running count of new instants, and in that form it can be sliced."""
-    changes = BY_CARD.previous(changes, "changed_at", F.col("trans_date"))
+    changes = BY_CARD.previous(changes, changed_at=(F.col("trans_date"), 1))
     new_instant = ~F.col("changed_at_1").eqNullSafe(F.col("trans_date"))
     return BY_CARD.running_sums(changes, change_no=new_instant.cast("int")).drop("changed_at_1")
 
@@ -84,6 +90,10 @@ def reject_runs(operations: DataFrame) -> DataFrame:
     return per_card(operations, _summarise_runs)
 
 
+def _attempt() -> Column:
+    return F.struct("trans_date", "amt", rejected().alias("rejected"))
+
+
 def _summarise_runs(operations: DataFrame) -> DataFrame:
     after_reject = F.coalesce(F.col("attempt_1.rejected"), F.lit(False))
     continues = rejected() & after_reject & F.coalesce(F.col("amt") < F.col("attempt_1.amt"), F.lit(False))

@@ -19,7 +19,6 @@ from tillwatch.functions.amounts import succeeded
 from tillwatch.functions.times import day_of, interval, midnight, within
 from tillwatch.operators import cards
 from tillwatch.operators.holders import enrich_transactions
-from tillwatch.operators.locations import locate_transactions
 from tillwatch.operators.sequences import Timeline
 from tillwatch.operators.skew import HotKeys
 from tillwatch.storage.scratch import materialize
@@ -73,12 +72,12 @@ def document_conditions() -> dict[str, Column]:
 
 
 def hopped(window: timedelta) -> Column:
-    """The third rule, on rows from ``with_previous_place``."""
+    """The third rule, on rows from ``with_journey``."""
     return _holds(cards.changed_city() & within(F.col("prev_at"), F.col("trans_date"), window))
 
 
 def guessed(rejects: int, window: timedelta) -> Column:
-    """The fourth rule, on rows from ``with_previous_attempts``.
+    """The fourth rule, on rows that carry their previous attempts.
 
     Every longer chain ends in one of exactly this length, so a fixed number of predecessors is enough.
     """
@@ -163,8 +162,7 @@ def assess(
     """
 
     def judge(part: DataFrame, their_holders: DataFrame) -> DataFrame:
-        placed = cards.with_previous_place(locate_transactions(part, terminal_history, keep_unlocated=True), timeline)
-        patterns = cards.with_previous_attempts(placed, limits.min_rejects, timeline).select(
+        patterns = cards.with_journey(part, terminal_history, limits.min_rejects, timeline).select(
             *timeline.keys,
             *timeline.order,
             "terminal_type",

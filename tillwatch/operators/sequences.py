@@ -63,15 +63,38 @@ class Timeline:
         """Cut rows that were sliced for another timeline again for this one. Unsliced rows stay as they are."""
         return self.slice(rows) if SLICE in rows.columns else rows
 
-    def previous(self, rows: DataFrame, name: str, value: Column, depth: int = 1) -> DataFrame:
-        """Add ``<name>_1`` to ``<name>_<depth>``: the latest non-null values before each row, nearest first."""
-        rows = rows.withColumn(name, value)
-        window = self._window(rows)
-        steps = range(1, depth + 1)
-        nearby = {step: F.expr(f"lag({name}, {step}) IGNORE NULLS").over(window) for step in steps}
-        if SLICE not in rows.columns:
-            return self._whole(rows).withColumns({f"{name}_{step}": nearby[step] for step in steps}).drop(name)
+    def previous(self, rows: DataFrame, **values: tuple[Column, int]) -> DataFrame:
+        """For each ``name=(value, depth)``, add the latest non-null values before the row.
 
+        They are called ``<name>_1`` to ``<name>_<depth>``, nearest first.
+        """
+        rows = rows.withColumns({name: value for name, (value, _) in values.items()})
+        window, result, columns = self._window(rows), self._shuffled(rows), {}
+        for name, (_, depth) in values.items():
+            lags = {step: F.expr(f"lag({name}, {step}) IGNORE NULLS").over(window) for step in range(1, depth + 1)}
+            if SLICE in rows.columns:
+                result = self._hand_over(result, self._values_before_slice(rows, name, depth))
+                seen = F.count(name).over(window.rowsBetween(Window.unboundedPreceding, -1)).cast("int")
+                for step, lag in lags.items():
+                    lags[step] = F.when(seen >= step, lag).otherwise(F.get(_before(name), step - 1 - seen))
+            columns |= {f"{name}_{step}": lag for step, lag in lags.items()}
+        return result.withColumns(columns).drop(*values, *map(_before, values))
+
+    def running_sums(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add, under each name, the sum of the value over the key's rows up to and including this one."""
+        rows = rows.withColumns({name: F.coalesce(value, F.lit(0)) for name, value in values.items()})
+        so_far = self._window(rows).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        result, sums = self._shuffled(rows), {name: F.sum(name).over(so_far) for name in values}
+        if SLICE in rows.columns:
+            result = self._hand_over(result, self._sums_before_slice(rows, list(values)))
+            sums = {name: own + F.coalesce(_before(name), F.lit(0)) for name, own in sums.items()}
+        return result.withColumns(sums).drop(*map(_before, values))
+
+    def _values_before_slice(self, rows: DataFrame, name: str, depth: int) -> DataFrame:
+        """For each key and slice, an array of the last ``depth`` values in the slices before it, nearest first.
+
+        Null values rank last but are not filtered out, so that a slice without any value still gets its row.
+        """
         from_end = Window.partitionBy(*self.keys, SLICE).orderBy(F.isnull(name), *self.reversed()._sorted(*self.order))
         tails = (
             rows.withColumn("_place", F.row_number().over(from_end))
@@ -80,37 +103,35 @@ class Timeline:
             .agg(F.array_compact(F.sort_array(F.collect_list(F.struct("_place", name)))[name]).alias("_tail"))
             .withColumn("_tail", F.when(F.size("_tail") > 0, F.col("_tail")))
         )
-        earlier = [F.expr(f"lag(_tail, {step}) IGNORE NULLS").over(self._across_slices()) for step in steps]
-        handed_over = self._hand_over(rows, tails, {"_before": F.flatten(F.array_compact(F.array(*earlier)))})
-        seen = F.count(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
-        return handed_over.withColumns(
-            {
-                f"{name}_{step}": F.when(seen >= step, nearby[step]).otherwise(
-                    F.get("_before", (step - 1 - seen).cast("int"))
-                )
-                for step in steps
-            }
-        ).drop(name, "_before")
+        earlier = [F.expr(f"lag(_tail, {back + 1}) IGNORE NULLS").over(self._across_slices()) for back in range(depth)]
+        return tails.select(*self.keys, SLICE, F.flatten(F.array_compact(F.array(*earlier))).alias(_before(name)))
 
-    def running_sums(self, rows: DataFrame, **values: Column) -> DataFrame:
-        """Add, under each name, the sum of the value over the key's rows up to and including this one."""
-        rows = rows.withColumns({name: F.coalesce(value, F.lit(0)) for name, value in values.items()})
-        so_far = self._window(rows).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        if SLICE not in rows.columns:
-            return self._whole(rows).withColumns({name: F.sum(name).over(so_far) for name in values})
-
-        totals = rows.groupBy(*self.keys, SLICE).agg(*[F.sum(name).alias(name) for name in values])
+    def _sums_before_slice(self, rows: DataFrame, names: list[str]) -> DataFrame:
+        """For each key and slice, the sums over the slices before it."""
+        totals = rows.groupBy(*self.keys, SLICE).agg(*[F.sum(name).alias(name) for name in names])
         earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        offsets = {f"_before_{name}": F.sum(name).over(earlier) for name in values}
-        sums = {name: F.sum(name).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0)) for name in values}
-        return self._hand_over(rows, totals, offsets).withColumns(sums).drop(*offsets)
+        return totals.select(*self.keys, SLICE, *[F.sum(name).over(earlier).alias(_before(name)) for name in names])
 
-    def _whole(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.keys[0]) if len(self.keys) > 1 else rows
+    def _hand_over(self, rows: DataFrame, before_slice: DataFrame) -> DataFrame:
+        """Give each row the columns that ``before_slice`` holds for its key and slice.
 
-    def _sorted(self, *columns: str) -> list[Column]:
-        direction = F.desc if self.backwards else F.asc
-        return [direction(column) for column in columns]
+        Only a key that runs on from an earlier slice needs them. Slices are consecutive ranges, so each has at
+        most one such key: the broadcast holds fewer rows than there are shuffle partitions, whatever the data.
+        """
+        address = F.struct(*self.keys, SLICE)
+        notes = (
+            before_slice.withColumn("_runs_on", F.row_number().over(self._across_slices()) > 1)
+            .where("_runs_on")
+            .withColumn("_address", address)
+            .drop(*self.keys, SLICE, "_runs_on")
+        )
+        return rows.withColumn("_address", address).join(F.broadcast(notes), "_address", "left").drop("_address")
+
+    def _shuffled(self, rows: DataFrame) -> DataFrame:
+        if SLICE in rows.columns:
+            # Sorted rows compress so well that, given no number, Spark would pack many slices into one task again.
+            return rows.repartition(shuffle_partitions(rows.sparkSession), *self.keys, SLICE)
+        return rows.repartition(self.keys[0]) if len(self.keys) > 1 else rows
 
     def _window(self, rows: DataFrame) -> WindowSpec:
         groups = (*self.keys, SLICE) if SLICE in rows.columns else self.keys
@@ -119,20 +140,9 @@ class Timeline:
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self._sorted(SLICE))
 
-    def _hand_over(self, rows: DataFrame, summaries: DataFrame, columns: dict[str, Column]) -> DataFrame:
-        """Compute ``columns`` over one summary row per key and slice, and give them to that slice's rows.
+    def _sorted(self, *columns: str) -> list[Column]:
+        return [F.desc(column) if self.backwards else F.asc(column) for column in columns]
 
-        Only a key that runs on from an earlier slice needs them. Slices are consecutive ranges, so each has at
-        most one such key: the broadcast holds fewer rows than there are shuffle partitions, whatever the data.
-        """
-        address = F.struct(*self.keys, SLICE)
-        # Grouping shows the optimiser that addresses are unique, so it drops the join where it is not needed.
-        notes = (
-            summaries.withColumns({**columns, "_runs_on": F.row_number().over(self._across_slices()) > 1})
-            .where("_runs_on")
-            .groupBy(address.alias("_address"))
-            .agg(*[F.first(name).alias(name) for name in columns])
-        )
-        # Sorted rows compress so well that, given no number, Spark would pack many slices into one task again.
-        by_slice = rows.repartition(shuffle_partitions(rows.sparkSession), *self.keys, SLICE)
-        return by_slice.withColumn("_address", address).join(F.broadcast(notes), "_address", "left").drop("_address")
+
+def _before(name: str) -> str:
+    return f"_before_{name}"

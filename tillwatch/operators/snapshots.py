@@ -23,7 +23,7 @@ def snapshot_findings(snapshots: DataFrame, feed: SnapshotFeed) -> DataFrame:
     """The delivered rows that someone should look at, with their ``finding``.
 
     Rows with a ``null_key`` or a ``lost_conflict`` are ``quarantined``: history does not hold them.
-    A row that is ``too_long`` is only reported.
+    A row that is ``too_long``, or in which its file reader found another ``problem``, is only reported.
     """
     # Conflicts are rare. Once they are stored Spark can see that, and need not shuffle the snapshots to join them.
     winners = materialize(_deliveries_by_key(snapshots, feed).where("contested"))
@@ -31,12 +31,13 @@ def snapshot_findings(snapshots: DataFrame, feed: SnapshotFeed) -> DataFrame:
         F.when(F.col(feed.key).isNull(), "null_key")
         .when(F.struct(*feed.attributes) != F.col("winner"), "lost_conflict")
         .when(any_longer_than(feed.text_columns, feed.max_length), "too_long")
+        .otherwise(F.col("problem") if "problem" in snapshots.columns else None)
     )
     return (
         snapshots.join(winners, [feed.key, "file_date"], "left")
         .select(*feed.columns, "file_date", finding.alias("finding"))
         .where(F.col("finding").isNotNull())
-        .withColumn("quarantined", F.col("finding") != "too_long")
+        .withColumn("quarantined", F.col("finding").isin("null_key", "lost_conflict"))
     )
 
 

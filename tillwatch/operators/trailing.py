@@ -51,11 +51,11 @@ def mark_visits(rows: DataFrame, key: str, place: str, time: str, span: timedelt
     now = F.col(time)
 
     def mark(part: DataFrame) -> DataFrame:
-        between = at_place.reversed().previous(at_place.previous(part, "_earlier", now), "_later", now)
+        between = at_place.reversed().previous(at_place.previous(part, earlier=(now, 1)), later=(now, 1))
         return between.select(
             *rows.columns,
-            F.when(within(F.col("_earlier_1"), now, span), 0).otherwise(1).alias("arrives"),
-            F.when(within(now, F.col("_later_1"), span), 0).otherwise(1).alias("departs"),
+            F.when(within(F.col("earlier_1"), now, span), 0).otherwise(1).alias("arrives"),
+            F.when(within(now, F.col("later_1"), span), 0).otherwise(1).alias("departs"),
         )
 
     return at_place.apply(rows, mark, hot)

@@ -50,12 +50,11 @@ class StoredHistory:
         days = sorted(set(days))
         if not days:
             return
-        delivered = delivered_on(snapshots, days).select(*self.feed.columns, "file_date")
-        findings = gathered(snapshot_findings(delivered, self.feed), "file_date")
+        delivered = delivered_on(snapshots, days)
         concurrently(
             snapshots.sparkSession,
             lambda: self._merge(resolve_conflicts(delivered, self.feed), days),
-            lambda: self.findings.replace(findings, days),
+            lambda: self.findings.replace(gathered(snapshot_findings(delivered, self.feed), "file_date"), days),
         )
 
     def _merge(self, resolved: DataFrame, days: list[date]) -> None:

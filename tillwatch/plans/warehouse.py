@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.feeds import BLACKLIST, TERMINALS, TRANSACTIONS
 from tillwatch.functions.times import day_of
+from tillwatch.operators.history import OPEN_END, as_of
 from tillwatch.operators.holders import Bank, card_holders, duplicate_cards, listings_from_history, match_blacklist
 from tillwatch.operators.marks import MARKS_SCHEMA, advance_load_marks, seed_load_marks
 from tillwatch.operators.report import fraud_hits, nightly_hits, report_rows
@@ -121,6 +122,24 @@ class Warehouse:
         hits = fraud_hits(self.facts.read(), self.terminals.read(), self._holders(bank), self.limits)
         self.report.write(report_rows(hits, labels=self.labels), self.report.table.days())
 
+    def tables(self) -> dict[str, Table]:
+        """The stored tables by name."""
+        stored = [self.facts.table, self.facts.quarantine, self.report.table]
+        stored += [self.terminals.versions, self.terminals.findings, self.blacklist.versions, self.blacklist.findings]
+        stored += [self.marks, self.duplicate_cards, self.archive]
+        return {table.path.rpartition("/")[2]: table for table in stored}
+
+    def register_views(self) -> None:
+        """Offer the tables, as they are now, to ``spark.sql`` under their names.
+
+        ``v_terminals`` and ``v_passport_blacklist`` hold the rows of the latest snapshots.
+        """
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+        for history in (self.terminals, self.blacklist):
+            current = as_of(history.read(since=OPEN_END.date()), OPEN_END).select(*history.feed.columns)
+            current.createOrReplaceTempView(f"v_{history.feed.name}")
+
     def daily_counts(self) -> DataFrame:
         """Control totals: for each ``day`` on which there is any, how many rows each table holds."""
 

@@ -116,7 +116,7 @@ class Table:
         return Draft(latest["write"], [_day(label) for label in labels])
 
     def unused_folders(self) -> list[str]:
-        """Replaced, failed and uncommitted writes, which retention may remove while no job is using the table."""
+        """Replaced, empty and uncommitted writes, which retention may remove while no job is using the table."""
         in_use = {folder for folders in self._latest()["days"].values() for folder in folders}
         writes = {name for name in Folder(self.spark, self.path).names() if name.startswith("write=")}
         return [f"{self.path}/{folder}" for folder in sorted(writes - in_use)]
