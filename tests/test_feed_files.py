@@ -6,13 +6,14 @@ from decimal import Decimal
 import pytest
 
 from tests.plain_readers import landed, sheet_rows, text_fields
-from tests.samples import workbook, workbook_of
+from tests.samples import operation, transaction_file, workbook, workbook_of
 from tests.support import at, bag, day, frame
 from tillwatch.feeds import BLACKLIST, TERMINALS, TRANSACTIONS, Feed
+from tillwatch.operators.staging import stage_transactions
 from tillwatch.queries import files, files_sql
-from tillwatch.sources.catalog import feed_catalog
+from tillwatch.sources.catalog import feed_catalog, files_of
 from tillwatch.sources.landing import LandingFolder, LandingTable
-from tillwatch.sources.validation import stage_feed, validate_files
+from tillwatch.sources.validation import reconcile_archive, stage_feed, validate_files
 
 BRANCH = "data/Север 1+2%"
 LOADABLE = f"FROM ({files_sql.FEED_CATALOG}) WHERE loadable"
@@ -20,8 +21,8 @@ LOADABLE = f"FROM ({files_sql.FEED_CATALOG}) WHERE loadable"
 
 @pytest.fixture(params=["folder", "table"])
 def land(request, spark):
-    def landing(contents: dict[str, bytes]):
-        rows = [(f"{BRANCH}/{name}", content) for name, content in contents.items()]
+    def landing(contents: dict[str, bytes], branch: str = BRANCH):
+        rows = [(f"{branch}/{name}", content) for name, content in contents.items()]
         table = LandingTable(frame(spark, "file_path string, file_bytes binary", rows))
         return table.unpack() if request.param == "folder" else table
 
@@ -29,7 +30,7 @@ def land(request, spark):
 
 
 def staged(landing, feed):
-    return stage_feed(landing, feed_catalog(landing.listing()), feed)
+    return stage_feed(landing, files_of(feed_catalog(landing.listing()), feed), feed)
 
 
 def test_transaction_lines(land):
@@ -118,6 +119,27 @@ def test_verdicts(land):
     assert bag(verdicts) == bag((f"{BRANCH}/{name}", *case[1:]) for name, case in cases.items())
 
 
+def test_archive_is_compared_with_what_was_loaded(spark, land):
+    same, lost, unarchived = operation(at(1, 9), amt=""), operation(at(1, 10)), operation(at(2))
+    backups = {
+        "transactions_01012024.txt.backup": transaction_file(same, lost, lost),
+        "terminals_01012024.xlsx.backup": b"",
+    }
+    loaded = {
+        TRANSACTIONS: stage_transactions(frame(spark, "txn_feed", [same, same, lost, unarchived])),
+        TERMINALS: frame(spark, "terminal_feed", [("T1", "POS", "Alfa", None, day(1))]),
+    }
+    assert bag(reconcile_archive(land(backups, "archive/main"), loaded)) == bag(
+        [("transactions", day(1), 1, 3, 3, 1, 1), ("terminals", day(1), 1, 0, 1, 0, 1)]
+    )
+
+
+def test_given_archive_reads_back_as_the_feed_tables(spark, medium_tables):
+    days = {row.feed: row for row in files.archive_reconciliation(spark, medium_tables).collect()}
+    assert len(days) == 3 and all(row.archived_rows == row.loaded_rows > 0 for row in days.values())
+    assert days["transactions"].only_archived == days["terminals"].only_archived == 0
+
+
 def test_a_feed_in_an_unknown_format_is_refused(land):
     with pytest.raises(ValueError, match="no reader"):
         staged(land({}), Feed("fees", "csv", "dwh_fact_fees", 200, (("fee", "string"),)))

@@ -142,7 +142,7 @@ def audit_terminal_snapshots(snapshots: DataFrame, calendar: Sequence[date]) ->
         )
     )
     # One row per calendar day is left, so a single window partition is safe.
-    in_order = Window.partitionBy(F.lit(0)).orderBy("file_date")
+    in_order = Window.orderBy("file_date")
     vanished = F.lag("leaving", 1, 0).over(in_order)
     return per_snapshot.withColumns(
         {"vanished": vanished, "vanished_share": F.try_divide(vanished, F.lag("terminals").over(in_order))}

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,5 +32,25 @@ def advance_load_marks(marks: DataFrame, loaded: Mapping[str, DataFrame], schema
     return marks.groupBy(*_KEY).agg(F.max("max_update_dt").alias("max_update_dt"))
 
 
+def load_backlog(marks: DataFrame, feeds: Mapping[str, DataFrame], schema: str = WAREHOUSE_SCHEMA) -> DataFrame:
+    """For each target table: its mark, its feed's ``latest_delivery``, and the deliveries that came after the mark."""
+    deliveries = reduce(
+        DataFrame.unionByName,
+        [rows.groupBy(F.lit(table).alias("table_name"), "file_date").count() for table, rows in feeds.items()],
+    )
+    waiting = midnight("file_date") > F.coalesce("max_update_dt", instant(NEVER_LOADED))
+    return (
+        seed_load_marks(marks, feeds, schema)
+        .where((F.col("schema_name") == schema) & F.col("table_name").isin(list(feeds)))
+        .join(deliveries, "table_name", "left")
+        .groupBy("table_name", "max_update_dt")
+        .agg(
+            F.max("file_date").alias("latest_delivery"),
+            F.count_if(waiting).alias("waiting_days"),
+            F.sum(F.when(waiting, F.col("count")).otherwise(0)).alias("waiting_rows"),
+        )
+    )
+
+
 def _mark(schema: str, table: Column, stamp: Column) -> list[Column]:
     return [F.lit(schema).alias("schema_name"), table.alias("table_name"), stamp.alias("max_update_dt")]

@@ -11,7 +11,7 @@ from tillwatch.functions.times import on_days
 from tillwatch.operators.holders import Bank
 from tillwatch.plans.warehouse import Deliveries, Delivery, Warehouse
 from tillwatch.session import concurrently
-from tillwatch.sources.catalog import feed_batches, feed_catalog, pending_files
+from tillwatch.sources.catalog import feed_batches, feed_catalog, files_of, pending_files
 from tillwatch.sources.landing import Landing
 from tillwatch.sources.validation import stage_feed
 from tillwatch.sources.workbooks import sheet_rows, unreadable_workbooks
@@ -62,9 +62,9 @@ def find_intake(landing: Landing, warehouse: Warehouse, before: date | None = No
     ready = waiting.where(on_days("load_date", days))
     terminals, blacklist, transactions = concurrently(
         warehouse.spark,
-        lambda: materialize(stage_feed(landing, ready, TERMINALS)),
-        lambda: materialize(stage_feed(landing, ready, BLACKLIST)),
-        lambda: stage_feed(landing, ready, TRANSACTIONS),
+        lambda: materialize(stage_feed(landing, files_of(ready, TERMINALS), TERMINALS)),
+        lambda: materialize(stage_feed(landing, files_of(ready, BLACKLIST), BLACKLIST)),
+        lambda: stage_feed(landing, files_of(ready, TRANSACTIONS), TRANSACTIONS),
     )
     damaged = unreadable_workbooks(terminals).unionByName(unreadable_workbooks(blacklist))
     if first := damaged.orderBy("load_date", "file_path").first():

@@ -10,7 +10,7 @@ from tillwatch.queries.common import landing_folder
 from tillwatch.sources import catalog, delimited, workbooks
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.landing import LandingTable
-from tillwatch.sources.validation import validate_files
+from tillwatch.sources.validation import reconcile_archive, validate_files
 from tillwatch.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -65,6 +65,17 @@ def feed_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     return validate_files(_landing(spark, folder))
 
 
+def archive_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """For each feed and archived day, whether the archived files still hold exactly the rows of the feed table."""
+    inputs = Inputs(spark, folder)
+    loaded = {
+        TRANSACTIONS: inputs.operations(),
+        TERMINALS: inputs.table("terminal_feed"),
+        BLACKLIST: inputs.table("blacklist_feed"),
+    }
+    return reconcile_archive(_landing(spark, folder), loaded)
+
+
 def _landing(spark: SparkSession, folder: str) -> LandingTable:
     return LandingTable(Inputs(spark, folder).table("landing_files"))
 

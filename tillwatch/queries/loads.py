@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.feeds import BLACKLIST, FEEDS, TERMINALS, TRANSACTIONS
+from tillwatch.feeds import FEEDS, TRANSACTIONS
 from tillwatch.operators import marks, staging
 from tillwatch.plans.compaction import business_day_table, business_day_totals, compact_by_business_day
 from tillwatch.plans.landing_run import find_intake, run_landing
@@ -105,9 +105,12 @@ def seeded_load_marks(spark: SparkSession, folder: str) -> DataFrame:
 def load_marks_update(spark: SparkSession, folder: str) -> DataFrame:
     """Store the given load marks, advance those of the three targets to their feeds, and return the table."""
     inputs, warehouse = Inputs(spark, folder), new_warehouse(spark)
-    feeds = FeedTables.of(inputs)
     warehouse.marks.replace(inputs.table("load_marks"))
-    warehouse.advance_marks(
-        {TRANSACTIONS.target: feeds.transactions, TERMINALS.target: feeds.terminals, BLACKLIST.target: feeds.blacklist}
-    )
+    warehouse.advance_marks(FeedTables.of(inputs).by_target())
     return warehouse.marks.read()
+
+
+def load_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each target table is behind its feed, by its load mark: the days and rows that wait."""
+    inputs = Inputs(spark, folder)
+    return marks.load_backlog(inputs.table("load_marks"), FeedTables.of(inputs).by_target())

@@ -65,3 +65,15 @@ LOAD_MARKS_UPDATE = f"""
 SELECT schema_name, table_name, greatest(max_update_dt, latest::TIMESTAMP) AS max_update_dt
 FROM ({SEEDED_LOAD_MARKS}) LEFT JOIN ({_TARGETS}) USING (schema_name, table_name)
 """
+
+LOAD_BACKLOG = f"""
+SELECT table_name, max_update_dt, latest AS latest_delivery, count(DISTINCT file_date) AS waiting_days,
+    count(file_date) AS waiting_rows
+FROM ({SEEDED_LOAD_MARKS}) JOIN ({_TARGETS}) USING (schema_name, table_name)
+LEFT JOIN (
+    SELECT 'dwh_fact_transactions' AS target, file_date FROM txn_feed
+    UNION ALL SELECT 'dwh_dim_terminals_hist', file_date FROM terminal_feed
+    UNION ALL SELECT 'dwh_fact_passport_blacklist', file_date FROM blacklist_feed)
+ON target = table_name AND file_date > coalesce(max_update_dt, TIMESTAMP '1900-01-01')
+GROUP BY table_name, max_update_dt, latest
+"""

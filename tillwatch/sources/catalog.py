@@ -60,7 +60,7 @@ def feed_batches(pending: DataFrame) -> DataFrame:
         *[F.count_if(F.col("feed") == feed.name).alias(name) for name, feed in counters.items()]
     )
     # One row per calendar day is left, so a single window partition is safe.
-    in_order = Window.partitionBy(F.lit(0)).orderBy("load_date")
+    in_order = Window.orderBy("load_date")
     complete = F.least(*counters) > 0
     return days.select(
         "load_date",

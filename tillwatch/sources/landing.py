@@ -115,7 +115,7 @@ class LandingFolder:
         )
 
     def contents(self, files: DataFrame, feed: Feed) -> DataFrame:
-        scan = self._scan(files, feed, format="binaryFile").select(
+        scan = self._scan(files, format="binaryFile").select(
             self._inside(F.col("_metadata.file_path")), F.col("content").alias("file_bytes")
         )
         empty = files.join(scan, "file_path", "left_anti").select("file_path", "load_date", F.lit(b""))
@@ -123,7 +123,7 @@ class LandingFolder:
 
     def data_lines(self, files: DataFrame, feed: Feed) -> DataFrame:
         """Read the files as splittable text, so that one huge file is shared among many tasks."""
-        return self.without_headers(_raw_lines(self._scan(files, feed, format="text", lineSep="\n")), files)
+        return self.without_headers(_raw_lines(self._scan(files, format="text", lineSep="\n")), files)
 
     def arriving_lines(self, feed: Feed) -> DataFrame:
         """A stream of the raw lines of the feed's files. Each file comes once and whole, within one batch."""
@@ -143,11 +143,10 @@ class LandingFolder:
         wanted = materialize(headers.withColumn("file_path", self._inside(F.col("uri"))).join(files, "file_path"))
         return lines.join(wanted, "uri").where("position != header").select("file_path", "load_date", "line")
 
-    def _scan(self, files: DataFrame, feed: Feed, **options: str) -> DataFrame:
-        """Open only the feed's files of the dates that occur in ``files``."""
-        days = [row.load_date for row in files.select("load_date").distinct().collect()]
-        stamps = ",".join(f"{day.day:02}{day.month:02}{day.year:04}" for day in days)
-        names = f"{feed.name}_{{{stamps}}}.{feed.extension}"
+    def _scan(self, files: DataFrame, **options: str) -> DataFrame:
+        """Open only files named like those of a feed in ``files``. All branches use the same name on one day."""
+        wanted = files.select(F.substring_index("file_path", "/", -1)).distinct().collect()
+        names = "{" + ",".join(name for (name,) in wanted) + "}"
         return self.spark.read.load(self.path, recursiveFileLookup=True, pathGlobFilter=names, **options)
 
     @cached_property

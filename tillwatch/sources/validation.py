@@ -1,5 +1,6 @@
-"""Reading any feed's files, and judging every delivered file before a load."""
+"""Reading any feed's files, and checking them: before a load, and afterwards against what was loaded."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -7,19 +8,20 @@ from pyspark.sql import functions as F
 
 from tillwatch.feeds import FEEDS, TRANSACTIONS, Feed
 from tillwatch.functions.times import midnight
-from tillwatch.sources.catalog import DROP_AREA, feed_catalog, files_of
+from tillwatch.operators.staging import delivered_on, delivery_days
+from tillwatch.sources.catalog import ARCHIVE_AREA, DROP_AREA, feed_catalog, files_of
 from tillwatch.sources.delimited import stage_transaction_lines
 from tillwatch.sources.landing import Landing
 from tillwatch.sources.workbooks import read_xlsx_feed
+from tillwatch.storage.scratch import materialize
 
 
-def stage_feed(landing: Landing, catalog: DataFrame, feed: Feed) -> DataFrame:
-    """The typed rows of a feed's loadable files in ``catalog``, whatever its format.
+def stage_feed(landing: Landing, files: DataFrame, feed: Feed) -> DataFrame:
+    """The typed rows of the given files of a feed, whatever its format.
 
     Besides the feed's columns they have ``file_path``, ``file_date``, the load stamp ``update_dt``, the row's
     ``problem``, and the ``error`` of a file that could not be opened.
     """
-    files = files_of(catalog, feed)
     if feed == TRANSACTIONS:
         return stage_transaction_lines(landing.data_lines(files, feed)).withColumn("error", F.lit(None).cast("string"))
     if feed.extension == "xlsx":
@@ -31,9 +33,9 @@ def stage_feed(landing: Landing, catalog: DataFrame, feed: Feed) -> DataFrame:
 def validate_files(landing: Landing) -> DataFrame:
     """A ``verdict`` for each file in the drop area, with its ``data_rows`` and ``bad_rows`` if it can be read."""
     catalog = feed_catalog(landing.listing())
-    rows = [stage_feed(landing, catalog, feed).select("file_path", "problem", "error") for feed in FEEDS]
+    staged = [stage_feed(landing, files_of(catalog, feed), feed) for feed in FEEDS]
     tallies = (
-        reduce(DataFrame.unionByName, rows)
+        reduce(DataFrame.unionByName, [rows.select("file_path", "problem", "error") for rows in staged])
         .groupBy("file_path")
         .agg(F.count("*").alias("data_rows"), F.count("problem").alias("bad_rows"), F.count("error").alias("errors"))
     )
@@ -57,3 +59,39 @@ def validate_files(landing: Landing) -> DataFrame:
             *[F.when(was_read, F.col(name)).alias(name) for name in ("data_rows", "bad_rows")],
         )
     )
+
+
+def reconcile_archive(landing: Landing, loaded: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Whether the archive could rebuild what was ``loaded``, which gives each feed's typed rows with ``file_date``.
+
+    For every feed and archived day this counts the rows on both sides, and those found on one side only.
+    Repeats count, and empty text equals null because a file cannot tell the two apart.
+    """
+    backups = materialize(feed_catalog(landing.listing()).where(f"area = '{ARCHIVE_AREA}' AND is_backup"))
+
+    def counted(rows: DataFrame, feed: Feed, archived: bool) -> DataFrame:
+        values = F.array(*[F.nullif(F.col(name).cast("string"), F.lit("")) for name in feed.columns])
+        return rows.select(
+            F.lit(feed.name).alias("feed"), "file_date", values.alias("row"), F.lit(archived).alias("archived")
+        )
+
+    sides, days = [], []
+    for feed, rows in loaded.items():
+        files = backups.where((F.col("feed") == feed.name) & (F.col("extension") == feed.extension))
+        days.append(files.groupBy("feed", F.col("load_date").alias("file_date")).agg(F.count("*").alias("files")))
+        readable = stage_feed(landing, files.select("file_path", "load_date"), feed).where(F.col("error").isNull())
+        sides += [counted(readable, feed, True), counted(delivered_on(rows, delivery_days(days[-1])), feed, False)]
+    surplus = F.col("archived") - F.col("loaded")
+    totals = (
+        reduce(DataFrame.unionByName, sides)
+        .groupBy("feed", "file_date", "row")
+        .agg(F.count_if("archived").alias("archived"), F.count_if(~F.col("archived")).alias("loaded"))
+        .groupBy("feed", "file_date")
+        .agg(
+            F.sum("archived").alias("archived_rows"),
+            F.sum("loaded").alias("loaded_rows"),
+            F.sum(F.greatest(surplus, F.lit(0))).alias("only_archived"),
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("only_loaded"),
+        )
+    )
+    return reduce(DataFrame.unionByName, days).join(totals, ["feed", "file_date"], "left").fillna(0)

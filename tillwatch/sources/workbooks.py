@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillwatch.feeds import Feed
 from tillwatch.functions.text import any_longer_than, any_of
 from tillwatch.functions.times import parse_date
-from tillwatch.session import shuffle_partitions
 from tillwatch.sources import xlsx
 from tillwatch.sources.landing import Landing
 
@@ -31,9 +30,8 @@ def read_xlsx_feed(landing: Landing, files: DataFrame, feed: Feed) -> DataFrame:
     serves both :func:`sheet_rows` and :func:`unreadable_workbooks`.
     """
     decode = partial(xlsx.decode_workbooks, width=len(feed.columns))
-    # Decoding costs far more than moving the zipped bytes, so the files are spread over all tasks.
-    workbooks = landing.contents(files, feed).repartition(shuffle_partitions(files.sparkSession), "file_path")
-    sheets = workbooks.mapInArrow(decode, from_arrow_schema(xlsx.SHEET_ROWS))
+    # Decoding costs far more than moving the zipped bytes, so the files are evened out among the tasks first.
+    sheets = landing.contents(files, feed).hint("rebalance").mapInArrow(decode, from_arrow_schema(xlsx.SHEET_ROWS))
 
     values, bad_dates = {}, []
     for position, (name, kind) in enumerate(feed.fields):
