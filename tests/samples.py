@@ -151,11 +151,11 @@ def awkward_rows(seed: int = 11) -> dict[str, list[tuple]]:
         for number in range(20)
     ]
     accounts = [(f"A{n}", pick.choice([None, day(31), day(35), day(50)]), f"K{n % 6}") for n in range(1, 8)]
-    reviews = [
-        (number, row[0] or "none", (row[1] or at(30)) + timedelta(days=pick.choice([-1, 0, 2, 14, 15])), verdict)
-        for number, row in enumerate(pick.choices(operations, k=150))
-        for verdict in [pick.choice([True, False, False, None])]
-    ]
+    reviews = []
+    for number, (trans_id, made_at, *_) in enumerate(pick.choices(operations, k=150)):
+        verdict, delay = pick.choice([True, False, False, None]), timedelta(days=pick.choice([-1, 0, 2, 14, 15]))
+        reviewed_at = (made_at if made_at and made_at.year == 2024 else at(30)) + delay
+        reviews.append((number, trans_id or "none", reviewed_at, verdict))
     return {
         "txn_feed": operations,
         "terminal_feed": terminals,

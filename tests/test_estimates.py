@@ -144,6 +144,13 @@ def test_segments_are_tighter_than_any_cut_along_one_feature(spark, tables):
         assert spread(cards.segment) <= spread((points[feature].rank(method="first") - 1) * 6 // len(points))
 
 
+@pytest.mark.parametrize(("amounts", "segments"), [(["5"], [0]), (["5", "5"], [0, 0]), (["5", "5", "90"], [0, 0, 1])])
+def test_cards_that_are_alike_share_a_segment(spark, tmp_path, amounts, segments):
+    feed = [operation(at(1), f"C{number}", amt=amount) for number, amount in enumerate(amounts)]
+    cards = sorted(estimates.card_segments(spark, write_tables(tmp_path, txn_feed=feed)).collect())
+    assert [card.segment for card in cards] == segments
+
+
 def test_forecast_is_no_worse_than_weekday_means(spark, medium_tables):
     found = estimates.city_volume_forecast(spark, medium_tables).collect()
     daily = f"SELECT terminal_city, business_day, count(*) FROM ({PLACED}) GROUP BY ALL"

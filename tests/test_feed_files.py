@@ -3,7 +3,10 @@
 from datetime import date
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.plain_readers import landed, sheet_rows, text_fields
 from tests.samples import operation, transaction_file, workbook, workbook_of
@@ -14,6 +17,7 @@ from tillwatch.queries import files, files_sql
 from tillwatch.sources.catalog import feed_catalog, files_of
 from tillwatch.sources.landing import LandingFolder, LandingTable
 from tillwatch.sources.validation import reconcile_archive, stage_feed, validate_files
+from tillwatch.sources.xlsx import decode_workbooks
 
 BRANCH = "data/Север 1+2%"
 LOADABLE = f"FROM ({files_sql.FEED_CATALOG}) WHERE loadable"
@@ -179,3 +183,13 @@ def test_given_files_are_all_accounted_for(spark, medium_tables):
         assert verdicts[path].data_rows == len(text_fields(content))
     unreadable = {row.file_path for row in files.unreadable_workbooks(spark, medium_tables).collect()}
     assert unreadable and unreadable == {path for path, row in verdicts.items() if row.verdict == "unreadable"}
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.data())
+def test_no_damage_to_a_workbook_stops_the_decoder(data):
+    content = bytearray(workbook(["T1", "POS"], ["T2", "ATM"]))
+    content[data.draw(st.integers(0, len(content) - 1))] ^= data.draw(st.integers(1, 255))
+    batch = pa.record_batch({"file_path": ["any"], "load_date": [day(1)], "file_bytes": [bytes(content)]})
+    rows = pa.Table.from_batches(decode_workbooks([batch], width=1)).to_pylist()
+    assert [row["cells"] for row in rows] in ([["T1"], ["T2"]], [None])

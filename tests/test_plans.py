@@ -9,9 +9,10 @@ from tests.samples import operation
 from tests.support import at, day, frame
 from tillwatch.cli import named_queries
 from tillwatch.operators.skew import lookup
-from tillwatch.operators.staging import stage_transactions
+from tillwatch.operators.staging import accepted, stage_transactions
 from tillwatch.plans.facts import StoredFacts
 from tillwatch.session import enable_skew_handling
+from tillwatch.sources.delimited import stage_transaction_lines
 from tillwatch.sources.inputs import Inputs
 
 
@@ -41,6 +42,11 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_tables, plan_of, name
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(named_queries()[name](spark, small_tables)))
 
 
+def test_a_line_is_split_once_however_its_fields_are_filtered(spark, plan_of):
+    lines = spark.range(1).selectExpr("string(id) AS line", "DATE '2024-01-01' AS load_date")
+    assert plan_of(accepted(stage_transaction_lines(lines))).count("split(") == 1
+
+
 def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, plan_of):
     session = spark.newSession()
     enable_skew_handling(session)

@@ -24,7 +24,8 @@ def any_longer_than(columns: Iterable[Column | str], limit: int) -> Column:
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """Generate one row for each label whose condition holds."""
-    return F.explode(F.array_compact(F.array(*[F.when(holds, label) for label, holds in conditions.items()])))
+    labels = F.array(*[F.when(holds, label).otherwise("") for label, holds in conditions.items()])
+    return F.explode(F.array_remove(labels, ""))
 
 
 def full_name(last: str, first: str, patronymic: str) -> Column:

@@ -29,17 +29,14 @@ def card_profiles(operations: DataFrame) -> DataFrame:
 
 
 def fit_segments(profiles: DataFrame, model: Table, segments: int = 6) -> None:
-    """Cluster the standardised profiles with k-means, and store the centres and the scaling in ``model``."""
+    """Cluster the standardised profiles with k-means, and store the centres and the scaling in ``model``.
+
+    There are fewer segments if there are fewer different profiles.
+    """
     features = _features()
-    cards, means, deviations = profiles.agg(
-        F.count("*"), F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
-    ).first()
-    centres = []
-    if cards:
-        points = profiles.select(array_to_vector(F.array(*_standardised(means, deviations))).alias("features"))
-        fitted = KMeans(k=segments, maxIter=100, tol=1e-2, seed=7).fit(points)
-        centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
-    listed = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("segment", "centre")
+    means, deviations = profiles.agg(F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))).first()
+    points = profiles.select(F.array(*_standardised(means, deviations)).alias("point"))
+    listed = F.posexplode(F.lit(_centres(points, segments)).cast("array<array<double>>")).alias("segment", "centre")
     one_row = profiles.sparkSession.range(1, numPartitions=1)
     model.replace(one_row.select(listed, F.lit(means).alias("means"), F.lit(deviations).alias("deviations")))
 
@@ -60,12 +57,22 @@ def assign_segments(profiles: DataFrame, model: Table) -> DataFrame:
     return profiles.withColumn("segment", F.array_min(F.array(*candidates))["segment"])
 
 
+def _centres(points: DataFrame, segments: int) -> list[list[float]]:
+    """The k-means centres of the ``point`` arrays. Spark's k-means fails if there are fewer points than centres."""
+    different = [point for (point,) in points.distinct().take(segments + 1)]
+    if len(different) <= segments:
+        return sorted(different)
+    vectors = points.select(array_to_vector("point").alias("features"))
+    fitted = KMeans(k=segments, initSteps=5, maxIter=100, tol=1e-2, seed=7).fit(vectors)
+    return sorted(centre.tolist() for centre in fitted.clusterCenters())
+
+
 def _features() -> list[Column]:
     return [F.log("operations"), F.col("reject_share"), F.col("cash_share"), F.col("mean_log_amt")]
 
 
 def _standardised(means: list[float], deviations: list[float]) -> list[Column]:
     return [
-        (feature - mean) / deviation if deviation > _NO_SPREAD else F.lit(0.0)
+        (feature - mean) / deviation if (deviation or 0) > _NO_SPREAD else F.lit(0.0)
         for feature, mean, deviation in zip(_features(), means, deviations)
     ]

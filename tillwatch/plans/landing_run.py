@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillwatch.feeds import BLACKLIST, TERMINALS, TRANSACTIONS
+from tillwatch.feeds import BLACKLIST, TERMINALS, TRANSACTIONS, Feed
 from tillwatch.functions.times import on_days
 from tillwatch.operators.holders import Bank
 from tillwatch.plans.warehouse import Deliveries, Delivery, Warehouse
@@ -22,59 +22,61 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Intake:
-    """The ``days`` that a run can load, their ``files`` and what those files hold."""
+    """The ``days`` that a run can load. The ``files`` and the rows read from them may cover further days."""
 
     days: list[date]
     files: DataFrame
-    deliveries: Deliveries
+    transactions: DataFrame
+    terminals: DataFrame
+    blacklist: DataFrame
 
 
-def run_landing(landing: Landing, warehouse: Warehouse, bank: Bank, before: date | None = None) -> list[date]:
-    """Load all ready days, or those ``before`` a date, and return them.
-
-    The days are processed together, with the same result as one run per night. Files are recorded in the
-    warehouse's archive table last, and are not moved. So a run that stops earlier leaves its days waiting, and
-    the next run writes them again.
-    """
-    intake = find_intake(landing, warehouse, before)
-    if intake is None:
-        return []
-    concurrently(warehouse.spark, lambda: warehouse.load(intake.deliveries), lambda: warehouse.check_cards(bank))
-    warehouse.report_days(bank, intake.days)
-    warehouse.archive.replace(intake.files)
-    log.info("loaded %s", ", ".join(map(str, intake.days)))
-    return intake.days
+def run_landing(landing: Landing, warehouse: Warehouse, bank: Bank) -> list[date]:
+    """Load all ready days and return them. They are processed together, with the same result as one run per night."""
+    intake = find_intake(landing, warehouse)
+    return load_intake(intake, warehouse, bank) if intake else []
 
 
-def find_intake(landing: Landing, warehouse: Warehouse, before: date | None = None) -> Intake | None:
+def find_intake(landing: Landing, warehouse: Warehouse) -> Intake | None:
     """What a run would load now: the ready days up to the first with an unreadable workbook, if there are any."""
     waiting = _waiting_files(landing, warehouse)
-    days = []
-    for batch in sorted(feed_batches(waiting).collect()):
-        if not batch.complete:
-            log.warning("%s lacks a feed and holds up the days after it", batch.load_date)
-        elif batch.ready and (before is None or batch.load_date < before):
-            days.append(batch.load_date)
+    batches = sorted(feed_batches(waiting).collect())
+    if incomplete := [batch.load_date for batch in batches if not batch.complete]:
+        log.warning("%s lacks a feed and holds up the days after it", incomplete[0])
+    days = [batch.load_date for batch in batches if batch.ready]
     if not days:
         return None
 
+    def staged(feed: Feed) -> DataFrame:
+        return stage_feed(landing, files_of(waiting.where(on_days("load_date", days)), feed), feed)
+
     # Workbooks are slow to decode and are needed several times, so their rows are stored.
-    ready = waiting.where(on_days("load_date", days))
-    terminals, blacklist, transactions = concurrently(
+    transactions, terminals, blacklist = concurrently(
         warehouse.spark,
-        lambda: materialize(stage_feed(landing, files_of(ready, TERMINALS), TERMINALS)),
-        lambda: materialize(stage_feed(landing, files_of(ready, BLACKLIST), BLACKLIST)),
-        lambda: stage_feed(landing, files_of(ready, TRANSACTIONS), TRANSACTIONS),
+        lambda: staged(TRANSACTIONS),
+        lambda: materialize(staged(TERMINALS)),
+        lambda: materialize(staged(BLACKLIST)),
     )
-    damaged = unreadable_workbooks(terminals).unionByName(unreadable_workbooks(blacklist))
-    if first := damaged.orderBy("load_date", "file_path").first():
-        log.warning("stopping before %s: cannot read %s (%s)", first.load_date, first.file_path, first.error)
-        days = [day for day in days if day < first.load_date]
-    if not days:
-        return None
+    unreadable = unreadable_workbooks(terminals).unionByName(unreadable_workbooks(blacklist))
+    if damaged := unreadable.orderBy("load_date", "file_path").first():
+        log.warning("stopping before %s: cannot read %s (%s)", damaged.load_date, damaged.file_path, damaged.error)
+        days = [day for day in days if day < damaged.load_date]
+    return Intake(days, waiting, transactions, sheet_rows(terminals), sheet_rows(blacklist)) if days else None
+
 
-    feeds = (transactions, sheet_rows(terminals), sheet_rows(blacklist))
-    return Intake(days, ready.where(on_days("load_date", days)), Deliveries(*[Delivery(f, days) for f in feeds]))
+def load_intake(intake: Intake, warehouse: Warehouse, bank: Bank) -> list[date]:
+    """Load and report the intake's days, and return them.
+
+    Their files are recorded in the warehouse's archive table last, and are not moved. So a run that stops
+    earlier leaves its days waiting, and the next run writes them again.
+    """
+    days = intake.days
+    feeds = (intake.transactions, intake.terminals, intake.blacklist)
+    warehouse.load(Deliveries(*[Delivery(rows, days) for rows in feeds]), bank)
+    warehouse.report_days(bank, days)
+    warehouse.archive.replace(intake.files.where(on_days("load_date", days)))
+    log.info("loaded %s", ", ".join(map(str, days)))
+    return days
 
 
 def _waiting_files(landing: Landing, warehouse: Warehouse) -> DataFrame:

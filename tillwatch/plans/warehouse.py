@@ -81,14 +81,15 @@ class Warehouse:
             "load_date",
         )
 
-    def load(self, deliveries: Deliveries) -> None:
-        """Store the transactions, merge both snapshot feeds into their histories, then advance the load marks."""
+    def load(self, deliveries: Deliveries, bank: Bank) -> None:
+        """Store the transactions, merge both snapshot feeds and check the bank's cards, then advance the load marks."""
         transactions, terminals, blacklist = deliveries.transactions, deliveries.terminals, deliveries.blacklist
         concurrently(
             self.spark,
             lambda: self.facts.load(delivered_on(transactions.rows, transactions.days), transactions.days),
             lambda: self.terminals.load(terminals.rows, terminals.days),
             lambda: self.blacklist.load(blacklist.rows, blacklist.days),
+            lambda: self.check_cards(bank),
         )
         self.advance_marks(
             {

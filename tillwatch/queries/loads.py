@@ -1,12 +1,14 @@
 """Loads into the warehouse, from the whole landing run down to single tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import FEEDS, TRANSACTIONS
 from tillwatch.operators import marks, staging
 from tillwatch.plans.compaction import business_day_table, business_day_totals, compact_by_business_day
-from tillwatch.plans.landing_run import find_intake, run_landing
+from tillwatch.plans.landing_run import find_intake, load_intake, run_landing
 from tillwatch.plans.loads import FeedTables, backfill, run_day
 from tillwatch.plans.upserts import CurrentTransactions
 from tillwatch.queries.common import landing_folder, latest_delivery, new_warehouse, with_text_end
@@ -26,9 +28,9 @@ def landing_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, folder), new_warehouse(spark)
     landing = landing_folder(inputs)
     if intake := find_intake(landing, warehouse):
-        last = intake.days[-1]
-        run_landing(landing, warehouse, inputs.bank(), before=last)
-        warehouse.facts.load(staging.delivered_on(intake.deliveries.transactions.rows, [last]), [last])
+        *earlier, last = intake.days
+        load_intake(replace(intake, days=earlier), warehouse, inputs.bank())
+        warehouse.facts.load(staging.delivered_on(intake.transactions, [last]), [last])
     run_landing(landing, warehouse, inputs.bank())
     run_landing(landing, warehouse, inputs.bank())
     return warehouse.daily_counts().select(
@@ -46,7 +48,7 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, folder), new_warehouse(spark)
     feeds = FeedTables.of(inputs)
     if day := latest_delivery(feeds.transactions):
-        warehouse.load(feeds.deliveries(F.col("file_date") < day))
+        warehouse.load(feeds.deliveries(F.col("file_date") < day), inputs.bank())
         run_day(warehouse, feeds, inputs.bank(), day)
     return warehouse.report.read([day])
 

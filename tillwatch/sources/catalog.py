@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import BLACKLIST, FEEDS, TERMINALS, TRANSACTIONS, Feed
+from tillwatch.functions.columns import with_columns_once
 from tillwatch.functions.text import any_of
 from tillwatch.functions.times import parse_date
 
@@ -28,13 +29,11 @@ def feed_catalog(listing: DataFrame) -> DataFrame:
     )
     original_name = F.regexp_replace("file_name", rf"\Q{BACKUP_SUFFIX}\E\z", "")
     feed, day, month, year, extension = (F.regexp_extract(original_name, _NAME_PATTERN, n) for n in range(1, 6))
+    dated = with_columns_once(named, load_date=parse_date(F.concat_ws("-", year, month, day)))
     well_formed = F.col("load_date").isNotNull()
+    parsed = with_columns_once(dated, feed=F.when(well_formed, feed), extension=F.when(well_formed, extension))
     known = any_of((F.col("feed") == each.name) & (F.col("extension") == each.extension) for each in FEEDS)
-    return (
-        named.withColumn("load_date", parse_date(F.concat_ws("-", year, month, day)))
-        .withColumns({"feed": F.when(well_formed, feed), "extension": F.when(well_formed, extension)})
-        .withColumn("loadable", well_formed & known & (F.col("area") == DROP_AREA) & ~F.col("is_backup"))
-    )
+    return parsed.withColumn("loadable", well_formed & known & (F.col("area") == DROP_AREA) & ~F.col("is_backup"))
 
 
 def pending_files(catalog: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import TRANSACTIONS, Feed
+from tillwatch.functions.columns import with_columns_once
 from tillwatch.functions.times import parse_timestamp
 from tillwatch.operators.staging import stage_transactions
 
@@ -15,47 +16,39 @@ from tillwatch.operators.staging import stage_transactions
 _FIELD_PATTERN = r'("(?:[^"]++|"")*+"|(?!")[^;]*+);'
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields without their quotes, or null if its quoting is broken."""
-    terminated = F.concat(line, F.lit(";"))
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    return F.when(~line.contains('"'), F.split(line, ";")).when(
-        terminated.rlike(rf"\A(?:{_FIELD_PATTERN})++\z"),
-        F.transform(F.regexp_extract_all(terminated, F.lit(_FIELD_PATTERN)), unquoted),
-    )
-
-
 def read_delimited_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     """Bind the fields of each ``line`` from a landing area by position to the feed's columns, as text.
 
     Empty fields are null. If a line does not have the feed's number of fields, all are null and
     ``well_formed`` is false.
     """
-    split = lines.withColumn("fields", split_fields(F.col("line")))
+    split = with_columns_once(lines, fields=_split(F.col("line")))
     well_formed = F.array_size("fields").eqNullSafe(len(feed.columns))
-    bound = {
-        name: F.when(well_formed, F.nullif(F.get("fields", position), F.lit("")))
-        for position, name in enumerate(feed.columns)
-    }
-    return split.withColumns({**bound, "well_formed": well_formed}).drop("fields")
+    bound = {name: F.when(well_formed, _unquoted(F.get("fields", place))) for place, name in enumerate(feed.columns)}
+    return with_columns_once(split, well_formed=well_formed, **bound).drop("fields")
 
 
 def stage_transaction_lines(lines: DataFrame) -> DataFrame:
     """The lines of transaction files as staged rows. Their ``problem`` may also be ``bad_shape`` or ``bad_time``."""
-    fields = read_delimited_feed(lines, TRANSACTIONS).withColumns(
-        {
-            "raw_time": F.col("trans_date"),
-            "trans_date": parse_timestamp(F.col("trans_date")),
-            "file_date": F.col("load_date"),
-        }
-    )
+    fields = read_delimited_feed(lines, TRANSACTIONS).withColumnRenamed("trans_date", "raw_time")
+    timed = with_columns_once(fields, trans_date=parse_timestamp(F.col("raw_time")))
     problem = (
         F.when(~F.col("well_formed"), "bad_shape")
         .when(F.col("raw_time").isNotNull() & F.col("trans_date").isNull(), "bad_time")
         .otherwise(F.col("problem"))
     )
-    return stage_transactions(fields).withColumn("problem", problem).drop("well_formed", "raw_time")
+    staged = stage_transactions(timed.withColumn("file_date", F.col("load_date")))
+    return staged.withColumn("problem", problem).drop("well_formed", "raw_time")
+
+
+def _split(line: Column) -> Column:
+    """The line's fields with their quotes, or null if its quoting is broken."""
+    terminated = F.concat(line, F.lit(";"))
+    return F.when(~line.contains('"'), F.split(line, ";")).when(
+        terminated.rlike(rf"\A(?:{_FIELD_PATTERN})++\z"), F.regexp_extract_all(terminated, F.lit(_FIELD_PATTERN))
+    )
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

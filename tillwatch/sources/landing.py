@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import Feed
+from tillwatch.functions.columns import with_columns_once
 from tillwatch.sources.catalog import feed_catalog
 from tillwatch.storage.files import ANY_FILE_AGE, Folder
 from tillwatch.storage.scratch import materialize, scratch_path
@@ -140,7 +141,7 @@ class LandingFolder:
         lines = materialize(raw_lines.withColumn("position", F.monotonically_increasing_id()))
         starts = lines.groupBy("uri", "block").agg(F.min("position").alias("position"))
         headers = starts.groupBy("uri").agg(F.min_by("position", "block").alias("header"))
-        wanted = materialize(headers.withColumn("file_path", self._inside(F.col("uri"))).join(files, "file_path"))
+        wanted = materialize(with_columns_once(headers, file_path=self._inside(F.col("uri"))).join(files, "file_path"))
         return lines.join(wanted, "uri").where("position != header").select("file_path", "load_date", "line")
 
     def _scan(self, files: DataFrame, **options: str) -> DataFrame:

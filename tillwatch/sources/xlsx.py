@@ -57,23 +57,24 @@ def _first_sheet(content: bytes, width: int) -> Iterator[dict]:
     """The rows with any value on the first tab, which need not be the first sheet in the archive."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+        namespace = workbook.tag.removesuffix("workbook")
         links = list(ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")))
         parts = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:] for link in links}
         first_tab = workbook.findall("{*}sheets/{*}sheet")[0]
         sheet = parts[[value for name, value in first_tab.items() if name.endswith("}id")][0]]
         date1904 = any(options.get("date1904") in ("1", "true") for options in workbook.findall("{*}workbookPr"))
         shared = [
-            _rich_text(item)
+            _rich_text(item, namespace)
             for link in links
             if link.attrib["Type"].endswith("/sharedStrings") and parts[link.get("Id")] in archive.namelist()
-            for item in _elements(archive, parts[link.get("Id")], "si")
+            for item in _elements(archive, parts[link.get("Id")], namespace + "si")
         ]
         row_no = 0
-        for row in _elements(archive, sheet, "row"):
+        for row in _elements(archive, sheet, namespace + "row"):
             row_no = int(row.get("r", row_no + 1))
             if not 0 < row_no < 2**31:
                 raise ValueError(f"impossible row number {row_no}")
-            if values := _row_values(row, shared):
+            if values := _row_values(row, shared, namespace):
                 cells, numeric = zip(*(values.get(column, (None, False)) for column in range(1, width + 1)))
                 yield {"row_no": row_no, "cells": cells, "numeric": numeric, "date1904": date1904}
 
@@ -82,21 +83,19 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
     """Stream the elements with a tag, freeing each after use."""
     with archive.open(part) as source:
         for _, element in ElementTree.iterparse(source):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag == tag:
                 yield element
                 element.clear()
 
 
-def _row_values(row: Element, shared: list[str]) -> dict[int, tuple[str, bool]]:
+def _row_values(row: Element, shared: list[str], namespace: str) -> dict[int, tuple[str, bool]]:
     """The text of each non-empty cell and whether it is a number, by column number from 1."""
     values, column = {}, 0
-    for cell in row.findall("{*}c"):
-        letters = cell.get("r", "").rstrip(string.digits)
-        named = sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
-        column = named or column + 1
-        kind, text = cell.get("t", "n"), cell.findtext("{*}v")
+    for cell in row.findall(namespace + "c"):
+        column = _column_number(cell.get("r", "").rstrip(string.digits)) or column + 1
+        kind, text = cell.get("t", "n"), cell.findtext(namespace + "v")
         if kind == "inlineStr":
-            text = "".join(_rich_text(item) for item in cell.findall("{*}is"))
+            text = "".join([_rich_text(item, namespace) for item in cell.findall(namespace + "is")])
         elif kind == "s" and text:
             text = shared[int(text)]
         if text:
@@ -104,6 +103,13 @@ def _row_values(row: Element, shared: list[str]) -> dict[int, tuple[str, bool]]:
     return values
 
 
-def _rich_text(item: Element) -> str:
+def _column_number(letters: str) -> int:
+    number = 0
+    for letter in letters:
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
+
+
+def _rich_text(item: Element, namespace: str) -> str:
     """Plain text or formatted pieces joined, without phonetic hints."""
-    return "".join(piece.text or "" for piece in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+    return "".join([piece.findtext(namespace + "t", "") for piece in (item, *item.findall(namespace + "r"))])
