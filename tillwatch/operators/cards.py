@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import rejected
 from tillwatch.functions.times import day_of
+from tillwatch.operators.holders import enrich_transactions
 from tillwatch.operators.locations import locate_transactions
-from tillwatch.operators.sequences import Timeline
-from tillwatch.operators.skew import Step
+from tillwatch.operators.sequences import SLICE, Timeline
+from tillwatch.operators.skew import HotKeys, Step
+from tillwatch.storage.scratch import materialize
 
 # Times can tie, so the other columns follow. Rows that still tie differ at most in their type, which no rule
 # reads, so that column need not be scanned or shuffled.
@@ -26,11 +28,26 @@ def per_card(operations: DataFrame, step: Step) -> DataFrame:
     return BY_CARD.apply(on_timeline(operations).select("card_num", *OPERATION_ORDER), step)
 
 
-def card_timeline(operations: DataFrame) -> DataFrame:
-    """Add ``business_day`` and ``seq_no``, which numbers a card's operations of that day from 1."""
-    by_card_and_day = Timeline(("card_num", "business_day"), OPERATION_ORDER)
-    dated = on_timeline(operations).select("card_num", day_of("trans_date").alias("business_day"), *OPERATION_ORDER)
-    return by_card_and_day.apply(dated, lambda part: by_card_and_day.running_sums(part, seq_no=F.lit(1)))
+def per_card_and_holder(operations: DataFrame, holders: DataFrame, timeline: Timeline, step: Step) -> DataFrame:
+    """Run a step that uses windows over a card's ``timeline``, and join its rows to their holders.
+
+    That needs no further shuffle of the operations. Ordinary cards are already grouped by the join key, and the
+    few holders of hot cards, stored on their own, measure small enough to be sent to the slices.
+    """
+    rows = operations.where(F.col("card_num").isNotNull()).select(*timeline.keys, *timeline.order)
+    hot = HotKeys.find(rows, ["card_num"])
+
+    def in_slices(part: DataFrame) -> DataFrame:
+        return enrich_transactions(step(timeline.slice(part)).drop(SLICE), materialize(holders.where(hot.matches)))
+
+    return hot.route(rows, lambda part: enrich_transactions(step(part), holders), in_slices)
+
+
+def card_timeline(operations: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each operation and holder, with ``business_day`` and ``seq_no``, which numbers the card's day from 1."""
+    by_day = Timeline(("card_num", "business_day"), OPERATION_ORDER)
+    dated = on_timeline(operations).withColumn("business_day", day_of("trans_date"))
+    return per_card_and_holder(dated, holders, by_day, lambda part: by_day.running_sums(part, seq_no=F.lit(1)))
 
 
 def with_previous_attempts(operations: DataFrame, depth: int) -> DataFrame:

@@ -20,8 +20,6 @@ from tillwatch.functions.times import day_of, interval, midnight, within
 from tillwatch.operators import cards
 from tillwatch.operators.holders import enrich_transactions
 from tillwatch.operators.sequences import Timeline
-from tillwatch.operators.skew import HotKeys
-from tillwatch.storage.scratch import materialize
 
 RULES = ("invalid_passport", "expired_contract", "city_hop", "amount_guessing")
 
@@ -161,8 +159,8 @@ def assess(
     last, so that the holders' wide columns are not sorted and a second holder does not disturb the card's order.
     """
 
-    def judge(part: DataFrame, their_holders: DataFrame) -> DataFrame:
-        patterns = cards.with_journey(part, terminal_history, limits.min_rejects, timeline).select(
+    def find_patterns(part: DataFrame) -> DataFrame:
+        return cards.with_journey(part, terminal_history, limits.min_rejects, timeline).select(
             *timeline.keys,
             *timeline.order,
             "terminal_type",
@@ -170,13 +168,5 @@ def assess(
             hopped(limits.hop_window).alias("city_hop"),
             guessed(limits.min_rejects, limits.guessing_window).alias("amount_guessing"),
         )
-        return enrich_transactions(patterns, their_holders).withColumns(document_conditions())
-
-    with_card = operations.where(F.col("card_num").isNotNull()).select(*timeline.keys, *timeline.order)
-    hot = HotKeys.find(with_card, ["card_num"])
-    # Stored on their own, the few holders of hot cards are measured as small, and are sent to the slices.
-    return hot.route(
-        with_card,
-        lambda part: judge(part, holders),
-        lambda part: judge(timeline.slice(part), materialize(holders.where(hot.matches))),
-    )
+
+    return cards.per_card_and_holder(operations, holders, timeline, find_patterns).withColumns(document_conditions())

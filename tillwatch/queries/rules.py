@@ -39,7 +39,7 @@ def locate_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def card_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's operations of each business day, numbered in order, with their holder."""
     inputs = Inputs(spark, folder)
-    return holders.enrich_transactions(cards.card_timeline(inputs.operations()), inputs.holders()).select(
+    return cards.card_timeline(inputs.operations(), inputs.holders()).select(
         "card_num", "business_day", "seq_no", "trans_id", "trans_date", "amt", "oper_result", "client_id"
     )
 

@@ -17,7 +17,7 @@ from tillwatch.streaming.runner import batch_note, has_batch, run
 
 _SCHEMA = (
     "card_num string, first_at timestamp_ntz, last_at timestamp_ntz, operations bigint, rejects bigint, "
-    "paid_amt decimal(18,3), last_day date"
+    "paid_amt decimal(18,3), batch bigint, retired boolean, last_day date"
 )
 
 
@@ -28,6 +28,9 @@ def card_sessions(
 
     Sessions add up, so old operations are never read again: a batch is summarised, and merged with the stored
     sessions that it can reach. A late operation may thereby join two of them.
+
+    Late operations touch many days in every batch, so those days are not rewritten. The merged sessions are
+    appended together with ``retired`` copies of the ones they replace, and reading leaves those out.
     """
     stored = Table(feed.sparkSession, f"{folder}/result", _SCHEMA, "last_day")
 
@@ -39,8 +42,13 @@ def card_sessions(
         if earliest is None:
             return
         days = [day for day in stored.days() if earliest - day < gap + ONE_DAY]
-        sessions = _merge(stored.read(days).drop("last_day"), arrived, gap).withColumn("last_day", day_of("last_at"))
-        stored.replace(gathered(sessions, "last_day"), days, batch_note(batch_id))
+        reached = materialize(_standing(_within_reach(stored.read(days), arrived, gap)))
+        stretches = with_session_start(arrived.unionByName(reached.select(*arrived.columns)), "card_num", gap)
+        merged = _add_up(stretches, F.col("session_start")).withColumns(
+            {"batch": F.lit(batch_id), "retired": F.lit(False), "last_day": day_of("last_at")}
+        )
+        changes = merged.unionByName(reached.withColumn("retired", F.lit(True)))
+        stored.append(gathered(changes, "last_day"), batch_note(batch_id))
 
     single_operations = on_timeline(stage_transactions(feed)).select(
         "card_num",
@@ -51,16 +59,19 @@ def card_sessions(
         F.when(succeeded(), F.col("amt")).alias("paid_amt"),
     )
     run(single_operations.writeStream.foreachBatch(on_batch), folder, every)
-    return stored.read().drop("last_day")
+    return _standing(stored.read()).select(*single_operations.columns)
+
 
+def _standing(sessions: DataFrame) -> DataFrame:
+    return sessions.where("NOT retired").join(sessions.where("retired"), ["card_num", "first_at", "batch"], "left_anti")
 
-def _merge(sessions: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge new stretches into sessions. Those that ended too early to be reached pass through unsorted."""
-    reach = arrived.groupBy(F.col("card_num").alias("_card")).agg((F.min("first_at") - interval(gap)).alias("_from"))
-    reached = (F.col("card_num") == F.col("_card")) & (F.col("last_at") >= F.col("_from"))
-    stretches = arrived.unionByName(lookup(sessions, reach, reached, "left_semi"))
-    merged = _add_up(with_session_start(stretches, "card_num", gap), F.col("session_start"))
-    return merged.unionByName(lookup(sessions, reach, reached, "left_anti"))
+
+def _within_reach(sessions: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that come within ``gap`` of the time that their card's new operations cover on some day."""
+    spans = arrived.groupBy(F.col("card_num").alias("_card"), day_of("first_at").alias("_day")).agg(
+        (F.min("first_at") - interval(gap)).alias("_from"), (F.max("last_at") + interval(gap)).alias("_to")
+    )
+    return lookup(sessions, spans, F.expr("card_num = _card AND last_at >= _from AND first_at <= _to"), "left_semi")
 
 
 def _add_up(stretches: DataFrame, group: Column) -> DataFrame:
