@@ -80,6 +80,21 @@ def test_amount_quantiles(spark, tables):
     assert not groups
 
 
+def test_heavy_hitters(spark, tables):
+    exact = """
+    SELECT kind, item, count(*), sum(count(*)) OVER (PARTITION BY kind)::BIGINT
+    FROM (SELECT card_num AS card, terminal FROM txn_feed WHERE oper_result = 'REJECT')
+    UNPIVOT (item FOR kind IN (card, terminal)) GROUP BY kind, item
+    """
+    found = {row[:2]: row[2:] for row in estimates.approx_reject_heavy_hitters(spark, tables).collect()}
+    for kind, item, count, total in bag(run_sql(tables, exact)):
+        if estimate := found.pop((kind, item), None):
+            assert count >= 0.004 * total and estimate == (pytest.approx(count, abs=0.001 * total), total)
+        else:
+            assert count < 0.005 * total
+    assert not found
+
+
 def test_heavy_hitters_among_more_items_than_the_sketch_can_hold(spark):
     card = "CASE WHEN id % 3 = 0 THEN 'third' WHEN id < 3000 THEN 'just enough' WHEN id < 5380 THEN 'too few' END"
     rejects = spark.range(400_000).selectExpr(
