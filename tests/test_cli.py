@@ -5,11 +5,13 @@ from pathlib import Path
 import pytest
 
 from tests.samples import one_client_per_card, operation, write_tables
-from tests.support import at, bag, day
+from tests.support import at, bag, day, frame
 from tillwatch.cli import main
 from tillwatch.plans.compaction import business_day_table
-from tillwatch.sources.inputs import Inputs
+from tillwatch.plans.warehouse import Warehouse
+from tillwatch.sources.inputs import SCHEMAS, Inputs
 from tillwatch.sources.jdbc import embedded_database, write_bank
+from tillwatch.streaming.runner import Inbox
 
 
 def test_jobs_on_one_warehouse(spark, tmp_path, capsys):
@@ -39,6 +41,15 @@ def test_jobs_on_one_warehouse(spark, tmp_path, capsys):
     assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([(0, 2)])
 
 
+def test_a_stream_continues_a_nightly_load(spark, tmp_path):
+    tables = write_tables(tmp_path, txn_feed=[operation(at(1, 9))], **one_client_per_card("C1", contract_ends=day(0)))
+    folder, inbox = str(tmp_path / "warehouse"), Inbox.in_scratch(spark, SCHEMAS["txn_feed"])
+    inbox.deliver(frame(spark, "txn_feed", [operation(at(2, 9))]))
+    main(["daily", "--warehouse", folder, "--bank", tables, "--feeds", tables, "--day", "2024-01-01"])
+    main(["ingest", "--warehouse", folder, "--bank", tables, "--inbox", inbox.path])
+    assert bag(Warehouse(spark, folder).report.read().select("event_dt")) == bag([(at(1, 9),), (at(2, 9),)])
+
+
 def test_query_writes_its_result(spark, tmp_path, small_tables):
     main(["query", "feed_batches", "--tables", small_tables, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0

@@ -95,6 +95,14 @@ def test_deliveries_cut_into_pieces(spark, run_roughly, tmp_path, awkward_tables
     assert bag(warehouse.report.read()) == bag(run_sql(awkward_tables, streams_sql.INGEST_STREAM))
 
 
+def test_sessions_are_joined_across_the_batches_of_one_run(spark, tmp_path):
+    inbox = Inbox(spark, str(tmp_path / "inbox"), SCHEMAS["txn_feed"], files_per_batch=1)
+    for minute in (50, 90, 70, 111):
+        inbox.deliver(frame(spark, "txn_feed", [operation(at(1, 23, minute))]))
+    sessions = card_sessions(inbox.stream(), str(tmp_path / "job")).select("first_at", "last_at", "operations")
+    assert bag(sessions) == bag([(at(1, 23, 50), at(1, 23, 90), 3), (at(1, 23, 111), at(1, 23, 111), 1)])
+
+
 def test_a_late_operation_withdraws_an_alert(spark, tmp_path):
     inbox = Inbox.in_scratch(spark, SCHEMAS["txn_feed"])
     results = ["REJECT", "REJECT", "REJECT", "SUCCESS"]
