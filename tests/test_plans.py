@@ -11,7 +11,7 @@ from tillwatch.cli import named_queries
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.staging import accepted, stage_transactions
 from tillwatch.plans.facts import StoredFacts
-from tillwatch.session import enable_skew_handling
+from tillwatch.session import prepare_session
 from tillwatch.sources.delimited import stage_transaction_lines
 from tillwatch.sources.inputs import Inputs
 
@@ -49,7 +49,7 @@ def test_a_line_is_split_once_however_its_fields_are_filtered(spark, plan_of):
 
 def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, plan_of):
     session = spark.newSession()
-    enable_skew_handling(session)
+    prepare_session(session)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")

@@ -1,6 +1,8 @@
 """Day tables and the shared scratch folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, day, frame
 from tillwatch.storage.files import Folder
-from tillwatch.storage.scratch import materialize_counted, shared_folder
+from tillwatch.storage.scratch import Workspace, materialize, materialize_counted, shared_folder
 from tillwatch.storage.tables import Table
 
 SCHEMA = "name string, day date"
@@ -76,3 +78,14 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark):
+    def exists(rows) -> bool:
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    with Workspace(spark) as work:
+        step = work.store(spark.range(3))
+        result = materialize(step)
+        assert exists(step)
+    assert exists(result) and not exists(step)

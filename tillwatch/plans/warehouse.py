@@ -20,7 +20,7 @@ from tillwatch.operators.staging import delivered_on, delivery_days
 from tillwatch.plans.facts import StoredFacts
 from tillwatch.plans.histories import StoredHistory
 from tillwatch.plans.marts import StoredReport
-from tillwatch.session import concurrently, enable_skew_handling
+from tillwatch.session import concurrently, prepare_session
 from tillwatch.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -66,7 +66,7 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, folder: str, limits: Thresholds = STANDARD, labels: Mapping[str, str] | None = None
     ):
-        enable_skew_handling(spark)
+        prepare_session(spark)
         self.spark, self.folder, self.limits, self.labels = spark, folder, limits, labels
         self.facts = StoredFacts(spark, folder)
         self.terminals = StoredHistory(spark, folder, TERMINALS)

@@ -1,5 +1,6 @@
 """Spark session settings, and running independent jobs of one session side by side."""
 
+import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -7,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
 # Joins leave hot keys to adaptive execution. Unless forced, it declines to split a skewed join
 # whenever the next step would have reused that join's partitioning. A hot key's rows compress well,
 # so a partition counts as skewed sooner than by default.
@@ -45,15 +48,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    enable_skew_handling(spark)
+    prepare_session(spark)
     return spark
 
 
-def enable_skew_handling(spark: SparkSession) -> None:
-    """Turn on the adaptive settings that the joins rely on, except where the session has its own value."""
+def prepare_session(spark: SparkSession) -> None:
+    """Give a session the settings that the jobs rely on, except where it has its own.
+
+    Only a session that runs inside one JVM is given a checkpoint folder. A cluster must name a shared one.
+    """
     for name, value in SKEW_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    if is_local(spark.sparkContext.master) and not checkpoint_folder(spark):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
+
+
+def checkpoint_folder(spark: SparkSession) -> str | None:
+    """The folder that the session's executors share, if it has one."""
+    return spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

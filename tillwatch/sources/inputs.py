@@ -8,7 +8,7 @@ from tillwatch.operators.holders import Bank, card_holders, match_blacklist
 from tillwatch.operators.report import fraud_hits
 from tillwatch.operators.snapshots import resolve_conflicts
 from tillwatch.operators.staging import delivery_days, stage_transactions
-from tillwatch.session import concurrently, enable_skew_handling
+from tillwatch.session import concurrently, prepare_session
 from tillwatch.storage.scratch import materialize
 
 SCHEMAS = {
@@ -38,7 +38,7 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        enable_skew_handling(spark)
+        prepare_session(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 

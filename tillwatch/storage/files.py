@@ -54,3 +54,14 @@ class Folder:
         final = self._new_path(self._path, name)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another job")
+
+
+class OwnFolder(Folder):
+    """A folder that is made here and now, under a new name inside ``parent``. No other kind can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/work-{uuid.uuid4().hex}")
+        self.create()
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

@@ -1,31 +1,27 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.session import is_local
+from tillwatch.session import SHARED_FOLDER_SETTING, checkpoint_folder, prepare_session
+from tillwatch.storage.files import OwnFolder
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Without this, the shuffle files of a finished query fill the executors' disks until the next garbage collection.
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    """The folder named by ``spark.checkpoint.dir``."""
+    if folder := checkpoint_folder(spark):
         return folder.rstrip("/")
-    if not is_local(context.master):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
-    return context.getCheckpointDir()
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path nobody has used, under one folder per application so that retention can go by application."""
-    return f"{shared_folder(spark)}/tillwatch-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -40,8 +36,47 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame, condition: str = "true", path: str | None = None) -> tuple[DataFrame, int]:
     """As :func:`materialize`, also returning how many rows meet a SQL ``condition``, without a second job."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count_if(F.expr(condition)).alias("rows")))
+    stored = materialize(rows.observe(written, F.count_if(F.expr(condition)).alias("rows")), path)
     return stored, written.get["rows"]
+
+
+class Workspace:
+    """A ``with`` block for a job whose intermediate results are about as large as its input.
+
+    Tables made by :meth:`store` last until the block ends, and shuffle files until their query ends. So the job
+    needs the disk of its largest step and not of all steps together. Use :func:`materialize` for its result.
+    """
+
+    def __init__(self, spark: SparkSession):
+        prepare_session(spark)
+        self.spark = spark
+
+    def __enter__(self) -> "Workspace":
+        self._folder = OwnFolder(self.spark, _application_folder(self.spark))
+        self._sets_cleanup = self.spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+        if self._sets_cleanup:
+            self.spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._sets_cleanup:
+            self.spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+        self._folder.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """As :func:`materialize`."""
+        return materialize(rows, self._new_path())
+
+    def store_counted(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+        """As :func:`materialize_counted`."""
+        return materialize_counted(rows, condition, self._new_path())
+
+    def _new_path(self) -> str:
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tillwatch-{spark.sparkContext.applicationId}"

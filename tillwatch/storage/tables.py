@@ -36,6 +36,11 @@ def _day(label: str) -> Day:
     return None if label == _NO_DAY else date.fromisoformat(label)
 
 
+def new_write_folder() -> str:
+    """A name for the folder of one write, which Spark reads as a partition."""
+    return f"write=w{uuid.uuid4().hex}"
+
+
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written but not yet part of their table."""
@@ -86,7 +91,7 @@ class Table:
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows without showing them to readers, so that they can be checked first."""
-        folder = f"write=w{uuid.uuid4().hex}"
+        folder = new_write_folder()
         typed = rows.select(*self.schema.names).to(self.schema)
         typed.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
         if not self.partition_by:
