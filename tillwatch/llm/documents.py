@@ -15,8 +15,12 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """A value that identifies the document and orders it among the others. It is never null."""
-    return F.struct(F.isnull("doc_id").alias("anonymous"), "doc_id", F.xxhash64(text_or_empty()).alias("version"))
+    """A value that identifies the document and orders it among the others. It is never null.
+
+    It has the very type that it is read back with from Parquet. Otherwise a join would cast it, and shuffle again.
+    """
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(text_or_empty()))
+    return key.cast("struct<anonymous: boolean, doc_id: bigint, version: bigint>")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
