@@ -10,16 +10,18 @@ The result is the same as if every pair that shares a bucket were estimated and
 4. The items that remain under suspicion are tiled once more with their texts, and each tile returns a spanning forest.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import raw_bytes, whole_groups
+from tillwatch.llm.arrays import binary_values, offsets_of, raw_bytes, scrambled, whole_groups
 from tillwatch.llm.minhash import MinHash
 from tillwatch.llm.shingles import Shingling
 from tillwatch.llm.union_find import union_find
@@ -32,6 +34,8 @@ BLOCK_ITEMS = 256
 # An item with more shingles than this takes the room of several in a block.
 _SHINGLES_PER_ITEM = 1000
 
+_KEYS_PER_RANGE = 200_000
+
 
 def similar_classes(
     signed: DataFrame,
@@ -42,15 +46,16 @@ def similar_classes(
 ) -> DataFrame:
     """One row per ``digest``, with its least ``place`` and ``first``, the least place of its class.
 
-    ``signed`` has an orderable ``place`` and the fields of :meth:`Shingling.signed`. ``add_text`` adds the ``text``
-    to rows with a ``place``; it is asked once, and only for items that share a bucket. A tile is two blocks of about
-    ``block_items`` items, which does not affect the result. The rows can be read until ``work`` ends.
+    ``signed`` has an orderable ``place`` and the fields of :meth:`Shingling.signed`, for texts that have shingles.
+    ``add_text`` adds the ``text`` to rows with a ``place``; it is asked once, and only for items that share a bucket. A
+    tile is two blocks of about ``block_items`` items, which does not affect the result. The rows can be read until
+    ``work`` ends.
     """
     distinct = signed.groupBy("digest").agg(
         F.min("place").alias("place"), F.first("size").alias("size"), F.first("signature").alias("signature")
     )
-    items = work.store(distinct.withColumn("id", F.monotonically_increasing_id()))
-    members, shared = work.store_counted(_shared_buckets(items.where("size > 0"), shingling.sketch))
+    items, count = work.store_counted(distinct.withColumn("id", F.monotonically_increasing_id()))
+    members, shared = work.store_counted(_shared_buckets(items, count, shingling.sketch))
     if not shared:
         return items.select("digest", "place", F.col("place").alias("first"))
 
@@ -65,16 +70,17 @@ def similar_classes(
     return items.join(firsts, "id", "left").select("digest", "place", F.coalesce("first", "place").alias("first"))
 
 
-def _shared_buckets(items: DataFrame, sketch: MinHash) -> DataFrame:
-    """``bucket`` and ``id`` for every band in which an item agrees with another one.
+def _shared_buckets(items: DataFrame, count: int, sketch: MinHash) -> DataFrame:
+    """``bucket`` and ``id`` for every band in which one of ``count`` items agrees with another one.
 
-    Two rows prove that a bucket is shared. So of each batch only two go to the bucket's task, and the ``surplus`` of
-    a hot bucket is scattered by id.
+    The band keys are shuffled in parcels, one per batch and range of keys. Two members prove that a bucket is shared,
+    so of each batch only two go to the bucket's range, and the surplus of a hot bucket is scattered by id.
     """
-    schema = "bucket bigint, id bigint"
-    bands = items.select("id", "signature").mapInArrow(partial(_band_rows, sketch=sketch), f"{schema}, surplus boolean")
-    dealt = bands.repartition("bucket", F.when(F.col("surplus"), F.col("id"))).sortWithinPartitions("bucket")
-    return dealt.mapInArrow(_rows_in_company, schema)
+    ranges = max(shuffle_partitions(items.sparkSession), math.ceil(count * sketch.bands / _KEYS_PER_RANGE))
+    parcels = items.select("id", "signature").mapInArrow(
+        partial(_band_parcels, sketch=sketch, ranges=ranges), "range bigint, buckets binary, ids binary, surplus binary"
+    )
+    return parcels.groupBy("range").applyInArrow(_members_in_company, "bucket bigint, id bigint")
 
 
 def _with_component(rows: DataFrame, forest: DataFrame) -> DataFrame:
@@ -195,23 +201,25 @@ def _signatures(batch: pa.RecordBatch) -> np.ndarray:
     return raw_bytes(batch["signature"])[0].view(np.uint16).reshape(len(batch), -1)
 
 
-def _band_rows(batches: Iterable[pa.RecordBatch], sketch: MinHash) -> Iterator[pa.RecordBatch]:
+def _band_parcels(batches: Iterable[pa.RecordBatch], sketch: MinHash, ranges: int) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         buckets = sketch.band_keys(_signatures(batch)).reshape(-1)
-        order = np.argsort(buckets)
-        in_order = buckets[order]
-        surplus = np.zeros(len(buckets), bool)
-        surplus[order[2:][in_order[2:] == in_order[:-2]]] = True
         ids = np.repeat(batch["id"].to_numpy(), sketch.bands)
-        yield pa.record_batch({"bucket": buckets, "id": ids, "surplus": surplus})
-
-
-def _rows_in_company(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "bucket"):
-        buckets = batch["bucket"].to_numpy()
-        same = buckets[1:] == buckets[:-1]
-        shared = batch["surplus"].to_numpy(zero_copy_only=False) | np.append(same, False) | np.append(False, same)
-        yield batch.select(["bucket", "id"]).filter(shared)
+        surplus = pd.Index(buckets).duplicated()
+        surplus[surplus] = pd.Index(buckets[surplus]).duplicated()
+        targets = np.where(surplus, scrambled(ids.view(np.uint64)), buckets.view(np.uint64)) % ranges
+        order = np.argsort(targets.astype(np.min_scalar_type(ranges)), kind="stable")
+        sizes = np.bincount(targets.view(np.int64))
+        bounds = offsets_of(sizes[sizes > 0])
+        columns = {"buckets": buckets, "ids": ids, "surplus": surplus}
+        packed = {name: binary_values(values[order], bounds * values.itemsize) for name, values in columns.items()}
+        yield pa.record_batch({"range": np.flatnonzero(sizes), **packed})
+
+
+def _members_in_company(parcels: pa.Table) -> pa.Table:
+    buckets, ids, surplus = (raw_bytes(parcels[name].combine_chunks())[0] for name in ("buckets", "ids", "surplus"))
+    members = pa.table({"bucket": buckets.view(np.int64), "id": ids.view(np.int64)})
+    return members.filter(surplus.view(bool) | pd.Index(buckets.view(np.int64)).duplicated(keep=False))
 
 
 def _plausible_pairs(seats: pa.RecordBatch, shingling: Shingling) -> Iterator[tuple[np.ndarray, np.ndarray]]:
