@@ -1,5 +1,7 @@
 """Removing lines that recur across a corpus, exactly or nearly, by MinHash over character shingles."""
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def _cleaned(docs: DataFrame, shingling: CharacterShingles, block_items: int) ->
     joined, found = join_findings(docs, _kept_lines(keyed_texts(docs), shingling, block_items), "left")
     split, blanks, counts = (spare_name(docs, name) for name in ("lines", "blanks", "counts"))
     lines, kept = F.col(split), F.coalesce(F.col(found)["kept"], F.array())
-    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(_trimmed(line) == "", number)))
+    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(_is_blank(line), number)))
     parted = with_columns_once(joined, **{split: F.split(text_or_empty(), "\n")})
     n_lines = (F.size(lines) - F.size(blanks)).cast("long")
     counted = with_columns_once(parted, **{blanks: blank}).withColumn(
@@ -54,16 +56,15 @@ def _kept_lines(texts: DataFrame, shingling: CharacterShingles, block_items: int
         split = with_columns_once(wanted.join(texts.dropDuplicates(["document"]), "document"), lines=_lines())
 
         def with_line(item: Column) -> Column:
-            return item.withField("text", _trimmed(F.col("lines")[item["place"]["number"]]))
+            return item.withField("text", F.col("lines")[item["place"]["number"]])
 
         return split.select(F.inline(F.transform("items", with_line)))
 
     signed = (
         texts.select("document", F.posexplode(_lines()).alias("number", "line"))
-        .select(F.struct("document", "number").alias("place"), _trimmed(F.col("line")).alias("line"))
-        .where("line != ''")
+        .where(~_is_blank(F.col("line")))
         .withColumn("signed", shingling.signed(F.col("line")))
-        .select("place", "signed.*")
+        .select(F.struct("document", "number").alias("place"), "signed.*")
     )
     with Workspace(texts.sparkSession) as work:
         firsts = similar_classes(signed, add_text, shingling, work, block_items).where("place = first")
@@ -74,5 +75,5 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r\v\f"))
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(string.whitespace)) == ""

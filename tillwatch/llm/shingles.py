@@ -1,6 +1,7 @@
 """Texts as sets of shingles, which are overlapping runs of words or of characters, and when two sets are similar."""
 
 import hashlib
+import string
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from itertools import chain
@@ -116,7 +117,7 @@ class WordShingles(Shingling):
 
 @dataclass(frozen=True)
 class CharacterShingles(Shingling):
-    """The lower-cased characters of one line. ``size`` counts shingles with their repeats.
+    """The characters of one line, trimmed and lower-cased. ``size`` counts shingles with their repeats.
 
     Seven characters are enough that long, unrelated lines of one language share few shingles. The default bands find
     99.8% of the pairs at the threshold, and 99.99% of those at 85 percent.
@@ -128,7 +129,8 @@ class CharacterShingles(Shingling):
 
     def exact_set(self, text: str) -> set:
         line = self._characters(text)
-        return {line[start : start + self.width] for start in range(len(line) - self.width + 1)}
+        count = max(len(line) - self.width + 1, 0)
+        return set(np.ndarray(count, f"<U{self.width}", line.encode("utf-32-le"), strides=4).tolist())
 
     def _hashed(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         lines = list(map(self._characters, texts.to_pylist()))
@@ -137,6 +139,7 @@ class CharacterShingles(Shingling):
 
     def _characters(self, line: str) -> str:
         """The line, made up to one shingle with line breaks, which it cannot hold itself."""
+        line = line.strip(string.whitespace)
         return line and line.lower().ljust(self.width, "\n")
 
 
