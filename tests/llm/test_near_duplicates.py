@@ -53,13 +53,12 @@ def test_groups_are_not_divided_between_batches():
     assert [batch["key"].to_pylist() for batch in whole_groups(batches, "key")] == [[1, 1, 1], [2, 2, 2], [3], [4]]
 
 
-def test_union_find_joins_chains_and_hubs_across_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+@pytest.mark.parametrize("shard_links", [1000, 40])
+def test_union_find_joins_chains_and_hubs_in_one_shard_or_many(spark, shard_links):
     chain = random.Random(0).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((node, 999) for node in range(100, 200)), (500, 500), (999, 100)]
-    with Workspace(session) as work:
-        forest = bag(union_find(frame(session, "id bigint, root bigint", links).repartition(8), work))
+    with Workspace(spark) as work:
+        forest = bag(union_find(frame(spark, "id bigint, root bigint", links), len(links), work, shard_links))
     assert forest == bag([*((node, 0) for node in range(1, 60)), *((node, 100) for node in [*range(101, 200), 999])])
 
 

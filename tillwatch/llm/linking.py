@@ -99,25 +99,27 @@ class _Linker:
         others, uncompared = self.work.store_counted(
             lookup(members, pivots, "bucket").where("id != pivot"), "members > 2"
         )
-        forest = union_find(self._links_to_pivots(others), self.work)
+        to_pivots, linked = self.work.store_counted(self._links_to_pivots(others))
+        forest = union_find(to_pivots, linked, self.work)
         if not uncompared:
             return forest
 
-        remaining = _with_component(others.where("members > 2").select("bucket", "id"), forest)
-        suspects, suspected = self.work.store_counted(self._suspects(self._without_loners(self._sized(remaining))))
+        sized = _with_component(self.candidates.select("id", "size"), forest)
+        remaining, crowded = self.work.store_counted(
+            others.where("members > 2").join(sized, "id").drop("pivot"), f"members > {self.block_items}"
+        )
+        screened = self._suspects(self._without_loners(remaining) if crowded else remaining)
+        suspects, suspected = self.work.store_counted(screened)
         if not suspected:
             return forest
         links, found = self.work.store_counted(self._verified(self._tiles(suspects).drop("size", "major")))
-        return union_find(forest.unionByName(links), self.work) if found else forest
+        return union_find(forest.unionByName(links), linked + found, self.work) if found else forest
 
     def _links_to_pivots(self, others: DataFrame) -> DataFrame:
         pairs = others.select("pivot", "id").distinct()
         seats = pairs.selectExpr("xxhash64(pivot, id) AS tile", "explode(array(pivot, id)) AS id")
         return self._verified(seats.withColumns({"side": F.col("id"), "component": F.col("id")}))
 
-    def _sized(self, members: DataFrame) -> DataFrame:
-        return self.work.store(members.join(self.candidates.select("id", "size"), "id"))
-
     def _without_loners(self, members: DataFrame) -> DataFrame:
         """Thin out the buckets that are crowded by texts which share a passage and nothing else.
 

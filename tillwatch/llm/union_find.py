@@ -1,57 +1,42 @@
 """Distributed union-find: every task merges the links that it holds, and joins carry the roots between tasks."""
 
-from collections.abc import Iterable, Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import whole_groups
 from tillwatch.operators.skew import lookup
 from tillwatch.storage.scratch import Workspace
 
-_FOREST_SCHEMA = "id bigint, root bigint, moved boolean"
 
-# A task merges at most about so many links at a time.
-_LINKS_AT_ONCE = 1_000_000
+def union_find(links: DataFrame, count: int, work: Workspace, shard_links: int = 500_000) -> DataFrame:
+    """Reduce ``count`` links between ``id`` and ``root`` to one per node, to the least node connected with it.
 
+    Roots get no row. The links are dealt into shards of about ``shard_links``, first at random, which leaves a hub at
+    most one link per shard, and from then on by their greater end. So the members of a huge component, which all point
+    at one root, stay spread out. Between merges each link moves on to its root's own root, which halves long paths.
+    Every pass is stored, so a lost executor costs only the latest.
+    """
+    shards = max(1, math.ceil(count / shard_links))
 
-def union_find(links: DataFrame, work: Workspace) -> DataFrame:
-    """Reduce links between ``id`` and ``root`` to one row per node, whose ``root`` is the least node connected to it.
+    def merged(rows: DataFrame, *dealt_by: str) -> DataFrame:
+        sharded = rows.withColumn("shard", F.pmod(F.xxhash64(*dealt_by), F.lit(shards))).groupBy("shard")
+        return sharded.applyInArrow(_merged, "id bigint, root bigint, moved boolean")
 
-    Roots get no row. Each pass points every link at its root's own root, which halves long paths, and then merges the
-    links of each node. Links are only ever shuffled by their greater end, so the members of a huge component, which
-    all point at one root, stay spread over the tasks. Every pass is stored, so a lost executor costs only the latest.
-    """
-    links = links.select("id", "root", F.lit(True).alias("moved")).mapInArrow(_merge_links, _FOREST_SCHEMA)
-    while True:
-        merged = links.repartition("id").sortWithinPartitions("id").mapInArrow(_merge_links_by_node, _FOREST_SCHEMA)
-        forest, unsettled = work.store_counted(merged, "moved")
-        if not unsettled:
-            return forest.drop("moved")
+    forest = work.store(merged(links.select("id", "root", F.lit(False).alias("moved")), "id", "root"))
+    unsettled = shards > 1
+    while unsettled:
         onward = forest.groupBy("id").agg(F.min("root").alias("onward")).withColumnRenamed("id", "root")
-        links = lookup(forest, onward, "root", "left").select(
+        lifted = lookup(forest, onward, "root", "left").select(
             "id", F.coalesce("onward", "root").alias("root"), F.col("onward").isNotNull().alias("moved")
         )
+        forest, unsettled = work.store_counted(merged(lifted, "id"), "moved")
+    return forest.drop("moved")
 
 
-def _merge_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in filter(len, batches):
-        held.append(batch)
-        if sum(map(len, held)) >= _LINKS_AT_ONCE:
-            yield _merged(pa.concat_batches(held))
-            held = []
-    if held:
-        yield _merged(pa.concat_batches(held))
-
-
-def _merge_links_by_node(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _merge_links(whole_groups(batches, "id"))
-
-
-def _merged(links: pa.RecordBatch) -> pa.RecordBatch:
+def _merged(links: pa.Table) -> pa.Table:
     """Union by least node with full path compression. A node has ``moved`` unless all its links were at its root."""
     nodes, ends = np.unique(np.stack([links["id"].to_numpy(), links["root"].to_numpy()]), return_inverse=True)
     a, b = ends.reshape(2, -1)
@@ -60,8 +45,8 @@ def _merged(links: pa.RecordBatch) -> pa.RecordBatch:
         np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
         while (parent != parent[parent]).any():
             parent = parent[parent]
-    changed = links["moved"].to_numpy(zero_copy_only=False) | (parent[a] != b)
+    changed = links["moved"].to_numpy() | (parent[a] != b)
     moved = np.zeros(len(nodes), bool)
     moved[np.maximum(a, b)[changed]] = True
     child = parent != np.arange(len(nodes))
-    return pa.record_batch({"id": nodes[child], "root": nodes[parent[child]], "moved": moved[child]})
+    return pa.table({"id": nodes[child], "root": nodes[parent[child]], "moved": moved[child]})
