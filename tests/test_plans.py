@@ -31,6 +31,22 @@ def test_all_four_rules_share_one_scan_and_stay_in_the_jvm(spark, small_tables,
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def count_nodes(plan: str, name: str) -> int:
+    return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
+
+
+def test_hot_cards_are_located_before_they_are_sliced(hot_spark, small_tables, plan_of):
+    plan = plan_of(Inputs(hot_spark, small_tables).fraud_hits())
+    assert len(re.findall("ReadSchema: struct<terminal_id", plan)) == plan.count("txn_feed.parquet") == 1
+    assert count_nodes(plan, "Scan") <= 7 and count_nodes(plan, "Exchange") <= 5
+
+
+def test_city_changes_are_ranked_from_stored_rows(hot_spark, small_tables, plan_of):
+    plan = plan_of(named_queries()["city_changes"](hot_spark, small_tables))
+    assert "txn_feed.parquet" not in plan
+    assert count_nodes(plan, "Scan") <= 6 and count_nodes(plan, "Exchange") <= 11
+
+
 def test_the_contract_rule_reads_three_columns(spark, small_tables, plan_of):
     plan = plan_of(named_queries()["expired_contract"](spark, small_tables))
     assert "struct<trans_id:string,trans_date:timestamp_ntz,card_num:string>" in plan

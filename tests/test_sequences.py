@@ -59,12 +59,17 @@ def test_running_sums(either_spark, series):
 
 def test_a_mass_of_identical_rows_is_spread_and_still_numbered(spark):
     copies = spark.range(300_000, numPartitions=16).selectExpr("if(id % 2 = 0, -1, id) AS key", "0 AS place")
-    hot_rows = copies.where(HotKeys.find(copies, ["key"]).matches)
+    hot_rows = HotKeys.find(copies, ["key"]).among(copies)
     numbered = TIMELINE.running_sums(TIMELINE.slice(hot_rows), n=F.lit(1))
     assert numbered.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 150_000 / 4
     assert tuple(numbered.agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()) == (150_000, 1, 150_000)
 
 
+def test_no_hot_key_is_left_out_however_many_there_are(hot_spark):
+    rows = hot_spark.range(60_000).selectExpr("id % 20000 AS key")
+    assert HotKeys.find(rows, ["key"]).among(rows).count() == 60_000
+
+
 def test_medians(either_spark, series):
     series["even"] = [1, 2, 7, 100]
     rows = series_frame(either_spark, series).dropna()

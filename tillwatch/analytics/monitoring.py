@@ -80,8 +80,9 @@ def threshold_sweep(
         for minutes in guessing_minutes
     }
     loosest = [("city_hop", 0, max(hop_minutes)), ("amount_guessing", min(reject_counts), max(guessing_minutes))]
+    locate = cards.locating(terminal_history)
     per_card = (
-        cards.per_card(operations, lambda part: cards.with_journey(part, terminal_history, max(reject_counts)))
+        cards.per_card(operations, lambda part: cards.with_journey(part, max(reject_counts)), locate)
         .where(any_of(settings[setting] for setting in loosest))
         .groupBy("card_num")
         .agg(*[F.count_if(hit).alias(f"hits_{number}") for number, hit in enumerate(settings.values())])

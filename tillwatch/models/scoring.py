@@ -40,18 +40,20 @@ class Scoring:
 def operation_features(operations: DataFrame, terminal_history: DataFrame) -> DataFrame:
     """``trans_id``, ``trans_date`` and a ``features`` array for each operation with an id and a time.
 
-    Features describe the operation and compare it with its card's past. None of them looks ahead.
+    Features describe the operation and compare it with its card's past. None of them looks ahead. An operation without
+    a card has no past, because it stands in for a card of its own.
     """
-    timed = operations.where(F.col("trans_date").isNotNull()).select("card_num", *_BY_CARD.order)
+    card = F.struct("card_num", F.when(F.isnull("card_num"), F.xxhash64(*_BY_CARD.order))).alias("card_num")
+    timed = operations.where(F.col("trans_date").isNotNull()).select(card, *_BY_CARD.order)
     log_amt = F.log1p(F.greatest("amt", F.lit(0)))
     at_night = (F.hour("trans_date") < _NIGHT_ENDS).cast("int")
 
     def with_past(part: DataFrame) -> DataFrame:
-        part = cards.with_journey(part, terminal_history, STANDARD.min_rejects, _BY_CARD)
+        part = cards.with_journey(part, STANDARD.min_rejects, _BY_CARD)
         part = _BY_CARD.running_sums(part, uses=F.lit(1), log_amt_sum=log_amt, night_uses=at_night)
         return _BY_CARD_AND_CITY.running_sums(_BY_CARD_AND_CITY.resliced(part), city_uses=F.lit(1))
 
-    rows = _BY_CARD.apply(timed, with_past)
+    rows = _BY_CARD.apply(timed, with_past, prepare=cards.locating(terminal_history))
     attempts = [F.col(f"attempt_{step + 1}") for step in range(STANDARD.min_rejects)]
     earlier_uses = F.col("uses") - 1
     features = [

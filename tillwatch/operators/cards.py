@@ -7,7 +7,7 @@ from tillwatch.functions.amounts import rejected
 from tillwatch.functions.times import day_of
 from tillwatch.operators.holders import enrich_transactions
 from tillwatch.operators.locations import locate_transactions
-from tillwatch.operators.sequences import SLICE, Timeline
+from tillwatch.operators.sequences import SLICE, Timeline, unchanged
 from tillwatch.operators.skew import HotKeys, Step
 from tillwatch.storage.scratch import materialize
 
@@ -23,12 +23,14 @@ def on_timeline(operations: DataFrame) -> DataFrame:
     return operations.where(F.col("card_num").isNotNull() & F.col("trans_date").isNotNull())
 
 
-def per_card(operations: DataFrame, step: Step) -> DataFrame:
+def per_card(operations: DataFrame, step: Step, prepare: Step = unchanged) -> DataFrame:
     """Run a step that uses windows over :data:`BY_CARD` on typed operations."""
-    return BY_CARD.apply(on_timeline(operations).select("card_num", *OPERATION_ORDER), step)
+    return BY_CARD.apply(on_timeline(operations).select("card_num", *OPERATION_ORDER), step, prepare=prepare)
 
 
-def per_card_and_holder(operations: DataFrame, holders: DataFrame, timeline: Timeline, step: Step) -> DataFrame:
+def per_card_and_holder(
+    operations: DataFrame, holders: DataFrame, timeline: Timeline, step: Step, prepare: Step = unchanged
+) -> DataFrame:
     """Run a step that uses windows over a card's ``timeline``, and join its rows to their holders.
 
     That needs no further shuffle of the operations. Ordinary cards are already grouped by the join key, and the
@@ -38,9 +40,9 @@ def per_card_and_holder(operations: DataFrame, holders: DataFrame, timeline: Tim
     hot = HotKeys.find(rows, ["card_num"])
 
     def in_slices(part: DataFrame) -> DataFrame:
-        return enrich_transactions(step(timeline.slice(part)).drop(SLICE), materialize(holders.where(hot.matches)))
+        return enrich_transactions(step(timeline.slice(prepare(part))).drop(SLICE), materialize(hot.among(holders)))
 
-    return hot.route(rows, lambda part: enrich_transactions(step(part), holders), in_slices)
+    return hot.route(rows, lambda part: enrich_transactions(step(prepare(part)), holders), in_slices)
 
 
 def card_timeline(operations: DataFrame, holders: DataFrame) -> DataFrame:
@@ -55,15 +57,17 @@ def with_previous_attempts(operations: DataFrame, depth: int) -> DataFrame:
     return BY_CARD.previous(operations, attempt=(_attempt(), depth))
 
 
-def with_journey(
-    operations: DataFrame, terminal_history: DataFrame, attempts: int = 0, timeline: Timeline = BY_CARD
-) -> DataFrame:
-    """Add each operation's place, and ``prev_at`` and ``prev_city`` of the card's previous located operation.
+def locating(terminal_history: DataFrame) -> Step:
+    """The step that prepares operations for :func:`with_journey`."""
+    return lambda operations: locate_transactions(operations, terminal_history, True).drop("terminal_address")
+
+
+def with_journey(located: DataFrame, attempts: int = 0, timeline: Timeline = BY_CARD) -> DataFrame:
+    """Add ``prev_at`` and ``prev_city`` of the card's previous located operation.
 
-    Operations that cannot be located stay, but are passed over as predecessors. One at a terminal without a city
+    Operations that could not be located stay, but are passed over as predecessors. One at a terminal without a city
     is not. So many previous ``attempts`` are added in the same sort.
     """
-    located = locate_transactions(operations, terminal_history, keep_unlocated=True)
     wanted = {"place": (F.when(F.col("removed").isNotNull(), F.struct("trans_date", "terminal_city")), 1)}
     if attempts:
         wanted["attempt"] = (_attempt(), attempts)
@@ -84,19 +88,19 @@ def city_changes(operations: DataFrame, terminal_history: DataFrame, numbered: b
 
     If ``numbered``, ``change_no`` is a dense rank of the card's changes by time.
     """
-
-    def find(part: DataFrame) -> DataFrame:
-        changes = with_journey(part, terminal_history).where(changed_city())
-        return rank_city_changes(changes) if numbered else changes
-
-    return per_card(operations, find)
+    changes = per_card(operations, with_journey, locating(terminal_history)).where(changed_city())
+    return rank_city_changes(materialize(changes)) if numbered else changes
 
 
 def rank_city_changes(changes: DataFrame) -> DataFrame:
     """Add ``change_no``. A dense rank is a running count of new instants, and in that form it can be sliced."""
-    changes = BY_CARD.previous(changes, changed_at=(F.col("trans_date"), 1))
-    new_instant = ~F.col("changed_at_1").eqNullSafe(F.col("trans_date"))
-    return BY_CARD.running_sums(changes, change_no=new_instant.cast("int")).drop("changed_at_1")
+
+    def rank(part: DataFrame) -> DataFrame:
+        part = BY_CARD.previous(part, changed_at=(F.col("trans_date"), 1))
+        new_instant = ~F.col("changed_at_1").eqNullSafe(F.col("trans_date"))
+        return BY_CARD.running_sums(part, change_no=new_instant.cast("int")).drop("changed_at_1")
+
+    return BY_CARD.apply(changes, rank)
 
 
 def reject_runs(operations: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.feeds import TERMINALS
 from tillwatch.operators.history import is_tombstone, superseded_at
-from tillwatch.operators.skew import lookup
 
 
 def locate_transactions(operations: DataFrame, terminal_history: DataFrame, keep_unlocated: bool = False) -> DataFrame:
@@ -27,5 +26,5 @@ def locate_transactions(operations: DataFrame, terminal_history: DataFrame, keep
         & (F.col("_from") <= made_at)
         & (F.col("_until").isNull() | (made_at < F.col("_until")))
     )
-    located = lookup(operations, versions, in_force, "left" if keep_unlocated else "inner")
+    located = operations.join(versions, in_force, "left" if keep_unlocated else "inner")
     return located.drop("terminal_id", "_from", "_until")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.sequences import Timeline
-from tillwatch.operators.skew import HotKeys
+from tillwatch.operators.skew import HotKeys, lookup
+from tillwatch.storage.scratch import materialize
 
 
 def with_median(
@@ -23,17 +24,15 @@ def with_median(
         return part.withColumns({name: F.median(value).over(whole_key), count: F.count("*").over(whole_key)})
 
     def across_tasks(part: DataFrame) -> DataFrame:
-        # Both broadcasts hold one row per hot key, so at most MAX_HOT_KEYS rows.
         ascending = Timeline(tuple(keys), (value,))
         histogram = ascending.slice(part.groupBy(*keys, value).agg(F.count("*").alias("copies")))
         sizes = histogram.groupBy(*keys).agg(F.sum("copies").alias(count))
         medians = (
-            ascending.running_sums(histogram, reached=F.col("copies"))
-            .join(F.broadcast(sizes), list(keys))
+            lookup(ascending.running_sums(histogram, reached=F.col("copies")), sizes, list(keys))
             .where(F.col(count).between(2 * (F.col("reached") - F.col("copies")), 2 * F.col("reached")))
             .groupBy(*keys, count)
             .agg(F.avg(value).alias(name))
         )
-        return part.join(F.broadcast(medians), list(keys))
+        return part.join(materialize(medians), list(keys))
 
     return hot.route(rows, in_one_task, across_tasks).drop("_size")

@@ -160,7 +160,7 @@ def assess(
     """
 
     def find_patterns(part: DataFrame) -> DataFrame:
-        return cards.with_journey(part, terminal_history, limits.min_rejects, timeline).select(
+        return cards.with_journey(part, limits.min_rejects, timeline).select(
             *timeline.keys,
             *timeline.order,
             "terminal_type",
@@ -169,4 +169,5 @@ def assess(
             guessed(limits.min_rejects, limits.guessing_window).alias("amount_guessing"),
         )
 
-    return cards.per_card_and_holder(operations, holders, timeline, find_patterns).withColumns(document_conditions())
+    joined = cards.per_card_and_holder(operations, holders, timeline, find_patterns, cards.locating(terminal_history))
+    return joined.withColumns(document_conditions())

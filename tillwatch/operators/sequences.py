@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillwatch.functions.text import any_of
 from tillwatch.operators.skew import HotKeys, Step
 from tillwatch.session import shuffle_partitions
 from tillwatch.storage.scratch import materialize
@@ -17,6 +18,11 @@ from tillwatch.storage.scratch import materialize
 SLICE = "_slice"
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The step that does nothing."""
+    return rows
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by ``keys`` and ordered by ``order`` (ascending, nulls first) within each group.
@@ -36,10 +42,15 @@ class Timeline:
         """The same timeline read from its end, so that "previous" means "next". It shares the slices."""
         return replace(self, backwards=not self.backwards)
 
-    def apply(self, rows: DataFrame, step: Step, hot: HotKeys | None = None) -> DataFrame:
-        """Run ``step`` on the rows of ordinary keys as they are, and on those of hot keys in slices."""
+    def apply(self, rows: DataFrame, step: Step, hot: HotKeys | None = None, prepare: Step = unchanged) -> DataFrame:
+        """Run ``step`` on the rows of ordinary keys as they are, and on those of hot keys in slices.
+
+        Slices are read more than once, so joins belong in ``prepare``, which comes before they are cut.
+        """
         hot = hot or HotKeys.find(rows, self.keys[:1])
-        return hot.route(rows, step, lambda part: step(self.slice(part)).drop(SLICE))
+        return hot.route(
+            rows, lambda part: step(prepare(part)), lambda part: step(self.slice(prepare(part))).drop(SLICE)
+        )
 
     def slice(self, rows: DataFrame) -> DataFrame:
         """Cut the rows into about equal, consecutive slices, one per shuffle partition.
@@ -70,10 +81,12 @@ class Timeline:
         """
         rows = rows.withColumns({name: value for name, (value, _) in values.items()})
         window, result, columns = self._window(rows), self._shuffled(rows), {}
-        for name, (_, depth) in values.items():
+        depths = {name: depth for name, (_, depth) in values.items()}
+        if SLICE in rows.columns:
+            result = self._hand_over(result, self._values_before_slice(rows, depths))
+        for name, depth in depths.items():
             lags = {step: F.expr(f"lag({name}, {step}) IGNORE NULLS").over(window) for step in range(1, depth + 1)}
             if SLICE in rows.columns:
-                result = self._hand_over(result, self._values_before_slice(rows, name, depth))
                 seen = F.count(name).over(window.rowsBetween(Window.unboundedPreceding, -1)).cast("int")
                 for step, lag in lags.items():
                     lags[step] = F.when(seen >= step, lag).otherwise(F.get(_before(name), step - 1 - seen))
@@ -90,21 +103,34 @@ class Timeline:
             sums = {name: own + F.coalesce(_before(name), F.lit(0)) for name, own in sums.items()}
         return result.withColumns(sums).drop(*map(_before, values))
 
-    def _values_before_slice(self, rows: DataFrame, name: str, depth: int) -> DataFrame:
-        """For each key and slice, an array of the last ``depth`` values in the slices before it, nearest first.
+    def _values_before_slice(self, rows: DataFrame, depths: dict[str, int]) -> DataFrame:
+        """For each key and slice, arrays of each column's last so many values in the slices before it, nearest first.
 
-        Null values rank last but are not filtered out, so that a slice without any value still gets its row.
+        One pass ranks the rows for all columns. Null values rank last but are not filtered out, so that a slice
+        without any value still gets its row.
         """
-        from_end = Window.partitionBy(*self.keys, SLICE).orderBy(F.isnull(name), *self.reversed()._sorted(*self.order))
-        tails = (
-            rows.withColumn("_place", F.row_number().over(from_end))
-            .where(F.col("_place") <= depth)
+        column, place = F.col("_column"), F.col("_place")
+        missing = any_of((column == name) & F.isnull(name) for name in depths)
+        from_end = Window.partitionBy(*self.keys, SLICE, column).orderBy(missing, *self.reversed()._sorted(*self.order))
+
+        def tail(name: str) -> Column:
+            wanted = (column == name) & F.isnotnull(name) & (place <= depths[name])
+            values = F.sort_array(F.collect_list(F.when(wanted, F.struct(place, name))))[name]
+            return F.when(F.size(values) > 0, values).alias(name)
+
+        def earlier_tails(name: str) -> Column:
+            lags = [F.expr(f"lag({name}, {back + 1}) IGNORE NULLS") for back in range(depths[name])]
+            tails = F.array(*[lag.over(self._across_slices()) for lag in lags])
+            return F.flatten(F.array_compact(tails)).alias(_before(name))
+
+        return (
+            rows.withColumn("_column", F.explode(F.lit(list(depths))))
+            .withColumn("_place", F.row_number().over(from_end))
+            .where(place <= max(depths.values()))
             .groupBy(*self.keys, SLICE)
-            .agg(F.array_compact(F.sort_array(F.collect_list(F.struct("_place", name)))[name]).alias("_tail"))
-            .withColumn("_tail", F.when(F.size("_tail") > 0, F.col("_tail")))
+            .agg(*map(tail, depths))
+            .select(*self.keys, SLICE, *map(earlier_tails, depths))
         )
-        earlier = [F.expr(f"lag(_tail, {back + 1}) IGNORE NULLS").over(self._across_slices()) for back in range(depth)]
-        return tails.select(*self.keys, SLICE, F.flatten(F.array_compact(F.array(*earlier))).alias(_before(name)))
 
     def _sums_before_slice(self, rows: DataFrame, names: list[str]) -> DataFrame:
         """For each key and slice, the sums over the slices before it."""

@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.storage.scratch import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.tillwatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# A key outside the busiest 10,000 holds less than 1/10,000 of the rows, which one task can take.
-MAX_HOT_KEYS = 10_000
-
 # The search looks at enough rows to see a key of the threshold's size about this often.
 _SIGHTINGS = 400
 
@@ -20,41 +19,46 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that have too many rows for one task. ``matches`` tests a row, and is None if there are none.
+    """The values of ``keys`` that have too many rows for one task. Their hashes are ``stored``, unless there are none.
 
     This only chooses between two exact ways of computing the same result, so it can be an estimate.
     """
 
-    matches: Column | None
+    keys: tuple[str, ...]
+    stored: DataFrame | None
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find the keys with more rows than ``spark.tillwatch.hotKeyRows``, reading the key columns only."""
+        """Find all keys with more rows than ``spark.tillwatch.hotKeyRows``, reading the key columns only."""
         threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, _SIGHTINGS / threshold)
-        fingerprint = f"xxhash64({', '.join(keys)})"
         busiest = (
             rows.select(*keys)
             .sample(fraction=fraction, seed=0)
-            .groupBy(F.expr(fingerprint).alias("key"))
+            .groupBy(F.xxhash64(*keys).alias("_hot_key"))
             .count()
             .where(F.col("count") > threshold * fraction)
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
+            .drop("count")
         )
-        if not busiest:
-            return cls(None)
-        return cls(F.expr(f"{fingerprint} IN ({', '.join(f'{row.key}L' for row in busiest)})"))
+        return cls(tuple(keys), None if busiest.isEmpty() else materialize(busiest))
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys, of which there must be some."""
+        return self._join(rows, "left_semi")
 
     def route(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """Send the rows of hot keys through one step and all other rows through another."""
-        if self.matches is None:
+        if self.stored is None:
             return ordinary(rows)
-        return ordinary(rows.where(~self.matches)).unionByName(hot(rows.where(self.matches)))
+        return ordinary(self._join(rows, "left_anti")).unionByName(hot(self.among(rows)))
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Spark broadcasts the hashes if they measure small, and otherwise splits the skewed partitions."""
+        return rows.join(self.stored, F.xxhash64(*self.keys) == F.col("_hot_key"), how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
-    """Join rows that may be skewed on the key to a table that is not.
+    """Join rows that may be skewed on the key to a table that comes out of an aggregation.
 
     Spark broadcasts the table if it measures small, and otherwise splits the hot partitions of ``rows``.
     It can only split them when both sides come straight out of a shuffle, which a table that was just
