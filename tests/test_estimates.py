@@ -65,6 +65,20 @@ def test_summaries_take_late_rows_and_ignore_a_repeated_delivery(spark, tmp_path
     assert bag(summaries.rolling()) == bag(run_sql(awkward_tables, ROLLING_WEEK))
 
 
+def test_a_delivery_that_comes_again_with_other_rows_replaces_its_share(spark, tmp_path):
+    summaries = TerminalDays(spark, str(tmp_path / "summaries"))
+    first, further, withdrawn = operation(at(2), "C1"), operation(at(2), "C2"), operation(at(1), delivered=day(2))
+    for delivery in ([first, withdrawn], [first, further], [first, further]):
+        summaries.add(frame(spark, "txn_feed", delivery), [day(2)])
+    assert bag(summaries.rolling()) == bag([("T1", day(2), 2, 2)])
+
+
+def test_operations_without_a_card_do_not_share_a_past(spark, tmp_path):
+    inputs = Inputs(spark, write_tables(tmp_path, txn_feed=[operation(at(number, 9), None) for number in (1, 2, 3)]))
+    features = scoring.operation_features(inputs.operations(), inputs.terminal_history())
+    assert (features.count(), features.select("features").distinct().count()) == (3, 1)
+
+
 def test_amount_quantiles(spark, tables):
     exact = f"""
     SELECT terminal_city, oper_result, list(amt ORDER BY amt) AS amounts FROM ({PLACED})

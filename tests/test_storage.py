@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, day, frame
 from tillwatch.storage.files import Folder
 from tillwatch.storage.scratch import Workspace, materialize, materialize_counted, shared_folder
-from tillwatch.storage.tables import Table
+from tillwatch.storage.tables import Draft, Table
 
 SCHEMA = "name string, day date"
 
@@ -59,6 +59,13 @@ def test_a_write_is_unused_once_all_its_days_are_replaced(spark, table):
     assert table.unused_folders() == [original]
 
 
+def test_the_latest_version_is_found_without_listing_them(spark, table, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    for step in range(20):
+        table.commit(Draft("write=none", []), notes={"step": step})
+        assert Table(spark, table.path, SCHEMA, "day").note("step") == step
+
+
 def test_a_version_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("1.json", "first")

@@ -53,6 +53,10 @@ def deliver(landing, on, branch="main", transactions=None, terminals=None, black
             (folder / name).write_bytes(rows if isinstance(rows, bytes) else encode(*rows))
 
 
+def staged_rows(spark, operations):
+    return stage_transactions(frame(spark, "txn_feed", operations))
+
+
 def plain_day(number: int) -> dict:
     return {"transactions": [operation(at(number, 9))], "terminals": [["T1", "POS", "Alfa", "Main 1"]], "blacklist": []}
 
@@ -234,10 +238,27 @@ def test_upserts_do_not_depend_on_how_the_days_are_divided(spark, tmp_path, awkw
     days = delivery_days(staged)
     for merge in (days[3:5], days[:1], days, days[-1:]):
         current.merge(staged, merge)
-    assert bag(current.table.read()) == bag(run_sql(awkward_tables, loads_sql.TRANSACTIONS_UPSERT))
+    assert bag(current.read()) == bag(run_sql(awkward_tables, loads_sql.TRANSACTIONS_UPSERT))
     assert current.quarantine.read().count() == staged.where("trans_id IS NULL").count() > 0
 
 
+@pytest.mark.parametrize("fold_after", [0, 7])
+def test_further_rows_of_a_merged_day_are_upserted_once(spark, tmp_path, fold_after):
+    current = CurrentTransactions(spark, str(tmp_path), fold_after)
+    for ids in ("a", "ab", "ab"):
+        current.merge(staged_rows(spark, [operation(at(1), trans_id=name) for name in ids]), [day(1)])
+    assert bag(current.read().select("trans_id", "deliveries")) == bag([("a", 1), ("b", 1)])
+
+
+def test_a_resent_row_is_merged_without_rewriting_stored_days(spark, tmp_path):
+    current, history = CurrentTransactions(spark, str(tmp_path)), range(1, 21)
+    current.merge(staged_rows(spark, [operation(at(number)) for number in history]), map(day, history))
+    folded, changes = current.folded.writes(), current.changes.writes()
+    current.merge(staged_rows(spark, [operation(at(1), amt="5", delivered=day(21))]), [day(21)])
+    assert current.folded.writes() == folded and current.changes.changed_since(changes) == [day(21)]
+    assert bag(current.read().where("deliveries = 2").select("amt", "first_file_date")) == bag([(5, day(1))])
+
+
 def test_a_faulty_compaction_is_not_committed(spark, warehouse, monkeypatch):
     warehouse.facts.load(stage_transactions(frame(spark, "txn_feed", [operation(at(1)), operation(at(2))])))
     target = business_day_table(spark, warehouse.folder)

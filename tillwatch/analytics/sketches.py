@@ -43,29 +43,33 @@ class TerminalDays:
     """A stored sketch of each terminal's cards on each day, from which any run of days can be answered."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(
-            spark, path, "terminal string, operations bigint, cards binary, business_day date", "business_day"
-        )
+        schema = "terminal string, operations bigint, cards binary, business_day date"
+        self.table = Table(spark, path, schema, "business_day")
+        self.shares = Table(spark, f"{path}_by_delivery", f"{schema}, file_date date", "file_date")
 
     def add(self, operations: DataFrame, delivery_days: Iterable[date]) -> None:
-        """Fold the deliveries of these days into the summaries, unless they are in them already.
+        """Take in the whole deliveries of these days. One that comes again replaces what it brought before.
 
-        A late row is merged into the summary of its own day, without reading that day's other operations.
+        A sketch cannot forget, so each delivery's share is kept. The days that a delivery reaches with its late rows
+        are merged anew from the shares that reach them, and no old operation is read.
         """
-        added = self.table.note("deliveries", [])
-        new = [day for day in delivery_days if day.isoformat() not in added]
-        rows = delivered_on(operations, new).dropna(subset=["terminal", "card_num", "trans_date"])
-        rows = rows.withColumn("business_day", day_of("trans_date"))
-        summaries = rows.groupBy("terminal", "business_day").agg(*_card_summary())
-        if added:
-            touched = [row.business_day for row in rows.select("business_day").distinct().collect()]
-            summaries = (
-                summaries.unionByName(self.table.read(touched))
-                .groupBy("terminal", "business_day")
-                .agg(F.sum("operations").alias("operations"), F.hll_union_agg("cards").alias("cards"))
-            )
-        notes = {"deliveries": sorted([*added, *(day.isoformat() for day in new)])}
-        self.table.replace(gathered(summaries, "business_day"), notes=notes)
+        days, reach = list(delivery_days), self.table.note("reach", {})
+        rows = delivered_on(operations, days).dropna(subset=["terminal", "card_num", "trans_date"])
+        shares = rows.groupBy("file_date", "terminal", day_of("trans_date").alias("business_day")).agg(*_card_summary())
+        self.shares.replace(gathered(shares, "file_date"), days)
+
+        business_day = F.col("business_day").cast("string")
+        found = dict(self.shares.read(days).groupBy("file_date").agg(F.collect_set(business_day)).collect())
+        new_reach = {day.isoformat(): found.get(day, []) for day in days}
+        touched = {day for delivery, now in new_reach.items() for day in [*now, *reach.get(delivery, [])]}
+        reach |= new_reach
+        summaries = (
+            self.shares.read(date.fromisoformat(delivery) for delivery in reach if touched.intersection(reach[delivery]))
+            .where(business_day.isin(list(touched)))
+            .groupBy("terminal", "business_day")
+            .agg(F.sum("operations").alias("operations"), F.hll_union_agg("cards").alias("cards"))
+        )
+        self.table.replace(gathered(summaries, "business_day"), map(date.fromisoformat, touched), {"reach": reach})
 
     def rolling(self, days: int = 7) -> DataFrame:
         """For each day on which a terminal was used: its ``operations`` and ``approx_cards`` of the last ``days``."""

@@ -11,14 +11,16 @@ Every key has exactly one open version, and its versions neither overlap nor lea
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import SnapshotFeed
-from tillwatch.functions.times import ONE_DAY, ONE_SECOND, date_array, instant, interval, midnight
+from tillwatch.functions.times import ONE_DAY, ONE_SECOND, date_array, instant, interval, midnight, on_days
 from tillwatch.operators.snapshots import DELETED, INSERTED, UPDATED, change_feed, snapshot_changes
+from tillwatch.storage.scratch import materialize
 
 # The end of a version that is still valid.
 OPEN_END = datetime(2999, 12, 31, 23, 59, 59)
@@ -26,6 +28,30 @@ OPEN_END = datetime(2999, 12, 31, 23, 59, 59)
 VERSION_SCHEMA = "change_type string, deleted_flg string, effective_from timestamp_ntz, effective_to timestamp_ntz"
 
 
+@dataclass(frozen=True)
+class ChangeSets:
+    """What a source sends in place of snapshots: ``new`` and ``changed`` rows and ``deleted`` keys, by ``file_date``.
+
+    A key is in at most one of them per date.
+    """
+
+    new: DataFrame
+    changed: DataFrame
+    deleted: DataFrame
+
+    @classmethod
+    def between(cls, resolved: DataFrame, feed: SnapshotFeed, calendar: Sequence[date]) -> "ChangeSets":
+        """The sets that lead from each snapshot to the next."""
+        changes = materialize(_latest_values(snapshot_changes(resolved, feed, calendar), feed))
+        new, changed, deleted = (
+            changes.where(F.col("change_type") == kind).drop("change_type") for kind in (INSERTED, UPDATED, DELETED)
+        )
+        return cls(new, changed, deleted.select(feed.key, "file_date"))
+
+    def on(self, days: Sequence[date]) -> "ChangeSets":
+        return ChangeSets(*[rows.where(on_days("file_date", days)) for rows in (self.new, self.changed, self.deleted)])
+
+
 def history_columns(feed: SnapshotFeed) -> list[str]:
     """The columns of the feed's history, key first."""
     return [feed.key, *feed.attributes, "change_type", "deleted_flg", "effective_from", "effective_to"]
@@ -89,6 +115,20 @@ def scd2_merge(history: DataFrame, snapshot: DataFrame, feed: SnapshotFeed, load
     return _supersede(history, _latest_values(changes, feed), feed, load_at)
 
 
+def scd2_replay(history: DataFrame, sets: ChangeSets, feed: SnapshotFeed) -> DataFrame:
+    """Apply the change sets of any number of days, all newer than the history, with one window per key."""
+
+    def starts(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.withColumns({"change_type": F.lit(kind), "effective_from": midnight("file_date")})
+
+    arriving = starts(sets.new, INSERTED).unionByName(starts(sets.changed, UPDATED))
+    arriving = arriving.unionByName(starts(sets.deleted, DELETED), allowMissingColumns=True)
+    just_deleted = is_tombstone() & F.col("file_date").isNotNull()
+    in_order = Window.partitionBy(feed.key).orderBy("effective_from")
+    values = {name: F.when(just_deleted, F.lag(name).over(in_order)).otherwise(F.col(name)) for name in feed.attributes}
+    return _with_intervals(history.unionByName(arriving, allowMissingColumns=True).withColumns(values), feed)
+
+
 def scd2_open(history: DataFrame, new_rows: DataFrame, feed: SnapshotFeed, load_at: date | datetime) -> DataFrame:
     """Start versions for keys that are not live. The tombstone of a returning key is closed."""
     return _supersede(history, new_rows.withColumn("change_type", F.lit(INSERTED)), feed, load_at)

@@ -1,4 +1,4 @@
-"""A stored type-2 history, kept current from full snapshots."""
+"""A stored type-2 history, kept current from full snapshots or from change sets."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -7,7 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.feeds import SnapshotFeed
 from tillwatch.functions.times import ONE_DAY, day_of
-from tillwatch.operators.history import VERSION_SCHEMA, build_history, history_columns, scd2_merge, splice_snapshots
+from tillwatch.operators.history import (
+    VERSION_SCHEMA,
+    ChangeSets,
+    build_history,
+    history_columns,
+    scd2_merge,
+    scd2_open,
+    scd2_replay,
+    scd2_revise,
+    scd2_tombstone,
+    splice_snapshots,
+)
 from tillwatch.operators.snapshots import resolve_conflicts, snapshot_findings
 from tillwatch.operators.staging import delivered_on
 from tillwatch.session import concurrently
@@ -57,6 +68,22 @@ class StoredHistory:
             lambda: self.findings.replace(gathered(snapshot_findings(delivered, self.feed), "file_date"), days),
         )
 
+    def apply(self, sets: ChangeSets, days: Iterable[date]) -> None:
+        """Apply the change sets of ``days``. Changes build on each other, so these must follow all loaded days."""
+        days, loaded = sorted(set(days)), self.snapshot_days()
+        if not days:
+            return
+        if loaded and days[0] <= loaded[-1]:
+            raise ValueError(f"the history has reached {loaded[-1]}, so it cannot take the changes of {days[0]}")
+        sets, versions = sets.on(days), self.read(since=days[0] - ONE_DAY)
+        if len(days) > 1:
+            versions = scd2_replay(versions, sets, self.feed)
+        else:
+            # One day's few changes are joined to the open versions, which spares sorting those.
+            for step, rows in ((scd2_tombstone, sets.deleted), (scd2_revise, sets.changed), (scd2_open, sets.new)):
+                versions = step(versions, rows, self.feed, days[0])
+        self._store(versions, loaded, days)
+
     def _merge(self, resolved: DataFrame, days: list[date]) -> None:
         loaded, eve = self.snapshot_days(), days[0] - ONE_DAY
         if not loaded:
@@ -65,8 +92,11 @@ class StoredHistory:
             merged = scd2_merge(self.read(since=eve), resolved, self.feed, days[0])
         else:
             merged = splice_snapshots(self.read(since=eve), loaded, resolved, days, self.feed)
+        self._store(merged, loaded, days)
+
+    def _store(self, merged: DataFrame, loaded: list[date], days: list[date]) -> None:
         self.versions.replace(
             gathered(merged.withColumn("end_day", day_of("effective_to")), "end_day"),
-            days=[day for day in self.versions.days() if day >= eve],
+            days=[day for day in self.versions.days() if day >= days[0] - ONE_DAY],
             notes={"snapshots": [day.isoformat() for day in sorted({*loaded, *days})]},
         )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillwatch.feeds import TRANSACTIONS
 from tillwatch.operators.staging import delivered_on
 from tillwatch.session import concurrently
-from tillwatch.storage.scratch import materialize
 from tillwatch.storage.tables import Table, gathered
 
 # The latest delivery wins. The other columns only settle ties within it.
@@ -33,37 +32,48 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 class CurrentTransactions:
-    """A table of current rows, stored under the day on which each id was first delivered.
+    """Current rows, kept as a folded table and the changes of the deliveries that have come since.
 
-    A merge rewrites only the days that hold a resent id, and those are usually the last few.
+    A merge writes only its own deliveries, and reading applies them. Once more than ``fold_after`` days wait, they are
+    folded into the table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{TRANSACTIONS.schema}, file_date date"
-        path = f"{folder}/current_transactions"
-        self.table = Table(spark, path, f"{schema}, first_file_date date, deliveries bigint", "first_file_date")
-        self.quarantine = Table(spark, f"{path}_quarantine", f"raw_amt string, {schema}", "file_date")
+    def __init__(self, spark: SparkSession, folder: str, fold_after: int = 7):
+        self.fold_after = fold_after
+        delivered, path = f"{TRANSACTIONS.schema}, file_date date", f"{folder}/current_transactions"
+        schema = f"{delivered}, first_file_date date, deliveries bigint"
+        self.folded = Table(spark, path, schema)
+        self.changes = Table(spark, f"{path}_changes", schema, "file_date")
+        self.quarantine = Table(spark, f"{path}_quarantine", f"raw_amt string, {delivered}", "file_date")
 
     def merge(self, staged: DataFrame, days: Iterable[date]) -> None:
-        """Insert new ids and update known ones from the deliveries of ``days``. Days merged before are skipped."""
-        merged = [date.fromisoformat(day) for day in self.table.note("merged", [])]
-        days = sorted(set(days) - set(merged))
-        if not days:
+        """Insert new ids and update known ones from the whole deliveries of ``days``.
+
+        A day that comes again replaces what it brought before. So its further rows count, and a replay changes nothing.
+        """
+        if not (days := list(days)):
             return
-        delivered = delivered_on(staged, days)
-        has_id = F.col("trans_id").isNotNull()
+        delivered, has_id = delivered_on(staged, days), F.col("trans_id").isNotNull()
         counted = delivered.where(has_id).withColumns({"first_file_date": F.col("file_date"), "deliveries": F.lit(1)})
-        rows, rewritten = self._combine(counted) if merged else (latest_versions(counted), [])
-        draft, _ = concurrently(
+        concurrently(
             staged.sparkSession,
-            lambda: self.table.draft(gathered(rows, "first_file_date")),
+            lambda: self.changes.replace(gathered(counted, "file_date"), days),
             lambda: self.quarantine.replace(gathered(delivered.where(~has_id), "file_date"), days),
         )
-        self.table.commit(draft, rewritten, {"merged": [day.isoformat() for day in sorted([*merged, *days])]})
+        waiting, outdated = self._backlog()
+        if outdated or len(waiting) > self.fold_after:
+            self.folded.replace(self.read(), notes={"changes": self.changes.writes()})
+
+    def read(self) -> DataFrame:
+        """One row per id."""
+        waiting, outdated = self._backlog()
+        if not waiting:
+            return self.folded.read()
+        rows = self.changes.read() if outdated else self.folded.read().unionByName(self.changes.read(waiting))
+        return latest_versions(rows).select(*self.folded.schema.names)
 
-    def _combine(self, counted: DataFrame) -> tuple[DataFrame, list[date]]:
-        """The rows to write, and the stored days that they replace."""
-        incoming = materialize(latest_versions(counted))
-        resent = self.table.read().join(incoming, "trans_id", "left_semi").select("first_file_date").distinct()
-        rewritten = [row.first_file_date for row in resent.collect()]
-        return latest_versions(incoming.unionByName(self.table.read(rewritten))), rewritten
+    def _backlog(self) -> tuple[list[date], bool]:
+        """The days that wait to be folded, and whether one of them replaces rows that are folded already."""
+        folded = self.folded.note("changes", {})
+        waiting = self.changes.changed_since(folded)
+        return waiting, any(day.isoformat() in folded for day in waiting)

@@ -1,7 +1,7 @@
 """Type-2 history of terminals and of the blacklist: stored loads, lookups, and each step of a merge on its own."""
 
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,22 +93,19 @@ def terminals_dropped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def terminal_delta_load(spark: SparkSession, folder: str) -> DataFrame:
-    """History kept from change sets: the first snapshot, then the period's net changes applied on its last day."""
-    period = _Period.of(spark, folder)
-    compared = (period.closing, period.opening, TERMINALS)
-    versions = history.build_history(period.opening, TERMINALS, [period.first])
-    versions = history.scd2_tombstone(versions, snapshots.diff_deleted(*compared), TERMINALS, period.last)
-    versions = history.scd2_revise(versions, snapshots.diff_changed(*compared), TERMINALS, period.last)
-    versions = history.scd2_open(versions, snapshots.diff_new(*compared), TERMINALS, period.last)
-    return with_text_end(versions)
+    """Keep the history from every day's change sets: catch up on the earlier days, apply the latest, and return it."""
+    feed, stored = Inputs(spark, folder).table("terminal_feed"), new_warehouse(spark).terminals
+    days = delivery_days(feed)
+    sets = history.ChangeSets.between(snapshots.resolve_conflicts(feed, TERMINALS), TERMINALS, days)
+    stored.apply(sets, days[:-1])
+    stored.apply(sets, days[-1:])
+    return with_text_end(stored.read())
 
 
 @dataclass(frozen=True)
 class _Period:
     """The first and the latest terminal snapshot, each with one row per terminal."""
 
-    first: date
-    last: date
     opening: DataFrame
     closing: DataFrame
 
@@ -117,4 +114,4 @@ class _Period:
         feed = Inputs(spark, folder).table("terminal_feed")
         first, last = (day or NEVER_LOADED for day in feed.agg(F.min("file_date"), F.max("file_date")).first())
         resolved = materialize(snapshots.resolve_conflicts(delivered_on(feed, [first, last]), TERMINALS))
-        return cls(first, last, delivered_on(resolved, [first]), delivered_on(resolved, [last]))
+        return cls(delivered_on(resolved, [first]), delivered_on(resolved, [last]))

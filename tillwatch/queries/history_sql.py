@@ -100,4 +100,4 @@ SELECT * FROM (({_CLOSING}) EXCEPT ({_OPENING})) WHERE terminal_id IN (SELECT te
 
 TERMINALS_DROPPED = f"SELECT terminal_id FROM ({_OPENING}) EXCEPT SELECT terminal_id FROM ({_CLOSING})"
 
-TERMINAL_DELTA_LOAD = _terminal_history(f"file_date IN ({_FIRST}, {_LATEST})")
+TERMINAL_DELTA_LOAD = TERMINAL_HISTORY_LOAD

@@ -87,7 +87,7 @@ def transactions_upsert(spark: SparkSession, folder: str) -> DataFrame:
     current, days = CurrentTransactions(spark, scratch_path(spark, "warehouse")), staging.delivery_days(staged)
     current.merge(staged, days[:-1])
     current.merge(staged, days[-1:])
-    return current.table.read()
+    return current.read()
 
 
 def fact_day_compaction(spark: SparkSession, folder: str) -> DataFrame:

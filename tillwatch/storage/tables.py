@@ -36,6 +36,10 @@ def _day(label: str) -> Day:
     return None if label == _NO_DAY else date.fromisoformat(label)
 
 
+def _version_file(number: int) -> str:
+    return f"{number:08d}.json"
+
+
 def new_write_folder() -> str:
     """A name for the folder of one write, which Spark reads as a partition."""
     return f"write=w{uuid.uuid4().hex}"
@@ -62,11 +66,20 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
         self._versions = Folder(spark, f"{self.path}/_versions")
+        self._seen = 0
 
     def days(self) -> list[Day]:
         """The days that have been written, with or without rows: oldest first, the null day last."""
         return [_day(label) for label in sorted(self._latest()["days"])]
 
+    def writes(self) -> dict[str, list[str]]:
+        """The writes that make up each day, in a form that another table can keep as a note."""
+        return self._latest()["days"]
+
+    def changed_since(self, writes: Mapping[str, list[str]]) -> list[Day]:
+        """The days that were written after :meth:`writes` gave this answer."""
+        return [_day(label) for label, folders in sorted(self.writes().items()) if writes.get(label) != folders]
+
     def note(self, name: str, default=None):
         """A value that was committed together with the rows, such as the last streaming batch."""
         return self._latest()["notes"].get(name, default)
@@ -112,7 +125,7 @@ class Table:
             days.setdefault(_label(day), []).append(draft.folder)
         number = latest["number"] + 1
         version = {"number": number, "write": draft.folder, "days": days, "notes": {**latest["notes"], **(notes or {})}}
-        self._versions.publish_text(f"{number:08d}.json", json.dumps(version, indent=1, sort_keys=True))
+        self._versions.publish_text(_version_file(number), json.dumps(version, indent=1, sort_keys=True))
 
     def last_write(self) -> Draft:
         """The write that was committed last."""
@@ -127,10 +140,16 @@ class Table:
         return [f"{self.path}/{folder}" for folder in sorted(writes - in_use)]
 
     def _latest(self) -> dict:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        if not names:
+        """Versions are numbered without gaps, so the last is found by doubling and halving a step, without a listing."""
+        number, step = self._seen, 1
+        while self._versions.has(_version_file(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * self._versions.has(_version_file(number + step))
+        self._seen = number
+        if not number:
             return {"number": 0, "write": "", "days": {}, "notes": {}}
-        return json.loads(self._versions.read_text(max(names)))
+        return json.loads(self._versions.read_text(_version_file(number)))
 
     def _scan(self, parts: list[tuple[str, str]]) -> DataFrame:
         if not parts:
