@@ -4,10 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.samples import one_client_per_card, operation, write_tables
+from tests.samples import one_client_per_card, operation, transaction_file, workbook, write_tables
 from tests.support import at, bag, day, frame
 from tillwatch.cli import main
-from tillwatch.plans.compaction import business_day_table
 from tillwatch.plans.warehouse import Warehouse
 from tillwatch.sources.inputs import SCHEMAS, Inputs
 from tillwatch.sources.jdbc import embedded_database, write_bank
@@ -24,21 +23,25 @@ def test_jobs_on_one_warehouse(spark, tmp_path, capsys):
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]
     with embedded_database(spark) as database:
         write_bank(Inputs(spark, tables).bank(), database)
-        rules = ["--hop-minutes", "120", "--label", "city_hop=Too fast"]
+        rules = ["--hop-minutes", "120", "--label", "city_hop=Too fast", "--clock", "2024-01-09 03:30"]
         main(["backfill", *warehouse, "--feeds", tables, "--bank", database.url, *rules])
         main(["compact", *warehouse])
-        main(["publish", *warehouse, "--url", database.url])
+        for some_days in ([], ["--day", "2024-01-01"]):
+            main(["publish", *warehouse, "--url", database.url, "--all-tables", *some_days])
         assert bag(database.query("SELECT passport, event_type FROM rep_fraud")) == bag([("PC1", "Too fast")])
-    assert business_day_table(spark, warehouse[1]).read().count() == 2
+        sizes = {"dwh_fact_transactions": 2, "dwh_dim_terminals_hist": 2, "load_marks": 3}
+        assert {name: database.query(f"SELECT * FROM {name}").count() for name in sizes} == sizes
+    assert Warehouse(spark, warehouse[1]).report.read().first().report_dt == at(9, 3, 30)
 
     main(["restate", *warehouse, "--bank", tables])
     main(["unused", *warehouse])
     unused = map(Path, capsys.readouterr().out.splitlines())
     assert [folder.parent.name for folder in unused if any(folder.rglob("*.parquet"))] == ["rep_fraud"]
 
-    counts = "SELECT (SELECT count(*) FROM rep_fraud) AS hits, count(*) AS terminals FROM v_terminals"
+    tables = ("rep_fraud", "v_terminals", "dwh_fact_transactions_by_business_day")
+    counts = "SELECT " + ", ".join(f"(SELECT count(*) FROM {name}) AS {name}" for name in tables)
     main(["sql", *warehouse, counts, "--output", str(tmp_path / "out")])
-    assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([(0, 2)])
+    assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([(0, 2, 2)])
 
 
 def test_a_stream_continues_a_nightly_load(spark, tmp_path):
@@ -50,6 +53,36 @@ def test_a_stream_continues_a_nightly_load(spark, tmp_path):
     assert bag(Warehouse(spark, folder).report.read().select("event_dt")) == bag([(at(1, 9),), (at(2, 9),)])
 
 
+@pytest.mark.parametrize("job", ["landing", "ingest"])
+def test_branches_with_names_that_spark_would_hide_are_loaded(spark, tmp_path, job):
+    branches = ("_north", "region=1", ".south/_deep")
+    for hour, branch in enumerate(branches):
+        folder = tmp_path / "landing/data" / branch
+        folder.mkdir(parents=True)
+        (folder / "transactions_01012024.txt").write_bytes(transaction_file(operation(at(1, hour))))
+        (folder / "terminals_01012024.xlsx").write_bytes(workbook([branch, "POS", "Alfa", None]))
+        (folder / "passport_blacklist_01012024.xlsx").write_bytes(workbook())
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    main([job, "--warehouse", warehouse.folder, "--bank", write_tables(tmp_path), "--landing", f"{tmp_path}/landing"])
+    assert warehouse.facts.read().count() == 3
+    assert bag(warehouse.terminals.read().select("terminal_id")) == bag(zip(branches))
+
+
+def test_released_rows_change_the_report_and_are_issued_once(spark, tmp_path):
+    feed = [operation(at(1, 9)), *[operation(at(1, 10), amt="1 046,40")] * 2, operation(at(1, 11), amt="ten")]
+    tables = write_tables(tmp_path, txn_feed=feed, **one_client_per_card("C1", contract_ends=day(0)))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    common = ["--warehouse", warehouse.folder, "--bank", tables]
+    main(["backfill", *common, "--feeds", tables])
+    main(["reissue", *common, "--clock", "2024-01-02"])
+    for clock in ("2024-01-03", "2024-01-04"):
+        main(["release", *common])
+        main(["reissue", *common, "--clock", clock])
+    assert (warehouse.facts.read().count(), warehouse.report.read().count()) == (3, 3)
+    assert bag(warehouse.facts.quarantined().select("raw_amt")) == bag([("ten",)])
+    assert bag(warehouse.issues.read().select("report_dt", "superseded")) == bag([(at(2), True), *[(at(3), False)] * 3])
+
+
 def test_query_writes_its_result(spark, tmp_path, small_tables):
     main(["query", "feed_batches", "--tables", small_tables, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0

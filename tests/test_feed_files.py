@@ -57,14 +57,15 @@ def test_transaction_lines(land):
     assert bag(rows) == bag((f"{BRANCH}/transactions_01012024.txt", day(1), *row) for row in lines.values())
 
 
-def test_one_large_file_is_split_among_tasks(spark, tmp_path):
-    (tmp_path / "data").mkdir()
-    lines = [f"{number};;;;;;" for number in range(2000)]
-    (tmp_path / "data/transactions_01012024.txt").write_text("\n" * 5000 + "\n".join(["header", *lines]))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    rows = staged(LandingFolder(session, str(tmp_path)), TRANSACTIONS)
-    assert bag(rows.select("trans_id", "problem")) == bag((str(number), None) for number in range(2000))
+@pytest.mark.parametrize("block_bytes", [11, 4096])
+def test_one_large_file_is_split_among_tasks(spark, block_bytes):
+    text = "\n" * 5000 + "\n".join(["header", *(f"{number};;;;;;" for number in range(2000))])
+    packed = frame(spark, "file_path string, file_bytes binary", [("data/transactions_01012024.txt", text.encode())])
+    table = LandingTable(packed, block_bytes)
+    in_table, in_folder = (staged(landing, TRANSACTIONS) for landing in (table, table.unpack()))
+    for rows in (in_table, in_folder):
+        assert bag(rows.select("trans_id", "problem")) == bag((str(number), None) for number in range(2000))
+    assert in_folder.selectExpr("spark_partition_id()").distinct().count() > 3
 
 
 def test_workbook_cells(land):

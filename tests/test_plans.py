@@ -79,6 +79,14 @@ def test_a_nightly_report_skips_old_deliveries_but_finds_their_postdated_rows(sp
     feed = [operation(at(1)), operation(at(9, 1), delivered=day(1)), operation(at(9, 2)), operation(at(10))]
     facts = StoredFacts(spark, str(tmp_path))
     facts.load(stage_transactions(frame(spark, "txn_feed", feed)))
-    recent = facts.made_between(day(8), day(9))
+    recent = facts.made_on([day(8), day(9)])
     assert sorted(row.trans_date for row in recent.collect()) == [at(9, 1), at(9, 2)]
-    assert re.search(r"PartitionFilters: .*file_date#\d+ >= 2024-01-08\) OR postdated", plan_of(recent))
+    assert re.search(r"PartitionFilters: .*file_date#\d+ >= 2024-01-08\) OR \(status#\d+ = postdated", plan_of(recent))
+
+
+def test_many_input_files_of_mixed_dates_give_one_file_per_day_and_status(spark, tmp_path):
+    feed = [operation(at(1 + number % 5), amt="1" if number % 7 else "one") for number in range(700)]
+    frame(spark, "txn_feed", feed).repartition(24).write.parquet(str(tmp_path / "txn_feed.parquet"))
+    facts = StoredFacts(spark, str(tmp_path / "warehouse"))
+    assert facts.load(Inputs(spark, str(tmp_path)).operations()) == [day(number) for number in range(1, 6)]
+    assert len(list((tmp_path / "warehouse").rglob("*.parquet"))) == 5 * 2

@@ -12,13 +12,13 @@ from tests.plain_readers import landed, sheet_rows, transaction_rows
 from tests.samples import awkward_rows, one_client_per_card, operation, transaction_file, workbook, write_tables
 from tests.support import at, bag, day, frame, run_sql
 from tillwatch.operators.staging import delivery_days, stage_transactions
-from tillwatch.plans.compaction import CompactionError, business_day_table, compact_by_business_day
+from tillwatch.plans.compaction import CompactionError, compact_by_business_day
 from tillwatch.plans.landing_run import run_landing
 from tillwatch.plans.loads import FeedTables, backfill, run_day
 from tillwatch.plans.upserts import CurrentTransactions
 from tillwatch.plans.warehouse import Warehouse
 from tillwatch.queries import common_sql, files_sql, history_sql, loads, loads_sql, streams
-from tillwatch.queries.common import with_text_end
+from tillwatch.queries.common import landing_folder, with_text_end
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.landing import LandingFolder
 from tillwatch.streaming.ingest import ingest_transaction_files
@@ -62,8 +62,9 @@ def plain_day(number: int) -> dict:
 
 
 def contents(warehouse: Warehouse) -> list:
-    tables = (warehouse.facts, warehouse.facts.quarantine, warehouse.terminals, warehouse.blacklist, warehouse.report)
-    return [bag(table.read()) for table in (*tables, warehouse.terminals.findings, warehouse.marks, warehouse.archive)]
+    tables = (warehouse.facts, warehouse.terminals, warehouse.blacklist, warehouse.report, warehouse.terminals.findings)
+    stored = [table.read() for table in (*tables, warehouse.marks, warehouse.archive)]
+    return [bag(rows) for rows in (*stored, warehouse.facts.quarantined())]
 
 
 def assert_loaded(warehouse: Warehouse, folder: str):
@@ -93,7 +94,7 @@ def test_files_give_the_same_warehouse_as_their_rows(spark, tmp_path, landing, w
     assert run_landing(landing, warehouse, Inputs(spark, folder).bank()) == days
     assert_loaded(warehouse, folder)
     assert bag(warehouse.report.read()) == bag(run_sql(folder, common_sql.NIGHTLY_REPORTS))
-    assert warehouse.facts.read().count() + warehouse.facts.quarantine.read().count() == len(rows["txn_feed"])
+    assert warehouse.facts.read().count() + warehouse.facts.quarantined().count() == len(rows["txn_feed"])
     assert bag(warehouse.duplicate_cards.read()) == bag([("C2", 2), ("C3", 2), ("C6", 2)])
     assert [row.max_update_dt.date() for row in warehouse.marks.read().collect()] == [days[-1]] * 3
 
@@ -106,6 +107,8 @@ def test_a_bad_day_holds_up_the_later_ones(landing, warehouse, bank, terminals):
     assert run_landing(landing, warehouse, bank) == [day(31)]
     assert warehouse.archive.days() == warehouse.facts.table.days() == [day(31)]
     assert bag(warehouse.blacklist.findings.read()) == bag([(None, "P1", "bad_date", False, day(31))])
+    unreadable = [("data/main/terminals_01022024.xlsx", "BadZipFile: File is not a zip file")] if terminals else []
+    assert bag(warehouse.unreadable.read().select("file_path", "error")) == bag(unreadable)
 
 
 def test_empty_deliveries_empty_the_snapshot_and_leave_the_marks(landing, warehouse, bank):
@@ -150,6 +153,50 @@ def test_a_straggler_is_added_to_its_day_but_never_replaces_it(landing, warehous
         run_landing(landing, warehouse, bank)
 
 
+def test_late_files_of_every_feed_leave_the_same_warehouse_as_a_fresh_run(spark, tmp_path, landing, warehouse):
+    bank = Inputs(spark, write_tables(tmp_path, **one_client_per_card("C1", "C2", "C3"))).bank()
+    alfa, beta, gamma = ([city, "POS", city, None] for city in ("Alfa", "Beta", "Gamma"))
+    deliver(landing, day(1), transactions=[operation(at(1, 23, 50), "C2", "Gamma")], terminals=[alfa, beta], blacklist=[])
+    after_midnight = [operation(at(2, 0, 10), card, "Alfa") for card in ("C1", "C2", "C3")]
+    deliver(landing, day(2), transactions=after_midnight, terminals=[alfa, beta, gamma], blacklist=[])
+    run_landing(landing, warehouse, bank)
+
+    hits = []
+    for late, hit in (
+        ({"blacklist": [["2024-01-01", "PC1"]]}, ("PC1", "invalid_passport")),
+        ({"terminals": [gamma]}, ("PC2", "city_hop")),
+        ({"transactions": [operation(at(1, 23, 55), "C3", "Beta")]}, ("PC3", "city_hop")),
+    ):
+        deliver(landing, day(1), "slow", **late)
+        assert run_landing(landing, warehouse, bank) == [day(1)]
+        assert bag(warehouse.report.read([day(2)]).select("passport", "event_type")) == bag(hits := [*hits, hit])
+    fresh = Warehouse(spark, str(tmp_path / "fresh"))
+    run_landing(landing, fresh, bank)
+    assert contents(warehouse) == contents(fresh)
+
+
+def test_the_late_files_drill_corrects_false_tombstones(spark, tmp_path):
+    def files(number: int, branch: str, hours: int) -> list[tuple]:
+        contents = {
+            "transactions_%d%m%Y.txt": transaction_file(operation(at(number, 9), terminal=branch)),
+            "terminals_%d%m%Y.xlsx": workbook([branch, "POS", branch, None]),
+            "passport_blacklist_%d%m%Y.xlsx": workbook(),
+        }
+        return [(f"data/{branch}/{day(number):{name}}", at(number, hours), data) for name, data in contents.items()]
+
+    landed_files = [*files(1, "A", 30), *files(1, "B", 1), *files(2, "A", 1), *files(2, "B", 31)]
+    folder = write_tables(tmp_path, landing_files=landed_files, **one_client_per_card("C1"))
+    assert bag(loads.landing_late_files(spark, folder)) == bag(
+        [(1, day(1), 2, 2, 0, 1, 6), (1, day(2), 1, 1, 0, 0, 3), (2, day(1), 2, 2, 0, 1, 6), (2, day(2), 2, 0, 0, 1, 6)]
+    )
+
+
+def test_a_wholly_quarantined_day_still_advances_the_mark(spark, tmp_path, warehouse):
+    inputs = Inputs(spark, write_tables(tmp_path, txn_feed=[operation(at(1)), operation(at(2), amt="ten")]))
+    warehouse.load(FeedTables.of(inputs).deliveries())
+    assert warehouse.marks.read().where("table_name = 'dwh_fact_transactions'").first().max_update_dt == at(2)
+
+
 def test_streamed_files_and_landing_runs_take_turns(landing, warehouse, bank):
     def reported():
         return sorted(row.event_dt for row in warehouse.report.read().collect())
@@ -164,7 +211,7 @@ def test_streamed_files_and_landing_runs_take_turns(landing, warehouse, bank):
     os.utime(Path(landing.path, "data/main/transactions_02012024.txt"), (86_400, 86_400))
     ingest_transaction_files(landing, warehouse, bank)
     assert reported() == [at(1, 9), at(1, 10), at(2, 9)]
-    assert warehouse.facts.quarantine.read().first().file_path == "data/main/transactions_02012024.txt"
+    assert warehouse.facts.quarantined().first().file_path == "data/main/transactions_02012024.txt"
 
 
 def test_landing_run_and_recovery_drill_on_the_given_files(spark, tmp_path, medium_tables):
@@ -198,14 +245,25 @@ def test_landing_run_and_recovery_drill_on_the_given_files(spark, tmp_path, medi
     assert bag(loads.landing_run_restart(spark, medium_tables)) == bag(expected)
 
 
-def test_streaming_the_given_files(spark, tmp_path, small_tables):
-    waiting = landed(small_tables, files_sql.PENDING_FILES, "transactions")
-    feed = [(*row, on) for _, on, content in waiting for row in transaction_rows(content)]
-    folder = write_tables(tmp_path, txn_feed=feed)
-    for name in ("terminal_feed", "blacklist_feed", "bank_cards", "bank_accounts", "bank_clients"):
-        shutil.copyfile(f"{small_tables}/{name}.parquet", f"{folder}/{name}.parquet")
-    report = run_sql(folder, common_sql.NIGHTLY_REPORTS)
-    assert report.num_rows and bag(streams.stream_transaction_files(spark, small_tables)) == bag(report)
+def test_streaming_the_given_files_finds_the_hits_of_a_landing_run(spark, medium_tables, warehouse):
+    inputs = Inputs(spark, medium_tables)
+    for history, name in ((warehouse.terminals, "terminal_feed"), (warehouse.blacklist, "blacklist_feed")):
+        history.load(inputs.table(name), delivery_days(inputs.table(name)))
+    ready = run_landing(landing_folder(inputs), warehouse, inputs.bank())
+
+    streamed = streams.stream_transaction_files(spark, medium_tables)
+    on_ready_days = F.to_date("event_dt").isin(ready)
+    assert bag(streamed.where(on_ready_days)) == bag(warehouse.report.read()) != bag([])
+    assert not streamed.where(~on_ready_days).isEmpty()
+
+
+def test_the_stream_revises_its_report_when_a_readable_snapshot_arrives(spark, tmp_path, landing, warehouse):
+    bank = Inputs(spark, write_tables(tmp_path, **one_client_per_card("C1"))).bank()
+    deliver(landing, day(2), transactions=[operation(at(2, 9))])
+    for blacklist, hits in ((b"cut off", 0), ([["2024-01-01", "PC1"]], 1)):
+        deliver(landing, day(1), blacklist=blacklist)
+        ingest_transaction_files(landing, warehouse, bank)
+        assert (warehouse.report.read().count(), warehouse.unreadable.read().count()) == (hits, 1 - hits)
 
 
 def test_nightly_runs_continue_a_backfill_and_can_be_repeated(spark, awkward_tables, warehouse):
@@ -228,9 +286,9 @@ def test_a_corrected_delivery_clears_its_quarantine(spark, warehouse):
         warehouse.facts.load(stage_transactions(frame(spark, "txn_feed", [operation(at(1), amt=a) for a in amounts])))
 
     load("1", "one")
-    assert bag(warehouse.facts.quarantine.read().select("raw_amt", "problem")) == bag([("one", "bad_amount")])
+    assert bag(warehouse.facts.quarantined().select("raw_amt", "problem")) == bag([("one", "bad_amount")])
     load("1", "1")
-    assert (warehouse.facts.read().count(), warehouse.facts.quarantine.read().count()) == (2, 0)
+    assert (warehouse.facts.read().count(), warehouse.facts.quarantined().count()) == (2, 0)
 
 
 def test_upserts_do_not_depend_on_how_the_days_are_divided(spark, tmp_path, awkward_tables):
@@ -261,9 +319,23 @@ def test_a_resent_row_is_merged_without_rewriting_stored_days(spark, tmp_path):
 
 def test_a_faulty_compaction_is_not_committed(spark, warehouse, monkeypatch):
     warehouse.facts.load(stage_transactions(frame(spark, "txn_feed", [operation(at(1)), operation(at(2))])))
-    target = business_day_table(spark, warehouse.folder)
+    target = warehouse.facts.by_business_day
     write = target.draft
     monkeypatch.setattr(target, "draft", lambda rows: write(rows.withColumn("terminal", F.lit("garbled"))))
     with pytest.raises(CompactionError):
-        compact_by_business_day(warehouse.facts.read(), target)
+        compact_by_business_day(warehouse.facts)
     assert target.days() == []
+
+
+def test_compaction_rewrites_only_touched_days_and_serves_reads_by_business_day(spark, warehouse):
+    facts, target = warehouse.facts, warehouse.facts.by_business_day
+    facts.load(staged_rows(spark, [operation(at(number)) for number in range(1, 11)]))
+    compact_by_business_day(facts)
+    for late_day, touched in ((3, [day(3)]), (5, [day(3), day(5)])):
+        facts.load(staged_rows(spark, [operation(at(late_day, 1), delivered=day(11))]))
+        before, expected = target.writes(), bag([(at(3),), (at(5),), (at(late_day, 1),)])
+        assert bag(facts.made_on([day(3), day(5)]).select("trans_date")) == expected
+        compact_by_business_day(facts)
+        assert target.changed_since(before) == touched
+        made = facts.made_on([day(3), day(5)])
+        assert bag(made.select("trans_date")) == expected and all(target.path in path for path in made.inputFiles())

@@ -7,17 +7,19 @@ import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch import queries
 from tillwatch.operators.holders import Bank
 from tillwatch.operators.rules import RULES, STANDARD, Thresholds
-from tillwatch.plans.compaction import business_day_table, compact_by_business_day
+from tillwatch.operators.staging import without_thousands_separators
+from tillwatch.plans.compaction import compact_by_business_day
 from tillwatch.plans.landing_run import run_landing
-from tillwatch.plans.loads import FeedTables, backfill, run_day
-from tillwatch.plans.publishing import PublishedReport
+from tillwatch.plans.loads import FeedTables, backfill, reissue_reports, release_quarantine, run_day
+from tillwatch.plans.publishing import PublishedReport, PublishedWarehouse
 from tillwatch.plans.warehouse import Warehouse
 from tillwatch.session import build_session
 from tillwatch.sources.inputs import SCHEMAS, Inputs
@@ -81,18 +83,34 @@ def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
     _warehouse(spark, options).restate_report(_bank(spark, options))
 
 
+def _reissue(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Issue a new report for each day whose hits have changed since its last issue, and keep the earlier ones."""
+    reissue_reports(_warehouse(spark, options), _bank(spark, options), (options.clock or datetime.now)())
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Correct the quarantined transactions, move those that then pass to the facts, and restate their days."""
+
+    def as_given(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("amt", F.expr(options.amount))
+
+    correction = as_given if options.amount else without_thousands_separators
+    release_quarantine(_warehouse(spark, options), _bank(spark, options), correction)
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the fact table by business day."""
-    facts = Warehouse(spark, options.warehouse).facts.read()
-    compact_by_business_day(facts, business_day_table(spark, options.warehouse))
+    """Regroup the deliveries that have come since the last compaction by business day."""
+    compact_by_business_day(Warehouse(spark, options.warehouse).facts)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Publish the report, or one day of it, to a database table."""
-    report = Warehouse(spark, options.warehouse).report
-    days = [options.day] if options.day else report.table.days()
-    published = PublishedReport(_database(spark, options.url), options.table, f"{report.table.path}_unpublished")
-    published.publish(report.read(days), [datetime.combine(day + timedelta(days=1), time()) for day in days])
+    """Publish the report, and on request the facts, histories and load marks, to a database: all days or one."""
+    warehouse, database = Warehouse(spark, options.warehouse), _database(spark, options.url)
+    days = [options.day] if options.day else warehouse.report.table.days()
+    report = PublishedReport(database, options.table, f"{warehouse.report.table.path}_unpublished")
+    report.publish(warehouse.report.read(days), days)
+    if options.all_tables:
+        PublishedWarehouse(database, warehouse).publish(options.day)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -122,7 +140,7 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     limits = Thresholds(options.hop_minutes, options.min_rejects, options.guessing_minutes)
-    return Warehouse(spark, options.warehouse, limits, dict(options.label))
+    return Warehouse(spark, options.warehouse, limits, dict(options.label), options.clock)
 
 
 def _bank(spark: SparkSession, options: argparse.Namespace) -> Bank:
@@ -141,6 +159,11 @@ def _minutes(text: str) -> timedelta:
     return timedelta(minutes=int(text))
 
 
+def _clock(text: str) -> Callable[[], datetime]:
+    fixed = None if text == "now" else datetime.fromisoformat(text)
+    return lambda: fixed or datetime.now()
+
+
 def _label(text: str) -> tuple[str, str]:
     rule, _, wording = text.partition("=")
     if rule not in RULES or not wording:
@@ -166,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     reporting.add_argument("--min-rejects", type=int, default=STANDARD.min_rejects)
     reporting.add_argument("--guessing-minutes", type=_minutes, default=STANDARD.guessing_window)
     reporting.add_argument("--label", type=_label, action="append", default=[], metavar="RULE=TEXT")
+    reporting.add_argument("--clock", type=_clock, help="stamp reports with this time, or 'now'; midnight by default")
 
     def add(job: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = jobs.add_parser(job.__name__.lstrip("_"), parents=parents, help=job.__doc__, description=job.__doc__)
@@ -180,14 +204,19 @@ def _parser() -> argparse.ArgumentParser:
     ingest = add(_ingest, reporting)
     source = ingest.add_mutually_exclusive_group(required=True)
     source.add_argument("--inbox", help="the folder in which Parquet deliveries arrive")
-    source.add_argument("--landing", help="the folder under whose data/ text files arrive")
+    source.add_argument("--landing", help="the folder under whose data/ the feed files arrive")
     ingest.add_argument("--every", help="keep running at an interval such as '1 minute'")
     add(_restate, reporting)
+    add(_reissue, reporting)
+    add(_release, reporting).add_argument(
+        "--amount", help="a SQL expression that mends the text amt; by default thousands separators are removed"
+    )
     add(_compact, stored)
     publish = add(_publish, stored)
     publish.add_argument("--url", required=True, help="the JDBC address")
     publish.add_argument("--table", default="rep_fraud")
     publish.add_argument("--day", type=date.fromisoformat)
+    publish.add_argument("--all-tables", action="store_true", help="also the facts, histories and load marks")
     add(_sql, stored, answering).add_argument("statement")
     add(_unused, stored)
     query = add(_query, answering)

@@ -35,11 +35,16 @@ def on_days(column: str, days: Iterable[date]) -> Column:
     return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
 
-def days_near(days: Iterable[date | None], anchors: Iterable[date | None], before: timedelta, after: timedelta) -> list:
-    """Those of ``days`` that have an instant from ``before`` one of the ``anchors`` days until ``after`` it."""
+def days_around(anchors: Iterable[date | None], before: timedelta, after: timedelta) -> list[date]:
+    """The days that have an instant from ``before`` one of the ``anchors`` days until ``after`` it, oldest first."""
     offsets = range(-before // ONE_DAY, math.ceil(after / ONE_DAY) + 1)
     near = {anchor.toordinal() + offset for anchor in anchors if anchor for offset in offsets}
-    return [day for day in days if day and day.toordinal() in near]
+    return [date.fromordinal(number) for number in sorted(near) if 1 <= number <= date.max.toordinal()]
+
+
+def days_near(days: Iterable[date | None], anchors: Iterable[date | None], before: timedelta, after: timedelta) -> list:
+    """Those of ``days`` that are among the :func:`days_around` the ``anchors``."""
+    return sorted(set(days).intersection(days_around(anchors, before, after)))
 
 
 def day_of(timestamp: str) -> Column:

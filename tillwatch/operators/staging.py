@@ -26,6 +26,11 @@ def stage_transactions(feed: DataFrame) -> DataFrame:
     return typed.withColumn("problem", F.when(unreadable, "bad_amount").when(too_long, "too_long"))
 
 
+def without_thousands_separators(feed: DataFrame) -> DataFrame:
+    """A correction for raw amounts such as ``1 046,40`` and ``1.046,40``, which staging refuses as they are."""
+    return feed.withColumn("amt", F.regexp_replace("amt", "(?<=[0-9])[ .](?=[0-9]{3},)", ""))
+
+
 def accepted(staged: DataFrame) -> DataFrame:
     """The staged rows that may enter the fact table."""
     return staged.where(F.col("problem").isNull())

@@ -1,37 +1,42 @@
 """Regrouping the fact table from delivery days into business days."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillwatch.feeds import TRANSACTIONS
 from tillwatch.functions.amounts import total
-from tillwatch.functions.times import day_of
-from tillwatch.plans.facts import FACT_SCHEMA
+from tillwatch.functions.times import day_of, on_days
+from tillwatch.plans.facts import StoredFacts
 from tillwatch.session import concurrently
-from tillwatch.storage.tables import Table, gathered
+from tillwatch.storage.tables import gathered
 
 
 class CompactionError(RuntimeError):
     """The rewritten rows do not add up to the original ones."""
 
 
-def business_day_table(spark: SparkSession, folder: str) -> Table:
-    """The warehouse's facts by the day on which they were made. Rows without a time lie under the null day."""
-    path = f"{folder}/{TRANSACTIONS.target}_by_business_day"
-    return Table(spark, path, f"{FACT_SCHEMA}, business_day date", "business_day")
+def compact_by_business_day(facts: StoredFacts) -> None:
+    """Rewrite the business days that new or changed deliveries touch. Rows without a time lie under the null day.
 
+    The new days replace the old ones only once their row count, sum and checksum have been checked. From then on,
+    reads by business day use them in place of those deliveries.
+    """
+    target, fresh, covered = facts.by_business_day, facts.uncompacted_days(), facts.table.writes()
+    if not fresh:
+        return
+    arrived = facts.read(fresh).withColumn("business_day", day_of("trans_date"))
+    compacted_before = target.note("deliveries", {})
+    outdated = on_days("file_date", [day for day in fresh if day.isoformat() in compacted_before])
+    touched = arrived.unionByName(target.read().where(outdated)).select("business_day").distinct()
+    days = [row.business_day for row in touched.collect()]
 
-def compact_by_business_day(facts: DataFrame, target: Table) -> None:
-    """Make ``facts`` the whole content of ``target``, but only once the written copy has been checked."""
+    rows = arrived.unionByName(target.read(days).where(~outdated))
     draft, expected = concurrently(
-        facts.sparkSession,
-        lambda: target.draft(gathered(facts.withColumn("business_day", day_of("trans_date")), "business_day")),
-        lambda: _control_totals(facts),
+        target.spark, lambda: target.draft(gathered(rows, "business_day")), lambda: _control_totals(rows)
     )
-    written = _control_totals(target.read_draft(draft).select(*facts.columns))
+    written = _control_totals(target.read_draft(draft).select(*rows.columns))
     if written != expected:
         raise CompactionError(f"expected {expected} but wrote {written}; {target.path} is unchanged")
-    target.commit(draft, replacing=target.days())
+    target.commit(draft, replacing=days, notes={"deliveries": covered})
 
 
 def business_day_totals(compacted: DataFrame) -> DataFrame:

@@ -1,82 +1,102 @@
 """The transaction fact table and its quarantine."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import TRANSACTIONS
-from tillwatch.functions.times import day_of, instant
+from tillwatch.functions.times import day_of, instant, on_days
 from tillwatch.operators.history import OPEN_END
-from tillwatch.operators.staging import accepted
-from tillwatch.session import concurrently
+from tillwatch.operators.staging import accepted, stage_transactions
+from tillwatch.storage.scratch import materialize_counted
 from tillwatch.storage.tables import Table, gathered
 
 FACT_SCHEMA = (
     f"{TRANSACTIONS.schema}, deleted_flg string, effective_from timestamp_ntz, effective_to timestamp_ntz, "
     "file_date date"
 )
-_QUARANTINE_SCHEMA = (
-    f"{TRANSACTIONS.schema}, raw_amt string, file_path string, line string, problem string, file_date date"
-)
-
-_ENOUGH_FILES = 8
 
+# What only a refused row keeps: its raw amount, the reason and, if it came from a file, the path and the whole line.
+_EVIDENCE = ("raw_amt", "file_path", "line", "problem")
+_QUARANTINE_COLUMNS = (*TRANSACTIONS.columns, *_EVIDENCE, "file_date")
 
-def fact_rows(staged: DataFrame) -> DataFrame:
-    """The accepted rows as facts: valid from their load stamp and never closed. Repeats are kept.
+ACCEPTED, POSTDATED, QUARANTINED, RELEASED = "accepted", "postdated", "quarantined", "released"
 
-    Facts are written by the tasks that read them, unless so few files would leave that to a few tasks.
-    """
-    if len(staged.inputFiles()) < _ENOUGH_FILES:
-        staged = gathered(staged, "file_date")
-    return accepted(staged).withColumns(
-        {
-            "deleted_flg": F.lit("N"),
-            "effective_from": F.col("update_dt"),
-            "effective_to": instant(OPEN_END),
-            "postdated": F.coalesce(day_of("trans_date") > F.col("file_date"), F.lit(False)),
-        }
-    )
+Correction = Callable[[DataFrame], DataFrame]
 
 
-def quarantine_rows(staged: DataFrame) -> DataFrame:
-    """The rows with a problem, with their raw amount and, if they came from a file, its path and the whole line."""
-    absent = {name: F.lit(None).cast("string") for name in ("file_path", "line") if name not in staged.columns}
-    return gathered(staged.where(F.col("problem").isNotNull()).withColumns(absent), "file_date")
+def delivery_rows(staged: DataFrame) -> DataFrame:
+    """All staged rows with their ``status``, gathered by day for one write. Repeats are kept."""
+    return gathered(_classified(staged), "file_date")
 
 
 class StoredFacts:
-    """Transactions by the day of their delivery, so that a load writes only its own days.
+    """Transactions by the day of their delivery, so that a load writes only its own days, and within it by status.
 
-    The rare rows dated after their delivery get a subfolder of their own. They are the only reason for a
-    day's report to look into old deliveries, and this way it need not read the rest of them.
+    One write thus serves the facts and the quarantine, and a reader opens only the side that it wants. The rare facts
+    that are dated after their delivery lie apart too: they are the only reason for a day's report to look into old
+    deliveries. ``by_business_day`` is the copy that compaction keeps, which reads by business day prefer.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        path = f"{folder}/{TRANSACTIONS.target}"
-        self.table = Table(spark, path, f"{FACT_SCHEMA}, postdated boolean", "file_date", "postdated")
-        self.quarantine = Table(spark, f"{path}_quarantine", _QUARANTINE_SCHEMA, "file_date")
-
-    def load(self, staged: DataFrame, days: Iterable[date] = ()) -> None:
-        """Replace the deliveries that occur in ``staged``, and those of ``days``."""
-        days = list(days)
-        facts, refused = concurrently(
-            staged.sparkSession,
-            lambda: self.table.draft(fact_rows(staged)),
-            lambda: self.quarantine.draft(quarantine_rows(staged)),
+        path, evidence = f"{folder}/{TRANSACTIONS.target}", ", ".join(f"{name} string" for name in _EVIDENCE)
+        self.table = Table(spark, path, f"{FACT_SCHEMA}, {evidence}, status string", "file_date", "status")
+        self.by_business_day = Table(
+            spark, f"{path}_by_business_day", f"{FACT_SCHEMA}, business_day date", "business_day"
         )
-        delivered = {*days, *facts.days, *refused.days}
-        self.quarantine.commit(refused, replacing=delivered)
-        self.table.commit(facts, replacing=delivered)
+
+    def load(self, staged: DataFrame, days: Iterable[date] = ()) -> list[date]:
+        """Replace the deliveries that occur in ``staged``, which are returned, and empty any other of ``days``."""
+        return self.table.replace(delivery_rows(staged), days).days
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The facts of all deliveries, or of those on ``days``."""
-        return self.table.read(days).drop("postdated")
-
-    def made_between(self, first: date, last: date) -> DataFrame:
-        """The operations made from the day ``first`` to the day ``last`` that had been delivered by then."""
-        known = self.table.read(day for day in self.table.days() if day <= last)
-        may_hold_them = (F.col("file_date") >= first) | F.col("postdated")
-        return known.where(may_hold_them & day_of("trans_date").between(first, last)).drop("postdated")
+        return _facts(self.table.read(days))
+
+    def quarantined(self) -> DataFrame:
+        """The refused rows that have not been released."""
+        rows = self.table.read().select(*_QUARANTINE_COLUMNS, "status")
+        refused, released = (rows.where(F.col("status") == kind).drop("status") for kind in (QUARANTINED, RELEASED))
+        return refused.exceptAll(released) if self.table.note("releases") else refused
+
+    def release(self, correction: Correction) -> DataFrame:
+        """Correct the quarantined rows, move those that then pass to the facts of their delivery, and return them.
+
+        The correction takes and returns rows with the feed's columns, ``amt`` being the raw text. Lines that could not
+        be split or timed stay where they are. One append adds the facts, and copies that cancel the refused rows.
+        """
+        refused = self.quarantined().where(F.col("problem").isin("bad_amount", "too_long"))
+        raw = refused.withColumns({"refused": F.struct(*refused.columns), "amt": F.col("raw_amt")})
+        passing, count = materialize_counted(accepted(stage_transactions(correction(raw))))
+        if count:
+            cancelled = passing.select("refused.*", F.lit(RELEASED).alias("status"))
+            rows = _classified(passing.drop("refused")).unionByName(cancelled, allowMissingColumns=True)
+            self.table.append(gathered(rows, "file_date"), {"releases": self.table.note("releases", 0) + 1})
+        return passing.select(*TRANSACTIONS.columns, "file_date")
+
+    def uncompacted_days(self) -> list[date]:
+        """The deliveries that have come or changed since the last compaction."""
+        return self.table.changed_since(self.by_business_day.note("deliveries", {}))
+
+    def made_on(self, days: Collection[date]) -> DataFrame:
+        """The operations made on ``days``: from those compacted days, and from the deliveries not yet compacted."""
+        fresh = self.uncompacted_days()
+        compacted = self.by_business_day.read(days).where(~on_days("file_date", fresh)).drop("business_day")
+        may_hold_them = (F.col("file_date") >= min(days)) | (F.col("status") == POSTDATED)
+        recent = _facts(self.table.read(fresh).where(may_hold_them))
+        return recent.where(on_days("CAST(trans_date AS date)", days)).unionByName(compacted)
+
+
+def _classified(staged: DataFrame) -> DataFrame:
+    """A fact is valid from its load stamp and is never closed."""
+    refused = F.col("problem").isNotNull()
+    status = F.when(refused, QUARANTINED).when(day_of("trans_date") > F.col("file_date"), POSTDATED).otherwise(ACCEPTED)
+    given = {name: F.col(name) if name in staged.columns else F.lit(None).cast("string") for name in _EVIDENCE}
+    validity = {"deleted_flg": F.lit("N"), "effective_from": F.col("update_dt"), "effective_to": instant(OPEN_END)}
+    return staged.withColumns({"status": status} | validity | {name: F.when(refused, given[name]) for name in given})
+
+
+def _facts(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("status").isin(ACCEPTED, POSTDATED)).drop("status", *_EVIDENCE)

@@ -16,6 +16,7 @@ from tillwatch.sources.landing import Landing
 from tillwatch.sources.validation import stage_feed
 from tillwatch.sources.workbooks import sheet_rows, unreadable_workbooks
 from tillwatch.storage.scratch import materialize
+from tillwatch.storage.tables import gathered
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +33,20 @@ class Intake:
 
 
 def run_landing(landing: Landing, warehouse: Warehouse, bank: Bank) -> list[date]:
-    """Load all ready days and return them. They are processed together, with the same result as one run per night."""
+    """Load all ready days and return them. They are processed together, with the same result as one run per night.
+
+    A file that arrives after its day was loaded leaves the warehouse as a fresh run over all files would.
+    """
     intake = find_intake(landing, warehouse)
     return load_intake(intake, warehouse, bank) if intake else []
 
 
 def find_intake(landing: Landing, warehouse: Warehouse) -> Intake | None:
     """What a run would load now: the ready days up to the first with an unreadable workbook, if there are any."""
-    waiting = _waiting_files(landing, warehouse)
+    waiting = list_pending(landing)
+    if warehouse.archive.days():
+        unrecorded = waiting.join(warehouse.archive.read(), "file_path", "left_anti").select("load_date").distinct()
+        waiting = whole_days(waiting, warehouse, [row.load_date for row in unrecorded.collect()])
     batches = sorted(feed_batches(waiting).collect())
     if incomplete := [batch.load_date for batch in batches if not batch.complete]:
         log.warning("%s lacks a feed and holds up the days after it", incomplete[0])
@@ -47,52 +54,48 @@ def find_intake(landing: Landing, warehouse: Warehouse) -> Intake | None:
     if not days:
         return None
 
-    def staged(feed: Feed) -> DataFrame:
-        return stage_feed(landing, files_of(waiting.where(on_days("load_date", days)), feed), feed)
-
-    # Workbooks are slow to decode and are needed several times, so their rows are stored.
-    transactions, terminals, blacklist = concurrently(
-        warehouse.spark,
-        lambda: staged(TRANSACTIONS),
-        lambda: materialize(staged(TERMINALS)),
-        lambda: materialize(staged(BLACKLIST)),
-    )
+    terminals, blacklist = read_snapshots(landing, waiting.where(on_days("load_date", days)))
     unreadable = unreadable_workbooks(terminals).unionByName(unreadable_workbooks(blacklist))
-    if damaged := unreadable.orderBy("load_date", "file_path").first():
-        log.warning("stopping before %s: cannot read %s (%s)", damaged.load_date, damaged.file_path, damaged.error)
-        days = [day for day in days if day < damaged.load_date]
+    if damaged := warehouse.record_unreadable(unreadable, days):
+        days = [day for day in days if day < damaged[0]]
+    transactions = stage_feed(landing, files_of(waiting.where(on_days("load_date", days)), TRANSACTIONS), TRANSACTIONS)
     return Intake(days, waiting, transactions, sheet_rows(terminals), sheet_rows(blacklist)) if days else None
 
 
 def load_intake(intake: Intake, warehouse: Warehouse, bank: Bank) -> list[date]:
-    """Load and report the intake's days, and return them.
+    """Load the intake's days, report them and all loaded days after them, and return them.
 
     Their files are recorded in the warehouse's archive table last, and are not moved. So a run that stops
     earlier leaves its days waiting, and the next run writes them again.
     """
-    days = intake.days
-    feeds = (intake.transactions, intake.terminals, intake.blacklist)
-    warehouse.load(Deliveries(*[Delivery(rows, days) for rows in feeds]), bank)
-    warehouse.report_days(bank, days)
-    warehouse.archive.replace(intake.files.where(on_days("load_date", days)))
-    log.info("loaded %s", ", ".join(map(str, days)))
+    if days := intake.days:
+        feeds = (intake.transactions, intake.terminals, intake.blacklist)
+        warehouse.load(Deliveries(*[Delivery.on(rows, days) for rows in feeds]), bank)
+        warehouse.report_from(bank, min(days))
+        warehouse.archive.replace(gathered(intake.files.where(on_days("load_date", days)), "load_date"))
+        log.info("loaded %s", ", ".join(map(str, days)))
     return days
 
 
-def _waiting_files(landing: Landing, warehouse: Warehouse) -> DataFrame:
-    """All pending files of the days that have a file not yet recorded.
+def list_pending(landing: Landing) -> DataFrame:
+    """The pending files, from the one listing that a run makes."""
+    return pending_files(materialize(feed_catalog(landing.listing())))
 
-    A day is always loaded whole, so a branch's straggler brings back the files already loaded for its date.
-    """
-    pending = materialize(pending_files(feed_catalog(landing.listing())))
-    if not warehouse.archive.days():
-        return pending
-    recorded = warehouse.archive.read()
-    new_days = pending.join(recorded, "file_path", "left_anti").select("load_date").distinct()
-    days = [row.load_date for row in new_days.collect()]
+
+def whole_days(pending: DataFrame, warehouse: Warehouse, days: list[date]) -> DataFrame:
+    """All pending files of ``days``. A day is always loaded whole, so a straggler brings back those already loaded."""
     if lost := warehouse.archive.read(days).join(pending, "file_path", "left_anti").first():
         raise FileNotFoundError(
             f"{lost.load_date} has new files, but loading it again would lose {lost.file_path}, "
             "which no longer waits in the landing area"
         )
     return pending.where(on_days("load_date", days))
+
+
+def read_snapshots(landing: Landing, files: DataFrame) -> list[DataFrame]:
+    """The staged terminal and blacklist workbooks. They are slow to decode and needed several times, so are stored."""
+
+    def staged(feed: Feed) -> DataFrame:
+        return materialize(stage_feed(landing, files_of(files, feed), feed))
+
+    return concurrently(files.sparkSession, lambda: staged(TERMINALS), lambda: staged(BLACKLIST))

@@ -1,12 +1,14 @@
 """The cumulative fraud report."""
 
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.functions.times import day_of
-from tillwatch.operators.report import REPORT_SCHEMA
+from tillwatch.functions.times import date_array, day_of
+from tillwatch.operators.report import REPORT_SCHEMA, report_restatement
+from tillwatch.storage.scratch import materialize
 from tillwatch.storage.tables import Table, gathered
 
 
@@ -23,3 +25,45 @@ class StoredReport:
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The whole report, or that of ``days``."""
         return self.table.read(days).drop("report_day")
+
+
+class IssuedReports:
+    """Every issue of each day's report, for readers who must be able to see what they were told and when."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = Table(spark, f"{folder}/rep_fraud_issues", f"{REPORT_SCHEMA}, report_day date", "report_day")
+
+    def issue(self, report: DataFrame, clocks: Mapping[date, datetime]) -> None:
+        """Add the report's rows of each day in ``clocks``, stamped with its clock. An issue may have no rows.
+
+        A day that has an issue as recent as that is left alone, so a run can be repeated.
+        """
+        latest = self._latest_clocks()
+        due = {day: clock for day, clock in clocks.items() if day not in latest or clock > latest[day]}
+        if due:
+            stamped = report.withColumn("report_day", day_of("event_dt")).withColumn("report_dt", _clock_of_day(due))
+            notes = {"clocks": {day.isoformat(): clock.isoformat() for day, clock in (latest | due).items()}}
+            self.table.append(gathered(stamped.where("report_dt IS NOT NULL"), "report_day"), notes)
+
+    def reissue(self, current: DataFrame, last_day: date, clock: datetime) -> list[date]:
+        """Issue again, in full, each day up to ``last_day`` whose latest issue differs from the ``current`` report."""
+        current = materialize(current)
+        differing = report_restatement(self.read().where("NOT superseded").drop("superseded"), current)
+        changed = differing.select(day_of("event_dt").alias("day")).where(F.col("day") <= last_day).distinct()
+        days = sorted(row.day for row in changed.collect())
+        self.issue(current, dict.fromkeys(days, clock))
+        return days
+
+    def read(self) -> DataFrame:
+        """All issued rows, each with whether its day has been issued again since, as ``superseded``."""
+        superseded = F.col("report_dt") < _clock_of_day(self._latest_clocks())
+        return self.table.read().withColumn("superseded", superseded).drop("report_day")
+
+    def _latest_clocks(self) -> dict[date, datetime]:
+        noted = self.table.note("clocks", {})
+        return {date.fromisoformat(day): datetime.fromisoformat(clock) for day, clock in noted.items()}
+
+
+def _clock_of_day(clocks: Mapping[date, datetime]) -> Column:
+    stamps = F.lit([clock.isoformat() for clock in clocks.values()]).cast("array<timestamp_ntz>")
+    return F.try_element_at(F.map_from_arrays(date_array(clocks), stamps), "report_day")

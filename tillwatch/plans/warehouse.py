@@ -1,16 +1,16 @@
 """The warehouse: a folder of tables, and the steps that every kind of load takes on them."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import BLACKLIST, TERMINALS, TRANSACTIONS
-from tillwatch.functions.times import day_of
+from tillwatch.functions.times import date_array, day_of, days_around, on_days
 from tillwatch.operators.history import OPEN_END, as_of
 from tillwatch.operators.holders import Bank, card_holders, duplicate_cards, listings_from_history, match_blacklist
 from tillwatch.operators.marks import MARKS_SCHEMA, advance_load_marks, seed_load_marks
@@ -19,9 +19,9 @@ from tillwatch.operators.rules import STANDARD, Thresholds
 from tillwatch.operators.staging import delivered_on, delivery_days
 from tillwatch.plans.facts import StoredFacts
 from tillwatch.plans.histories import StoredHistory
-from tillwatch.plans.marts import StoredReport
+from tillwatch.plans.marts import IssuedReports, StoredReport
 from tillwatch.session import concurrently, prepare_session
-from tillwatch.storage.tables import Table
+from tillwatch.storage.tables import Table, gathered
 
 log = logging.getLogger(__name__)
 
@@ -35,17 +35,24 @@ _HIT_COUNTERS = {
 
 @dataclass(frozen=True)
 class Delivery:
-    """One feed's ``rows``, each with its ``file_date``, and the ``days`` delivered, which may include empty ones."""
+    """One feed's ``rows``, each with its ``file_date``, and the ``days`` delivered, which may include empty ones.
+
+    Transactions need to name only their empty days, because writing them finds the others.
+    """
 
     rows: DataFrame
-    days: Sequence[date]
+    days: Sequence[date] = ()
 
     @classmethod
-    def of(cls, feed: DataFrame, only: Column | None = None) -> "Delivery":
-        """The days on which a feed table has rows, optionally only where a condition on ``file_date`` holds."""
-        rows = feed if only is None else feed.where(only)
+    def of(cls, rows: DataFrame) -> "Delivery":
+        """The rows, with the days on which there are any."""
         return cls(rows, delivery_days(rows))
 
+    @classmethod
+    def on(cls, feed: DataFrame, days: Sequence[date]) -> "Delivery":
+        """These days of a feed."""
+        return cls(delivered_on(feed, days), days)
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -60,45 +67,56 @@ class Warehouse:
     """The tables in ``folder``, which are created as they are first written.
 
     Every step replaces whole days, and can be repeated after a failure with the same result.
-    ``limits`` and ``labels`` set the rules' thresholds and their wording in the report.
+    ``limits`` and ``labels`` set the rules' thresholds and their wording in the report. A ``clock``, such as
+    ``datetime.now``, stamps each report with the time of its run in place of the midnight after its day.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, limits: Thresholds = STANDARD, labels: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        limits: Thresholds = STANDARD,
+        labels: Mapping[str, str] | None = None,
+        clock: Callable[[], datetime] | None = None,
     ):
         prepare_session(spark)
-        self.spark, self.folder, self.limits, self.labels = spark, folder, limits, labels
+        self.spark, self.folder, self.limits, self.labels, self.clock = spark, folder, limits, labels, clock
         self.facts = StoredFacts(spark, folder)
         self.terminals = StoredHistory(spark, folder, TERMINALS)
         self.blacklist = StoredHistory(spark, folder, BLACKLIST)
         self.report = StoredReport(spark, folder)
+        self.issues = IssuedReports(spark, folder)
+        self.unreadable = Table(
+            spark, f"{folder}/unreadable_workbooks", "file_path string, error string, load_date date", "load_date"
+        )
         self.marks = Table(spark, f"{folder}/load_marks", MARKS_SCHEMA)
         self.duplicate_cards = Table(spark, f"{folder}/duplicate_cards", "card_num string, copies bigint")
-        self.archive = Table(
-            spark,
-            f"{folder}/archived_files",
-            "file_path string, feed string, size_bytes bigint, load_date date",
-            "load_date",
-        )
+        ledger = "file_path string, feed string, size_bytes bigint, load_date date"
+        self.archive = Table(spark, f"{folder}/archived_files", ledger, "load_date")
+        self.streamed = Table(spark, f"{folder}/streamed_files", ledger, "load_date")
 
-    def load(self, deliveries: Deliveries, bank: Bank) -> None:
+    def load(self, deliveries: Deliveries, bank: Bank | None = None) -> None:
         """Store the transactions, merge both snapshot feeds and check the bank's cards, then advance the load marks."""
         transactions, terminals, blacklist = deliveries.transactions, deliveries.terminals, deliveries.blacklist
-        concurrently(
+        staged_days, *_ = concurrently(
             self.spark,
-            lambda: self.facts.load(delivered_on(transactions.rows, transactions.days), transactions.days),
+            lambda: self.facts.load(transactions.rows, transactions.days),
             lambda: self.terminals.load(terminals.rows, terminals.days),
             lambda: self.blacklist.load(blacklist.rows, blacklist.days),
-            lambda: self.check_cards(bank),
+            lambda: bank and self.check_cards(bank),
         )
         self.advance_marks(
             {
-                TRANSACTIONS.target: self.facts.read(transactions.days),
-                TERMINALS.target: delivered_on(terminals.rows, terminals.days),
-                BLACKLIST.target: delivered_on(blacklist.rows, blacklist.days),
+                TRANSACTIONS.target: self.calendar(staged_days),
+                TERMINALS.target: terminals.rows,
+                BLACKLIST.target: blacklist.rows,
             }
         )
 
+    def calendar(self, days: Sequence[date]) -> DataFrame:
+        """The days as rows of ``file_date``."""
+        return self.spark.range(1, numPartitions=1).select(F.explode(date_array(days)).alias("file_date"))
+
     def advance_marks(self, loaded: Mapping[str, DataFrame]) -> None:
         """Register the target tables in ``loaded`` if they are new, and record their latest ``file_date``."""
         self.marks.replace(advance_load_marks(seed_load_marks(self.marks.read(), loaded), loaded))
@@ -109,34 +127,53 @@ class Warehouse:
         if not self.duplicate_cards.read().isEmpty():
             log.warning("some card numbers repeat after trimming; see %s", self.duplicate_cards.path)
 
+    def record_unreadable(self, workbooks: DataFrame, examined: Sequence[date] = ()) -> list[date]:
+        """Store every unreadable workbook with its error, clear the other ``examined`` days, and return the bad days."""
+        days = self.unreadable.replace(gathered(workbooks, "load_date"), examined).days
+        if days:
+            log.warning("workbooks of %s cannot be read; see %s", ", ".join(map(str, days)), self.unreadable.path)
+        return days
+
+    def nightly_report(self, bank: Bank, days: Sequence[date]) -> DataFrame:
+        """The report of each of ``days`` as its own night finds it, reading only those days and their look-back."""
+        operations, terminals, holders = self._rule_inputs(bank, days)
+        delivered = operations.where(F.col("file_date") <= max(days))
+        return self._report_rows(nightly_hits(delivered, days, terminals, holders, self.limits))
+
+    def current_report(self, bank: Bank, days: Sequence[date] | None = None) -> DataFrame:
+        """The whole report, or that of ``days``, from all stored operations, so that late ones are on their own day."""
+        hits = fraud_hits(*self._rule_inputs(bank, days), self.limits)
+        return self._report_rows(hits.where(on_days("CAST(trans_date AS date)", days)) if days else hits)
+
     def report_days(self, bank: Bank, days: Sequence[date]) -> None:
-        """Write the nightly report of each of ``days``, reading only those days and their look-back."""
-        if not days:
-            return
-        since = (datetime.combine(min(days), time()) - self.limits.look_back).date()
-        operations = self.facts.made_between(since, max(days))
-        hits = nightly_hits(operations, days, self.terminals.read(since), self._holders(bank), self.limits)
-        self.report.write(report_rows(hits, labels=self.labels), days)
+        """Write the nightly report of each of ``days``."""
+        if days:
+            self.report.write(self.nightly_report(bank, days), days)
 
-    def restate_report(self, bank: Bank) -> None:
-        """Write the whole report anew from all stored operations, so that late ones appear on their own day."""
-        hits = fraud_hits(self.facts.read(), self.terminals.read(), self._holders(bank), self.limits)
-        self.report.write(report_rows(hits, labels=self.labels), self.report.table.days())
+    def report_from(self, bank: Bank, first: date) -> None:
+        """Write the nightly reports of all loaded days from ``first`` on, since what came for it can change them all."""
+        self.report_days(bank, [day for day in self.facts.table.days() if day >= first])
+
+    def restate_report(self, bank: Bank, days: Sequence[date] | None = None) -> None:
+        """Write the current report in place of the whole stored one, or of its ``days``."""
+        self.report.write(self.current_report(bank, days), days or self.report.table.days())
 
     def tables(self) -> dict[str, Table]:
         """The stored tables by name."""
-        stored = [self.facts.table, self.facts.quarantine, self.report.table]
+        stored = [self.facts.table, self.facts.by_business_day, self.report.table, self.issues.table]
         stored += [self.terminals.versions, self.terminals.findings, self.blacklist.versions, self.blacklist.findings]
-        stored += [self.marks, self.duplicate_cards, self.archive]
+        stored += [self.marks, self.duplicate_cards, self.unreadable, self.archive, self.streamed]
         return {table.path.rpartition("/")[2]: table for table in stored}
 
     def register_views(self) -> None:
-        """Offer the tables, as they are now, to ``spark.sql`` under their names.
+        """Offer the tables, as they are now, to ``spark.sql`` under their names, the facts apart from their quarantine.
 
         ``v_terminals`` and ``v_passport_blacklist`` hold the rows of the latest snapshots.
         """
-        for name, table in self.tables().items():
-            table.read().createOrReplaceTempView(name)
+        views = {name: table.read() for name, table in self.tables().items()}
+        views |= {TRANSACTIONS.target: self.facts.read(), f"{TRANSACTIONS.target}_quarantine": self.facts.quarantined()}
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
         for history in (self.terminals, self.blacklist):
             current = as_of(history.read(since=OPEN_END.date()), OPEN_END).select(*history.feed.columns)
             current.createOrReplaceTempView(f"v_{history.feed.name}")
@@ -149,7 +186,7 @@ class Warehouse:
 
         tables = {
             "fact_rows": (self.facts.read(), "file_date"),
-            "quarantined_rows": (self.facts.quarantine.read(), "file_date"),
+            "quarantined_rows": (self.facts.quarantined(), "file_date"),
             "terminal_versions": (self.terminals.read(), "effective_from"),
             "blacklist_versions": (self.blacklist.read(), "effective_from"),
             "files_archived": (self.archive.read(), "load_date"),
@@ -163,5 +200,13 @@ class Warehouse:
             *[F.count_if(F.col("counter") == name).alias(name) for name in (*tables, *_HIT_COUNTERS.values())]
         )
 
-    def _holders(self, bank: Bank) -> DataFrame:
-        return match_blacklist(card_holders(bank), listings_from_history(self.blacklist.read()))
+    def _rule_inputs(self, bank: Bank, days: Sequence[date] | None) -> list[DataFrame]:
+        """The operations, terminal versions and holders that decide about the hits of ``days``, or of all days."""
+        holders = match_blacklist(card_holders(bank), listings_from_history(self.blacklist.read()))
+        if not days:
+            return [self.facts.read(), self.terminals.read(), holders]
+        context = days_around(days, self.limits.look_back, timedelta(0))
+        return [self.facts.made_on(context), self.terminals.read(since=context[0]), holders]
+
+    def _report_rows(self, hits: DataFrame) -> DataFrame:
+        return report_rows(hits, self.clock() if self.clock else None, self.labels)

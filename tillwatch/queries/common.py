@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.feeds import FEEDS, Feed
 from tillwatch.plans.warehouse import Warehouse
 from tillwatch.sources.inputs import Inputs
-from tillwatch.sources.landing import Landing, LandingTable
+from tillwatch.sources.landing import LandingFolder, LandingTable
 from tillwatch.storage.scratch import scratch_path
 
 
@@ -24,10 +24,9 @@ def feed_files(inputs: Inputs, feeds: Iterable[Feed]) -> LandingTable:
     return LandingTable(inputs.table("landing_files").where(F.col("file_path").rlike(f"/(?:{names})")))
 
 
-def landing_folder(inputs: Inputs, feeds: Iterable[Feed] = FEEDS) -> Landing:
-    """Those files as a real folder, or still packed if no folder can hold their paths."""
-    files = feed_files(inputs, feeds)
-    return files.unpack() if files.fits_a_folder else files
+def landing_folder(inputs: Inputs, feeds: Iterable[Feed] = FEEDS) -> LandingFolder:
+    """Those files as a real folder."""
+    return feed_files(inputs, feeds).unpack()
 
 
 def latest_delivery(feed: DataFrame) -> date | None:

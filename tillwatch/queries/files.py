@@ -1,20 +1,16 @@
 """The landing area and the files in it."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import BLACKLIST, TERMINALS, TRANSACTIONS, Feed
-from tillwatch.queries.common import landing_folder
+from tillwatch.queries.common import landing_folder, new_warehouse
 from tillwatch.sources import catalog, delimited, workbooks
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.landing import LandingTable
 from tillwatch.sources.validation import reconcile_archive, validate_files
 from tillwatch.storage.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 
 def feed_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every file in the landing area, with the feed, date and extension in its name."""
@@ -43,13 +39,13 @@ def read_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_terminal_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of all readable terminal workbooks. Unreadable ones are logged."""
+    """The rows of all readable terminal workbooks. The others are stored with their errors."""
     rows = _readable_rows(_landing(spark, folder), TERMINALS)
     return rows.withColumn("too_long", F.col("problem").eqNullSafe("too_long")).drop("problem")
 
 
 def read_blacklist_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of all readable blacklist workbooks, with calendar dates. Unreadable ones are logged."""
+    """The rows of all readable blacklist workbooks, with calendar dates. The others are stored with their errors."""
     return _readable_rows(_landing(spark, folder), BLACKLIST)
 
 
@@ -86,7 +82,5 @@ def _sheets(landing: LandingTable, feed: Feed) -> DataFrame:
 
 def _readable_rows(landing: LandingTable, feed: Feed) -> DataFrame:
     sheets = materialize(_sheets(landing, feed))
-    count, example = workbooks.unreadable_workbooks(sheets).agg(F.count("*"), F.min("file_path")).first()
-    if count:
-        log.warning("unreadable %s workbooks: %d, such as %s", feed.name, count, example)
+    new_warehouse(sheets.sparkSession).record_unreadable(workbooks.unreadable_workbooks(sheets))
     return workbooks.sheet_rows(sheets)

@@ -1,19 +1,25 @@
 """Loads into the warehouse, from the whole landing run down to single tables."""
 
 from dataclasses import replace
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import FEEDS, TRANSACTIONS
+from tillwatch.functions.amounts import total
+from tillwatch.functions.times import ONE_DAY, midnight, on_days, within
 from tillwatch.operators import marks, staging
-from tillwatch.plans.compaction import business_day_table, business_day_totals, compact_by_business_day
+from tillwatch.plans.compaction import business_day_totals, compact_by_business_day
+from tillwatch.plans.facts import Correction
 from tillwatch.plans.landing_run import find_intake, load_intake, run_landing
-from tillwatch.plans.loads import FeedTables, backfill, run_day
+from tillwatch.plans.loads import FeedTables, backfill, reissue_reports, release_quarantine, run_day
 from tillwatch.plans.upserts import CurrentTransactions
-from tillwatch.queries.common import landing_folder, latest_delivery, new_warehouse, with_text_end
+from tillwatch.plans.warehouse import Warehouse
+from tillwatch.queries.common import feed_files, landing_folder, latest_delivery, new_warehouse, with_text_end
 from tillwatch.sources.inputs import Inputs
-from tillwatch.storage.scratch import scratch_path
+from tillwatch.sources.landing import LandingTable
+from tillwatch.storage.scratch import materialize, scratch_path
 
 
 def landing_folder_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,14 +39,26 @@ def landing_run_restart(spark: SparkSession, folder: str) -> DataFrame:
         warehouse.facts.load(staging.delivered_on(intake.transactions, [last]), [last])
     run_landing(landing, warehouse, inputs.bank())
     run_landing(landing, warehouse, inputs.bank())
-    return warehouse.daily_counts().select(
-        F.col("day").alias("load_date"),
-        "fact_rows",
-        "terminal_versions",
-        "blacklist_versions",
-        "report_rows",
-        "files_archived",
-    )
+    return _landing_totals(warehouse)
+
+
+def landing_late_files(spark: SparkSession, folder: str, grace: timedelta = timedelta(hours=30)) -> DataFrame:
+    """Run without the files that came more than ``grace`` after their day began, and again once they are there.
+
+    Returns each loaded day's control totals after either run.
+    """
+    inputs, warehouse = Inputs(spark, folder), new_warehouse(spark)
+    files = feed_files(inputs, FEEDS)
+    late = files.packed.select("file_path").limit(0)
+    if intake := find_intake(files, new_warehouse(spark)):
+        due = intake.files.where(on_days("load_date", intake.days)).join(files.packed, "file_path")
+        late = materialize(due.where(~within(midnight("load_date"), F.col("modified_at"), grace)).select("file_path"))
+    landing, totals = None, []
+    for run_no, arrivals in enumerate(("left_anti", "left_semi"), 1):
+        landing = LandingTable(files.packed.join(late, "file_path", arrivals)).unpack(landing)
+        run_landing(landing, warehouse, inputs.bank())
+        totals.append(_landing_totals(warehouse).select(F.lit(run_no).alias("run_no"), "*"))
+    return DataFrame.unionByName(*totals)
 
 
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +75,34 @@ def warehouse_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Build the whole warehouse and its fraud report in one job, and return each day's control totals."""
     inputs, warehouse = Inputs(spark, folder), new_warehouse(spark)
     backfill(warehouse, FeedTables.of(inputs), inputs.bank())
-    return warehouse.daily_counts().withColumnRenamed("day", "business_day").drop("files_archived", "report_rows")
+    return _backfill_totals(warehouse)
+
+
+def quarantine_release(
+    spark: SparkSession, folder: str, correction: Correction = staging.without_thousands_separators
+) -> DataFrame:
+    """Backfill, release the quarantined rows that a correction mends, and return the totals with what was moved."""
+    inputs, warehouse = Inputs(spark, folder), new_warehouse(spark)
+    backfill(warehouse, FeedTables.of(inputs), inputs.bank())
+    moved = (
+        release_quarantine(warehouse, inputs.bank(), correction)
+        .groupBy(F.col("file_date").alias("business_day"))
+        .agg(F.count("*").alias("released_rows"), total("amt").alias("released_amt"))
+    )
+    return _backfill_totals(warehouse).join(moved, "business_day", "left").fillna(0)
+
+
+def report_reissue(
+    spark: SparkSession, folder: str, nightly_at: time = time(3, 30), correcting_at: time = time(12)
+) -> DataFrame:
+    """Issue each day's report the night after, then correct the days that late operations changed; return all issues."""
+    inputs, warehouse = Inputs(spark, folder), new_warehouse(spark)
+    warehouse.load(FeedTables.of(inputs).deliveries(), inputs.bank())
+    if days := warehouse.facts.table.days():
+        clocks = {day: datetime.combine(day + ONE_DAY, nightly_at) for day in days}
+        warehouse.issues.issue(warehouse.nightly_report(inputs.bank(), days), clocks)
+        reissue_reports(warehouse, inputs.bank(), datetime.combine(days[-1] + ONE_DAY, correcting_at))
+    return warehouse.issues.read()
 
 
 def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +120,7 @@ def latest_business_day(spark: SparkSession, folder: str) -> DataFrame:
 def transactions_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load all deliveries into the fact table, load the latest once more, and return the table."""
     staged, facts = Inputs(spark, folder).operations(), new_warehouse(spark).facts
-    facts.load(staged)
-    latest = facts.table.days()[-1:]
+    latest = facts.load(staged)[-1:]
     facts.load(staging.delivered_on(staged, latest), latest)
     return with_text_end(facts.read().drop("file_date"))
 
@@ -92,11 +136,10 @@ def transactions_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_day_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Load the fact table, rewrite it by business day, and return the rewritten table's totals."""
-    warehouse = new_warehouse(spark)
-    warehouse.facts.load(Inputs(spark, folder).operations())
-    compacted = business_day_table(spark, warehouse.folder)
-    compact_by_business_day(warehouse.facts.read(), compacted)
-    return business_day_totals(compacted.read())
+    facts = new_warehouse(spark).facts
+    facts.load(Inputs(spark, folder).operations())
+    compact_by_business_day(facts)
+    return business_day_totals(facts.by_business_day.read())
 
 
 def seeded_load_marks(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,3 +159,12 @@ def load_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """How far each target table is behind its feed, by its load mark: the days and rows that wait."""
     inputs = Inputs(spark, folder)
     return marks.load_backlog(inputs.table("load_marks"), FeedTables.of(inputs).by_target())
+
+
+def _landing_totals(warehouse: Warehouse) -> DataFrame:
+    counts = ("fact_rows", "terminal_versions", "blacklist_versions", "report_rows", "files_archived")
+    return warehouse.daily_counts().select(F.col("day").alias("load_date"), *counts)
+
+
+def _backfill_totals(warehouse: Warehouse) -> DataFrame:
+    return warehouse.daily_counts().withColumnRenamed("day", "business_day").drop("files_archived", "report_rows")

@@ -1,6 +1,6 @@
 """The results of :mod:`tillwatch.queries.loads` in plain SQL."""
 
-from tillwatch.queries.common_sql import STAGED, STORED, hits, report, total
+from tillwatch.queries.common_sql import NIGHTLY_REPORTS, STAGED, STORED, hits, report, total
 from tillwatch.queries.history_sql import BLACKLIST_HISTORY_LOAD, TERMINAL_HISTORY_LOAD
 
 _FEED_COLUMNS = "trans_id, trans_date, amt, card_num, oper_type, oper_result, terminal"
@@ -26,6 +26,31 @@ FROM (
 GROUP BY business_day
 """
 
+_MENDED = r"regexp_replace(amt, '([0-9])[ .]([0-9]{3},)', '\1\2', 'g')"
+
+# Inside "corrected", the mended rows stand in for the feed table. A row that was changed had an unreadable amount.
+QUARANTINE_RELEASE = f"""
+WITH given AS (FROM txn_feed),
+corrected AS (WITH txn_feed AS (SELECT * REPLACE ({_MENDED} AS amt) FROM given) FROM ({WAREHOUSE_BACKFILL})),
+moved AS (
+    WITH txn_feed AS (SELECT * REPLACE ({_MENDED} AS amt) FROM given WHERE given.amt <> {_MENDED})
+    SELECT file_date AS business_day, count(*) AS released_rows, sum(amt) AS released_amt FROM ({STORED}) GROUP BY 1)
+SELECT corrected.*, coalesce(released_rows, 0) AS released_rows,
+    coalesce(released_amt, 0)::DECIMAL(18, 3) AS released_amt
+FROM corrected LEFT JOIN moved USING (business_day)
+"""
+
+REPORT_REISSUE = f"""
+WITH nightly AS MATERIALIZED (SELECT * EXCLUDE (report_dt) FROM ({NIGHTLY_REPORTS})),
+restated AS MATERIALIZED (
+    SELECT * EXCLUDE (report_dt) FROM ({report(hits(STORED))}) WHERE event_dt::DATE <= {_LATEST}),
+changed AS (
+    SELECT event_dt::DATE FROM (FROM nightly EXCEPT ALL FROM restated)
+    UNION SELECT event_dt::DATE FROM (FROM restated EXCEPT ALL FROM nightly))
+SELECT *, event_dt::DATE + INTERVAL '27:30:00' AS report_dt, event_dt::DATE IN (FROM changed) AS superseded FROM nightly
+UNION ALL SELECT *, {_LATEST} + INTERVAL 36 HOUR, false FROM restated WHERE event_dt::DATE IN (FROM changed)
+"""
+
 STAGE_TRANSACTIONS = f"SELECT {_FEED_COLUMNS}, raw_amt, file_date::TIMESTAMP AS update_dt, problem FROM ({STAGED})"
 
 LATEST_BUSINESS_DAY = f"SELECT {_FEED_COLUMNS}, file_date FROM ({STAGED}) WHERE trans_date::DATE = {_LATEST}"

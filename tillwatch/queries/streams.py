@@ -8,10 +8,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.feeds import TRANSACTIONS
 from tillwatch.operators.staging import delivery_days
 from tillwatch.plans.warehouse import Warehouse
-from tillwatch.queries.common import feed_files, new_warehouse, with_text_end
+from tillwatch.queries.common import landing_folder, new_warehouse, with_text_end
 from tillwatch.session import concurrently
 from tillwatch.sources.inputs import SCHEMAS, Inputs
 from tillwatch.storage.scratch import scratch_path
@@ -32,10 +31,10 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the waiting transaction files into a warehouse, complete day or not, and return the report."""
+    """Stream the waiting files of all three feeds into a warehouse, complete day or not, and return the report."""
     inputs = Inputs(spark, folder)
     warehouse = _warehouse_with_histories(inputs)
-    ingest_transaction_files(feed_files(inputs, [TRANSACTIONS]).unpack(), warehouse, inputs.bank())
+    ingest_transaction_files(landing_folder(inputs), warehouse, inputs.bank())
     return warehouse.report.read()
 
 

@@ -10,6 +10,8 @@ from tillwatch.functions.times import parse_date
 
 DROP_AREA, ARCHIVE_AREA, BACKUP_SUFFIX = "data", "archive", ".backup"
 
+FILE_COLUMNS = ("file_path", "load_date", "size_bytes")
+
 # FEED_DDMMYYYY.EXT, where the feed's name may itself hold underscores.
 _NAME_PATTERN = r"(?s)\A(.+)_([0-9]{2})([0-9]{2})([0-9]{4})\.([^._]+)\z"
 
@@ -45,8 +47,8 @@ def pending_files(catalog: DataFrame) -> DataFrame:
 
 
 def files_of(catalog: DataFrame, feed: Feed) -> DataFrame:
-    """``file_path`` and ``load_date`` of one feed's loadable files."""
-    return catalog.where(F.col("loadable") & (F.col("feed") == feed.name)).select("file_path", "load_date")
+    """One feed's loadable files, as its reader needs them."""
+    return catalog.where(F.col("loadable") & (F.col("feed") == feed.name)).select(*FILE_COLUMNS)
 
 
 def feed_batches(pending: DataFrame) -> DataFrame:

@@ -1,160 +1,112 @@
 """The landing area, where branches drop files under ``data/`` and loaded files are kept under ``archive/``.
 
 It is either a folder of loose files or a table with one row per file. Both offer the same three views, and
-identify a file by its ``file_path`` inside the area.
+identify a file by its ``file_path`` inside the area. Both cut text into blocks, so that many tasks share a huge file.
 """
 
-import posixpath
 import re
-from collections.abc import Iterable
-from functools import cached_property
+from functools import partial
 from typing import Protocol
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.feeds import Feed
-from tillwatch.functions.columns import with_columns_once
+from tillwatch.session import prepare_session, shuffle_partitions
+from tillwatch.sources import file_tasks
 from tillwatch.sources.catalog import feed_catalog
-from tillwatch.storage.files import ANY_FILE_AGE, Folder
-from tillwatch.storage.scratch import materialize, scratch_path
+from tillwatch.storage.files import Folder
+from tillwatch.storage.scratch import scratch_path
 
-# A path with an empty or hidden part, which includes "..", or with a character that Hadoop paths reserve.
-_UNLISTABLE = r"(?:\A|/)(?:[/._]|\z)|[=:\x00]"
+BLOCK_BYTES = 4 << 20
+
+_ENTRIES, _CONTENTS = from_arrow_schema(file_tasks.ENTRIES), from_arrow_schema(file_tasks.CONTENTS)
+
+# A path with an empty part, a part of one or two dots, or a null character.
+_LEADS_OUTSIDE = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00"
+
+# The functions travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(file_tasks)
 
 
 class Landing(Protocol):
-    """What the readers need from a landing area. ``files`` has ``file_path`` and ``load_date``."""
+    """What the readers need from a landing area. ``files`` has ``file_path``, ``load_date`` and ``size_bytes``."""
 
     def listing(self) -> DataFrame:
-        """``file_path`` and ``size_bytes`` of every file."""
+        """``file_path`` and ``size_bytes`` of every file. Store what is derived from it, to list only once."""
 
     def contents(self, files: DataFrame, feed: Feed) -> DataFrame:
-        """``file_path``, ``load_date`` and ``file_bytes`` of the given files of one feed."""
+        """``file_path``, ``load_date`` and ``file_bytes`` of the given files of one feed, spread over the tasks."""
 
     def data_lines(self, files: DataFrame, feed: Feed) -> DataFrame:
         """``file_path``, ``load_date`` and ``line`` for every non-empty line but each file's first, its header."""
 
 
-def _raw_lines(text: DataFrame) -> DataFrame:
-    """The non-empty lines of a text scan with their origin: without the CR of a CRLF, and as valid UTF-8."""
-    line = F.make_valid_utf8("value")
-    return text.where(~F.col("value").isin("", "\r")).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.when(F.col("value").endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
-    )
-
-
-def _only(contents: DataFrame, files: DataFrame) -> DataFrame:
-    """The contents of some files. In a semi-join Spark can broadcast only the names, never the contents."""
-    return feed_catalog(contents.join(files, "file_path", "left_semi")).select("file_path", "load_date", "file_bytes")
-
-
-class LandingTable:
-    """Files packed into a table of ``file_path`` and ``file_bytes``, which suits very many small files."""
+class LandingFolder:
+    """A folder of loose files, whatever their names, on any file system that PyArrow reaches from the executors."""
 
-    def __init__(self, packed: DataFrame):
-        self.packed = packed
+    def __init__(self, spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES):
+        prepare_session(spark)
+        self.spark, self.path, self.block_bytes = spark, path, block_bytes
+        self.location = re.sub(r"^s3a:", "s3:", Folder(spark, path).uri)
 
     def listing(self) -> DataFrame:
-        return self.packed.select("file_path", F.octet_length("file_bytes").cast("long").alias("size_bytes"))
+        """One task finds the branches of both areas, and then all tasks share the branches."""
+        explore = partial(file_tasks.list_folders, location=self.location)
+        top = self.spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "CAST(NULL AS bigint) AS size_bytes")
+        branches = self._spread(top.mapInArrow(partial(explore, levels=2), _ENTRIES))
+        return branches.mapInArrow(partial(explore, levels=None), _ENTRIES)
 
     def contents(self, files: DataFrame, feed: Feed) -> DataFrame:
-        of_feed = self.packed.where(F.col("file_path").contains(f"{feed.name}_"))
-        return _only(of_feed, files)
+        return self._spread(files).mapInArrow(partial(file_tasks.read_files, location=self.location), _CONTENTS)
 
     def data_lines(self, files: DataFrame, feed: Feed) -> DataFrame:
-        text = F.regexp_replace(F.make_valid_utf8(F.col("file_bytes").cast("string")), r"\A\x{FEFF}", "")
-        lines = F.array_remove(F.split(text, r"\r?\n|\r\z"), "")
-        numbered = self.contents(files, feed).select("file_path", "load_date", F.posexplode(lines).alias("no", "line"))
-        return numbered.where(F.col("no") > 0).drop("no")
-
-    @cached_property
-    def fits_a_folder(self) -> bool:
-        """Whether every path stays inside a folder and would be visible to Spark there."""
-        return self.packed.where(F.col("file_path").rlike(_UNLISTABLE)).isEmpty()
-
-    def unpack(self) -> "LandingFolder":
-        """Write the files out into a new folder of the shared scratch area. Each task writes its own rows."""
-        if not self.fits_a_folder:
-            raise ValueError("some paths lead out of the landing folder, or have names that Spark cannot list")
-        spark = self.packed.sparkSession
-        folder = Folder(spark, scratch_path(spark, "landing"))
-        folder.create()
-        location = re.sub(r"^s3a:", "s3:", folder.uri)
-
-        def write_files(files: Iterable[Row]) -> None:
-            store, root = fs.FileSystem.from_uri(location)
-            for path, content in files:
-                store.create_dir(posixpath.dirname(f"{root}/{path}"))
-                with store.open_output_stream(f"{root}/{path}", compression=None) as stream:
-                    stream.write(content)
+        starts = F.sequence(F.lit(0), "size_bytes", F.lit(self.block_bytes))
+        read = partial(file_tasks.read_blocks, location=self.location, size=self.block_bytes)
+        return _lines(self._spread(files.withColumn("start", F.explode(starts))).mapInArrow(read, _CONTENTS))
 
-        self.packed.select("file_path", "file_bytes").foreachPartition(write_files)
-        return LandingFolder(spark, folder.path)
+    def _spread(self, work: DataFrame) -> DataFrame:
+        """The rows are tiny beside the work that they stand for, so Spark must not merge their partitions."""
+        return work.repartition(shuffle_partitions(self.spark))
 
 
-class LandingFolder:
-    """A folder of loose files. As everywhere in Spark, names that begin with ``_`` or ``.`` are invisible."""
+class LandingTable:
+    """Files packed into a table of ``file_path`` and ``file_bytes``, which suits very many small files."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    def __init__(self, packed: DataFrame, block_bytes: int = BLOCK_BYTES):
+        self.packed, self.block_bytes = packed, block_bytes
 
     def listing(self) -> DataFrame:
-        # A scan passes over empty files, so the names come from its file index and only the sizes from its rows.
-        scan = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
-        uris = self.spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-        sizes = scan.groupBy(self._inside(F.col("_metadata.file_path"))).agg(F.max("length").alias("length"))
-        return (
-            uris.select(self._inside(F.col("uri")))
-            .join(sizes, "file_path", "left")
-            .select("file_path", F.coalesce("length", F.lit(0)).alias("size_bytes"))
-        )
+        return self.packed.select("file_path", F.octet_length("file_bytes").cast("long").alias("size_bytes"))
 
     def contents(self, files: DataFrame, feed: Feed) -> DataFrame:
-        scan = self._scan(files, format="binaryFile").select(
-            self._inside(F.col("_metadata.file_path")), F.col("content").alias("file_bytes")
-        )
-        empty = files.join(scan, "file_path", "left_anti").select("file_path", "load_date", F.lit(b""))
-        return _only(scan, files).union(empty)
+        return self._packed(files, feed).hint("rebalance")
 
     def data_lines(self, files: DataFrame, feed: Feed) -> DataFrame:
-        """Read the files as splittable text, so that one huge file is shared among many tasks."""
-        return self.without_headers(_raw_lines(self._scan(files, format="text", lineSep="\n")), files)
-
-    def arriving_lines(self, feed: Feed) -> DataFrame:
-        """A stream of the raw lines of the feed's files. Each file comes once and whole, within one batch."""
-        names = f"{feed.name}_*.{feed.extension}"
-        reader = self.spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=names, maxFileAge=ANY_FILE_AGE)
-        return _raw_lines(reader.text(self.path, lineSep="\n"))
-
-    def without_headers(self, raw_lines: DataFrame, files: DataFrame) -> DataFrame:
-        """The data lines of ``files`` among the raw lines of whole files.
-
-        Spark gives text no line numbers, so the lines are numbered as they are read and then stored, which fixes
-        the numbers. Where each header lies is then a small table, and dropping them needs no sort of the lines.
-        """
-        lines = materialize(raw_lines.withColumn("position", F.monotonically_increasing_id()))
-        starts = lines.groupBy("uri", "block").agg(F.min("position").alias("position"))
-        headers = starts.groupBy("uri").agg(F.min_by("position", "block").alias("header"))
-        wanted = materialize(with_columns_once(headers, file_path=self._inside(F.col("uri"))).join(files, "file_path"))
-        return lines.join(wanted, "uri").where("position != header").select("file_path", "load_date", "line")
-
-    def _scan(self, files: DataFrame, **options: str) -> DataFrame:
-        """Open only files named like those of a feed in ``files``. All branches use the same name on one day."""
-        wanted = files.select(F.substring_index("file_path", "/", -1)).distinct().collect()
-        names = "{" + ",".join(name for (name,) in wanted) + "}"
-        return self.spark.read.load(self.path, recursiveFileLookup=True, pathGlobFilter=names, **options)
-
-    @cached_property
-    def _depth(self) -> int:
-        return Folder(self.spark, self.path).depth
-
-    def _inside(self, uri: Column) -> Column:
-        """The path below the landing folder, from a percent-encoded file URI."""
-        below = F.regexp_replace(uri, rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{{self._depth}}}", "")
-        return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_path")
+        blocks = self._packed(files, feed).mapInArrow(partial(file_tasks.cut_blocks, size=self.block_bytes), _CONTENTS)
+        return _lines(blocks.hint("rebalance"))
+
+    def unpack(self, into: LandingFolder | None = None) -> LandingFolder:
+        """Write the files out, by default into a new folder of the shared scratch area. Each task writes its rows."""
+        if not self.packed.where(F.col("file_path").rlike(_LEADS_OUTSIDE)).isEmpty():
+            raise ValueError("some paths lead out of the landing folder")
+        spark = self.packed.sparkSession
+        into = into or LandingFolder(spark, scratch_path(spark, "landing"), self.block_bytes)
+        Folder(spark, into.path).create()
+        write = partial(file_tasks.write_files, location=into.location)
+        self.packed.select("file_path", "file_bytes").foreachPartition(write)
+        return into
+
+    def _packed(self, files: DataFrame, feed: Feed) -> DataFrame:
+        """The contents of some files. In a semi-join Spark can broadcast only the names, never the contents."""
+        wanted = self.packed.where(F.col("file_path").contains(f"{feed.name}_")).join(files, "file_path", "left_semi")
+        return feed_catalog(wanted).select("file_path", "load_date", "file_bytes")
+
+
+def _lines(blocks: DataFrame) -> DataFrame:
+    """The non-empty lines of blocks of text: without the CR of a CRLF, and as valid UTF-8."""
+    text = F.concat(F.make_valid_utf8(F.col("file_bytes").cast("string")), F.lit("\n"))
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return blocks.select("file_path", "load_date", F.explode(lines).alias("line")).where("line != ''")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.feeds import FEEDS, TRANSACTIONS, Feed
 from tillwatch.functions.times import midnight
 from tillwatch.operators.staging import delivered_on, delivery_days
-from tillwatch.sources.catalog import ARCHIVE_AREA, DROP_AREA, feed_catalog, files_of
+from tillwatch.sources.catalog import ARCHIVE_AREA, DROP_AREA, FILE_COLUMNS, feed_catalog, files_of
 from tillwatch.sources.delimited import stage_transaction_lines
 from tillwatch.sources.landing import Landing
 from tillwatch.sources.workbooks import read_xlsx_feed
@@ -32,7 +32,7 @@ def stage_feed(landing: Landing, files: DataFrame, feed: Feed) -> DataFrame:
 
 def validate_files(landing: Landing) -> DataFrame:
     """A ``verdict`` for each file in the drop area, with its ``data_rows`` and ``bad_rows`` if it can be read."""
-    catalog = feed_catalog(landing.listing())
+    catalog = materialize(feed_catalog(landing.listing()))
     staged = [stage_feed(landing, files_of(catalog, feed), feed) for feed in FEEDS]
     tallies = (
         reduce(DataFrame.unionByName, [rows.select("file_path", "problem", "error") for rows in staged])
@@ -79,7 +79,7 @@ def reconcile_archive(landing: Landing, loaded: Mapping[Feed, DataFrame]) -> Dat
     for feed, rows in loaded.items():
         files = backups.where((F.col("feed") == feed.name) & (F.col("extension") == feed.extension))
         days.append(files.groupBy("feed", F.col("load_date").alias("file_date")).agg(F.count("*").alias("files")))
-        readable = stage_feed(landing, files.select("file_path", "load_date"), feed).where(F.col("error").isNull())
+        readable = stage_feed(landing, files.select(*FILE_COLUMNS), feed).where(F.col("error").isNull())
         sides += [counted(readable, feed, True), counted(delivered_on(rows, delivery_days(days[-1])), feed, False)]
     surplus = F.col("archived") - F.col("loaded")
     totals = (

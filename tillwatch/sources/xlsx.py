@@ -1,6 +1,6 @@
 """Unzipping the first sheet of XLSX workbooks into rows of cell text, inside Spark tasks.
 
-Spark has no reader for the format, so this is the only Python that touches feed data. Typing and checking
+Spark has no reader for the format, so this is the only Python that parses feed data. Typing and checking
 the cells is left to Spark expressions in :mod:`tillwatch.sources.workbooks`.
 """
 
@@ -10,6 +10,7 @@ import string
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -37,20 +38,19 @@ def decode_workbooks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
     """Turn batches of ``file_path``, ``load_date`` and ``file_bytes`` into :data:`SHEET_ROWS`.
 
     The first ``width`` columns are kept and the header is dropped. A damaged workbook gives a single row
-    with its ``error``, and never a part of its data.
+    with its ``error``, and never a part of its data. So a sheet is held back to its end, in Arrow's compact form.
     """
-    rows: list[dict] = []
     for batch in batches:
         for path, day, content in zip(batch["file_path"], batch["load_date"], batch["file_bytes"]):
-            origin = {"file_path": path.as_py(), "load_date": day.as_py()}
+            origin, decoded = {"file_path": path.as_py(), "load_date": day.as_py()}, []
+            rows = islice(_first_sheet(content.as_py(), width), 1, None)
             try:
-                rows += [origin | row for row in _first_sheet(content.as_py(), width)][1:]
+                while some := [origin | row for row in islice(rows, _BATCH_ROWS)]:
+                    decoded.append(pa.RecordBatch.from_pylist(some, SHEET_ROWS))
             except _DAMAGE as damage:
-                rows.append(origin | {"error": f"{type(damage).__name__}: {damage}"})
-            if len(rows) >= _BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(rows, SHEET_ROWS)
-                rows = []
-    yield pa.RecordBatch.from_pylist(rows, SHEET_ROWS)
+                failure = origin | {"error": f"{type(damage).__name__}: {damage}"}
+                decoded = [pa.RecordBatch.from_pylist([failure], SHEET_ROWS)]
+            yield from decoded
 
 
 def _first_sheet(content: bytes, width: int) -> Iterator[dict]:

@@ -22,11 +22,6 @@ class Folder:
         """The absolute address, with its scheme."""
         return self._path.toUri().toString()
 
-    @property
-    def depth(self) -> int:
-        """How many names lead from the root of the file system to this folder."""
-        return self._path.depth()
-
     def create(self) -> None:
         self._files.mkdirs(self._path)
 

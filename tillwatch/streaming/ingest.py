@@ -1,23 +1,25 @@
 """Feeding the warehouse from streams of deliveries."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.feeds import TRANSACTIONS
 from tillwatch.operators.holders import Bank
-from tillwatch.operators.staging import stage_transactions
-from tillwatch.plans.facts import fact_rows, quarantine_rows
+from tillwatch.operators.staging import delivered_on, stage_transactions
+from tillwatch.plans.facts import delivery_rows
 from tillwatch.plans.histories import StoredHistory
+from tillwatch.plans.landing_run import list_pending, read_snapshots, whole_days
 from tillwatch.plans.warehouse import Warehouse
-from tillwatch.session import concurrently
-from tillwatch.sources.catalog import feed_catalog, files_of, pending_files
-from tillwatch.sources.delimited import stage_transaction_lines
-from tillwatch.sources.landing import LandingFolder
-from tillwatch.storage.tables import Table
-from tillwatch.streaming.runner import append_once, run
+from tillwatch.sources.catalog import FILE_COLUMNS, files_of
+from tillwatch.sources.landing import Landing
+from tillwatch.sources.validation import stage_feed
+from tillwatch.sources.workbooks import sheet_rows, unreadable_workbooks
+from tillwatch.storage.tables import Table, gathered
+from tillwatch.streaming.runner import append_once, has_batch, run
 
 log = logging.getLogger(__name__)
 
@@ -28,24 +30,38 @@ def ingest_transactions(feed: DataFrame, warehouse: Warehouse, bank: Bank, every
     The warehouse's histories should already cover those days. A delivery may be spread over several batches:
     each part is added, and the day's report is written again. A warehouse takes one stream of transactions.
     """
-    _ingest(feed, stage_transactions, warehouse, bank, every)
 
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        _store_and_report(stage_transactions(batch), batch_id, warehouse, bank)
 
-def ingest_transaction_files(
-    landing: LandingFolder, warehouse: Warehouse, bank: Bank, every: str | None = None
-) -> None:
-    """As :func:`ingest_transactions`, for the text files of a landing folder, without waiting for complete days.
+    run(feed.writeStream.foreachBatch(on_batch), _stream_folder(warehouse), every)
+
+
+def ingest_transaction_files(landing: Landing, warehouse: Warehouse, bank: Bank, every: str | None = None) -> None:
+    """As :func:`ingest_transactions`, for the files of a landing area, without waiting for complete days.
 
-    A later landing run replaces the streamed rows of the days that it loads, so the two can share a warehouse
-    as long as they take turns.
+    Waiting snapshots are merged first. Only on a day whose snapshot is missing or partly unreadable does the one before
+    apply, until it arrives. A later landing run replaces the streamed rows of the days that it loads, so the two can
+    share a warehouse as long as they take turns.
+
+    Each tick of the stream makes the same listing as a landing run. It records its new files before it reads them, so
+    a batch that is replayed takes the same ones.
     """
 
-    def stage(raw_lines: DataFrame) -> DataFrame:
-        pending = files_of(pending_files(feed_catalog(landing.listing())), TRANSACTIONS)
-        unloaded = pending.join(warehouse.archive.read(), "file_path", "left_anti")
-        return stage_transaction_lines(landing.without_headers(raw_lines, unloaded))
+    def on_tick(_: DataFrame, batch_id: int) -> None:
+        pending = list_pending(landing)
+        unseen = _unseen(pending, warehouse)
+        if not has_batch(warehouse.streamed, batch_id) and unseen.isEmpty():
+            return
+        taken = warehouse.streamed.read_draft(append_once(warehouse.streamed, gathered(unseen, "load_date"), batch_id))
+        is_text = F.col("feed") == TRANSACTIONS.name
+        if snapshot_days := _load_dates(taken.where(~is_text)):
+            _merge_snapshots(landing, whole_days(pending, warehouse, snapshot_days), snapshot_days, warehouse)
+        staged = stage_feed(landing, taken.where(is_text).select(*FILE_COLUMNS), TRANSACTIONS)
+        _store_and_report(staged, batch_id, warehouse, bank, snapshot_days)
 
-    _ingest(landing.arriving_lines(TRANSACTIONS), stage, warehouse, bank, every)
+    ticks = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    run(ticks.writeStream.foreachBatch(on_tick), _stream_folder(warehouse), every)
 
 
 def ingest_snapshots(feed: DataFrame, history: StoredHistory, every: str | None = None) -> None:
@@ -64,30 +80,38 @@ def ingest_snapshots(feed: DataFrame, history: StoredHistory, every: str | None
     run(feed.writeStream.foreachBatch(on_batch), folder, every)
 
 
-def _ingest(
-    source: DataFrame, stage: Callable[[DataFrame], DataFrame], warehouse: Warehouse, bank: Bank, every: str | None
+def _stream_folder(warehouse: Warehouse) -> str:
+    return f"{warehouse.facts.table.path}_stream"
+
+
+def _store_and_report(
+    staged: DataFrame, batch_id: int, warehouse: Warehouse, bank: Bank, snapshot_days: Sequence[date] = ()
 ) -> None:
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = stage(batch)
-        facts, refused = concurrently(
-            warehouse.spark,
-            lambda: append_once(warehouse.facts.table, fact_rows(staged), batch_id),
-            lambda: append_once(warehouse.facts.quarantine, quarantine_rows(staged), batch_id),
-        )
-        arrived = {*facts.days, *refused.days}
-        if uncovered := arrived - set(warehouse.terminals.snapshot_days()):
-            log.warning("no terminal snapshot for %s; the one before applies", ", ".join(map(str, sorted(uncovered))))
-        if arrived:
-            concurrently(
-                warehouse.spark,
-                lambda: warehouse.report_days(bank, _days_to_report(warehouse, since=min(arrived))),
-                lambda: warehouse.advance_marks({TRANSACTIONS.target: warehouse.facts.read(facts.days[-1:])}),
-            )
-
-    run(source.writeStream.foreachBatch(on_batch), f"{warehouse.facts.table.path}_stream", every)
-
-
-def _days_to_report(warehouse: Warehouse, since: date) -> list[date]:
-    """The days that have just arrived, and any later ones that overtook them and were reported without their rows."""
-    delivered = {*warehouse.facts.table.days(), *warehouse.facts.quarantine.days()}
-    return sorted(day for day in delivered if day >= since)
+    arrived = append_once(warehouse.facts.table, delivery_rows(staged), batch_id).days
+    if uncovered := sorted(set(arrived) - set(warehouse.terminals.snapshot_days())):
+        log.warning("no terminal snapshot for %s; the one before applies", ", ".join(map(str, uncovered)))
+    if changed := [*arrived, *snapshot_days]:
+        warehouse.report_from(bank, min(changed))
+        warehouse.advance_marks({TRANSACTIONS.target: warehouse.calendar(arrived)})
+
+
+def _unseen(pending: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The files that neither a run nor the stream has taken. A workbook counts as new again if its size changes."""
+    version = F.when(F.col("feed") != TRANSACTIONS.name, F.col("size_bytes")).otherwise(0)
+    seen = warehouse.archive.read().unionByName(warehouse.streamed.read()).withColumn("version", version)
+    return pending.withColumn("version", version).join(seen, ["file_path", "version"], "left_anti")
+
+
+def _merge_snapshots(landing: Landing, files: DataFrame, days: list[date], warehouse: Warehouse) -> None:
+    terminals, blacklist = read_snapshots(landing, files)
+    warehouse.record_unreadable(unreadable_workbooks(terminals).unionByName(unreadable_workbooks(blacklist)), days)
+    merged = {}
+    for history, sheets in ((warehouse.terminals, terminals), (warehouse.blacklist, blacklist)):
+        readable = set(_load_dates(files_of(files, history.feed))) - set(_load_dates(unreadable_workbooks(sheets)))
+        merged[history.feed.target] = delivered_on(sheet_rows(sheets), readable)
+        history.load(merged[history.feed.target], readable)
+    warehouse.advance_marks(merged)
+
+
+def _load_dates(files: DataFrame) -> list[date]:
+    return sorted(row.load_date for row in files.select("load_date").distinct().collect())
