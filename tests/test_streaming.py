@@ -7,12 +7,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.samples import awkward_rows, operation
-from tests.support import at, bag, frame, run_sql
+from tests.support import at, bag, day, frame, run_sql
 from tillwatch.operators.staging import delivery_days
 from tillwatch.plans.warehouse import Warehouse
 from tillwatch.queries import loads_sql, streams_sql
 from tillwatch.queries.common import with_text_end
 from tillwatch.sources.inputs import SCHEMAS, Inputs
+from tillwatch.storage.tables import Table
 from tillwatch.streaming import alerts
 from tillwatch.streaming.dedup import distinct_operations
 from tillwatch.streaming.ingest import ingest_snapshots, ingest_transactions
@@ -110,3 +111,26 @@ def test_a_late_operation_withdraws_an_alert(spark, tmp_path):
     for rows, expected in ((chain, 1), ([operation(at(1, 23, 55))], 0)):
         inbox.deliver(frame(spark, "txn_feed", rows))
         assert alerts.amount_guessing_alerts(inbox.stream(), str(tmp_path)).count() == expected
+
+
+def test_a_one_row_batch_reads_and_compacts_only_its_own_day_of_sessions(spark, tmp_path, monkeypatch):
+    inbox, read, days_read = Inbox.in_scratch(spark, SCHEMAS["txn_feed"]), Table.read, set()
+    monkeypatch.setattr(Table, "read", lambda table, days=None: days_read.update(days or ()) or read(table, days))
+    for rows in ([operation(at(number, 12)) for number in range(1, 21)], [operation(at(5, 12, 10))]):
+        inbox.deliver(frame(spark, "txn_feed", rows))
+        sessions = card_sessions(inbox.stream(), str(tmp_path), max_writes=1)
+    assert bag(sessions.select("operations")) == bag([(2,), *[(1,)] * 19])
+    assert days_read == {day(4), day(5), day(6)}
+    assert Table(spark, f"{tmp_path}/result", "retired boolean, last_day date", "last_day").read().count() == 20
+
+
+def test_a_one_row_batch_rewrites_only_the_day_of_the_review_that_it_matches(spark, tmp_path):
+    feed, reviews = (Inbox.in_scratch(spark, SCHEMAS[name]) for name in ("txn_feed", "fraud_reviews"))
+    reviews.deliver(frame(spark, "fraud_reviews", [(number, str(number), at(number), True) for number in range(1, 21)]))
+    review_matches(feed.stream(), reviews.stream(), str(tmp_path))
+    unmatched = Table(spark, f"{tmp_path}/unmatched", "day date", "day")
+    before = unmatched.writes()
+    feed.deliver(frame(spark, "txn_feed", [operation(at(2), trans_id="9")]))
+    matches = review_matches(feed.stream(), reviews.stream(), str(tmp_path))
+    assert (matches.count(), matches.dropna().first().review_id) == (20, 9)
+    assert unmatched.changed_since(before) == [day(9)]

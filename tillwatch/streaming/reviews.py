@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import day_of, days_near, interval
 from tillwatch.session import concurrently
-from tillwatch.storage.scratch import materialize
 from tillwatch.storage.tables import Draft, Table, gathered
 from tillwatch.streaming.runner import append_once, batch_note, has_batch, run
 
@@ -26,17 +25,18 @@ def review_matches(
     matcher = _Matcher(feed.sparkSession, folder, max_days)
     both = feed.select("trans_id", "trans_date", "card_num", "terminal").unionByName(reviews, allowMissingColumns=True)
     run(both.writeStream.foreachBatch(matcher.on_batch), folder, every)
-    return matcher.stored.read().drop("day")
+    return matcher.pairs.read().unionByName(matcher.unmatched.read(), allowMissingColumns=True).drop("day")
 
 
 class _Matcher:
-    """Logs of both streams by day, and the pairs under the day of their review."""
+    """Logs of both streams by day. Pairs are only ever appended; just the few unmatched reviews are rewritten."""
 
     def __init__(self, spark: SparkSession, folder: str, max_days: int):
         self.spark = spark
         self.operations = Table(spark, f"{folder}/operations", f"trans_id string, {_OPERATION}, day date", "day")
         self.reviews = Table(spark, f"{folder}/reviews", f"{_REVIEW}, batch bigint, day date", "day")
-        self.stored = Table(spark, f"{folder}/result", f"{_REVIEW}, {_OPERATION}, day date", "day")
+        self.pairs = Table(spark, f"{folder}/pairs", f"{_REVIEW}, {_OPERATION}, day date", "day")
+        self.unmatched = Table(spark, f"{folder}/unmatched", f"{_REVIEW}, day date", "day")
         self.max_delay = timedelta(days=max_days)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -46,30 +46,27 @@ class _Matcher:
             lambda: self._log(self.operations, batch.where("trans_date IS NOT NULL"), "trans_date", batch_id),
             lambda: self._log(self.reviews, batch.where("review_id IS NOT NULL"), "reviewed_at", batch_id),
         )
-        if has_batch(self.stored, batch_id):
+        if has_batch(self.unmatched, batch_id):
             return
-        review_days = days_near(self.stored.days(), new_operations.days, timedelta(0), self.max_delay)
+        review_days = days_near(self.reviews.days(), new_operations.days, timedelta(0), self.max_delay)
         operation_days = days_near(self.operations.days(), new_reviews.days, self.max_delay, timedelta(0))
         arrived = self.reviews.read_draft(new_reviews).drop("batch")
         earlier = self.reviews.read(review_days).where(F.col("batch") < batch_id)
-        pairs = materialize(
-            self._pair(arrived, self.operations.read(operation_days)).unionByName(
-                self._pair(earlier, self.operations.read_draft(new_operations))
-            )
+        pairs = self._pair(arrived, self.operations.read(operation_days)).unionByName(
+            self._pair(earlier, self.operations.read_draft(new_operations))
         )
+        paired = append_once(self.pairs, gathered(pairs, "day"), batch_id)
 
-        days = {*review_days, *new_reviews.days}
-        so_far = self.stored.read(days).unionByName(arrived, allowMissingColumns=True)
-        matched = F.col("trans_date").isNotNull()
-        still_alone = so_far.where(~matched).join(pairs.select("review_id").distinct(), "review_id", "left_anti")
-        rows = so_far.where(matched).unionByName(pairs).unionByName(still_alone)
-        self.stored.replace(gathered(rows, "day"), days, batch_note(batch_id))
+        days = {*paired.days, *new_reviews.days}
+        waiting = self.unmatched.read(days).unionByName(arrived)
+        still_alone = waiting.join(self.pairs.read_draft(paired).select("review_id").distinct(), "review_id", "left_anti")
+        self.unmatched.replace(gathered(still_alone, "day"), days, batch_note(batch_id))
 
     def _pair(self, reviews: DataFrame, operations: DataFrame) -> DataFrame:
         """An inner join, because an outer one would not let Spark split the many operations of one id."""
         made_at = F.col("trans_date")
         in_time = F.col("reviewed_at").between(made_at, made_at + interval(self.max_delay))
-        return reviews.join(operations.drop("day"), "trans_id").where(in_time).select(*self.stored.schema.names)
+        return reviews.join(operations.drop("day"), "trans_id").where(in_time).select(*self.pairs.schema.names)
 
     @staticmethod
     def _log(table: Table, rows: DataFrame, time: str, batch_id: int) -> Draft:

@@ -1,12 +1,12 @@
 """Each card's sessions of closely spaced operations."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import rejected, succeeded, total
-from tillwatch.functions.times import ONE_DAY, day_of, interval
+from tillwatch.functions.times import day_of, days_around, interval, on_days
 from tillwatch.operators.cards import on_timeline
 from tillwatch.operators.sessions import session_bucket, with_session_start
 from tillwatch.operators.skew import lookup
@@ -22,7 +22,7 @@ _SCHEMA = (
 
 
 def card_sessions(
-    feed: DataFrame, folder: str, gap: timedelta = timedelta(minutes=20), every: str | None = None
+    feed: DataFrame, folder: str, gap: timedelta = timedelta(minutes=20), every: str | None = None, max_writes: int = 8
 ) -> DataFrame:
     """Keep a table of sessions, in which a card's operations are at most ``gap`` apart, and return it.
 
@@ -30,7 +30,8 @@ def card_sessions(
     sessions that it can reach. A late operation may thereby join two of them.
 
     Late operations touch many days in every batch, so those days are not rewritten. The merged sessions are
-    appended together with ``retired`` copies of the ones they replace, and reading leaves those out.
+    appended together with ``retired`` copies of the ones they replace, and reading leaves those out. A day that
+    has had ``max_writes`` is rewritten without them.
     """
     stored = Table(feed.sparkSession, f"{folder}/result", _SCHEMA, "last_day")
 
@@ -38,17 +39,16 @@ def card_sessions(
         if has_batch(stored, batch_id):
             return
         arrived = materialize(_add_up(batch, session_bucket("first_at", gap)))
-        earliest = arrived.agg(F.min(day_of("first_at"))).first()[0]
-        if earliest is None:
+        arrival_days = [row[0] for row in arrived.select(F.explode(_days_of_ends())).distinct().collect()]
+        if not arrival_days:
             return
-        days = [day for day in stored.days() if earliest - day < gap + ONE_DAY]
+        days = _days_within_reach(stored, days_around(arrival_days, gap, gap))
         reached = materialize(_standing(_within_reach(stored.read(days), arrived, gap)))
         stretches = with_session_start(arrived.unionByName(reached.select(*arrived.columns)), "card_num", gap)
         merged = _add_up(stretches, F.col("session_start")).withColumns(
             {"batch": F.lit(batch_id), "retired": F.lit(False), "last_day": day_of("last_at")}
         )
-        changes = merged.unionByName(reached.withColumn("retired", F.lit(True)))
-        stored.append(gathered(changes, "last_day"), batch_note(batch_id))
+        _record(materialize(merged.unionByName(reached.withColumn("retired", F.lit(True)))), stored, batch_id, max_writes)
 
     single_operations = on_timeline(stage_transactions(feed)).select(
         "card_num",
@@ -62,6 +62,28 @@ def card_sessions(
     return _standing(stored.read()).select(*single_operations.columns)
 
 
+def _days_of_ends() -> Column:
+    return F.array(day_of("first_at"), day_of("last_at"))
+
+
+def _days_within_reach(stored: Table, near: list[date]) -> list[date]:
+    """Sessions lie under their last day, for which the table notes when the earliest of them began."""
+    spans = [map(date.fromisoformat, span) for span in stored.note("begun", {}).items()]
+    return [last for last, first in spans if any(first <= day <= last for day in near)]
+
+
+def _record(changes: DataFrame, stored: Table, batch_id: int, max_writes: int) -> None:
+    begun, writes, worn = stored.note("begun", {}), stored.writes(), []
+    for last, first in changes.groupBy("last_day").agg(F.min(day_of("first_at"))).collect():
+        label = last.isoformat()
+        begun[label] = min(begun.get(label, label), first.isoformat())
+        if len(writes.get(label, [])) >= max_writes:
+            worn.append(last)
+    in_worn = on_days("last_day", worn)
+    rows = changes.where(~in_worn).unionByName(_standing(stored.read(worn).unionByName(changes.where(in_worn))))
+    stored.commit(stored.draft(gathered(rows, "last_day")), worn, batch_note(batch_id) | {"begun": begun})
+
+
 def _standing(sessions: DataFrame) -> DataFrame:
     return sessions.where("NOT retired").join(sessions.where("retired"), ["card_num", "first_at", "batch"], "left_anti")
 
