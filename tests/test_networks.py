@@ -1,13 +1,15 @@
 """Graph algorithms against plain Python, and communities on planted rings."""
 
 import random
+from datetime import timedelta
 
 import pytest
 
-from tests.samples import operation
-from tests.support import at, bag, frame
+from tests.samples import one_client_per_card, operation, write_tables
+from tests.support import at, bag, day, frame
 from tillwatch.analytics.communities import fraud_communities
 from tillwatch.operators.graphs import connected_components, nearest_sources
+from tillwatch.queries.networks import card_fraud_communities
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -63,3 +65,27 @@ def test_planted_rings_are_found_and_crowds_are_not(spark):
     assert bag(found.select("community_id", "cards", "card_num")) == bag(
         (name, len(cards), card) for name, cards in rings.items() for card in cards
     )
+
+
+@pytest.mark.parametrize("shifted", [False, True])
+def test_rings_stand_out_among_regulars_and_vanish_when_their_days_are_shifted(spark, tmp_path, shifted):
+    pick = random.Random(8)
+    rings = {f"ring{n}-0": [f"ring{n}-{member}" for member in range(size)] for n, size in enumerate((2, 3, 5, 8))}
+    everyone = [*(f"regular-{number}" for number in range(300)), *(card for cards in rings.values() for card in cards)]
+
+    def some_hour():
+        return at(pick.randint(1, 35), pick.randint(8, 20))
+
+    homes = {card: pick.sample(range(60), 2) for card in everyone}
+    visits = [(card, some_hour(), pick.choice(homes[card])) for card in everyone for _ in range(pick.randint(20, 70))]
+    for cards in rings.values():
+        for _ in range(10):
+            hour, terminal = some_hour(), pick.randrange(60)
+            visits += [(card, hour, terminal) for card in pick.sample(cards, max(2, len(cards) - 1))]
+    shift = {card: timedelta(days=shifted * (number % 17)) for number, card in enumerate(everyone)}
+    feed = [operation(hour + shift[card], card, f"T{terminal}") for card, hour, terminal in visits]
+    folder = write_tables(tmp_path, txn_feed=feed, **one_client_per_card(*everyone, contract_ends=day(0)))
+
+    planted = [(name, card, True) for name, cards in rings.items() for card in cards]
+    found = card_fraud_communities(spark, folder).selectExpr("community_id", "card_num", "lift > 5")
+    assert bag(found) == bag([] if shifted else planted)

@@ -1,93 +1,156 @@
 """Communities of flagged cards that keep meeting at the same terminals, as leads on organised fraud.
 
-A *meeting* is an hour in which several flagged cards were used at one terminal. It is a *gathering* of a
-community if at least half of the community is there and makes up at least half of those present. That keeps
-the crowd at a busy shop from counting as a gang.
+A *visit* is an hour in which a flagged card was used at a terminal. That hour is a *gathering* of a community if at
+least two cards and half of the community are there, and make up at least half of those present. That keeps the crowd
+at a busy shop from counting as a gang. Regulars of a quiet shop gather too, but only as often as their habits predict,
+so a member must have attended far more gatherings than chance would have brought it to.
 
-Communities grow by passing labels between cards and meetings, so the pairs within a meeting are never listed.
+Communities start from cards that meet an hour's host that often, and grow by passing labels between cards and hours
+until they settle. The pairs within an hour are never listed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import bucket_start
+from tillwatch.operators.graphs import connected_components
 from tillwatch.operators.skew import lookup
-from tillwatch.storage.scratch import materialize
+from tillwatch.storage.scratch import materialize, materialize_counted
 
 _MEETING = ["terminal", "hour"]
 
+# How many deliberate meetings a terminal is thought to see, if there are any at all.
+_EXTRA_MEETINGS = 0.25
+
 
 def fraud_communities(
-    operations: DataFrame, hits: DataFrame, min_gatherings: int = 3, min_share: float = 0.01, steps: int = 2
+    operations: DataFrame, hits: DataFrame, min_gatherings: int = 3, min_surprise: float = 12.0
 ) -> DataFrame:
     """One row per card in a community of two or more ``cards``, which is named after its least card number.
 
-    A member attended ``min_gatherings`` or more ``gatherings``, at so many ``terminals``. They make up a
-    ``visit_share`` of at least ``min_share`` of all its visits, which leaves out cards that are simply everywhere.
-    ``hits`` are the card's rule hits.
+    A member attended ``min_gatherings`` or more ``gatherings``, at so many ``terminals``. ``expected`` is how many it
+    would have attended had it made as many visits to each terminal at random hours, and ``lift`` is the ratio of the
+    two. The chance of such an excess is about ``exp(-min_surprise)`` at most. ``hits`` are its rule hits.
     """
     flagged = materialize(hits.groupBy("card_num").agg(F.count("*").alias("hits")))
-    hour = bucket_start(F.col("trans_date"), 60).alias("hour")
-    visits = materialize(
-        operations.join(flagged, "card_num").select("card_num", "hits", "terminal", hour).dropna().distinct()
+    visits = _visits(operations.join(flagged, "card_num", "left_semi"))
+
+    def beyond_chance(by_terminal: DataFrame) -> DataFrame:
+        tested = _with_surprise(by_terminal)
+        return tested.where((F.col("gatherings") >= min_gatherings) & (F.col("surprise") >= min_surprise))
+
+    def relabelled(members: DataFrame) -> DataFrame:
+        """A card that belongs to several communities takes the least label, so that parts of one ring unite."""
+        tested = beyond_chance(_with_communities(visits, members, min_gatherings))
+        best = F.min(F.struct("label", "gatherings", "terminals", "expected", "lift")).alias("best")
+        return tested.groupBy("card_num").agg(best).select("card_num", "best.*")
+
+    bonds = beyond_chance(_with_hosts(visits, min_gatherings)).selectExpr("card_num AS a", "label AS b")
+    members = _settled(materialize(connected_components(bonds).toDF("card_num", "label")), relabelled)
+    communities = members.groupBy("label").agg(F.min("card_num").alias("community_id"), F.count("*").alias("cards"))
+    return lookup(members.join(flagged, "card_num"), communities.where("cards > 1"), "label").select(
+        "community_id", "cards", "card_num", "hits", "gatherings", "terminals", "expected", "lift"
     )
+
+
+def _visits(operations: DataFrame) -> DataFrame:
+    """Each visit with the number ``present``, their ``host``, and the ``share`` of all visits that fall in its hour."""
+    hour = bucket_start(F.col("trans_date"), 60).alias("hour")
+    visits, count = materialize_counted(operations.select("card_num", "terminal", hour).dropna().distinct())
     meetings = visits.groupBy(*_MEETING).agg(
         F.count("*").alias("present"), F.max_by("card_num", F.xxhash64("card_num")).alias("host")
     )
-    attendance = materialize(lookup(visits.drop("hits"), meetings.where("present > 1"), _MEETING))
+    # Decimals add up alike in any order, which keeps the result free of the partitioning.
+    hours = visits.groupBy("hour").agg((F.count("*") / max(count, 1)).cast("decimal(16,15)").alias("share"))
+    return materialize(lookup(lookup(visits, meetings, _MEETING), hours, "hour"))
 
-    members = materialize(_first_labels(attendance, min_gatherings))
-    for _ in range(steps):
-        members = materialize(_regulars(attendance, _gatherings(attendance, members), min_gatherings))
 
-    activity = visits.groupBy("card_num", "hits").agg(F.count("*").alias("visits"))
-    devoted = (
-        members.join(activity, "card_num")
-        .withColumn("visit_share", F.col("gatherings") / F.col("visits"))
-        .where(F.col("visit_share") >= min_share)
-    )
-    communities = devoted.groupBy("label").agg(F.min("card_num").alias("community_id"), F.count("*").alias("cards"))
-    return lookup(devoted, communities.where("cards > 1"), "label").select(
-        "community_id", "cards", "card_num", "hits", "gatherings", "terminals", "visit_share"
+def _settled(members: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Repeat a step until the labels are ones that they have been before, which also ends an oscillation."""
+    checksum, seen = F.sum(F.xxhash64("card_num", "label").cast("decimal(28,0)")), set()
+    while (state := members.agg(checksum).first()[0]) not in seen:
+        seen.add(state)
+        members = materialize(step(members.select("card_num", "label")))
+    return members
+
+
+def _with_surprise(by_terminal: DataFrame) -> DataFrame:
+    """Add up what a card ``attended`` of a ``label``'s meetings at each terminal, and what was ``expected`` there.
+
+    ``surprise`` is the log-likelihood ratio of Poisson counts for the better of two explanations: that meetings are
+    more frequent by one factor everywhere, or that there are a few more at each terminal. The second is not blinded by
+    the chance meetings at a shop that both sides frequent.
+    """
+    gatherings, expected = F.sum("attended"), F.sum("expected")
+    by_factor = F.when(gatherings > expected, gatherings * (F.log(gatherings / expected) - 1) + expected)
+    by_extra = F.sum(F.col("attended") * F.log1p(_EXTRA_MEETINGS / F.col("expected")) - _EXTRA_MEETINGS)
+    return (
+        by_terminal.where("expected > 0")
+        .groupBy("card_num", "label")
+        .agg(
+            gatherings.alias("gatherings"),
+            F.count_if(F.col("attended") > 0).alias("terminals"),
+            expected.cast("double").alias("expected"),
+            (gatherings / expected.cast("double")).alias("lift"),
+            F.greatest(by_factor, by_extra).alias("surprise"),
+        )
     )
 
 
-def _first_labels(attendance: DataFrame, min_meetings: int) -> DataFrame:
-    """Label each card with the host that it met most closely, and hosts that follow nobody with themselves.
+def _with_hosts(visits: DataFrame, min_meetings: int) -> DataFrame:
+    """Per terminal, how often a card met a host, its ``label``, and how often their habits there would have them meet.
 
-    Every meeting picks its host by the same hash, so a group that meets again has the same host again.
+    Every hour picks its host by the same hash, so a group that meets again has the same host again.
     """
-    # Decimals add up alike in any order, which keeps the result free of the partitioning.
-    closeness = F.sum((1 / F.col("present")).cast("decimal(10,9)"))
-    followers = (
-        attendance.where("card_num != host")
-        .groupBy("card_num", "host")
-        .agg(F.count("*").alias("meetings"), closeness.alias("closeness"))
-        .where(F.col("meetings") >= min_meetings)
+    pair = ["card_num", "label"]
+    met = visits.where("card_num != host").groupBy("card_num", F.col("host").alias("label"), "terminal").count()
+    frequent = met.groupBy(*pair).agg(F.sum("count").alias("meetings")).where(F.col("meetings") >= min_meetings)
+    habits = materialize(
+        visits.groupBy("card_num", "terminal").agg(F.count("*").alias("visits"), F.sum("share").alias("open"))
     )
     return (
-        followers.selectExpr("host", "stack(2, card_num, closeness, host, NULL) AS (card_num, closeness)")
-        .groupBy("card_num")
-        .agg(F.max_by("host", F.struct("closeness", F.xxhash64("host"))).alias("label"))
+        frequent.join(habits.drop("open"), "card_num")
+        .join(habits.select(F.col("card_num").alias("label"), "terminal", "open"), ["label", "terminal"])
+        .join(met, [*pair, "terminal"], "left")
+        .selectExpr(*pair, "coalesce(count, 0) AS attended", "int(visits) * open AS expected")
     )
 
 
-def _gatherings(attendance: DataFrame, members: DataFrame) -> DataFrame:
-    """The meetings that are gatherings, with the community's ``label``. A meeting can be that of at most two."""
-    labels = members.select("card_num", "label")
-    turnout = attendance.join(labels, "card_num").groupBy(*_MEETING, "present", "label").agg(F.count("*").alias("came"))
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return lookup(turnout, sizes, "label").where("came > 1 AND 2 * came >= greatest(size, present)").drop("present")
+def _turnout(visits: DataFrame, members: DataFrame) -> DataFrame:
+    """For each ``label``, the hours that are a ``gathering`` or that one more member would make into one."""
+    came = visits.join(members, "card_num").groupBy(*_MEETING, "present", "share", "label").count()
+    sizes = members.groupBy("label").agg(F.count("*").alias("size"))
+    return (
+        lookup(came, sizes, "label")
+        .where("2 * (count + 1) >= greatest(size, present + 1)")
+        .withColumn("gathering", F.expr("count > 1 AND 2 * count >= greatest(size, present)"))
+        .select(*_MEETING, "label", F.col("share").alias("chance"), "gathering")
+    )
 
 
-def _regulars(attendance: DataFrame, gatherings: DataFrame, min_gatherings: int) -> DataFrame:
-    """Give each card the label of the community whose gatherings it attended most, if it attended enough."""
-    return (
-        lookup(attendance, gatherings, _MEETING)
-        .groupBy("card_num", "label")
-        .agg(F.count("*").alias("gatherings"), F.count_distinct("terminal").alias("terminals"))
-        .where(F.col("gatherings") >= min_gatherings)
-        .groupBy("card_num")
-        .agg(F.max(F.struct("gatherings", "terminals", "label")).alias("best"))
-        .select("card_num", "best.*")
+def _with_communities(visits: DataFrame, members: DataFrame, min_gatherings: int) -> DataFrame:
+    """Per terminal, how many gatherings of a community a card attended or completed, and how many to expect by chance.
+
+    A visit at a random hour does so whenever the other members bring that hour within one card of a gathering. An
+    hour that is short of one even with this member there does not count for it.
+    """
+    hours, pair = materialize(_turnout(visits, members)), ["card_num", "label"]
+    nearby = lookup(visits.where("present > 1"), hours, _MEETING).groupBy(*pair).count()
+    candidates = nearby.where(F.col("count") >= min_gatherings).join(members.withColumn("member", F.lit(1)), pair, "left")
+    counts = F.col("gathering") | F.isnull("member")
+    at_terminal = (
+        lookup(visits, candidates, "card_num")
+        .join(hours, [*_MEETING, "label"], "left")
+        .groupBy(*pair, "terminal")
+        .agg(
+            F.count("*").alias("visits"),
+            F.count(F.when(counts, F.col("chance"))).alias("attended"),
+            F.sum(F.when(~counts, F.col("chance")).otherwise(0)).alias("own"),
+        )
+    )
+    openings = hours.groupBy("label", "terminal").agg(F.sum("chance").alias("open"))
+    return lookup(at_terminal, openings, ["label", "terminal"]).selectExpr(
+        "card_num", "label", "attended", "int(visits) * (open - own) AS expected"
     )
