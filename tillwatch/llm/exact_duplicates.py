@@ -20,6 +20,7 @@ from tillwatch.storage.scratch import Workspace, materialize, scratch_path
 from tillwatch.storage.tables import Table, new_write_folder
 
 _DOCUMENTS_PER_BUCKET = 500_000
+_SIEVE_WORDS = 1 << 20
 
 _CONTENT_SCHEMA = "doc_id bigint, digest binary, content string, change int, bucket int"
 _DELETION_SCHEMA = "digest binary, deleted_by int"
@@ -118,9 +119,19 @@ class DigestIndex:
         return lookup(asked.join(hits, "digest", "left_semi"), known, ["digest", "content"])
 
     def _with_digests(self, content: DataFrame, hits: DataFrame) -> DataFrame:
-        """The stored rows with these digests. Only their buckets are read, of which there is a fixed number."""
+        """The stored rows with these digests. Only their buckets are read, of which there is a fixed number.
+
+        A bitmap of fixed size is broadcast first, and keeps most other texts out of the join's shuffle.
+        """
         buckets = [row.bucket for row in hits.select("bucket").distinct().collect()]
-        return content.where(F.col("bucket").isin(buckets)).join(hits, "digest", "left_semi")
+        lot = F.xxhash64("digest", F.lit(1))
+        word, bit = F.pmod(lot, F.lit(_SIEVE_WORDS)), F.shiftrightunsigned(lot, 58).cast("int")
+        sieve = hits.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.expr("bit_or(1L << bit) AS bits"))
+        return (
+            content.where(F.col("bucket").isin(buckets))
+            .join(F.broadcast(sieve), (word == F.col("word")) & (F.getbit("bits", bit) == 1), "left_semi")
+            .join(hits, "digest", "left_semi")
+        )
 
     def _live(self, folders: list[str] | None = None) -> DataFrame:
         content = self._content(folders or self.filters.note("content", []))
