@@ -59,8 +59,10 @@ class DigestIndex:
         change, folder = self.filters.note("change", 0) + 1, new_write_folder()
         folders = [*self.filters.note("content", []), folder]
         with Workspace(self.spark) as work:
-            arriving = self._digested(docs).withColumn("change", F.lit(change)).hint("rebalance", "bucket")
-            arriving.write.partitionBy("bucket").parquet(f"{self.path}/content/{folder}")
+            arriving = self._digested(docs).withColumn("change", F.lit(change))
+            # Ranges give each bucket few files, and still spread the copies of one text over many tasks.
+            in_ranges = arriving.withColumn("split", F.spark_partition_id()).repartitionByRange("bucket", "split")
+            in_ranges.drop("split").write.partitionBy("bucket").parquet(f"{self.path}/content/{folder}")
             arrived = self._content([folder])
 
             filters, hits = self._admit(self.filters.read(), _offers(arrived), self._live(), work)
