@@ -66,8 +66,10 @@ _SENTENCE_CHARACTERS = 160
 def invented_examples(docs: DataFrame, count: int = 6_000, max_documents: int = 1_000) -> DataFrame:
     """``count`` rows of ``text`` and ``spans``. Their words come from at most ``max_documents`` documents."""
     middle = F.substring("text", (F.length("text") / 2).cast("int"), F.lit(_SENTENCE_CHARACTERS))
-    drawn = keyed_texts(docs).orderBy(F.xxhash64("document")).limit(max_documents)
-    sentences = [re.findall(r"[^\W\d_]+[.,]?", row[0]) for row in drawn.select(middle).collect()]
+    # Spark takes a top list from every task, so the draw is thinned to about its final size first.
+    lots = keyed_texts(docs).select(F.xxhash64("document").alias("lot"), middle.alias("middle"))
+    drawn = lots.where(F.col("lot") % max(docs.count() // max_documents, 1) == 0).orderBy("lot").limit(max_documents)
+    sentences = [re.findall(r"[^\W\d_]+[.,]?", row.middle) for row in drawn.collect()]
     sentences = [words for words in sentences if words] or [["lorem", "ipsum", "dolor"]]
 
     def invent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
