@@ -24,7 +24,7 @@ from tillwatch.llm.tables import tokenizer_file
 # How a model writes a space, and how an unknown id is decoded.
 _SPACE_MARK, _UNKNOWN_SURFACE = "▁", " ⁇ "
 
-_PORTION_BYTES, _SEGMENTS_AT_ONCE, _ROWS_AT_ONCE = 1 << 23, 4096, 256
+_PORTION_BYTES, _SEGMENTS_AT_ONCE, _ROWS_AT_ONCE = 1 << 21, 4096, 256
 
 _IDS = pa.list_(pa.int32())
 _EDIT = pa.struct({"start": pa.int32(), "length": pa.int32(), "ids": _IDS})
