@@ -26,28 +26,31 @@ _EXTRA_MEETINGS = 0.25
 
 
 def fraud_communities(
-    operations: DataFrame, hits: DataFrame, min_gatherings: int = 3, min_surprise: float = 12.0
+    operations: DataFrame, hits: DataFrame, min_gatherings: int = 3, to_found: float = 12.0, to_join: float = 9.0
 ) -> DataFrame:
     """One row per card in a community of two or more ``cards``, which is named after its least card number.
 
     A member attended ``min_gatherings`` or more ``gatherings``, at so many ``terminals``. ``expected`` is how many it
     would have attended had it made as many visits to each terminal at random hours, and ``lift`` is the ratio of the
-    two. The chance of such an excess is about ``exp(-min_surprise)`` at most. ``hits`` are its rule hits.
+    two. ``hits`` are its rule hits.
+
+    A pair founds a community if the chance of its excess is below about ``exp(-to_found)``. Far fewer cards are tested
+    against an existing community than pairs against each other, so a member needs only ``exp(-to_join)``.
     """
     flagged = materialize(hits.groupBy("card_num").agg(F.count("*").alias("hits")))
     visits = _visits(operations.join(flagged, "card_num", "left_semi"))
 
-    def beyond_chance(by_terminal: DataFrame) -> DataFrame:
+    def beyond_chance(by_terminal: DataFrame, min_surprise: float) -> DataFrame:
         tested = _with_surprise(by_terminal)
         return tested.where((F.col("gatherings") >= min_gatherings) & (F.col("surprise") >= min_surprise))
 
     def relabelled(members: DataFrame) -> DataFrame:
         """A card that belongs to several communities takes the least label, so that parts of one ring unite."""
-        tested = beyond_chance(_with_communities(visits, members, min_gatherings))
+        tested = beyond_chance(_with_communities(visits, members, min_gatherings), to_join)
         best = F.min(F.struct("label", "gatherings", "terminals", "expected", "lift")).alias("best")
         return tested.groupBy("card_num").agg(best).select("card_num", "best.*")
 
-    bonds = beyond_chance(_with_hosts(visits, min_gatherings)).selectExpr("card_num AS a", "label AS b")
+    bonds = beyond_chance(_with_hosts(visits, min_gatherings), to_found).selectExpr("card_num AS a", "label AS b")
     members = _settled(materialize(connected_components(bonds).toDF("card_num", "label")), relabelled)
     communities = members.groupBy("label").agg(F.min("card_num").alias("community_id"), F.count("*").alias("cards"))
     return lookup(members.join(flagged, "card_num"), communities.where("cards > 1"), "label").select(
@@ -138,7 +141,8 @@ def _with_communities(visits: DataFrame, members: DataFrame, min_gatherings: int
     """
     hours, pair = materialize(_turnout(visits, members)), ["card_num", "label"]
     nearby = lookup(visits.where("present > 1"), hours, _MEETING).groupBy(*pair).count()
-    candidates = nearby.where(F.col("count") >= min_gatherings).join(members.withColumn("member", F.lit(1)), pair, "left")
+    marked = members.withColumn("member", F.lit(True))
+    candidates = nearby.where(F.col("count") >= min_gatherings).join(marked, pair, "left")
     counts = F.col("gathering") | F.isnull("member")
     at_terminal = (
         lookup(visits, candidates, "card_num")
