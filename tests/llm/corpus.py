@@ -48,7 +48,7 @@ ODD_ROWS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING = ("document", "found", "lines", "blanks", "counts", "place", "id", "size", "digest", "judged", "Segmentations")
+CLASHING = "document found lines blanks counts place id size digest judged Segmentations".split()
 
 
 def odd_documents(spark: SparkSession) -> DataFrame:

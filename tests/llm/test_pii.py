@@ -24,6 +24,8 @@ def luhn(digits: list[int]) -> bool:
     return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits))) % 10 == 0
 
 
+FRAGMENTS = [*"@.-_+ (\né07", "a@b.c", "1.2", ".0255", "256", "4111 1111 1111 1111", "+1 555 0100"]
+
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, digits: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value, digits: max(map(int, value.split("."))) <= 255),
@@ -48,10 +50,11 @@ def model(spark):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*"@.-_+ (\né07", "a@b.c", "1.2", ".0255", "256", "4111 1111 1111 1111", "+1 555 0100"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_certain_spans_equal_the_plain_patterns(parts):
     text = "".join(parts)
-    found = [(kind, at + start, at + end) for at, line in lines_with_signs(text) for kind, start, end in certain_spans(line)]
+    lines = lines_with_signs(text)
+    found = [(kind, at + start, at + end) for at, line in lines for kind, start, end in certain_spans(line)]
     assert sorted(found) == sorted(by_plain_patterns(text))
 
 
@@ -68,7 +71,8 @@ def test_trees_learn_an_interaction_and_are_calibrated():
     rows = random.integers(10, size=(9000, 3)).astype(np.uint8)
     truth = np.where((rows[:, 0] > 2) ^ (rows[:, 2] > 6), 0.9, 0.2)
     labels = random.random(9000) < truth
-    trees = BoostedTrees.fit(rows[:5000], labels[:5000], trees=8, depth=2).calibrated(rows[5000:8000], labels[5000:8000])
+    trees = BoostedTrees.fit(rows[:5000], labels[:5000], trees=8, depth=2)
+    trees = trees.calibrated(rows[5000:8000], labels[5000:8000])
     assert np.abs(trees.probabilities(rows[8000:]) - truth[8000:]).mean() < 0.03
 
 

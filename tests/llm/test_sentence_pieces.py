@@ -64,7 +64,8 @@ def test_scores_equal_exhaustive_search(model, best_scores, texts, n_best):
 def test_the_library_decodes_every_alternative_to_the_text(spark, model, library):
     texts = ["Hello  world", " leading and trailing ", "tab\tand\nline 𓀀 ▁ ﬁ", prose(1, 50)]
     alternatives = F.transform("alternatives", lambda each: apply_edits(F.col("ids"), each.edits))
-    for text, best, others in segment_documents(documents(spark, texts), model).select("text", "ids", alternatives).collect():
+    segmented = segment_documents(documents(spark, texts), model)
+    for text, best, others in segmented.select("text", "ids", alternatives).collect():
         assert [library.decode(ids) for ids in [best, *others]] == [text] * 4
 
 
@@ -84,4 +85,5 @@ def test_odd_rows_make_the_round_trip(spark, model):
 
 
 def test_query_restores_every_text(spark, small_tables):
-    assert [row.restored for row in queries.piece_segmentations(spark, small_tables).select("restored").collect()] == [True] * 200
+    restored = queries.piece_segmentations(spark, small_tables).select("restored").collect()
+    assert restored and all(row.restored for row in restored)

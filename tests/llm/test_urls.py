@@ -47,7 +47,8 @@ def test_hosts_and_paths_match_at_their_boundaries_only(spark, capsys):
         None: False,
     }
     captures = frame(spark, CAPTURES, [*((url, at(1)) for url in blocked), ("bad.example", None)] * 2)
-    judged = judge_captures(captures.selectExpr("*", "1 AS entry", "2 AS host", "3 AS blocked"), frame(spark, ENTRIES, entries))
+    clashing = captures.selectExpr("*", "1 AS entry", "2 AS host", "3 AS blocked")
+    judged = judge_captures(clashing, frame(spark, ENTRIES, entries))
     expected = [(url, verdict, 1, 2) for url, verdict in [*blocked.items(), ("bad.example", False)]]
     assert bag(judged.select("url", "blocked", "entry", "host")) == bag(expected * 2)
     judged.explain()
@@ -66,7 +67,7 @@ def test_equals_replaying_the_list_for_every_capture(either_spark):
 
     def replayed(url, time):
         state = {pattern: action for pattern, action, _, listed_at in entries if listed_at <= time}
-        active = [pattern for pattern in most_specific_first if pattern in url and state.get(pattern, "remove") != "remove"]
+        active = [each for each in most_specific_first if each in url and state.get(each, "remove") != "remove"]
         return (state[active[0]] == "block", active[0]) if active else (False, None)
 
     captures = [(url, at(day)) for url in urls for day in range(1, 32)]

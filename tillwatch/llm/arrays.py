@@ -53,7 +53,9 @@ def portions(texts: pa.Array, size: int) -> Iterator[pa.Array]:
         start = end
 
 
-def distinct_segments(data: np.ndarray, offsets: np.ndarray, cut: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def distinct_segments(
+    data: np.ndarray, offsets: np.ndarray, cut: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut texts before each byte where ``cut`` is true, so that work on a segment is done once however often it occurs.
 
     Returns the distinct segments, the index among them of each occurrence, and each text's offset in the occurrences.

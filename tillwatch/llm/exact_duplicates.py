@@ -128,7 +128,8 @@ class DigestIndex:
         buckets = [row.bucket for row in hits.select("bucket").distinct().collect()]
         lot = F.xxhash64("digest", F.lit(1))
         word, bit = F.pmod(lot, F.lit(_SIEVE_WORDS)), F.shiftrightunsigned(lot, 58).cast("int")
-        sieve = hits.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.expr("bit_or(1L << bit) AS bits"))
+        marks = hits.select(word.alias("word"), bit.alias("bit"))
+        sieve = marks.groupBy("word").agg(F.expr("bit_or(1L << bit) AS bits"))
         return (
             content.where(F.col("bucket").isin(buckets))
             .join(F.broadcast(sieve), (word == F.col("word")) & (F.getbit("bits", bit) == 1), "left_semi")

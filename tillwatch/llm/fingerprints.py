@@ -91,7 +91,8 @@ def containment(part: Column, whole: Column) -> Column:
 
 def covered_bytes(fingerprint: Column) -> Column:
     """The length of all distinct chunks together."""
-    return F.aggregate(fingerprint, F.lit(0).cast("long"), lambda sum_, chunk: sum_ + chunk.bitwiseAND(_LENGTH_MASK) + 1)
+    nothing = F.lit(0).cast("long")
+    return F.aggregate(fingerprint, nothing, lambda total, chunk: total + chunk.bitwiseAND(_LENGTH_MASK) + 1)
 
 
 def as_text(fingerprint: Column) -> Column:

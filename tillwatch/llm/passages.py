@@ -25,7 +25,7 @@ _CLASSES = (
 )
 _CLASS_COUNT, _WHITE_CLASSES = len(_CLASSES) + 1, 2
 _CLASS_OF = np.array(
-    [next((number for number, members in enumerate(_CLASSES) if byte in members), len(_CLASSES)) for byte in range(256)],
+    [next((code for code, members in enumerate(_CLASSES) if byte in members), len(_CLASSES)) for byte in range(256)],
     np.uint8,
 )
 
@@ -79,7 +79,7 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def _repeats(words: np.ndarray, passage: np.ndarray, text: np.ndarray) -> list[np.ndarray]:
-    """Whether each word equals the one before, occurred in its passage, or ends a phrase seen in its passage or text."""
+    """Whether a word equals the last, occurred in its passage, or ends a phrase seen in its passage or text."""
     same_text = np.diff(text, prepend=-1) == 0
     previous = np.roll(words, 1) * same_text
     phrases = scrambled(words + 3 * previous + 5 * np.roll(previous, 1) * same_text)

@@ -37,7 +37,7 @@ class PiiModel:
     thresholds: dict[str, float]
 
     def spans(self, text: Column) -> Column:
-        """``kind``, ``start``, ``end`` and ``confidence`` of the spans of a text that is not null, by start and kind."""
+        """``kind``, ``start``, ``end`` and ``confidence`` of a non-null text's spans, by start and then kind."""
 
         @F.arrow_udf(from_arrow_type(_SPANS))
         def personal_spans(texts: pa.Array) -> pa.Array:
@@ -90,7 +90,8 @@ def fit_pii_model(examples: DataFrame, precision: float = 0.98, max_candidates:
     texts = examples.select(text_or_empty().alias("text"), "spans").withColumn("lot", F.xxhash64("text"))
     labelled = texts.mapInArrow(_label_candidates, from_arrow_schema(_LABELLED))
     sample = labelled.orderBy(*_LABELLED.names).limit(max_candidates).toArrow()
-    labels, kinds, held_out = sample["personal"].to_numpy(), sample["kind"].to_numpy(), sample["lot"].to_numpy() % 3 == 0
+    labels, kinds = sample["personal"].to_numpy(), sample["kind"].to_numpy()
+    held_out = sample["lot"].to_numpy() % 3 == 0
     if len(set(zip(labels, held_out))) < 4:
         raise ValueError("the examples have too few personal or too few harmless candidates to learn from")
 

@@ -34,7 +34,11 @@ _PERSONAL = {
         ("~ at ~ dot com", "~.~ [at] ~ [dot] org", "~(at)~.de", "~## AT ~ DOT net", "~ @ ~.fr", "~@~ dot co dot uk"),
         ("~ at ~.com",),
     ),
-    "ipv6": ("network", ("2001:%<4>:%<4>:%<4>:%<4>:%<4>:%<4>:%<4>", "2a0#:%<3>::%<2>", "fe80::%<4>:%<4>:%<3>:%<4>"), ()),
+    "ipv6": (
+        "network",
+        ("2001:%<4>:%<4>:%<4>:%<4>:%<4>:%<4>:%<4>", "2a0#:%<3>::%<2>", "fe80::%<4>:%<4>:%<3>:%<4>"),
+        (),
+    ),
     "account_number": ("payment", ("#<16>", "4#<3> #<4> #<4> #<4>", "5#<3>-#<4>-#<4>-#<4>", "#<4>.#<4>.#<4>.#<4>"), ()),
     "local_phone": (
         "phone",

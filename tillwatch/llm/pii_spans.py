@@ -30,6 +30,7 @@ _SPELLED_SIGNS = (" dot ", " DOT ")
 
 _NUMBERS = re.compile(r"[0-9]++(?:[ ./()-]{1,3}+[0-9]++)*+")
 _DIGITS = re.compile(r"[0-9]+")
+_DIGIT_COUNTS = {"local_phone": range(7, 15), "national_id": (9,), "account_number": range(13, 20)}
 _MAX_GROUPS = 6
 
 _AT, _DOT = r" ?[\[({](?:at|AT)[\])}] ?| at | AT | ?@ ?", r" ?[\[({](?:dot|DOT)[\])}] ?| dot | DOT |\."
@@ -99,8 +100,7 @@ def candidate_spans(line: str) -> list[Span]:
             for group_start, end in groups[first : first + _MAX_GROUPS]:
                 digits += end - group_start
                 opened = line[start - 1 : start] == "(" and ")" in line[start:end]
-                kinds = {"local_phone": 7 <= digits <= 14, "national_id": digits == 9, "account_number": 13 <= digits <= 19}
-                spans.update(Span(kind, start - opened, end) for kind, fits in kinds.items() if fits)
+                spans.update(Span(kind, start - opened, end) for kind, fit in _DIGIT_COUNTS.items() if digits in fit)
     return sorted(spans)
 
 

@@ -96,7 +96,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max
     )
     # The broadcast holds at most max_documents ids.
     labelled = keyed_texts(docs).join(F.broadcast(drawn), F.col("document.doc_id") == F.col("doc_id"))
-    described = labelled.select(F.xxhash64("document").alias("lot"), "label", passage_features("text").alias("features"))
+    lot = F.xxhash64("document").alias("lot")
+    described = labelled.select(lot, "label", passage_features("text").alias("features"))
     with Workspace(docs.sparkSession) as work:
         bags = work.store(described.withColumn("size", (F.length("features") / FEATURES).cast("long")))
         lots = bags.where(F.col("size") <= max_passages).select("lot", "size").distinct()

@@ -137,9 +137,9 @@ def load_piece_model(path: str | None = None) -> PieceModel:
 def segment_documents(docs: DataFrame, model: PieceModel, n_best: int = 4) -> DataFrame:
     """Every row with the ``ids`` and ``score`` of its best segmentation, and up to ``n_best - 1`` ``alternatives``.
 
-    These come best first. Each differs from the best in a few pieces, so it is given as its ``score`` and its ``edits``,
-    which :func:`apply_edits` turns into ids. Of equally good ones, those that change earlier text are taken. A null or
-    empty text has no ids, the score 0 and no alternative.
+    These come best first. Each differs from the best in a few pieces, so it is given as its ``score`` and its
+    ``edits``, which :func:`apply_edits` turns into ids. Ties are broken the same way in every run. A null or empty text
+    has no ids, the score 0 and no alternative.
     """
     found = spare_name(docs, "segmentations")
     segmented = docs.withColumn(found, model.segment(text_or_empty(), n_best))
@@ -161,7 +161,9 @@ def _surface(model: sentencepiece.SentencePieceProcessor, piece: int) -> bytes:
         return bytes([int(model.id_to_piece(piece)[1:-1], 16)])
     if model.is_control(piece):
         return b""
-    return (_UNKNOWN_SURFACE if model.is_unknown(piece) else model.id_to_piece(piece).replace(_SPACE_MARK, " ")).encode()
+    if model.is_unknown(piece):
+        return _UNKNOWN_SURFACE.encode()
+    return model.id_to_piece(piece).replace(_SPACE_MARK, " ").encode()
 
 
 def _least_regrets(regrets: np.ndarray, firsts: np.ndarray, wanted: int) -> pa.Array:
@@ -176,7 +178,7 @@ def _least_regrets(regrets: np.ndarray, firsts: np.ndarray, wanted: int) -> pa.A
     return pa.ListArray.from_arrays(offsets_of(chosen)[firsts], np.flatnonzero(chosen))
 
 
-def _alternatives(lattice: Lattice, bounds: list[int], originals: list[tuple], totals: list[int], wanted: int) -> pa.Array:
+def _alternatives(lattice: Lattice, bounds: list[int], originals: list, totals: list[int], wanted: int) -> pa.Array:
     """Search each text's run of segments in the lattice. ``originals`` has each segment's position and best ids."""
     losses = lattice.losses()
 
@@ -186,4 +188,5 @@ def _alternatives(lattice: Lattice, bounds: list[int], originals: list[tuple], t
             if edits:
                 yield (total - loss) * SCORE_UNIT, edits
 
-    return pa.array([list(islice(deviations(*text), wanted)) for text in zip(bounds, bounds[1:], totals)], _ALTERNATIVES)
+    texts = zip(bounds, bounds[1:], totals)
+    return pa.array([list(islice(deviations(*text), wanted)) for text in texts], _ALTERNATIVES)

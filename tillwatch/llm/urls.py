@@ -19,7 +19,9 @@ from tillwatch.storage.scratch import materialize
 ACTIONS = ("remove", "allow", "block")
 
 # Optional scheme and user, the host, an optional port, and the path up to the query or fragment.
-_URL_PATTERN = r"\A\s*+(?:[a-z][a-z0-9+.-]*+:(?=//))?(?://)?+(?:[^/?#@]*+@)*+(\[[^\]/]*+\]|[^/?#:\s]*+)[^/?#]*+([^?#]*+)"
+_URL_PATTERN = (
+    r"\A\s*+(?:[a-z][a-z0-9+.-]*+:(?=//))?(?://)?+(?:[^/?#@]*+@)*+(\[[^\]/]*+\]|[^/?#:\s]*+)[^/?#]*+([^?#]*+)"
+)
 _MAX_HOST_LENGTH = 253
 
 _LISTINGS = Timeline(("pattern",), ("valid_from",))
