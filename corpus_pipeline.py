@@ -19,7 +19,7 @@ from tillwatch.storage.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the classifier on the labelled documents, and drop those that it rejects. A null text is scored as empty."""
+    """Train the classifier on the labelled documents, and drop all that it rejects. A null text counts as empty."""
     return QualityClassifier.fit(docs, training_labels(spark, sf_dir)).keep_good(docs)
 
 
