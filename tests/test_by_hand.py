@@ -16,7 +16,12 @@ def client(key: str, passport: str | None, passport_ends=None, patronymic: str |
 UNTIDY_BANK = {
     "bank_cards": [("C1", "A1"), ("C2", "A2"), ("C2 ", "A9"), ("C3", None)],
     "bank_accounts": [("A1", None, "K1"), ("A2", None, "K9")],
-    "bank_clients": [client("K1", "111 111"), client("K2", "222222"), client("K3", " 222222"), client("K4", " ", None, None)],
+    "bank_clients": [
+        client("K1", "111 111"),
+        client("K2", "222222"),
+        client("K3", " 222222"),
+        client("K4", " ", patronymic=None),
+    ],
     "terminal_feed": [
         *[("T1", "POS", "Alfa", None, day(1))] * 2,
         ("T2", "POS", "Alfa", None, day(1)),
@@ -106,7 +111,12 @@ FRAUD_BANK = {
         operation(at(1, 12, 15), "C2", "T1", amt="8", trans_id="guess"),
         operation(at(3, 9), "C2", "T1", amt="16", trans_id="blocked"),
     ],
-    "fraud_reviews": [(1, "hop", at(4), False), (2, "hop", at(5), True), (3, "first", at(4), False), (4, "guess", at(4), True)],
+    "fraud_reviews": [
+        (1, "hop", at(4), False),
+        (2, "hop", at(5), True),
+        (3, "first", at(4), False),
+        (4, "guess", at(4), True),
+    ],
 }
 
 PASSPORT, CONTRACT, HOP, GUESS = "invalid_passport", "expired_contract", "city_hop", "amount_guessing"
@@ -138,7 +148,11 @@ MONITORING = {
         (3, CONTRACT, "Beta", "ATM", 2, 1, 2, 4),
         *[
             (depth, rule, city if depth > 1 else None, kind if depth > 2 else None, 1, 1, paid, 0)
-            for rule, city, kind, paid in ((HOP, "Beta", "ATM", 2), (GUESS, "Alfa", "POS", 8), (PASSPORT, "Alfa", "POS", 16))
+            for rule, city, kind, paid in (
+                (HOP, "Beta", "ATM", 2),
+                (GUESS, "Alfa", "POS", 8),
+                (PASSPORT, "Alfa", "POS", 16),
+            )
             for depth in (1, 2, 3)
         ],
     ],
@@ -178,7 +192,9 @@ MONITORING = {
 }
 
 
-@pytest.mark.parametrize(("bank", "expected"), [(UNTIDY_BANK, AUDITS), (FRAUD_BANK, MONITORING)], ids=["audits", "monitoring"])
+@pytest.mark.parametrize(
+    ("bank", "expected"), [(UNTIDY_BANK, AUDITS), (FRAUD_BANK, MONITORING)], ids=["audits", "monitoring"]
+)
 def test_queries_give_the_rows_worked_out_by_hand(spark, tmp_path, bank, expected):
     folder, queries = write_tables(tmp_path, **bank), named_queries()
     with ThreadPoolExecutor(4) as pool:

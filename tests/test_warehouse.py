@@ -156,7 +156,8 @@ def test_a_straggler_is_added_to_its_day_but_never_replaces_it(landing, warehous
 def test_late_files_of_every_feed_leave_the_same_warehouse_as_a_fresh_run(spark, tmp_path, landing, warehouse):
     bank = Inputs(spark, write_tables(tmp_path, **one_client_per_card("C1", "C2", "C3"))).bank()
     alfa, beta, gamma = ([city, "POS", city, None] for city in ("Alfa", "Beta", "Gamma"))
-    deliver(landing, day(1), transactions=[operation(at(1, 23, 50), "C2", "Gamma")], terminals=[alfa, beta], blacklist=[])
+    before_midnight = [operation(at(1, 23, 50), "C2", "Gamma")]
+    deliver(landing, day(1), transactions=before_midnight, terminals=[alfa, beta], blacklist=[])
     after_midnight = [operation(at(2, 0, 10), card, "Alfa") for card in ("C1", "C2", "C3")]
     deliver(landing, day(2), transactions=after_midnight, terminals=[alfa, beta, gamma], blacklist=[])
     run_landing(landing, warehouse, bank)

@@ -64,7 +64,7 @@ class TerminalDays:
         touched = {day for delivery, now in new_reach.items() for day in [*now, *reach.get(delivery, [])]}
         reach |= new_reach
         summaries = (
-            self.shares.read(date.fromisoformat(delivery) for delivery in reach if touched.intersection(reach[delivery]))
+            self.shares.read(date.fromisoformat(day) for day, reached in reach.items() if touched & set(reached))
             .where(business_day.isin(list(touched)))
             .groupBy("terminal", "business_day")
             .agg(F.sum("operations").alias("operations"), F.hll_union_agg("cards").alias("cards"))

@@ -128,7 +128,7 @@ class Warehouse:
             log.warning("some card numbers repeat after trimming; see %s", self.duplicate_cards.path)
 
     def record_unreadable(self, workbooks: DataFrame, examined: Sequence[date] = ()) -> list[date]:
-        """Store every unreadable workbook with its error, clear the other ``examined`` days, and return the bad days."""
+        """Store each unreadable workbook and its error, clear other ``examined`` days, and return the bad days."""
         days = self.unreadable.replace(gathered(workbooks, "load_date"), examined).days
         if days:
             log.warning("workbooks of %s cannot be read; see %s", ", ".join(map(str, days)), self.unreadable.path)
@@ -151,7 +151,7 @@ class Warehouse:
             self.report.write(self.nightly_report(bank, days), days)
 
     def report_from(self, bank: Bank, first: date) -> None:
-        """Write the nightly reports of all loaded days from ``first`` on, since what came for it can change them all."""
+        """Write the nightly reports of all loaded days from ``first`` on, since its files can change them all."""
         self.report_days(bank, [day for day in self.facts.table.days() if day >= first])
 
     def restate_report(self, bank: Bank, days: Sequence[date] | None = None) -> None:

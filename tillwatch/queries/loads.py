@@ -95,7 +95,7 @@ def quarantine_release(
 def report_reissue(
     spark: SparkSession, folder: str, nightly_at: time = time(3, 30), correcting_at: time = time(12)
 ) -> DataFrame:
-    """Issue each day's report the night after, then correct the days that late operations changed; return all issues."""
+    """Issue each day's report the night after, correct the days that late rows changed, and return all issues."""
     inputs, warehouse = Inputs(spark, folder), new_warehouse(spark)
     warehouse.load(FeedTables.of(inputs).deliveries(), inputs.bank())
     if days := warehouse.facts.table.days():

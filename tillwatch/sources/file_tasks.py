@@ -1,7 +1,7 @@
 """Listing, reading and writing the files of a landing folder inside Spark tasks.
 
-Spark's own file scans list everything on the driver, and silently pass over folders such as ``_north``. A load can
-afford neither, so it deals out paths as rows. ``location`` is the folder's URI, and paths are relative to it.
+Spark's own file scans gather all names in one process, and silently pass over folders such as ``_north``. A load
+can afford neither, so it deals out paths as rows. ``location`` is the folder's URI, and paths are relative to it.
 """
 
 import codecs
@@ -20,7 +20,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def list_folders(batches: Batches, location: str, levels: int | None) -> Batches:
-    """Replace each folder, which is an entry without a size, by the entries so many ``levels`` down, or all its files."""
+    """Replace each folder, an entry without a size, by the entries so many ``levels`` down, or by all its files."""
     store, root = fs.FileSystem.from_uri(location)
 
     def below(entry: dict, left: int | None) -> Iterator[dict]:

@@ -140,7 +140,7 @@ class Table:
         return [f"{self.path}/{folder}" for folder in sorted(writes - in_use)]
 
     def _latest(self) -> dict:
-        """Versions are numbered without gaps, so the last is found by doubling and halving a step, without a listing."""
+        """Versions are numbered without gaps, so doubling and halving a step finds the last without a listing."""
         number, step = self._seen, 1
         while self._versions.has(_version_file(number + step)):
             number, step = number + step, 2 * step

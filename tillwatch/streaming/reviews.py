@@ -59,7 +59,8 @@ class _Matcher:
 
         days = {*paired.days, *new_reviews.days}
         waiting = self.unmatched.read(days).unionByName(arrived)
-        still_alone = waiting.join(self.pairs.read_draft(paired).select("review_id").distinct(), "review_id", "left_anti")
+        matched = self.pairs.read_draft(paired).select("review_id").distinct()
+        still_alone = waiting.join(matched, "review_id", "left_anti")
         self.unmatched.replace(gathered(still_alone, "day"), days, batch_note(batch_id))
 
     def _pair(self, reviews: DataFrame, operations: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def card_sessions(
         merged = _add_up(stretches, F.col("session_start")).withColumns(
             {"batch": F.lit(batch_id), "retired": F.lit(False), "last_day": day_of("last_at")}
         )
-        _record(materialize(merged.unionByName(reached.withColumn("retired", F.lit(True)))), stored, batch_id, max_writes)
+        changes = materialize(merged.unionByName(reached.withColumn("retired", F.lit(True))))
+        _record(changes, stored, batch_id, max_writes)
 
     single_operations = on_timeline(stage_transactions(feed)).select(
         "card_num",
