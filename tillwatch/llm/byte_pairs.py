@@ -20,7 +20,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_PORTION_BYTES = 1 << 24
+_PORTION_BYTES, _WORD_BYTES_AT_ONCE = 1 << 23, 1 << 16
 
 
 @dataclass(frozen=True)
@@ -74,4 +74,6 @@ def _tokenized_words(batches: Iterator[pa.Array], rank_file: bytes) -> Iterator[
             data, offsets = raw_bytes(texts)
             cut = (data == ord(" ")) & ~_MAY_BEGIN_SPACE[np.roll(data, -1)]
             distinct, words, firsts = distinct_segments(data, offsets, cut)
-            yield pa.array(map(encode, distinct.cast(pa.string()).to_pylist()), pa.list_(pa.int32())), words, firsts
+            spelled = (some.to_pylist() for some in portions(distinct.cast(pa.string()), _WORD_BYTES_AT_ONCE))
+            tokens = pa.concat_arrays([pa.array(map(encode, some), pa.list_(pa.int32())) for some in spelled])
+            yield tokens, words, firsts
