@@ -12,8 +12,7 @@ The result is the same as if every pair that shares a bucket were estimated and
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache, partial
-from itertools import groupby
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -36,6 +35,9 @@ _SHINGLES_PER_ITEM = 1000
 
 _KEYS_PER_RANGE = 200_000
 
+# Small tiles are verified together until they hold about so many shingles.
+_SHINGLES_AT_ONCE = 1 << 15
+
 
 def similar_classes(
     signed: DataFrame,
@@ -250,25 +252,30 @@ def _screen(batches: Iterable[pa.RecordBatch], shingling: Shingling) -> Iterator
 def _verify(batches: Iterable[pa.RecordBatch], shingling: Shingling) -> Iterator[pa.RecordBatch]:
     for seats in whole_groups(batches, "tile"):
         pairs = np.concatenate([np.empty((0, 2), int), *map(np.column_stack, _plausible_pairs(seats, shingling))])
-        tile, component, links = seats["tile"].to_pylist(), seats["component"].to_pylist(), []
-        for _, own in groupby(map(np.ndarray.tolist, pairs[np.argsort(pairs[:, 0])]), lambda pair: tile[pair[0]]):
-            links += _spanning_links(own, component, seats["text"], shingling)
+        if not len(pairs):
+            continue
+        pairs, tile = pairs[np.argsort(pairs[:, 0])], seats["tile"].to_numpy()
+        tile_starts = offsets_of(seats["size"].to_numpy())[np.searchsorted(tile, tile[pairs[:, 0]])]
+        cuts = np.flatnonzero(np.diff(tile_starts // _SHINGLES_AT_ONCE)) + 1
+        links = [link for some in np.split(pairs, cuts) for link in _spanning_links(some, seats, shingling)]
         ends = np.array(links, np.int64).reshape(-1, 2)
         yield pa.record_batch({"id": ends[:, 0], "root": ends[:, 1]})
 
 
-def _spanning_links(pairs: Iterable, component: list[int], texts: pa.Array, shingling: Shingling) -> list[tuple]:
-    """Verify the pairs of one tile on their full sets, but none whose components the tile has already joined."""
+def _spanning_links(pairs: np.ndarray, seats: pa.RecordBatch, shingling: Shingling) -> list[tuple]:
+    """Verify pairs of rows on their full sets, but none whose components an earlier pair has already joined."""
     parent: dict[int, int] = {}
-    shingles = cache(lambda row: shingling.exact_set(texts[row].as_py()))
+    rows = np.unique(pairs)
+    shingles = dict(zip(rows.tolist(), shingling.exact_sets(seats["text"].take(rows))))
 
     def root(node: int) -> int:
         while node in parent:
             parent[node] = node = parent.get(parent[node], parent[node])
         return node
 
-    for a, b in pairs:
+    component = dict(zip(rows.tolist(), seats["component"].to_numpy()[rows].tolist()))
+    for a, b in map(np.ndarray.tolist, pairs):
         low, high = sorted((root(component[a]), root(component[b])))
-        if low != high and shingling.similar(shingles(a), shingles(b)):
+        if low != high and shingling.similar(shingles[a], shingles[b]):
             parent[high] = low
     return list(parent.items())

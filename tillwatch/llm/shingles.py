@@ -4,7 +4,7 @@ import hashlib
 import string
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,15 +37,24 @@ class Shingling(ABC):
             raise ValueError("a shingle needs at least one token, and the threshold is 1 to 100 percent")
 
     @abstractmethod
-    def exact_set(self, text: str) -> set:
-        """The shingles themselves."""
+    def _tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all texts end to end, as numbers that only equal tokens share, and how many each text has."""
 
     @abstractmethod
     def _hashed(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """Each text's normal form, the shingle hashes of all texts end to end, and how many each text has."""
 
-    def similar(self, a: set, b: set) -> bool:
-        shared = len(a & b)
+    def exact_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's distinct shingles as numbers. Within one call, two are equal only if their shingles are."""
+        tokens, lengths = self._tokens(texts)
+        runs, bounds = _numbered_runs(tokens, self.width), offsets_of(lengths).tolist()
+        return [_distinct(runs[start : max(end - self.width + 1, start)]) for start, end in pairwise(bounds)]
+
+    def similar(self, a: np.ndarray, b: np.ndarray) -> bool:
+        """Whether two sets from one call of :meth:`exact_sets` reach the threshold."""
+        both = np.concatenate([a, b])
+        both.sort()
+        shared = np.count_nonzero(both[1:] == both[:-1])
         return shared > 0 and 100 * shared >= self.percent * (len(a) + len(b) - shared)
 
     def signed(self, text: Column) -> Column:
@@ -98,9 +107,10 @@ class WordShingles(Shingling):
     percent: int = 75
     sketch: MinHash = HyperMinHash(bands=50, rows=5)
 
-    def exact_set(self, text: str) -> set:
-        words = self._words(text.encode())
-        return set(zip(*(words[step:] for step in range(self.width))))
+    def _tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = [self._words(text) for text in texts.cast(pa.large_binary()).to_pylist()]
+        coded = pa.array(chain.from_iterable(words), pa.large_binary()).dictionary_encode()
+        return coded.indices.to_numpy(), np.fromiter(map(len, words), np.int64)
 
     def _hashed(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         words = [self._words(text) for text in texts.cast(pa.large_binary()).to_pylist()]
@@ -127,15 +137,12 @@ class CharacterShingles(Shingling):
     percent: int = 80
     sketch: MinHash = MinHash(bands=16, rows=5)
 
-    def exact_set(self, text: str) -> set:
-        line = self._characters(text)
-        count = max(len(line) - self.width + 1, 0)
-        return set(np.ndarray(count, f"<U{self.width}", line.encode("utf-32-le"), strides=4).tolist())
+    def _tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _code_points(list(map(self._characters, texts.to_pylist())))
 
     def _hashed(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         lines = list(map(self._characters, texts.to_pylist()))
-        tokens = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
-        return [line.encode() for line in lines], *self._runs(tokens, np.fromiter(map(len, lines), np.int64))
+        return [line.encode() for line in lines], *self._runs(*_code_points(lines))
 
     def _characters(self, line: str) -> str:
         """The line, made up to one shingle with line breaks, which it cannot hold itself."""
@@ -143,6 +150,31 @@ class CharacterShingles(Shingling):
         return line and line.lower().ljust(self.width, "\n")
 
 
+def _code_points(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32), np.fromiter(map(len, lines), np.int64)
+
+
+def _numbered_runs(tokens: np.ndarray, width: int) -> np.ndarray:
+    """Read every run of ``width`` tokens as the digits of one number. Unlike a hash, that cannot collide.
+
+    Where one more digit would overflow, the numbers so far are first replaced by their rank of appearance.
+    """
+    digits, base = tokens.astype(np.int64), int(tokens.max(initial=0)) + 1
+    if base**width >= 2**63:
+        used = np.bincount(digits) > 0
+        digits, base = (np.cumsum(used) - 1)[digits], int(used.sum())
+    count = max(len(digits) - width + 1, 0)
+    numbers, bound = digits[:count].copy(), base
+    for step in range(1, width):
+        if bound * base >= 2**63:
+            coded = pa.array(numbers).dictionary_encode()
+            numbers, bound = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+        numbers *= base
+        numbers += digits[step : step + count]
+        bound *= base
+    return numbers
+
+
 def _distinct(hashes: np.ndarray) -> np.ndarray:
     hashes = np.sort(hashes)
     return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
