@@ -9,9 +9,12 @@ import pyarrow.compute as pc
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole word, with the constants of the SplitMix64 finaliser."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -103,7 +103,9 @@ def _bucket_minima(hashes: np.ndarray, sizes: np.ndarray, buckets: int) -> np.nd
     while len(sets):
         deals = np.arange(dealt, dealt + 1 + dealt // 3, dtype=np.uint64)[:, None]
         drawn = hashes * (scrambled(deals + 1) | 1)
-        slots = ((drawn >> _VALUE_BITS).astype(np.float64) * (buckets / 2 ** (64 - _VALUE_BITS))).astype(np.int64)
+        slots = (drawn >> _VALUE_BITS).view(np.int64)
+        slots *= buckets
+        slots >>= 64 - _VALUE_BITS
         slots += first_slot
         drawn &= _VALUE_MASK
         drawn |= deals << _VALUE_BITS
