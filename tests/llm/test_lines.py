@@ -68,3 +68,12 @@ def test_odd_rows_keep_their_texts_once_each(spark):
 
 def test_no_documents(spark):
     assert drop_duplicate_lines(documents(spark, [])).isEmpty()
+
+
+def test_lines_keep_their_places_in_texts_that_are_signed_in_several_steps(spark):
+    ends = [prose(seed, 12) for seed in range(3)]
+    docs = documents(spark, [f"{prose(9, 20)}\n" * 25_000 + f"\t\x0b\x0c\r \n{end}" for end in ends]).coalesce(1)
+    cleaned = [f"\t\x0b\x0c\r \n{end}" for end in ends]
+    assert bag(drop_duplicate_lines(docs)) == bag(
+        [(0, f"{prose(9, 20)}\n{cleaned[0]}", 25_001, 24_999), *[(n, cleaned[n], 25_001, 25_000) for n in (1, 2)]]
+    )

@@ -1,16 +1,26 @@
 """Removing lines that recur across a corpus, exactly or nearly, by MinHash over character shingles."""
 
 import string
+from collections.abc import Iterable, Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import with_columns_once
+from tillwatch.llm.arrays import portions
 from tillwatch.llm.documents import join_findings, keyed_texts, spare_name, text_or_empty, with_text
 from tillwatch.llm.linking import BLOCK_ITEMS, similar_classes
-from tillwatch.llm.shingles import CharacterShingles
+from tillwatch.llm.shingles import SIGNED_FIELDS, CharacterShingles
 from tillwatch.storage.scratch import Workspace, materialize
 
+# A task splits so much text at a time, and signs so many of its lines at a time.
+_SPLIT_BYTES = 1 << 21
+_LINES_AT_ONCE = 10_000
+
 
 def drop_duplicate_lines(
     docs: DataFrame, shingling: CharacterShingles = CharacterShingles(), block_items: int = BLOCK_ITEMS
@@ -60,17 +70,29 @@ def _kept_lines(texts: DataFrame, shingling: CharacterShingles, block_items: int
 
         return split.select(F.inline(F.transform("items", with_line)))
 
-    signed = (
-        texts.select("document", F.posexplode(_lines()).alias("number", "line"))
-        .where(~_is_blank(F.col("line")))
-        .withColumn("signed", shingling.signed(F.col("line")))
-        .select(F.struct("document", "number").alias("place"), "signed.*")
-    )
+    place = f"struct<document: {texts.schema['document'].dataType.simpleString()}, number: int>"
+    signed = texts.mapInArrow(partial(_signed_lines, shingling=shingling), f"place {place}, {SIGNED_FIELDS}")
     with Workspace(texts.sparkSession) as work:
         firsts = similar_classes(signed, add_text, shingling, work, block_items).where("place = first")
         return materialize(firsts.groupBy("place.document").agg(F.collect_list("place.number").alias("kept")))
 
 
+def _signed_lines(batches: Iterable[pa.RecordBatch], shingling: CharacterShingles) -> Iterator[pa.RecordBatch]:
+    """The ``place`` and the signature of every line that is not blank."""
+    for batch in filter(len, batches):
+        documents = batch["document"]
+        for texts in portions(batch["text"], _SPLIT_BYTES):
+            split = pc.split_pattern(texts, "\n")
+            lines, owners = split.flatten(), split.value_parent_indices().to_numpy()
+            numbers = np.arange(len(lines), dtype=np.int32) - split.offsets.to_numpy()[owners]
+            filled = np.flatnonzero(pc.binary_length(pc.ascii_trim_whitespace(lines)).to_numpy())
+            for start in range(0, len(filled), _LINES_AT_ONCE):
+                rows = filled[start : start + _LINES_AT_ONCE]
+                place = pc.make_struct(documents.take(owners[rows]), numbers[rows], field_names=["document", "number"])
+                yield pa.RecordBatch.from_struct_array(shingling.sign(lines.take(rows))).add_column(0, "place", place)
+            documents = documents[len(texts) :]
+
+
 def _lines() -> Column:
     return F.split("text", "\n")
 

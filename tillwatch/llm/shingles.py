@@ -1,13 +1,13 @@
 """Texts as sets of shingles, which are overlapping runs of words or of characters, and when two sets are similar."""
 
 import hashlib
-import string
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -15,6 +15,8 @@ from xxhash import xxh3_64_intdigest
 from tillwatch.llm.arrays import binary_values, offsets_of, portions, ranges, scrambled
 from tillwatch.llm.minhash import HyperMinHash, MinHash
 
+SIGNED_FIELDS = "digest binary, size bigint, signature binary"
+
 # So much text is hashed at a time, which keeps its arrays in the processor's cache.
 _PORTION_BYTES = 1 << 17
 
@@ -57,19 +59,24 @@ class Shingling(ABC):
         shared = np.count_nonzero(both[1:] == both[:-1])
         return shared > 0 and 100 * shared >= self.percent * (len(a) + len(b) - shared)
 
-    def signed(self, text: Column) -> Column:
-        """A struct of the ``digest`` of the text's normal form, its ``size`` in shingles and its ``signature``."""
+    def sign(self, texts: pa.Array) -> pa.StructArray:
+        """The ``digest`` of each text's normal form, its ``size`` in shingles and its ``signature``."""
 
-        def sign(texts: pa.Array) -> pa.Array:
-            forms, hashes, sizes = self._hashed(texts)
+        def sign_portion(part: pa.Array) -> pa.Array:
+            forms, hashes, sizes = self._hashed(part)
             signatures = self.sketch.signatures(hashes, sizes)
             digests = pa.array([hashlib.sha256(form).digest()[:16] for form in forms], pa.binary())
-            packed = binary_values(signatures, np.arange(len(texts) + 1) * 2 * self.sketch.registers)
+            packed = binary_values(signatures, np.arange(len(part) + 1) * 2 * self.sketch.registers)
             return pa.StructArray.from_arrays([digests, pa.array(sizes), packed], ["digest", "size", "signature"])
 
-        @F.arrow_udf("digest binary, size bigint, signature binary")
+        return pa.concat_arrays([sign_portion(part) for part in portions(texts, _PORTION_BYTES)])
+
+    def signed(self, text: Column) -> Column:
+        """:meth:`sign` for a column, as a struct."""
+
+        @F.arrow_udf(SIGNED_FIELDS)
         def signature(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([sign(part) for part in portions(texts, _PORTION_BYTES)])
+            return self.sign(texts)
 
         return signature(text)
 
@@ -138,16 +145,16 @@ class CharacterShingles(Shingling):
     sketch: MinHash = MinHash(bands=16, rows=5)
 
     def _tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _code_points(list(map(self._characters, texts.to_pylist())))
+        return _code_points(self._lines(texts))
 
     def _hashed(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        lines = list(map(self._characters, texts.to_pylist()))
+        lines = self._lines(texts)
         return [line.encode() for line in lines], *self._runs(*_code_points(lines))
 
-    def _characters(self, line: str) -> str:
-        """The line, made up to one shingle with line breaks, which it cannot hold itself."""
-        line = line.strip(string.whitespace)
-        return line and line.lower().ljust(self.width, "\n")
+    def _lines(self, texts: pa.Array) -> list[str]:
+        """The lines, made up to one shingle with line breaks, which they cannot hold themselves."""
+        trimmed = pc.ascii_trim_whitespace(texts).to_numpy(zero_copy_only=False)
+        return [line and line.lower().ljust(self.width, "\n") for line in trimmed]
 
 
 def _code_points(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
