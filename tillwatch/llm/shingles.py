@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillwatch.llm.arrays import binary_values, offsets_of, portions, ranges, scrambled
+from tillwatch.llm.arrays import binary_values, offsets_of, portions, scrambled
 from tillwatch.llm.minhash import HyperMinHash, MinHash
 
 SIGNED_FIELDS = "digest binary, size bigint, signature binary"
@@ -49,13 +49,21 @@ class Shingling(ABC):
     def exact_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as numbers. Within one call, two are equal only if their shingles are."""
         tokens, lengths = self._tokens(texts)
-        runs, bounds = _numbered_runs(tokens, self.width), offsets_of(lengths).tolist()
-        return [_distinct(runs[start : max(end - self.width + 1, start)]) for start, end in pairwise(bounds)]
+        runs, sizes = self._inside(_numbered_runs(tokens, self.width), lengths)
+        bounds = offsets_of(sizes)
+        for start, end in pairwise(bounds.tolist()):
+            runs[start:end].sort()
+        new = np.ones(len(runs) + 1, bool)
+        new[1:-1] = runs[1:] != runs[:-1]
+        new[bounds] = True
+        kept = np.flatnonzero(new[:-1])
+        distinct = runs[kept]
+        return [distinct[start:end] for start, end in pairwise(np.searchsorted(kept, bounds).tolist())]
 
     def similar(self, a: np.ndarray, b: np.ndarray) -> bool:
         """Whether two sets from one call of :meth:`exact_sets` reach the threshold."""
         both = np.concatenate([a, b])
-        both.sort()
+        both.sort(kind="stable")
         shared = np.count_nonzero(both[1:] == both[:-1])
         return shared > 0 and 100 * shared >= self.percent * (len(a) + len(b) - shared)
 
@@ -99,8 +107,13 @@ class Shingling(ABC):
         for step in range(1, self.width):
             rolled *= _ODD_MULTIPLIER
             rolled += tokens[step : step + count]
-        sizes = np.maximum(lengths - self.width + 1, 0)
-        return scrambled(rolled[ranges(offsets_of(lengths)[:-1], sizes)]), sizes
+        return self._inside(scrambled(rolled), lengths)
+
+    def _inside(self, runs: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The runs that do not reach from one text into the next, and how many each text has."""
+        inside = np.ones(lengths.sum(), bool)
+        inside[np.cumsum(lengths[lengths > 0])[:, None] - np.arange(1, self.width)] = False
+        return runs[inside[: len(runs)]], np.maximum(lengths - self.width + 1, 0)
 
 
 @dataclass(frozen=True)
