@@ -73,7 +73,7 @@ class Shingling(ABC):
         def sign_portion(part: pa.Array) -> pa.Array:
             forms, hashes, sizes = self._hashed(part)
             signatures = self.sketch.signatures(hashes, sizes)
-            digests = pa.array([hashlib.sha256(form).digest()[:16] for form in forms], pa.binary())
+            digests = pa.array([hashlib.blake2b(form).digest()[:16] for form in forms], pa.binary())
             packed = binary_values(signatures, np.arange(len(part) + 1) * 2 * self.sketch.registers)
             return pa.StructArray.from_arrays([digests, pa.array(sizes), packed], ["digest", "size", "signature"])
 
@@ -102,11 +102,12 @@ class Shingling(ABC):
 
     def _runs(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hash every run inside texts of these lengths, each of which is empty or has at least ``width`` tokens."""
-        count = max(len(tokens) - self.width + 1, 0)
-        rolled = tokens[:count].astype(np.uint64)
-        for step in range(1, self.width):
-            rolled *= _ODD_MULTIPLIER
-            rolled += tokens[step : step + count]
+        rolled, covered = tokens.astype(np.uint64), 1
+        while covered < self.width:
+            step = min(covered, self.width - covered)
+            longer = rolled[:-step] * pow(_ODD_MULTIPLIER, covered, 2**64)
+            longer += rolled[step:]
+            rolled, covered = longer, covered + step
         return self._inside(scrambled(rolled), lengths)
 
     def _inside(self, runs: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
