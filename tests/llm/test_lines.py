@@ -66,6 +66,12 @@ def test_odd_rows_keep_their_texts_once_each(spark):
     assert_extras_survive(cleaned)
 
 
+def test_lines_of_null_characters_are_lines_like_any_other(spark):
+    # Made up: what a file that was padded with zeros leaves in a text.
+    texts = ["\0" * 7, "\0" * 40 + "\nown words"]
+    assert bag(drop_duplicate_lines(documents(spark, texts))) == bag([(0, texts[0], 1, 0), (1, "own words", 2, 1)])
+
+
 def test_no_documents(spark):
     assert drop_duplicate_lines(documents(spark, [])).isEmpty()
 

@@ -48,6 +48,12 @@ def test_the_correction_matches_the_accidental_collisions_of_disjoint_sets(size)
     assert abs(sketch.estimate(a, b, *sizes).mean()) < (a == b).mean() / 4
 
 
+@pytest.mark.parametrize("sketch", [HyperMinHash(50, 5), MinHash(16, 5)])
+def test_hashes_that_multiplication_cannot_move_still_fill_a_signature(sketch):
+    signatures = sketch.signatures(np.array([0, 1 << 31, 1 << 63], np.uint64), np.ones(3, np.int64))
+    assert all(len(set(registers)) > 0.9 * sketch.registers for registers in signatures)
+
+
 def test_groups_are_not_divided_between_batches():
     batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 1], [], [1], [2, 2], [2, 3], [4])]
     assert [batch["key"].to_pylist() for batch in whole_groups(batches, "key")] == [[1, 1, 1], [2, 2, 2], [3], [4]]

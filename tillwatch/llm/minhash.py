@@ -103,6 +103,8 @@ def _bucket_minima(hashes: np.ndarray, sizes: np.ndarray, buckets: int) -> np.nd
     while len(sets):
         deals = np.arange(dealt, dealt + 1 + dealt // 3, dtype=np.uint64)[:, None]
         drawn = hashes * (scrambled(deals + 1) | 1)
+        # No factor would ever move a hash of zero to another bucket.
+        drawn += scrambled(~deals)
         slots = (drawn >> _VALUE_BITS).view(np.int64)
         slots *= buckets
         slots >>= 64 - _VALUE_BITS
