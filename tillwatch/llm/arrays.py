@@ -6,14 +6,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# By the bytes in a word, the shifts and the factors of the MurmurHash3 and SplitMix64 finalisers.
+_FINALISERS = {
+    4: ((16, 13, 16), (0x85EBCA6B, 0xC2B2AE35)),
+    8: ((30, 27, 31), (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)),
+}
+
 
 def scrambled(values: np.ndarray) -> np.ndarray:
-    """Spread every bit of 64-bit values over the whole word, with the constants of the SplitMix64 finaliser."""
-    values = values ^ (values >> 30)
-    values *= 0xBF58476D1CE4E5B9
-    values ^= values >> 27
-    values *= 0x94D049BB133111EB
-    values ^= values >> 31
+    """Spread every bit of unsigned 32-bit or 64-bit values over the whole word."""
+    (first_shift, *shifts), factors = _FINALISERS[values.itemsize]
+    values = values ^ (values >> first_shift)
+    for factor, shift in zip(factors, shifts):
+        values *= factor
+        values ^= values >> shift
     return values
 
 

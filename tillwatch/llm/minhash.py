@@ -1,15 +1,12 @@
 """Signatures of sets from which their Jaccard similarity can be estimated, and the bands that propose similar ones."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 
 from tillwatch.llm.arrays import scrambled
 
-_VALUE_BITS = 40
-_VALUE_MASK = (1 << _VALUE_BITS) - 1
-_EMPTY = np.iinfo(np.uint64).max
-
 # A HyperMinHash register has six bits for the count of leading zeros, and then the bits that follow the leading one.
 _MANTISSA_BITS = 10
 
@@ -24,6 +21,10 @@ class MinHash:
     bands: int
     rows: int
 
+    # The type in which elements are hashed, and how many of its low bits compete for a bucket's minimum.
+    word: ClassVar[type] = np.uint32
+    value_bits: ClassVar[int] = 24
+
     @property
     def registers(self) -> int:
         return self.bands * self.rows
@@ -33,8 +34,9 @@ class MinHash:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
     def signatures(self, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """One row of registers for each set, given the 64-bit ``hashes`` of all sets end to end."""
-        return self._compressed(_bucket_minima(hashes, sizes, self.registers) & _VALUE_MASK).astype(np.uint16)
+        """One row of registers for each set, given the ``hashes`` of all sets end to end."""
+        minima = _bucket_minima(hashes.astype(self.word, copy=False), sizes, self.registers, self.value_bits)
+        return self._compressed(minima).astype(np.uint16)
 
     def band_keys(self, signatures: np.ndarray) -> np.ndarray:
         """One 64-bit key for each band of each signature."""
@@ -70,10 +72,13 @@ class MinHash:
 class HyperMinHash(MinHash):
     """Registers that hold each minimum as a tiny floating-point number (Yu and Weber, "HyperMinHash", 2017)."""
 
+    word: ClassVar[type] = np.uint64
+    value_bits: ClassVar[int] = 40
+
     def _compressed(self, minima: np.ndarray) -> np.ndarray:
         fraction, bit_length = np.frexp((minima | 1).astype(np.float64))
         mantissa = ((2 * fraction - 1) * (1 << _MANTISSA_BITS)).astype(np.int32)
-        return (_VALUE_BITS - bit_length) << _MANTISSA_BITS | mantissa
+        return (self.value_bits - bit_length) << _MANTISSA_BITS | mantissa
 
     def _collision_rate(self, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
         """The chance that a register is equal in two disjoint sets of these sizes.
@@ -83,37 +88,39 @@ class HyperMinHash(MinHash):
         """
         load_a, load_b = size_a / self.registers, size_b / self.registers
         load = load_a + load_b
-        lower = 0.5 ** np.arange(1, _VALUE_BITS - _MANTISSA_BITS)
+        lower = 0.5 ** np.arange(1, self.value_bits - _MANTISSA_BITS)
         beyond = np.exp(-np.outer(load, lower))
         overlap = (beyond - beyond**2) @ lower / (1 << _MANTISSA_BITS)
         return overlap * load_a * load_b / (load * np.expm1(-load_a) * np.expm1(-load_b))
 
 
-def _bucket_minima(hashes: np.ndarray, sizes: np.ndarray, buckets: int) -> np.ndarray:
+def _bucket_minima(hashes: np.ndarray, sizes: np.ndarray, buckets: int, value_bits: int) -> np.ndarray:
     """Deal each set's elements into buckets, and keep the least value in each.
 
     A set that leaves buckets empty is dealt again with other hash functions, whose values rank behind all earlier ones
     (Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching", 2017). So a large set is hashed once, and a small one
     still gets a full signature that is as reliable as one made from independent permutations.
     """
-    minima = np.full((len(sizes), buckets), _EMPTY, np.uint64)
+    word, value_mask = hashes.dtype, (1 << value_bits) - 1
+    empty = np.iinfo(word).max
+    half, last_rank = 4 * word.itemsize, (empty >> value_bits) - 1
+    minima = np.full((len(sizes), buckets), empty, word)
     sets = np.flatnonzero(sizes)
-    first_slot = np.repeat(sets * buckets, sizes[sets])
     dealt = 0
     while len(sets):
         deals = np.arange(dealt, dealt + 1 + dealt // 3, dtype=np.uint64)[:, None]
-        drawn = hashes * (scrambled(deals + 1) | 1)
+        drawn = hashes * (scrambled(deals + 1) | 1).astype(word)
         # No factor would ever move a hash of zero to another bucket.
-        drawn += scrambled(~deals)
-        slots = (drawn >> _VALUE_BITS).view(np.int64)
-        slots *= buckets
-        slots >>= 64 - _VALUE_BITS
-        slots += first_slot
-        drawn &= _VALUE_MASK
-        drawn |= deals << _VALUE_BITS
+        drawn += scrambled(~deals).astype(word)
+        bucket = drawn >> half
+        bucket *= buckets
+        bucket >>= half
+        slots = bucket.astype(np.int64)
+        slots += np.repeat(sets * buckets, sizes[sets])
+        drawn &= value_mask
+        drawn |= np.minimum(deals, last_rank).astype(word) << value_bits
         np.minimum.at(minima.reshape(-1), slots.reshape(-1), drawn.reshape(-1))
 
-        unfilled = minima[sets].max(axis=1) == _EMPTY
-        again = np.repeat(unfilled, sizes[sets])
-        sets, hashes, first_slot, dealt = sets[unfilled], hashes[again], first_slot[again], dealt + len(deals)
-    return minima
+        unfilled = minima[sets].max(axis=1) == empty
+        sets, hashes, dealt = sets[unfilled], hashes[np.repeat(unfilled, sizes[sets])], dealt + len(deals)
+    return minima & value_mask

@@ -43,8 +43,8 @@ class Shingling(ABC):
         """The tokens of all texts end to end, as numbers that only equal tokens share, and how many each text has."""
 
     @abstractmethod
-    def _hashed(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """Each text's normal form, the shingle hashes of all texts end to end, and how many each text has."""
+    def _hashed(self, texts: pa.Array, word: type) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Each text's normal form, all shingle hashes end to end in the type ``word``, and how many each text has."""
 
     def exact_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as numbers. Within one call, two are equal only if their shingles are."""
@@ -71,7 +71,7 @@ class Shingling(ABC):
         """The ``digest`` of each text's normal form, its ``size`` in shingles and its ``signature``."""
 
         def sign_portion(part: pa.Array) -> pa.Array:
-            forms, hashes, sizes = self._hashed(part)
+            forms, hashes, sizes = self._hashed(part, self.sketch.word)
             signatures = self.sketch.signatures(hashes, sizes)
             digests = pa.array([hashlib.blake2b(form).digest()[:16] for form in forms], pa.binary())
             packed = binary_values(signatures, np.arange(len(part) + 1) * 2 * self.sketch.registers)
@@ -93,7 +93,7 @@ class Shingling(ABC):
 
         @F.arrow_udf("array<bigint>")
         def shingle_hashes(texts: pa.Array) -> pa.Array:
-            hashed = map(self._hashed, portions(texts, _PORTION_BYTES))
+            hashed = (self._hashed(part, np.uint64) for part in portions(texts, _PORTION_BYTES))
             return pa.concat_arrays(
                 [pa.ListArray.from_arrays(offsets_of(sizes), hashes.view(np.int64)) for _, hashes, sizes in hashed]
             )
@@ -102,10 +102,10 @@ class Shingling(ABC):
 
     def _runs(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hash every run inside texts of these lengths, each of which is empty or has at least ``width`` tokens."""
-        rolled, covered = tokens.astype(np.uint64), 1
+        rolled, covered = tokens, 1
         while covered < self.width:
             step = min(covered, self.width - covered)
-            longer = rolled[:-step] * pow(_ODD_MULTIPLIER, covered, 2**64)
+            longer = rolled[:-step] * pow(_ODD_MULTIPLIER, covered, 256**tokens.itemsize)
             longer += rolled[step:]
             rolled, covered = longer, covered + step
         return self._inside(scrambled(rolled), lengths)
@@ -133,10 +133,10 @@ class WordShingles(Shingling):
         coded = pa.array(chain.from_iterable(words), pa.large_binary()).dictionary_encode()
         return coded.indices.to_numpy(), np.fromiter(map(len, words), np.int64)
 
-    def _hashed(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    def _hashed(self, texts: pa.Array, word: type) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         words = [self._words(text) for text in texts.cast(pa.large_binary()).to_pylist()]
         tokens = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64)
-        hashes, sizes = self._runs(tokens, np.fromiter(map(len, words), np.int64))
+        hashes, sizes = self._runs(tokens.astype(word, copy=False), np.fromiter(map(len, words), np.int64))
         sets = [_distinct(own) for own in np.split(hashes, np.cumsum(sizes)[:-1])]
         return list(map(b" ".join, words)), np.concatenate(sets), np.fromiter(map(len, sets), np.int64)
 
@@ -161,9 +161,10 @@ class CharacterShingles(Shingling):
     def _tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return _code_points(self._lines(texts))
 
-    def _hashed(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    def _hashed(self, texts: pa.Array, word: type) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         lines = self._lines(texts)
-        return [line.encode() for line in lines], *self._runs(*_code_points(lines))
+        tokens, lengths = _code_points(lines)
+        return [line.encode() for line in lines], *self._runs(tokens.astype(word, copy=False), lengths)
 
     def _lines(self, texts: pa.Array) -> list[str]:
         """The lines, made up to one shingle with line breaks, which they cannot hold themselves."""
