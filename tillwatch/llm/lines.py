@@ -74,7 +74,10 @@ def _kept_lines(texts: DataFrame, shingling: CharacterShingles, block_items: int
     signed = texts.mapInArrow(partial(_signed_lines, shingling=shingling), f"place {place}, {SIGNED_FIELDS}")
     with Workspace(texts.sparkSession) as work:
         firsts = similar_classes(signed, add_text, shingling, work, block_items).where("place = first")
-        return materialize(firsts.groupBy("place.document").agg(F.collect_list("place.number").alias("kept")))
+        # A document's lines lie scattered, so no task could combine them before the shuffle. The bare id sorts fastest.
+        gathered = firsts.select("place.document.doc_id", "place.*").repartition("document")
+        kept = gathered.groupBy("doc_id", "document").agg(F.collect_list("number").alias("kept"))
+        return materialize(kept.drop("doc_id"))
 
 
 def _signed_lines(batches: Iterable[pa.RecordBatch], shingling: CharacterShingles) -> Iterator[pa.RecordBatch]:
