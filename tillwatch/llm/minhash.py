@@ -1,6 +1,7 @@
 """Signatures of sets from which their Jaccard similarity can be estimated, and the bands that propose similar ones."""
 
 from dataclasses import dataclass
+from functools import cache
 from typing import ClassVar
 
 import numpy as np
@@ -102,25 +103,31 @@ def _bucket_minima(hashes: np.ndarray, sizes: np.ndarray, buckets: int, value_bi
     still gets a full signature that is as reliable as one made from independent permutations.
     """
     word, value_mask = hashes.dtype, (1 << value_bits) - 1
-    empty = np.iinfo(word).max
-    half, last_rank = 4 * word.itemsize, (empty >> value_bits) - 1
+    empty, half = np.iinfo(word).max, 4 * word.itemsize
     minima = np.full((len(sizes), buckets), empty, word)
     sets = np.flatnonzero(sizes)
     dealt = 0
     while len(sets):
-        deals = np.arange(dealt, dealt + 1 + dealt // 3, dtype=np.uint64)[:, None]
-        drawn = hashes * (scrambled(deals + 1) | 1).astype(word)
+        factors, offsets, ranks = _next_deals(dealt, word, value_bits)
+        drawn = hashes * factors
         # No factor would ever move a hash of zero to another bucket.
-        drawn += scrambled(~deals).astype(word)
-        bucket = drawn >> half
-        bucket *= buckets
-        bucket >>= half
-        slots = bucket.astype(np.int64)
-        slots += np.repeat(sets * buckets, sizes[sets])
+        drawn += offsets
+        slots = drawn >> half
+        slots *= buckets
+        slots >>= half
+        slots += (sets * buckets).astype(word).repeat(sizes[sets])
         drawn &= value_mask
-        drawn |= np.minimum(deals, last_rank).astype(word) << value_bits
-        np.minimum.at(minima.reshape(-1), slots.reshape(-1), drawn.reshape(-1))
+        drawn |= ranks
+        np.minimum.at(minima.reshape(-1), slots.reshape(-1).astype(np.intp), drawn.reshape(-1))
 
-        unfilled = minima[sets].max(axis=1) == empty
-        sets, hashes, dealt = sets[unfilled], hashes[np.repeat(unfilled, sizes[sets])], dealt + len(deals)
+        unfilled = (minima[sets] == empty).any(axis=1)
+        sets, hashes, dealt = sets[unfilled], hashes[unfilled.repeat(sizes[sets])], dealt + len(factors)
     return minima & value_mask
+
+
+@cache
+def _next_deals(dealt: int, word: np.dtype, value_bits: int) -> list[np.ndarray]:
+    """Columns with the factor, the offset and the rank of the deals that follow so many. Ever more come at once."""
+    deals = np.arange(dealt, dealt + 1 + dealt // 2, dtype=np.uint64)[:, None]
+    ranks = np.minimum(deals, (np.iinfo(word).max >> value_bits) - 1) << value_bits
+    return [column.astype(word) for column in (scrambled(deals + 1) | 1, scrambled(~deals), ranks)]
