@@ -19,7 +19,7 @@ def document_key() -> Column:
 
     It has the very type that it is read back with from Parquet. Otherwise a join would cast it, and shuffle again.
     """
-    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(text_or_empty()))
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
     return key.cast("struct<anonymous: boolean, doc_id: bigint, version: bigint>")
 
 
