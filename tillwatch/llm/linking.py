@@ -120,7 +120,7 @@ class _Linker:
     def _links_to_pivots(self, others: DataFrame) -> DataFrame:
         pairs = others.select("pivot", "id").distinct()
         seats = pairs.selectExpr("xxhash64(pivot, id) AS tile", "explode(array(pivot, id)) AS id")
-        return self._verified(seats.withColumns({"side": F.col("id"), "component": F.col("id")}))
+        return self._verified(seats.withColumns({"side": F.col("id"), "component": F.col("id")}), only_pairs=True)
 
     def _without_loners(self, members: DataFrame) -> DataFrame:
         """Thin out the buckets that are crowded by texts which share a passage and nothing else.
@@ -154,8 +154,9 @@ class _Linker:
         signed = self._tiles(members).join(self.candidates.select("id", "signature"), "id")
         return self._per_tile(signed, _screen, "bucket bigint, id bigint, component bigint, size bigint").distinct()
 
-    def _verified(self, seats: DataFrame) -> DataFrame:
-        return self._per_tile(seats.join(self.candidates.drop("place"), "id"), _verify, "id bigint, root bigint")
+    def _verified(self, seats: DataFrame, only_pairs: bool = False) -> DataFrame:
+        with_texts = seats.join(self.candidates.drop("place"), "id")
+        return self._per_tile(with_texts, _verify, "id bigint, root bigint", only_pairs)
 
     def _layout(self, members: DataFrame) -> DataFrame:
         """For each bucket with several components: the ``major`` one, and how many blocks it and the others fill."""
@@ -195,10 +196,11 @@ class _Linker:
             )
         )
 
-    def _per_tile(self, seats: DataFrame, step: Callable, schema: str) -> DataFrame:
-        # A tile's cost lies in its comparisons and not in its bytes, so Spark must not merge the partitions.
-        dealt = seats.repartition(shuffle_partitions(seats.sparkSession), "tile").sortWithinPartitions("tile")
-        return dealt.mapInArrow(partial(step, shingling=self.shingling), schema)
+    def _per_tile(self, seats: DataFrame, step: Callable, schema: str, only_pairs: bool = False) -> DataFrame:
+        # Spark merges partitions by their bytes. Those tell what pairs cost, but not the comparisons in larger tiles.
+        tasks = shuffle_partitions(seats.sparkSession)
+        dealt = seats.repartition("tile") if only_pairs else seats.repartition(tasks, "tile")
+        return dealt.sortWithinPartitions("tile").mapInArrow(partial(step, shingling=self.shingling), schema)
 
 
 def _signatures(batch: pa.RecordBatch) -> np.ndarray:
