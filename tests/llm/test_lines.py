@@ -72,6 +72,15 @@ def test_lines_of_null_characters_are_lines_like_any_other(spark):
     assert bag(drop_duplicate_lines(documents(spark, texts))) == bag([(0, texts[0], 1, 0), (1, "own words", 2, 1)])
 
 
+def test_similar_lines_are_found_behind_wide_characters_and_broken_bytes(spark):
+    # Made up: the second text begins with bytes that are not UTF-8.
+    line = prose(1, 40)
+    rows = [(0, f"語😀\n{line}".encode()), (1, b"\xff\xfe\n" + f"{line}!\nend".encode())]
+    raw = spark.createDataFrame(rows, "doc_id bigint, text binary")
+    cleaned = drop_duplicate_lines(raw.withColumn("text", F.col("text").cast("string")))
+    assert bag(cleaned) == bag([(0, f"語😀\n{line}", 2, 0), (1, "\ufffd\ufffd\nend", 3, 1)])
+
+
 def test_no_documents(spark):
     assert drop_duplicate_lines(documents(spark, [])).isEmpty()
 

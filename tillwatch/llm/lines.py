@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import with_columns_once
-from tillwatch.llm.arrays import portions
-from tillwatch.llm.documents import join_findings, keyed_texts, spare_name, text_or_empty, with_text
+from tillwatch.llm.arrays import offsets_of, portions
+from tillwatch.llm.documents import document_key, join_findings, keyed_texts, spare_name, text_or_empty, with_text
 from tillwatch.llm.linking import BLOCK_ITEMS, similar_classes
 from tillwatch.llm.shingles import SIGNED_FIELDS, CharacterShingles
 from tillwatch.storage.scratch import Workspace, materialize
@@ -21,6 +21,9 @@ from tillwatch.storage.scratch import Workspace, materialize
 _SPLIT_BYTES = 1 << 21
 _LINES_AT_ONCE = 10_000
 
+# Where a line is: its number in the document, and the bytes of the text that it takes up.
+_PLACE = ["document", "number", "start", "bytes"]
+
 
 def drop_duplicate_lines(
     docs: DataFrame, shingling: CharacterShingles = CharacterShingles(), block_items: int = BLOCK_ITEMS
@@ -44,7 +47,7 @@ def strip_duplicate_lines(docs: DataFrame, shingling: CharacterShingles = Charac
 
 def _cleaned(docs: DataFrame, shingling: CharacterShingles, block_items: int) -> tuple[DataFrame, str]:
     """The rewritten documents with a struct of their counts, and the name of that column."""
-    joined, found = join_findings(docs, _kept_lines(keyed_texts(docs), shingling, block_items), "left")
+    joined, found = join_findings(docs, _kept_lines(docs, shingling, block_items), "left")
     split, blanks, counts = (spare_name(docs, name) for name in ("lines", "blanks", "counts"))
     lines, kept = F.col(split), F.coalesce(F.col(found)["kept"], F.array())
     blank = F.array_compact(F.transform(lines, lambda line, number: F.when(_is_blank(line), number)))
@@ -57,20 +60,24 @@ def _cleaned(docs: DataFrame, shingling: CharacterShingles, block_items: int) ->
     return with_text(counted, F.array_join(remaining, "\n")).drop(found, split, blanks), counts
 
 
-def _kept_lines(texts: DataFrame, shingling: CharacterShingles, block_items: int) -> DataFrame:
+def _kept_lines(docs: DataFrame, shingling: CharacterShingles, block_items: int) -> DataFrame:
     """For each ``document``, the numbers of its lines that are the first of their component, as ``kept``."""
 
     def add_text(items: DataFrame) -> DataFrame:
-        # A text is split once for all the lines that are wanted from it.
+        # A text is fetched once for all the lines that are wanted from it.
         wanted = items.groupBy("place.document").agg(F.collect_list(F.struct("id", "place")).alias("items"))
-        split = with_columns_once(wanted.join(texts.dropDuplicates(["document"]), "document"), lines=_lines())
+        distinct = docs.select(document_key().alias("document"), "text").dropDuplicates(["document"])
+        whole = F.array(text_or_empty().cast("binary"))
 
-        def with_line(item: Column) -> Column:
-            return item.withField("text", F.col("lines")[item["place"]["number"]])
+        def with_line(item: Column, utf8: Column) -> Column:
+            return item.withField("text", utf8.substr(item.place.start + 1, item.place.bytes).cast("string"))
 
-        return split.select(F.inline(F.transform("items", with_line)))
+        # As a lambda's variable the bytes are copied out of the row once, and not once for each line.
+        cut = F.transform(whole, lambda utf8: F.transform("items", lambda item: with_line(item, utf8)))
+        return wanted.join(distinct, "document").select(F.inline(cut[0]))
 
-    place = f"struct<document: {texts.schema['document'].dataType.simpleString()}, number: int>"
+    texts = keyed_texts(docs)
+    place = f"struct<document: {texts.schema['document'].dataType.simpleString()}, number: int, start: int, bytes: int>"
     signed = texts.mapInArrow(partial(_signed_lines, shingling=shingling), f"place {place}, {SIGNED_FIELDS}")
     with Workspace(texts.sparkSession) as work:
         firsts = similar_classes(signed, add_text, shingling, work, block_items).where("place = first")
@@ -87,18 +94,16 @@ def _signed_lines(batches: Iterable[pa.RecordBatch], shingling: CharacterShingle
         for texts in portions(batch["text"], _SPLIT_BYTES):
             split = pc.split_pattern(texts, "\n")
             lines, owners = split.flatten(), split.value_parent_indices().to_numpy()
-            numbers = np.arange(len(lines), dtype=np.int32) - split.offsets.to_numpy()[owners]
+            first_lines, sizes = split.offsets.to_numpy()[owners], pc.binary_length(lines).to_numpy()
+            numbers, offsets = np.arange(len(lines)) - first_lines, offsets_of(sizes + 1)
+            where = np.stack([numbers, offsets[:-1] - offsets[first_lines], sizes]).astype(np.int32)
             filled = np.flatnonzero(pc.binary_length(pc.ascii_trim_whitespace(lines)).to_numpy())
             for start in range(0, len(filled), _LINES_AT_ONCE):
                 rows = filled[start : start + _LINES_AT_ONCE]
-                place = pc.make_struct(documents.take(owners[rows]), numbers[rows], field_names=["document", "number"])
+                place = pc.make_struct(documents.take(owners[rows]), *where[:, rows], field_names=_PLACE)
                 yield pa.RecordBatch.from_struct_array(shingling.sign(lines.take(rows))).add_column(0, "place", place)
             documents = documents[len(texts) :]
 
 
-def _lines() -> Column:
-    return F.split("text", "\n")
-
-
 def _is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(string.whitespace)) == ""
