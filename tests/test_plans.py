@@ -90,3 +90,9 @@ def test_many_input_files_of_mixed_dates_give_one_file_per_day_and_status(spark,
     facts = StoredFacts(spark, str(tmp_path / "warehouse"))
     assert facts.load(Inputs(spark, str(tmp_path)).operations()) == [day(number) for number in range(1, 6)]
     assert len(list((tmp_path / "warehouse").rglob("*.parquet"))) == 5 * 2
+
+
+def test_blanked_passports_are_never_broadcast(spark, awkward_tables, plan_of):
+    matches = named_queries()["blacklist_near_matches"](spark, awkward_tables)
+    matches.collect()
+    assert "Broadcast" not in plan_of(matches)

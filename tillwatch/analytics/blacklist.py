@@ -55,12 +55,14 @@ def near_matches(listings: DataFrame, clients: DataFrame, min_digits: int = 6) -
 
     Two numbers differ in one digit exactly if blanking that position makes them equal. So this is an
     equi-join on blanked numbers, each of which can stand for no more than ten different digit strings.
+
+    Blanking multiplies the rows, which Spark's size estimates miss. So neither side may be broadcast.
     """
     listed = _trimmed(listings).groupBy("passport_num").agg(F.min("file_date").alias("first_listed"))
     ours = _blanked(_trimmed(clients).select("client_id", "passport_num"), "client", min_digits)
     same_digits = F.col("client_digits") == F.col("listed_digits")
     return (
-        ours.join(_blanked(listed, "listed", min_digits), ["position", "pattern"])
+        ours.join(_blanked(listed, "listed", min_digits).hint("merge"), ["position", "pattern"])
         .where((F.col("client_passport") != F.col("listed_passport")) & (same_digits == (F.col("position") == 0)))
         .select(
             "client_id",
