@@ -8,6 +8,7 @@ import pytest
 from tests.samples import one_client_per_card, operation, write_tables
 from tests.support import at, bag, day, frame
 from tillwatch.analytics.communities import fraud_communities
+from tillwatch.operators import graphs
 from tillwatch.operators.graphs import connected_components, nearest_sources
 from tillwatch.queries.networks import card_fraud_communities
 
@@ -45,6 +46,25 @@ def test_nearest_sources_over_hubs_circles_and_a_long_chain(spark):
     assert bag(found) == bag((node, *way) for node, way in best.items())
 
 
+def test_ranks_pass_along_short_neighbour_lists_even_at_a_hub(spark, monkeypatch):
+    edges = [("hub", str(spoke)) for spoke in range(200)] + [("0", "1"), ("1", "2"), ("far", "off")]
+    arcs = [*edges, *[(b, a) for a, b in edges]]
+    degrees = {node: sum(a == node for a, _ in arcs) for node, _ in arcs}
+    ranks = start = {node: 0.5 * (node in ("0", "7")) for node in degrees}
+    for _ in range(3):
+        ranks = {n: 0.15 * start[n] + 0.85 * sum(ranks[a] / degrees[a] for a, b in arcs if b == n) for n in degrees}
+
+    materialize, stored = graphs.materialize, []
+    monkeypatch.setattr(graphs, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    monkeypatch.setattr(graphs, "NEIGHBOURS_PER_LIST", 10)
+    sources = frame(spark, "node string", [("0",), ("7",), ("7",), ("unknown",)])
+    found = graphs.personalized_pagerank(frame(spark, "a string, b string", edges), sources, 3, 0.85).collect()
+    assert bag(row[:2] for row in found) == bag(degrees.items())
+    assert {row.node: row.rank for row in found} == pytest.approx(ranks, rel=1e-12, abs=0)
+    lengths = [len(row.neighbours) for rows in stored if "neighbours" in rows.columns for row in rows.collect()]
+    assert sum(lengths) == len(arcs) and max(lengths) <= 30
+
+
 def test_planted_rings_are_found_and_crowds_are_not(spark):
     pick = random.Random(6)
     rings = {f"ring{n}-0": [f"ring{n}-{member}" for member in range(size)] for n, size in enumerate((2, 4, 7))}

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tillwatch.operators.skew import lookup
 from tillwatch.storage.scratch import materialize, materialize_counted
 
+# A hub's neighbours are dealt over lists of about this length, so that no row grows with the graph.
+NEIGHBOURS_PER_LIST = 1000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node connected to it, for the ends ``a`` and ``b`` of all edges.
@@ -105,18 +108,39 @@ def personalized_pagerank(edges: DataFrame, sources: DataFrame, steps: int, damp
     """``node``, ``degree`` and ``rank`` after so many ``steps`` of a walk that restarts at a ``node`` of ``sources``.
 
     ``edges`` holds each undirected edge ``a``, ``b`` once. Sources outside the graph are ignored.
+
+    A step is linear, so the rank is a weighted sum of where the start values stand after 0, 1, 2, ... moves. Each step
+    thus passes on only what arrived in the step before, which in a two-sided graph comes from one side at a time.
     """
-    arcs = materialize(edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)"))
-    marked = sources.select("node", F.lit(1.0).alias("weight")).distinct()
-    nodes = materialize(arcs.groupBy("node").agg(F.count("*").alias("degree")).join(marked, "node", "left"))
-    source_count = nodes.agg(F.count("weight")).first()[0]
-    start = nodes.select("node", "degree", F.coalesce(F.col("weight") / max(source_count, 1), F.lit(0.0)).alias("rank"))
-
-    restart = start.withColumn("rank", F.col("rank") * (1 - damping))
-    ranks = start
+    edges = materialize(edges)
+    marked = sources.select("node", F.lit(True).alias("is_source")).distinct()
+    degrees = edges.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    numbered = degrees.join(marked, "node", "left").withColumn("id", F.monotonically_increasing_id())
+    nodes, source_count = materialize_counted(numbered, "is_source")
+    lists = materialize(_neighbour_lists(edges, nodes))
+
+    moving = nodes.where("is_source").select("id", F.lit(1 / max(source_count, 1)).alias("rank"))
+    settled = nodes.select("id", F.lit(0.0).alias("rank"))
     for _ in range(steps):
-        shares = ranks.where("rank > 0").select("node", (F.col("rank") * damping / F.col("degree")).alias("rank"))
-        received = arcs.join(shares, "node").select(F.col("neighbour").alias("node"), "rank")
-        summed = restart.unionByName(received, allowMissingColumns=True).groupBy("node")
-        ranks = materialize(summed.agg(F.max("degree").alias("degree"), F.sum("rank").alias("rank")))
-    return ranks
+        settled = settled.unionByName(moving.withColumn("rank", F.col("rank") * (1 - damping)))
+        share = (F.col("rank") * damping / F.col("degree")).alias("rank")
+        # Stored numbers compress so well that Spark would broadcast more of them than fit in memory.
+        received = lists.join(moving.hint("merge"), "id").select(F.explode("neighbours").alias("id"), share)
+        moving = materialize(received.groupBy("id").agg(F.sum("rank").alias("rank")))
+    ranks = settled.unionByName(moving).groupBy("id").agg(F.sum("rank").alias("rank"))
+    return nodes.join(ranks, "id").select("node", "degree", "rank")
+
+
+def _neighbour_lists(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``id``, ``degree`` and the ids of ``neighbours``, which take far less to shuffle than a row per edge."""
+    for end in ("a", "b"):
+        known = nodes.selectExpr(f"node AS {end}", f"id AS {end}_id", f"degree AS {end}_degree")
+        edges = edges.join(known, end).drop(end)
+    return (
+        edges.selectExpr("stack(2, a_id, a_degree, b_id, b_id, b_degree, a_id) AS (id, degree, neighbour)")
+        .withColumn("list_no", F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("degree") / NEIGHBOURS_PER_LIST)))
+        .repartition("id", "list_no")
+        .groupBy("id", "list_no", "degree")
+        .agg(F.collect_list("neighbour").alias("neighbours"))
+        .drop("list_no")
+    )
