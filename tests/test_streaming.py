@@ -1,6 +1,7 @@
 """Streaming jobs give their batch result whatever the order of arrival, and however they are interrupted."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,6 +19,7 @@ from tillwatch.streaming import alerts
 from tillwatch.streaming.dedup import distinct_operations
 from tillwatch.streaming.ingest import ingest_snapshots, ingest_transactions
 from tillwatch.streaming.reviews import review_matches
+from tillwatch.streaming.revisions import LocalResult, maintain
 from tillwatch.streaming.runner import Inbox
 from tillwatch.streaming.sessions import card_sessions
 
@@ -113,6 +115,21 @@ def test_a_late_operation_withdraws_an_alert(spark, tmp_path):
         assert alerts.amount_guessing_alerts(inbox.stream(), str(tmp_path)).count() == expected
 
 
+def test_a_revision_derives_from_rows_that_need_no_further_join(spark, tmp_path, capsys):
+    inbox, given = Inbox.in_scratch(spark, "card_num string, trans_date timestamp_ntz"), []
+    copy = LocalResult(
+        lambda rows: given.append(rows) or rows, inbox.schema, "card_num", "trans_date", timedelta(hours=1)
+    )
+    near, far, late = ("C1", at(1, 23, 50)), [("C1", at(1, 9)), ("C2", at(1, 23, 50))], ("C1", at(2, 0, 10))
+    for rows in ([near, *far], [late, late]):
+        inbox.deliver(frame(spark, inbox.schema, rows))
+        result = maintain(inbox.stream(), copy, str(tmp_path))
+    assert bag(result) == bag([near, *far, late, late])
+    assert bag(given[-1].drop("day")) == bag([near, late, late])
+    given[-1].explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_a_one_row_batch_reads_and_compacts_only_its_own_day_of_sessions(spark, tmp_path, monkeypatch):
     inbox, read, days_read = Inbox.in_scratch(spark, SCHEMAS["txn_feed"]), Table.read, set()
     monkeypatch.setattr(Table, "read", lambda table, days=None: days_read.update(days or ()) or read(table, days))

@@ -86,9 +86,11 @@ class Table:
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The rows as of now, which later writes do not disturb. Only the folders of ``days`` are listed."""
-        stored = self._latest()["days"]
-        labels = stored if days is None else {_label(day) for day in days}
-        return self._scan([(folder, label) for label in sorted(labels) for folder in stored.get(label, [])])
+        return self._scan(self._parts(days))
+
+    def read_without(self, draft: Draft, days: Iterable[Day] | None = None) -> DataFrame:
+        """As :meth:`read`, leaving out the rows of one write."""
+        return self._scan([(folder, label) for folder, label in self._parts(days) if folder != draft.folder])
 
     def replace(self, rows: DataFrame, days: Iterable[Day] = (), notes: Mapping | None = None) -> Draft:
         """Replace every day that occurs in ``rows``, and empty those of ``days`` that do not."""
@@ -151,6 +153,11 @@ class Table:
             return {"number": 0, "write": "", "days": {}, "notes": {}}
         return json.loads(self._versions.read_text(_version_file(number)))
 
+    def _parts(self, days: Iterable[Day] | None) -> list[tuple[str, str]]:
+        stored = self._latest()["days"]
+        labels = stored if days is None else {_label(day) for day in days}
+        return [(folder, label) for label in sorted(labels) for folder in stored.get(label, [])]
+
     def _scan(self, parts: list[tuple[str, str]]) -> DataFrame:
         if not parts:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]

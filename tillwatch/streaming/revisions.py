@@ -69,7 +69,9 @@ def _revised(result: LocalResult, log: Table, arrived: Draft, before: DataFrame)
         same = (F.col(result.key) == F.col("_key")) & (F.col("day") == F.col("_day"))
         return lookup(rows, stretches, same & F.col(time).between(F.col("_from"), F.col("_to")), how)
 
-    context = split(log.read(days_near(log.days(), arrived.days, reach, reach)), needed, "trans_date", "left_semi")
+    # The new rows are all needed, so only older ones are searched. Deriving reads its input several times.
+    older = log.read_without(arrived, days_near(log.days(), arrived.days, reach, reach))
+    context = new_rows.unionByName(materialize(split(older, needed, "trans_date", "left_semi")))
     fresh = split(_derived(result, context), affected, result.time, "left_semi")
     return split(before, affected, result.time, "left_anti").unionByName(fresh.select(*before.columns))
 
