@@ -151,3 +151,24 @@ def test_a_one_row_batch_rewrites_only_the_day_of_the_review_that_it_matches(spa
     matches = review_matches(feed.stream(), reviews.stream(), str(tmp_path))
     assert (matches.count(), matches.dropna().first().review_id) == (20, 9)
     assert unmatched.changed_since(before) == [day(9)]
+
+
+@pytest.fixture
+def appended_plans(monkeypatch, capsys):
+    """The physical plan of everything that is appended to a table."""
+    append, plans = Table.append, []
+
+    def recording(table, rows, notes=None):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return append(table, rows, notes)
+
+    monkeypatch.setattr(Table, "append", recording)
+    return plans
+
+
+def test_a_batch_is_logged_without_a_shuffle(spark, tmp_path, appended_plans):
+    inbox = Inbox.in_scratch(spark, SCHEMAS["txn_feed"])
+    inbox.deliver(frame(spark, "txn_feed", [operation(at(1)), operation(at(2))]))
+    alerts.amount_guessing_alerts(inbox.stream(), str(tmp_path))
+    assert [plan.count("Exchange") for plan in appended_plans] == [0]

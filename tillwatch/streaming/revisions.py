@@ -40,7 +40,8 @@ def maintain(operations: DataFrame, result: LocalResult, folder: str, every: str
     stored = Table(spark, f"{folder}/result", f"{result.schema}, day date", "day")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = append_once(log, gathered(batch.withColumn("day", day_of("trans_date")), "day"), batch_id)
+        # Each task logs its own rows, in one file per day that they cover, which spares a shuffle of the whole batch.
+        arrived = append_once(log, batch.withColumn("day", day_of("trans_date")), batch_id)
         if has_batch(stored, batch_id):
             return
         days = days_near(stored.days(), arrived.days, result.looks_ahead, result.looks_back)
