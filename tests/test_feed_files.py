@@ -14,8 +14,9 @@ from tests.support import at, bag, day, frame
 from tillwatch.feeds import BLACKLIST, TERMINALS, TRANSACTIONS, Feed
 from tillwatch.operators.staging import stage_transactions
 from tillwatch.queries import files, files_sql
+from tillwatch.sources import file_tasks
 from tillwatch.sources.catalog import feed_catalog, files_of
-from tillwatch.sources.landing import LandingTable
+from tillwatch.sources.landing import LandingFolder, LandingTable
 from tillwatch.sources.validation import reconcile_archive, stage_feed, validate_files
 from tillwatch.sources.xlsx import decode_workbooks
 
@@ -194,3 +195,19 @@ def test_no_damage_to_a_workbook_stops_the_decoder(data):
     batch = pa.record_batch({"file_path": ["any"], "load_date": [day(1)], "file_bytes": [bytes(content)]})
     rows = pa.Table.from_batches(decode_workbooks([batch], width=1)).to_pylist()
     assert [row["cells"] for row in rows] in ([["T1"], ["T2"]], [None])
+
+
+def test_files_are_unpacked_whole_from_blocks_of_bounded_size(spark, tmp_path, monkeypatch):
+    write_files = file_tasks.write_files
+
+    def checked(batches, location):
+        batches = list(batches)
+        if any(len(block.as_py()) > 16 for batch in batches for block in batch["file_bytes"]):
+            raise ValueError("a task was handed more than a block")
+        return write_files([batch.slice(row, 1) for batch in batches for row in range(len(batch))], location)
+
+    monkeypatch.setattr(file_tasks, "write_files", checked)
+    contents = {f"{BRANCH}/{size}.bin": bytes(range(255, 255 - size, -1)) for size in (0, 1, 16, 17, 32, 250)}
+    packed = frame(spark, "file_path string, file_bytes binary", contents.items()).coalesce(2)
+    LandingTable(packed, block_bytes=16).unpack(LandingFolder(spark, str(tmp_path)))
+    assert {path: (tmp_path / path).read_bytes() for path in contents} == contents

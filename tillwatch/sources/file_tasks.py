@@ -7,7 +7,8 @@ can afford neither, so it deals out paths as rows. ``location`` is the folder's
 import codecs
 import io
 import posixpath
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from contextlib import ExitStack
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -59,13 +60,19 @@ def cut_blocks(batches: Batches, size: int) -> Batches:
             yield _with_bytes(file, _data_lines(io.BytesIO(file["file_bytes"]), start, start + size))
 
 
-def write_files(files: Iterable[tuple[str, bytes]], location: str) -> None:
-    """Write each content under its path. A task that is tried again writes the same."""
+def write_files(batches: Batches, location: str) -> Batches:
+    """Write each ``file_path`` from its blocks, which come in a row from ``start`` 0. A second try writes the same."""
     store, root = fs.FileSystem.from_uri(location)
-    for path, content in files:
-        store.create_dir(posixpath.dirname(f"{root}/{path}"))
-        with store.open_output_stream(f"{root}/{path}", compression=None) as stream:
-            stream.write(content)
+    with ExitStack() as open_file:
+        for batch in batches:
+            for path, start, content in zip(batch["file_path"], batch["start"], batch["file_bytes"]):
+                if not start.as_py():
+                    open_file.close()
+                    target = f"{root}/{path.as_py()}"
+                    store.create_dir(posixpath.dirname(target))
+                    stream = open_file.enter_context(store.open_output_stream(target, compression=None))
+                stream.write(content.as_py())
+    yield from ()
 
 
 def _data_lines(stream: BinaryIO, start: int, stop: int) -> bytes:

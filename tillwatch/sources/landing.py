@@ -89,14 +89,20 @@ class LandingTable:
         return _lines(blocks.hint("rebalance"))
 
     def unpack(self, into: LandingFolder | None = None) -> LandingFolder:
-        """Write the files out, by default into a new folder of the shared scratch area. Each task writes its rows."""
+        """Write the files out, by default into a new folder of the shared scratch area.
+
+        Each task writes its rows. They reach Python in blocks, so its memory does not depend on the files' sizes.
+        """
         if not self.packed.where(F.col("file_path").rlike(_LEADS_OUTSIDE)).isEmpty():
             raise ValueError("some paths lead out of the landing folder")
         spark = self.packed.sparkSession
         into = into or LandingFolder(spark, scratch_path(spark, "landing"), self.block_bytes)
         Folder(spark, into.path).create()
         write = partial(file_tasks.write_files, location=into.location)
-        self.packed.select("file_path", "file_bytes").foreachPartition(write)
+        starts = F.sequence(F.lit(0), F.octet_length("file_bytes"), F.lit(self.block_bytes))
+        block = F.substring("file_bytes", F.col("start") + 1, F.lit(self.block_bytes)).alias("file_bytes")
+        blocks = self.packed.withColumn("start", F.explode_outer(starts)).select("file_path", "start", block)
+        blocks.mapInArrow(write, _ENTRIES).write.format("noop").mode("append").save()
         return into
 
     def _packed(self, files: DataFrame, feed: Feed) -> DataFrame:
