@@ -172,3 +172,13 @@ def test_a_batch_is_logged_without_a_shuffle(spark, tmp_path, appended_plans):
     inbox.deliver(frame(spark, "txn_feed", [operation(at(1)), operation(at(2))]))
     alerts.amount_guessing_alerts(inbox.stream(), str(tmp_path))
     assert [plan.count("Exchange") for plan in appended_plans] == [0]
+
+
+def test_repeats_within_and_across_batches_are_dropped_in_one_shuffle(spark, tmp_path, appended_plans):
+    inbox = Inbox.in_scratch(spark, SCHEMAS["txn_feed"])
+    first, second, blank = operation(at(1)), operation(at(1, 1)), (*[None] * 7, day(1))
+    for rows in ([first, first, blank], [first, second, second, blank]):
+        inbox.deliver(frame(spark, "txn_feed", rows))
+        result = distinct_operations(inbox.stream(), str(tmp_path))
+    assert bag(result) == bag(row[:-1] for row in (first, second, blank))
+    assert [plan.count("Exchange") for plan in appended_plans] == [1, 1]

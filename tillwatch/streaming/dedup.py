@@ -1,11 +1,13 @@
 """Passing on each operation once, although the source repeats and resends rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.feeds import TRANSACTIONS
 from tillwatch.functions.times import day_of
-from tillwatch.storage.scratch import materialize
-from tillwatch.storage.tables import Table, gathered
+from tillwatch.operators.sequences import unchanged
+from tillwatch.operators.skew import HotKeys
+from tillwatch.storage.tables import Table
 from tillwatch.streaming.runner import run
 
 
@@ -19,11 +21,27 @@ def distinct_operations(feed: DataFrame, folder: str, every: str | None = None)
     stored = Table(feed.sparkSession, f"{folder}/result", operations.schema.toDDL(), "day")
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        rows = materialize(batch.distinct())
-        days = [row.day for row in rows.select("day").distinct().collect()]
-        known = stored.read(days)
-        new = rows.join(known, [rows[name].eqNullSafe(known[name]) for name in TRANSACTIONS.columns], "left_anti")
-        stored.append(gathered(new, "day"))
+        days = [row.day for row in batch.select("day").distinct().collect()]
+        stored.append(_unseen(batch, stored.read(days)))
 
     run(operations.writeStream.foreachBatch(on_batch), folder, every)
     return stored.read().drop("day")
+
+
+def _unseen(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The batch's distinct rows that are not ``known``.
+
+    One shuffle into ranges of time brings together both the copies of a row and the rows of a day, ready to be
+    written. Only a row with too many copies for one task is reduced beforehand.
+    """
+    columns = list(dict.fromkeys(["trans_date", *batch.columns]))
+    arrived = HotKeys.find(batch, columns).route(batch, unchanged, lambda copies: copies.distinct())
+    return (
+        arrived.withColumn("seen", F.lit(False))
+        .unionByName(known.withColumn("seen", F.lit(True)))
+        .repartitionByRange(*columns)
+        .groupBy(*columns)
+        .agg(F.bool_or("seen").alias("seen"))
+        .where("NOT seen")
+        .drop("seen")
+    )
