@@ -47,6 +47,10 @@ def test_city_changes_are_ranked_from_stored_rows(hot_spark, small_tables, plan_
     assert count_nodes(plan, "Scan") <= 6 and count_nodes(plan, "Exchange") <= 11
 
 
+def test_both_sides_of_a_restatement_read_operations_that_were_staged_once(spark, awkward_tables, plan_of):
+    assert "txn_feed.parquet" not in plan_of(named_queries()["report_restatement"](spark, awkward_tables))
+
+
 def test_the_contract_rule_reads_three_columns(spark, small_tables, plan_of):
     plan = plan_of(named_queries()["expired_contract"](spark, small_tables))
     assert "struct<trans_id:string,trans_date:timestamp_ntz,card_num:string>" in plan

@@ -115,3 +115,10 @@ def test_throttle_follows_a_long_chain(either_spark):
     schema = "client_id string, phone string, trans_date timestamp_ntz, event_type string"
     found = throttled_alerts(frame(either_spark, schema, hits), pause)
     assert bag(found) == bag(alert for chain in alerts.values() for alert in chain)
+
+
+def test_the_search_for_hot_keys_reads_its_rows_once(hot_spark):
+    reads = hot_spark.sparkContext.accumulator(0)
+    key = F.udf(lambda number: reads.add(1) or number % 2, "long")
+    hot = HotKeys.find(hot_spark.range(100, numPartitions=2).select(key("id").alias("key")), ["key"])
+    assert (hot.stored.count(), reads.value) == (2, 100)

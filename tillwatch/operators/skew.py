@@ -14,6 +14,9 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # The search looks at enough rows to see a key of the threshold's size about this often.
 _SIGHTINGS = 400
 
+# Up to so many hot keys are kept from the first look. Only more than that take a second pass over the rows.
+_FEW_KEYS = 1000
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -40,7 +43,11 @@ class HotKeys:
             .where(F.col("count") > threshold * fraction)
             .drop("count")
         )
-        return cls(tuple(keys), None if busiest.isEmpty() else materialize(busiest))
+        found = [row[0] for row in busiest.take(_FEW_KEYS + 1)]
+        if 0 < len(found) <= _FEW_KEYS:
+            hashes = F.explode(F.lit(found).cast("array<long>"))
+            busiest = rows.sparkSession.range(1, numPartitions=1).select(hashes.alias("_hot_key"))
+        return cls(tuple(keys), materialize(busiest) if found else None)
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot keys, of which there must be some."""

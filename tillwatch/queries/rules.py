@@ -11,6 +11,7 @@ from tillwatch.operators.staging import accepted, delivery_days
 from tillwatch.queries.common import new_warehouse
 from tillwatch.session import concurrently
 from tillwatch.sources.inputs import Inputs
+from tillwatch.storage.scratch import materialize
 
 _OPERATION = ("trans_id", "trans_date", "card_num")
 
@@ -107,7 +108,7 @@ def fraud_report(spark: SparkSession, folder: str) -> DataFrame:
 def report_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The hits that late operations add to, or withdraw from, the nightly reports already published."""
     operations, history, screened = Inputs(spark, folder).rule_inputs()
-    stored = accepted(operations)
+    stored = materialize(accepted(operations).select("card_num", *cards.OPERATION_ORDER, "file_date"))
     published = report.nightly_hits(stored, delivery_days(operations), history, screened)
     restated = report.fraud_hits(stored, history, screened)
     return report.report_restatement(report.report_rows(published), report.report_rows(restated))
