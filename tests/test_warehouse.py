@@ -3,6 +3,7 @@
 import os
 import shutil
 from collections import Counter, defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from tests.plain_readers import landed, sheet_rows, transaction_rows
 from tests.samples import awkward_rows, one_client_per_card, operation, transaction_file, workbook, write_tables
 from tests.support import at, bag, day, frame, run_sql
-from tillwatch.operators.staging import delivery_days, stage_transactions
+from tillwatch.operators.staging import delivery_days, stage_transactions, without_thousands_separators
+from tillwatch.plans import warehouse as warehouse_module
 from tillwatch.plans.compaction import CompactionError, compact_by_business_day
 from tillwatch.plans.landing_run import run_landing
-from tillwatch.plans.loads import FeedTables, backfill, run_day
+from tillwatch.plans.loads import FeedTables, backfill, release_quarantine, run_day
 from tillwatch.plans.upserts import CurrentTransactions
 from tillwatch.plans.warehouse import Warehouse
 from tillwatch.queries import common_sql, files_sql, history_sql, loads, loads_sql, streams
@@ -340,3 +342,24 @@ def test_compaction_rewrites_only_touched_days_and_serves_reads_by_business_day(
         assert target.changed_since(before) == touched
         made = facts.made_on([day(3), day(5)])
         assert bag(made.select("trans_date")) == expected and all(target.path in path for path in made.inputFiles())
+
+
+@pytest.mark.parametrize(("new_phones", "assessed_cards"), [(False, {"C1", "C3"}), (True, {"C1", "C2", "C3"})])
+def test_a_release_assesses_other_people_only_if_the_report_is_stale(
+    spark, warehouse, tmp_path, monkeypatch, new_phones, assessed_cards
+):
+    master_data = one_client_per_card("C1", "C2", contract_ends=day(0))
+    master_data["bank_cards"].append(("C3", "AC1"))
+    feed = [operation(at(1, 9), card) for card in ("C1", "C2", "C3")] + [operation(at(1, 10), amt="1 046,40")]
+    inputs = Inputs(spark, write_tables(tmp_path, txn_feed=feed, **master_data))
+    bank = inputs.bank()
+    backfill(warehouse, FeedTables.of(inputs), bank)
+    if new_phones:
+        bank = replace(bank, clients=bank.clients.withColumn("phone", F.lit("+0")))
+
+    fraud_hits, given = warehouse_module.fraud_hits, []
+    monkeypatch.setattr(warehouse_module, "fraud_hits", lambda *inputs: given.append(inputs[0]) or fraud_hits(*inputs))
+    release_quarantine(warehouse, bank, without_thousands_separators)
+    assert {row.card_num for row in given[0].collect()} == assessed_cards
+    report = bag(warehouse.report.read())
+    assert report == bag(warehouse.current_report(bank)) and report.total() == 4
