@@ -14,6 +14,7 @@ from tests.support import at, bag, day, frame
 from tillwatch.feeds import BLACKLIST, TERMINALS, TRANSACTIONS, Feed
 from tillwatch.operators.staging import stage_transactions
 from tillwatch.queries import files, files_sql
+from tillwatch.session import ARROW_BATCH_BYTES_SETTING
 from tillwatch.sources import file_tasks
 from tillwatch.sources.catalog import feed_catalog, files_of
 from tillwatch.sources.landing import LandingFolder, LandingTable
@@ -211,3 +212,33 @@ def test_files_are_unpacked_whole_from_blocks_of_bounded_size(spark, tmp_path, m
     packed = frame(spark, "file_path string, file_bytes binary", contents.items()).coalesce(2)
     LandingTable(packed, block_bytes=16).unpack(LandingFolder(spark, str(tmp_path)))
     assert {path: (tmp_path / path).read_bytes() for path in contents} == contents
+
+
+@pytest.mark.parametrize("own_limit", [None, "32MB"])
+def test_many_small_files_are_unpacked_a_few_at_a_time(spark, tmp_path, monkeypatch, own_limit):
+    write_files, session = file_tasks.write_files, spark.newSession()
+
+    def checked(batches, location):
+        batches = list(batches)
+        if any(batch["file_bytes"].nbytes > 2 * 4096 for batch in batches):
+            raise ValueError("a task was handed more than two blocks at once")
+        return write_files(batches, location)
+
+    monkeypatch.setattr(file_tasks, "write_files", checked)
+    if own_limit:
+        session.conf.set(ARROW_BATCH_BYTES_SETTING, own_limit)
+    contents = {f"{BRANCH}/{number}.bin": bytes([number]) * 1000 for number in range(100)}
+    packed = frame(session, "file_path string, file_bytes binary", contents.items()).coalesce(1)
+    LandingTable(packed, block_bytes=4096).unpack(LandingFolder(session, str(tmp_path)))
+    assert {path: (tmp_path / path).read_bytes() for path in contents} == contents
+    assert session.conf.get(ARROW_BATCH_BYTES_SETTING, None) == own_limit
+
+
+def test_one_python_worker_reads_and_decodes_a_loose_workbook(spark, capsys):
+    path, content = f"{BRANCH}/terminals_01012024.xlsx", workbook(["T1", "POS", "City", "Street"])
+    landing = LandingTable(frame(spark, "file_path string, file_bytes binary", [(path, content)])).unpack()
+    listed = frame(spark, "file_path string, load_date date, size_bytes bigint", [(path, day(1), len(content))])
+    rows = stage_feed(landing, listed, TERMINALS)
+    rows.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert bag(rows.select(*TERMINALS.columns)) == bag([("T1", "POS", "City", "Street")])

@@ -1,14 +1,16 @@
 """Spark session settings, and running independent jobs of one session side by side."""
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ARROW_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Joins leave hot keys to adaptive execution. Unless forced, it declines to split a skewed join
 # whenever the next step would have reused that join's partitioning. A hot key's rows compress well,
@@ -74,6 +76,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """A ``with`` block whose jobs end a batch for Python once it holds ``size`` bytes."""
+    own = spark.conf.get(ARROW_BATCH_BYTES_SETTING, None)
+    spark.conf.set(ARROW_BATCH_BYTES_SETTING, size)
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(ARROW_BATCH_BYTES_SETTING)
+        else:
+            spark.conf.set(ARROW_BATCH_BYTES_SETTING, own)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Submit independent Spark jobs together, so that small ones fill the gaps that large ones leave.
 

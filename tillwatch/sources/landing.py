@@ -5,6 +5,7 @@ identify a file by its ``file_path`` inside the area. Both cut text into blocks,
 """
 
 import re
+from collections.abc import Callable
 from functools import partial
 from typing import Protocol
 
@@ -12,9 +13,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillwatch.feeds import Feed
-from tillwatch.session import prepare_session, shuffle_partitions
+from tillwatch.session import arrow_batches_of, prepare_session, shuffle_partitions
 from tillwatch.sources import file_tasks
 from tillwatch.sources.catalog import feed_catalog
 from tillwatch.storage.files import Folder
@@ -24,6 +26,8 @@ BLOCK_BYTES = 4 << 20
 
 _ENTRIES, _CONTENTS = from_arrow_schema(file_tasks.ENTRIES), from_arrow_schema(file_tasks.CONTENTS)
 
+Decoder = Callable[[file_tasks.Batches], file_tasks.Batches]
+
 # A path with an empty part, a part of one or two dots, or a null character.
 _LEADS_OUTSIDE = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00"
 
@@ -37,8 +41,8 @@ class Landing(Protocol):
     def listing(self) -> DataFrame:
         """``file_path`` and ``size_bytes`` of every file. Store what is derived from it, to list only once."""
 
-    def contents(self, files: DataFrame, feed: Feed) -> DataFrame:
-        """``file_path``, ``load_date`` and ``file_bytes`` of the given files of one feed, spread over the tasks."""
+    def contents(self, files: DataFrame, feed: Feed, decode: Decoder, schema: StructType) -> DataFrame:
+        """What ``decode`` makes of the ``file_path``, ``load_date`` and ``file_bytes`` of some files of one feed."""
 
     def data_lines(self, files: DataFrame, feed: Feed) -> DataFrame:
         """``file_path``, ``load_date`` and ``line`` for every non-empty line but each file's first, its header."""
@@ -59,8 +63,10 @@ class LandingFolder:
         branches = self._spread(top.mapInArrow(partial(explore, levels=2), _ENTRIES))
         return branches.mapInArrow(partial(explore, levels=None), _ENTRIES)
 
-    def contents(self, files: DataFrame, feed: Feed) -> DataFrame:
-        return self._spread(files).mapInArrow(partial(file_tasks.read_files, location=self.location), _CONTENTS)
+    def contents(self, files: DataFrame, feed: Feed, decode: Decoder, schema: StructType) -> DataFrame:
+        """One worker reads and decodes a file at a time. As two steps, a task would need two and batch the files."""
+        read = partial(file_tasks.read_files, location=self.location)
+        return self._spread(files).mapInArrow(lambda names: decode(read(names)), schema)
 
     def data_lines(self, files: DataFrame, feed: Feed) -> DataFrame:
         starts = F.sequence(F.lit(0), "size_bytes", F.lit(self.block_bytes))
@@ -81,8 +87,8 @@ class LandingTable:
     def listing(self) -> DataFrame:
         return self.packed.select("file_path", F.octet_length("file_bytes").cast("long").alias("size_bytes"))
 
-    def contents(self, files: DataFrame, feed: Feed) -> DataFrame:
-        return self._packed(files, feed).hint("rebalance")
+    def contents(self, files: DataFrame, feed: Feed, decode: Decoder, schema: StructType) -> DataFrame:
+        return self._packed(files, feed).hint("rebalance").mapInArrow(decode, schema)
 
     def data_lines(self, files: DataFrame, feed: Feed) -> DataFrame:
         blocks = self._packed(files, feed).mapInArrow(partial(file_tasks.cut_blocks, size=self.block_bytes), _CONTENTS)
@@ -91,7 +97,7 @@ class LandingTable:
     def unpack(self, into: LandingFolder | None = None) -> LandingFolder:
         """Write the files out, by default into a new folder of the shared scratch area.
 
-        Each task writes its rows. They reach Python in blocks, so its memory does not depend on the files' sizes.
+        Each task writes its rows. Python gets about one block's worth at a time, however large or many the files are.
         """
         if not self.packed.where(F.col("file_path").rlike(_LEADS_OUTSIDE)).isEmpty():
             raise ValueError("some paths lead out of the landing folder")
@@ -102,7 +108,8 @@ class LandingTable:
         starts = F.sequence(F.lit(0), F.octet_length("file_bytes"), F.lit(self.block_bytes))
         block = F.substring("file_bytes", F.col("start") + 1, F.lit(self.block_bytes)).alias("file_bytes")
         blocks = self.packed.withColumn("start", F.explode_outer(starts)).select("file_path", "start", block)
-        blocks.mapInArrow(write, _ENTRIES).write.format("noop").mode("append").save()
+        with arrow_batches_of(spark, self.block_bytes):
+            blocks.mapInArrow(write, _ENTRIES).write.format("noop").mode("append").save()
         return into
 
     def _packed(self, files: DataFrame, feed: Feed) -> DataFrame:

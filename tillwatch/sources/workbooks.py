@@ -30,7 +30,7 @@ def read_xlsx_feed(landing: Landing, files: DataFrame, feed: Feed) -> DataFrame:
     serves both :func:`sheet_rows` and :func:`unreadable_workbooks`.
     """
     decode = partial(xlsx.decode_workbooks, width=len(feed.columns))
-    sheets = landing.contents(files, feed).mapInArrow(decode, from_arrow_schema(xlsx.SHEET_ROWS))
+    sheets = landing.contents(files, feed, decode, from_arrow_schema(xlsx.SHEET_ROWS))
 
     values, bad_dates = {}, []
     for position, (name, kind) in enumerate(feed.fields):
