@@ -72,6 +72,15 @@ def epoch_micros(timestamp: Column) -> Column:
     return (seconds_between(instant(date(1970, 1, 1)), timestamp) * 1_000_000).cast("long")
 
 
+def period_number(timestamp: Column, length: timedelta, ahead: timedelta = timedelta(0)) -> Column:
+    """The number of the timestamp's period, when time is cut into consecutive periods of at least ``length``.
+
+    With ``ahead``, it is the last period that an instant so much later can be in.
+    """
+    seconds = (timestamp - instant(date(1970, 1, 1))).cast("long")
+    return F.floor((seconds + math.ceil(ahead / ONE_SECOND)) / max(1, math.ceil(length / ONE_SECOND)))
+
+
 def bucket_start(timestamp: Column, minutes: int) -> Column:
     """The start of the timestamp's bucket, when each day is cut into buckets of so many minutes."""
     minute_of_day = F.hour(timestamp) * 60 + F.minute(timestamp)

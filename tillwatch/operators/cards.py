@@ -1,13 +1,15 @@
 """Patterns in the order of a card's operations: its timeline, changes of city and runs of declined attempts."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import rejected
-from tillwatch.functions.times import day_of
+from tillwatch.functions.times import day_of, period_number
 from tillwatch.operators.holders import enrich_transactions
 from tillwatch.operators.locations import locate_transactions
-from tillwatch.operators.sequences import SLICE, Timeline, unchanged
+from tillwatch.operators.sequences import SLICE, Timeline, TimelineStep, unchanged
 from tillwatch.operators.skew import HotKeys, Step
 from tillwatch.storage.scratch import materialize
 
@@ -29,27 +31,39 @@ def per_card(operations: DataFrame, step: Step, prepare: Step = unchanged) -> Da
 
 
 def per_card_and_holder(
-    operations: DataFrame, holders: DataFrame, timeline: Timeline, step: Step, prepare: Step = unchanged
+    operations: DataFrame,
+    holders: DataFrame,
+    timeline: Timeline,
+    step: TimelineStep,
+    prepare: Step = unchanged,
+    look_back: timedelta | None = None,
 ) -> DataFrame:
     """Run a step that uses windows over a card's ``timeline``, and join its rows to their holders.
 
     That needs no further shuffle of the operations. Ordinary cards are already grouped by the join key, and the
     few holders of hot cards, stored on their own, measure small enough to be sent to the slices.
+
+    If the step needs no more than a ``look_back``, hot cards are cut into spans of time, which is much cheaper.
+    They are sliced only where a single look-back holds too many operations for one task.
     """
-    rows = operations.where(F.col("card_num").isNotNull()).select(*timeline.keys, *timeline.order)
-    hot = HotKeys.find(rows, ["card_num"])
+    rows = operations.where(F.col("card_num").isNotNull())
+    hot = HotKeys.find(rows, ["card_num"], None if look_back is None else period_number(F.col("trans_date"), look_back))
 
-    def in_slices(part: DataFrame) -> DataFrame:
-        return enrich_transactions(step(timeline.slice(prepare(part))).drop(SLICE), materialize(hot.among(holders)))
+    def divided(part: DataFrame) -> DataFrame:
+        if hot.periods:
+            result = timeline.in_spans(prepare(part), step, look_back, hot.periods)
+        else:
+            result = step(timeline.slice(prepare(part)), timeline).drop(SLICE)
+        return enrich_transactions(result, materialize(hot.among(holders)))
 
-    return hot.route(rows, lambda part: enrich_transactions(step(prepare(part)), holders), in_slices)
+    return hot.route(rows, lambda part: enrich_transactions(step(prepare(part), timeline), holders), divided)
 
 
 def card_timeline(operations: DataFrame, holders: DataFrame) -> DataFrame:
     """Each operation and holder, with ``business_day`` and ``seq_no``, which numbers the card's day from 1."""
     by_day = Timeline(("card_num", "business_day"), OPERATION_ORDER)
-    dated = on_timeline(operations).withColumn("business_day", day_of("trans_date"))
-    return per_card_and_holder(dated, holders, by_day, lambda part: by_day.running_sums(part, seq_no=F.lit(1)))
+    dated = on_timeline(operations).withColumn("business_day", day_of("trans_date")).select(*by_day.keys, *by_day.order)
+    return per_card_and_holder(dated, holders, by_day, lambda part, days: days.running_sums(part, seq_no=F.lit(1)))
 
 
 def with_previous_attempts(operations: DataFrame, depth: int) -> DataFrame:

@@ -41,13 +41,15 @@ def nightly_hits(
     """
     own_day, report_day = day_of("trans_date"), F.col("report_day")
     reach = F.sequence(F.lit(0), F.datediff((F.col("trans_date") + interval(limits.look_back)).cast("date"), own_day))
-    visible = (
-        on_timeline(operations)
-        .withColumn("days_later", F.explode(reach))
-        .withColumn("report_day", F.date_add(own_day, "days_later"))
-        .where(on_days("report_day", days) & (F.col("file_date") <= report_day))
-    )
-    assessed = assess(visible, terminal_history, holders, limits, _BY_CARD_AND_REPORT)
+
+    def visible(part: DataFrame) -> DataFrame:
+        return (
+            part.withColumn("days_later", F.explode(reach))
+            .withColumn("report_day", F.date_add(own_day, "days_later"))
+            .where(on_days("report_day", days) & (F.col("file_date") <= report_day))
+        )
+
+    assessed = assess(on_timeline(operations), terminal_history, holders, limits, _BY_CARD_AND_REPORT, visible)
     return _one_row_per_rule(assessed.where(own_day == report_day)).drop("report_day")
 
 

@@ -19,7 +19,8 @@ from tillwatch.functions.amounts import succeeded
 from tillwatch.functions.times import day_of, interval, midnight, within
 from tillwatch.operators import cards
 from tillwatch.operators.holders import enrich_transactions
-from tillwatch.operators.sequences import Timeline
+from tillwatch.operators.sequences import Timeline, unchanged
+from tillwatch.operators.skew import Step
 
 RULES = ("invalid_passport", "expired_contract", "city_hop", "amount_guessing")
 
@@ -152,22 +153,29 @@ def assess(
     holders: DataFrame,
     limits: Thresholds = STANDARD,
     timeline: Timeline = cards.BY_CARD,
+    place: Step = unchanged,
 ) -> DataFrame:
     """One row per operation and holder, with the operation's place and one boolean column per rule.
 
     One shuffle and one sort by card serve both time-based rules and the join to the holders. That join comes
     last, so that the holders' wide columns are not sorted and a second holder does not disturb the card's order.
+
+    ``place`` puts operations on the ``timeline`` row by row, if they lack some of its keys. It runs once the hot
+    cards are told from the others, so that it sees each operation only once.
     """
 
-    def find_patterns(part: DataFrame) -> DataFrame:
-        return cards.with_journey(part, limits.min_rejects, timeline).select(
-            *timeline.keys,
-            *timeline.order,
+    def prepare(part: DataFrame) -> DataFrame:
+        return cards.locating(terminal_history)(place(part).select(*timeline.keys, *timeline.order))
+
+    def find_patterns(part: DataFrame, along: Timeline) -> DataFrame:
+        return cards.with_journey(part, limits.min_rejects, along).select(
+            *along.keys,
+            *along.order,
             "terminal_type",
             "terminal_city",
             hopped(limits.hop_window).alias("city_hop"),
             guessed(limits.min_rejects, limits.guessing_window).alias("amount_guessing"),
         )
 
-    joined = cards.per_card_and_holder(operations, holders, timeline, find_patterns, cards.locating(terminal_history))
+    joined = cards.per_card_and_holder(operations, holders, timeline, find_patterns, prepare, limits.look_back)
     return joined.withColumns(document_conditions())

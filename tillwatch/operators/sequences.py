@@ -2,21 +2,27 @@
 
 ``Window.partitionBy(card)`` sorts all of a card's rows in one task. :meth:`Timeline.apply` cuts the rows of
 hot keys into consecutive slices instead. Windows then run per slice, and each slice is told what it needs
-to know about the slices before it: their last few values, or their totals.
+to know about the slices before it: their last few values, or their totals. A step that looks back only a
+limited time can do with less: :meth:`Timeline.in_spans` cuts by the clock, in a single shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import any_of
+from tillwatch.functions.times import period_number
 from tillwatch.operators.skew import HotKeys, Step
 from tillwatch.session import shuffle_partitions
 from tillwatch.storage.scratch import materialize
 
 SLICE = "_slice"
 
+TimelineStep = Callable[[DataFrame, "Timeline"], DataFrame]
+
 
 def unchanged(rows: DataFrame) -> DataFrame:
     """The step that does nothing."""
@@ -70,6 +76,19 @@ class Timeline:
             .withColumn(SLICE, F.spark_partition_id())
         )
 
+    def in_spans(self, rows: DataFrame, step: TimelineStep, look_back: timedelta, periods: int) -> DataFrame:
+        """Run a step whose result for a row depends on no row more than ``look_back`` before it, nor on later ones.
+
+        The first ``order`` column is the time. The step gets a timeline in which each key is cut into spans of so
+        many look-back ``periods``, and must keep its keys. The end of a span is repeated in the next as context.
+        """
+        made_at, span, length = F.col(self.order[0]), F.col("_span"), periods * look_back
+        own, reached = period_number(made_at, length), period_number(made_at, length, look_back)
+        spans = rows.withColumn("_span", F.explode_outer(F.sequence(own, reached)))
+        spanned = replace(self, keys=("_group", *self.keys, "_span"))
+        result = step(spans.withColumn("_group", F.xxhash64(*self.keys, span)), spanned)
+        return result.where(span.eqNullSafe(own)).drop("_group", "_span")
+
     def resliced(self, rows: DataFrame) -> DataFrame:
         """Cut rows that were sliced for another timeline again for this one. Unsliced rows stay as they are."""
         return self.slice(rows) if SLICE in rows.columns else rows
@@ -77,13 +96,14 @@ class Timeline:
     def previous(self, rows: DataFrame, **values: tuple[Column, int]) -> DataFrame:
         """For each ``name=(value, depth)``, add the latest non-null values before the row.
 
-        They are called ``<name>_1`` to ``<name>_<depth>``, nearest first.
+        They are called ``<name>_1`` to ``<name>_<depth>``, nearest first. The values mostly repeat other columns,
+        so they are built only once the rows are shuffled and sorted.
         """
-        rows = rows.withColumns({name: value for name, (value, _) in values.items()})
-        window, result, columns = self._window(rows), self._shuffled(rows), {}
+        named = {name: value for name, (value, _) in values.items()}
+        window, result, columns = self._window(rows), self._in_order(rows).withColumns(named), {}
         depths = {name: depth for name, (_, depth) in values.items()}
         if SLICE in rows.columns:
-            result = self._hand_over(result, self._values_before_slice(rows, depths))
+            result = self._hand_over(result, self._values_before_slice(rows.withColumns(named), depths))
         for name, depth in depths.items():
             lags = {step: F.expr(f"lag({name}, {step}) IGNORE NULLS").over(window) for step in range(1, depth + 1)}
             if SLICE in rows.columns:
@@ -159,6 +179,12 @@ class Timeline:
             return rows.repartition(shuffle_partitions(rows.sparkSession), *self.keys, SLICE)
         return rows.repartition(self.keys[0]) if len(self.keys) > 1 else rows
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        """The rows as the window needs them. Slices are joined before that, which would discard a sort."""
+        if SLICE in rows.columns:
+            return self._shuffled(rows)
+        return rows.repartition(self.keys[0]).sortWithinPartitions(*self.keys, *self._sorted(*self.order))
+
     def _window(self, rows: DataFrame) -> WindowSpec:
         groups = (*self.keys, SLICE) if SLICE in rows.columns else self.keys
         return Window.partitionBy(*groups).orderBy(*self._sorted(*self.order))

@@ -24,30 +24,34 @@ Step = Callable[[DataFrame], DataFrame]
 class HotKeys:
     """The values of ``keys`` that have too many rows for one task. Their hashes are ``stored``, unless there are none.
 
-    This only chooses between two exact ways of computing the same result, so it can be an estimate.
+    ``periods`` says how many periods of any hot key one task can take, where the search was given a period.
+
+    This only chooses between exact ways of computing the same result, so it can be an estimate.
     """
 
     keys: tuple[str, ...]
     stored: DataFrame | None
+    periods: int = 0
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find all keys with more rows than ``spark.tillwatch.hotKeyRows``, reading the key columns only."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], period: Column | None = None) -> "HotKeys":
+        """Find all keys with more rows than ``spark.tillwatch.hotKeyRows``, reading only keys and ``period``."""
         threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, _SIGHTINGS / threshold)
-        busiest = (
-            rows.select(*keys)
-            .sample(fraction=fraction, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("_hot_key"))
-            .count()
-            .where(F.col("count") > threshold * fraction)
-            .drop("count")
-        )
-        found = [row[0] for row in busiest.take(_FEW_KEYS + 1)]
-        if 0 < len(found) <= _FEW_KEYS:
-            hashes = F.explode(F.lit(found).cast("array<long>"))
+        seen, key = rows.sample(fraction=fraction, seed=0), F.xxhash64(*keys).alias("_hot_key")
+        if period is None:
+            counts = seen.groupBy(key).count().withColumn("peak", F.col("count"))
+        else:
+            by_period = seen.groupBy(key, period.alias("_period")).count()
+            counts = by_period.groupBy("_hot_key").agg(F.sum("count").alias("count"), F.max("count").alias("peak"))
+        busiest = counts.where(F.col("count") > threshold * fraction)
+        found = busiest.orderBy(F.desc("peak")).take(_FEW_KEYS + 1)
+        if not found:
+            return cls(tuple(keys), None)
+        if len(found) <= _FEW_KEYS:
+            hashes = F.explode(F.lit([row["_hot_key"] for row in found]).cast("array<long>"))
             busiest = rows.sparkSession.range(1, numPartitions=1).select(hashes.alias("_hot_key"))
-        return cls(tuple(keys), materialize(busiest) if found else None)
+        return cls(tuple(keys), materialize(busiest.select("_hot_key")), int(threshold * fraction / found[0].peak))
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot keys, of which there must be some."""

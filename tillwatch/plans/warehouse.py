@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.feeds import BLACKLIST, TERMINALS, TRANSACTIONS
 from tillwatch.functions.times import date_array, day_of, days_around, instant, on_days
+from tillwatch.operators.cards import OPERATION_ORDER
 from tillwatch.operators.history import OPEN_END, as_of
 from tillwatch.operators.holders import (
     Bank,
@@ -23,6 +24,7 @@ from tillwatch.operators.holders import (
 from tillwatch.operators.marks import MARKS_SCHEMA, advance_load_marks, seed_load_marks
 from tillwatch.operators.report import fraud_hits, nightly_hits, report_rows
 from tillwatch.operators.rules import STANDARD, Thresholds
+from tillwatch.operators.screening import screen_operations
 from tillwatch.operators.staging import delivered_on, delivery_days
 from tillwatch.plans.facts import StoredFacts
 from tillwatch.plans.histories import StoredHistory
@@ -102,6 +104,7 @@ class Warehouse:
         ledger = "file_path string, feed string, size_bytes bigint, load_date date"
         self.archive = Table(spark, f"{folder}/archived_files", ledger, "load_date")
         self.streamed = Table(spark, f"{folder}/streamed_files", ledger, "load_date")
+        self._screened: dict[str, list[DataFrame]] = {}
 
     def load(self, deliveries: Deliveries, bank: Bank | None = None) -> None:
         """Store the transactions, merge both snapshot feeds and check the bank's cards, then advance the load marks."""
@@ -144,13 +147,13 @@ class Warehouse:
 
     def nightly_report(self, bank: Bank, days: Sequence[date]) -> DataFrame:
         """The report of each of ``days`` as its own night finds it, reading only those days and their look-back."""
-        operations, terminals, holders = self._rule_inputs(bank, days)
+        operations, terminals, holders = self._screened_inputs(bank, days)
         delivered = operations.where(F.col("file_date") <= max(days))
         return self._report_rows(nightly_hits(delivered, days, terminals, holders, self.limits))
 
     def current_report(self, bank: Bank, days: Sequence[date] | None = None) -> DataFrame:
         """The whole report, or that of ``days``, from all stored operations, so that late ones are on their own day."""
-        hits = fraud_hits(*self._rule_inputs(bank, days), self.limits)
+        hits = fraud_hits(*self._screened_inputs(bank, days), self.limits)
         return self._report_rows(hits.where(on_days("CAST(trans_date AS date)", days)) if days else hits)
 
     def report_days(self, bank: Bank, days: Sequence[date]) -> None:
@@ -238,6 +241,19 @@ class Warehouse:
         context = days_around(days, self.limits.look_back, timedelta(0))
         return [self.facts.made_on(context), self.terminals.read(since=context[0]), holders]
 
+    def _screened_inputs(self, bank: Bank, days: Sequence[date] | None) -> list[DataFrame]:
+        """The rule inputs. For a report on all deliveries the operations are screened first, once for each basis."""
+        if days and not set(days).issuperset(self.facts.table.days()):
+            return self._rule_inputs(bank, days)
+        basis = self._basis(bank)
+        if basis not in self._screened:
+            operations, terminals, holders = self._rule_inputs(bank, None)
+            holders = materialize(holders)
+            kept = screen_operations(operations, terminals, holders, self.limits)
+            stored = materialize(kept.select("card_num", *OPERATION_ORDER, "file_date"))
+            self._screened = {basis: [stored, terminals, holders]}
+        return self._screened[basis]
+
     def _basis(self, bank: Bank) -> str:
         """Text that changes with anything that decides about hits: a stored table, the master data or a setting."""
         tables = (self.facts.table, self.terminals.versions, self.blacklist.versions)
